@@ -38,8 +38,12 @@ def convert(value: Column, stored_as: str, target: str) -> Column:
 
 
 def has_value(value: Column, stored_as: str) -> Column:
-    """False for null and for text that holds only spaces."""
-    return value.isNotNull() & (F.trim(value) != "") if stored_as == "string" else value.isNotNull()
+    """False for null, NaN and text that holds only spaces."""
+    if stored_as == "string":
+        return value.isNotNull() & (F.trim(value) != "")
+    if stored_as in FLOATING_TYPES:
+        return value.isNotNull() & ~F.isnan(value)
+    return value.isNotNull()
 
 
 def conversion_fails(value: Column, stored_as: str, target: str) -> Column:

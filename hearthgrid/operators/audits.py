@@ -1,4 +1,4 @@
-"""Audits of the raw inputs: broken links between modules, and holes in weather series."""
+"""Audits of the raw inputs: links between modules, ground covered, and holes in the weather."""
 
 from functools import reduce
 
@@ -11,6 +11,9 @@ from hearthgrid.operators.joins import lookup
 from hearthgrid.operators.schema import coalesce_aliases, normalize_ids
 from hearthgrid.variables import SURVEY_KEY
 
+# 2^14 registers give a standard error of 0.8 percent in at most 8 KB per sketch.
+SKETCH_BITS = 14
+
 
 def _compare_ids(name: str, left: DataFrame, right: DataFrame, **counts: Column) -> DataFrame:
     """Per survey, count the distinct ids that meet conditions on `in_left` and `in_right`."""
@@ -72,6 +75,30 @@ def link_coverage(
     return stacked.groupBy(SURVEY_KEY).agg(*(F.sum(n).alias(n) for n in counts)).fillna(0, counts)
 
 
+def ground_coverage(cells: DataFrame) -> DataFrame:
+    """Estimated numbers of distinct grid and weather cells per survey, per country and overall.
+
+    Each task sends one HyperLogLog sketch per survey, and the coarser grains are unions of those.
+    """
+    ids = {"cells": F.col("h3_7"), "weather_cells": weather_cell()}
+    grain = F.when(F.grouping("code") == 1, "all").when(F.grouping("year") == 1, "country")
+    return (
+        cells.dropna(subset="h3_7")
+        .groupBy(SURVEY_KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            *(F.hll_sketch_agg(cell, SKETCH_BITS).alias(name) for name, cell in ids.items()),
+        )
+        .rollup(SURVEY_KEY)
+        .agg(
+            grain.otherwise("survey").alias("grain"),
+            F.sum("n_rows").alias("n_rows"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ids),
+        )
+        .select("grain", *SURVEY_KEY, "n_rows", *ids)
+    )
+
+
 def series_gaps(weather: DataFrame) -> DataFrame:
     """Each cell's runs of months without temperature or rain, within the archive's whole period.
 

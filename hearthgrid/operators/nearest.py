@@ -29,8 +29,8 @@ ROUTE_SCHEMA = ", ".join(f"{name} bigint" for name in ROUTE_COLUMNS)
 def _search_tile(key: tuple, offers: pa.Table, links: pa.Table) -> pa.Table:
     """The best (steps, source) of every cell that the offers reach within one tile."""
     neighbours = defaultdict(list)
-    for cell, neighbour in zip(links["cell"].to_pylist(), links["neighbour"].to_pylist()):
-        neighbours[neighbour].append(cell)
+    for cell, neighbour in zip(links["from"].to_pylist(), links["to"].to_pylist()):
+        neighbours[cell].append(neighbour)
     queue = sorted(zip(*(offers[name].to_pylist() for name in ("n_steps", "source", "cell"))))
     routes = {}
     while queue:
@@ -71,7 +71,7 @@ def _better_offers(border: DataFrame, searched: DataFrame, routes: DataFrame) ->
 def _shortest_routes(links: DataFrame) -> DataFrame:
     same_tile = F.col("tile") == F.col("neighbour_tile")
     uncovered = links.where(F.isnull("source"))
-    inner = uncovered.where(same_tile).select(F.col("tile").alias("within"), "cell", "neighbour")
+    inner = uncovered.where(same_tile).select("tile", "neighbour", "cell").toDF("within", "from", "to")
     border = uncovered.where(~same_tile).select("tile", "cell", "neighbour")
 
     one_step = F.lit(1).cast("bigint")

@@ -42,3 +42,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark reports the files below it."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString().rstrip("/")

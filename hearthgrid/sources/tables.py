@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthgrid.sources import storage
 from hearthgrid.variables import (
     ASSETS,
     DAILY_MEASURES,
@@ -102,6 +103,12 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self._folder, name)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether a table was given or lies in the folder."""
+        if name in self._tables or self._folder is None:
+            return name in self._tables
+        return storage.exists(self.spark, f"{self._folder}/{name}.parquet")
+
     def replace(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables exchanged."""
         return Inputs(self.spark, self._folder, **(self._tables | tables))
