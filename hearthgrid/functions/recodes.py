@@ -4,7 +4,8 @@ Each function returns named expressions for `DataFrame.withColumns`. They apply
 and to households, whose rolled-up codes have the same names.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,14 +67,19 @@ def sector_flags(recall: str = "") -> dict[str, Column]:
     return _flags("industrycat4", SECTORS, recall)
 
 
-def labor_flags() -> dict[str, Column]:
-    """Status, self-employment and sector for both recall periods."""
+def both_recalls(*recodes: Callable[[str], dict[str, Column]]) -> dict[str, Column]:
+    """The flags of these recodes for the last week, then for the last twelve months."""
     flags = {}
-    for recall in RECALL_SUFFIXES:
-        flags |= labor_status_flags(recall) | self_employment_flags(recall) | sector_flags(recall)
+    for recall, recode in product(RECALL_SUFFIXES, recodes):
+        flags |= recode(recall)
     return flags
 
 
+def labor_flags() -> dict[str, Column]:
+    """Status, self-employment and sector for both recall periods."""
+    return both_recalls(labor_status_flags, self_employment_flags, sector_flags)
+
+
 def cooking_fuel_flag() -> dict[str, Column]:
     """Cooking with a solid fuel."""
     return {"solidcookfuel": F.col("cooksource").isin(*SOLID_FUELS).cast("int")}

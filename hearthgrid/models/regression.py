@@ -8,7 +8,7 @@ from hearthgrid.functions.dates import month_number
 from hearthgrid.functions.money import HEADLINE_WELFARE
 from hearthgrid.functions.stats import denoise
 from hearthgrid.models import moments
-from hearthgrid.operators.exposure import location_weather
+from hearthgrid.operators.location_weather import LOCATION_MONTH_KEY, in_months
 from hearthgrid.operators.poverty import with_known
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import local_table
@@ -141,7 +141,7 @@ def index_screen(households: DataFrame, weights: DataFrame, archive: DataFrame)
     weight, x = F.col("weight"), F.col("x")
     visits = materialize(
         welfare_sample(households, "loc_id", "timestamp")
-        .groupBy(*LOCATION_KEY, "timestamp")
+        .groupBy(LOCATION_MONTH_KEY)
         .agg(
             F.count("*").alias("n_households"),
             F.sum(weight).alias("weight"),
@@ -151,10 +151,8 @@ def index_screen(households: DataFrame, weights: DataFrame, archive: DataFrame)
     lagged = visits.withColumn("lag_months", F.explode(F.lit(list(SCREEN_LAGS)))).withColumn(
         "timestamp", F.add_months("timestamp", -F.col("lag_months"))
     )
-    month_key = [*LOCATION_KEY, "timestamp"]
-    series = location_weather(weights.join(lagged.select(month_key).distinct(), LOCATION_KEY), archive)
     years = (
-        lagged.join(series, month_key)
+        lagged.join(in_months(weights, lagged, archive, WEATHER_INDICES), LOCATION_MONTH_KEY)
         .select("*", F.posexplode(F.array(*WEATHER_INDICES)).alias("variable", "x"))
         .dropna(subset="x")
         .groupBy(*SURVEY_KEY, "variable", "lag_months")

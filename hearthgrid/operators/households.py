@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.stats import least_row
@@ -27,9 +27,10 @@ def is_working_age() -> Column:
     return (F.col("age") >= ADULT_AGE) & (F.col("age") < RETIREMENT_AGE)
 
 
-def _member_summaries() -> list[Column]:
+def _summarise(members: GroupedData, *more: Column) -> DataFrame:
     adult, working_age = F.col("age") >= ADULT_AGE, is_working_age()
-    return [
+    households = members.agg(
+        *more,
         F.count("*").alias("members"),
         F.avg("welfare").alias("welfare"),
         *(F.sum(name).alias(name) for name in SUMMED),
@@ -37,7 +38,9 @@ def _member_summaries() -> list[Column]:
         *(F.max(F.when(adult, F.col(name))).alias(name) for name in ADULT_MAXIMA),
         F.avg(F.when(adult, F.col("educy"))).alias("educy"),
         F.try_divide(F.count_if(~working_age), F.count_if(working_age)).alias("depend"),
-    ]
+        least_row(["pid", *FROM_HEAD], where=F.col("relationharm") == HEAD).alias("head"),
+    )
+    return households.select("*", *(f"head.{name}" for name in FROM_HEAD)).drop("head")
 
 
 def shared_variables(persons: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -51,17 +54,14 @@ def roll_up(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL))
     """One row per file and household, from a single aggregation.
 
     The weight is summed, so it counts people. The head's codes all come from one member: among
-    several heads, the one with the least `pid`. Each `shared` variable takes its least known value,
-    and `members_agree` tells whether all members had the same values, nulls included.
+    several heads, the one with the least `pid`. Each `shared` variable takes its least known value.
     """
-    values = F.struct(*shared)
-    households = persons.groupBy(FILE_HOUSEHOLD_KEY).agg(
-        *(F.min(name).alias(name) for name in shared),
-        *_member_summaries(),
-        (F.min(values) == F.max(values)).alias("members_agree"),
-        least_row(["pid", *FROM_HEAD], where=F.col("relationharm") == HEAD).alias("head"),
-    )
-    return households.select("*", *(f"head.{name}" for name in FROM_HEAD)).drop("head")
+    return _summarise(persons.groupBy(FILE_HOUSEHOLD_KEY), *(F.min(n).alias(n) for n in shared))
+
+
+def roll_up_strictly(persons: DataFrame, shared: Sequence[str]) -> DataFrame:
+    """`roll_up`, except that members who disagree split their household and repeat its id."""
+    return _summarise(persons.groupBy(*FILE_HOUSEHOLD_KEY, *shared))
 
 
 def conflicts(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL)) -> DataFrame:

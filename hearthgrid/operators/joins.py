@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Keep tasks balanced around joins: when one key is hot, and when few rows become many."""
 
 from pyspark.sql import Column, DataFrame
 
@@ -14,3 +14,11 @@ def lookup(
     side and broadcast it if it turns out to be small.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows that are about to multiply over all shuffle partitions.
+
+    Adaptive execution would judge them by their present size and merge them into too few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.money import HEADLINE_FLAG, HEADLINE_WELFARE
 from hearthgrid.functions.names import survey_dataset
 from hearthgrid.operators.areas import area_measures
-from hearthgrid.operators.exposure import weather_weights, with_exposure
+from hearthgrid.operators.exposure import exposure_by_month
 from hearthgrid.operators.households import roll_up
-from hearthgrid.operators.interviews import household_interviews
+from hearthgrid.operators.interviews import household_interviews, with_interview_dates
 from hearthgrid.operators.joins import lookup
+from hearthgrid.operators.location_weather import LOCATION_MONTH_KEY, weather_weights
 from hearthgrid.operators.persons import harmonize, with_welfare
-from hearthgrid.sources.datasets import DATASET, DatasetFolder
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
 from hearthgrid.sources.tables import Inputs
 from hearthgrid.variables import HOUSEHOLD_KEY, LOCATION_KEY, SURVEY_KEY
 
@@ -43,9 +44,10 @@ def located_households(inputs: Inputs) -> DataFrame:
 
 def exposed_interviews(inputs: Inputs) -> DataFrame:
     """Every household's interview with the weather before it, where known."""
+    spatial = inputs.household_spatial
     weights = weather_weights(inputs.location_cells, inputs.grid_cells)
-    interviews = household_interviews(inputs.household_spatial)
-    return with_exposure(interviews, weights, inputs.weather_monthly)
+    exposure = exposure_by_month(with_interview_dates(spatial), weights, inputs.weather_monthly)
+    return lookup(household_interviews(spatial), exposure, LOCATION_MONTH_KEY)
 
 
 def exposed_households(inputs: Inputs) -> DataFrame:
@@ -62,5 +64,5 @@ def build_analysis_dataset(inputs: Inputs, path: str) -> DataFrame:
     areas = area_measures(inputs.location_cells, inputs.grid_cells)
     rows = lookup(exposed_households(inputs), areas, LOCATION_KEY).select(ANALYSIS_COLUMNS)
     datasets = DatasetFolder(inputs.spark, path)
-    datasets.replace(rows.withColumn(DATASET, survey_dataset()))
+    datasets.replace(by_dataset(rows.withColumn(DATASET, survey_dataset())))
     return datasets.read(rows.schema)

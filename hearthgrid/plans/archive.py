@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.operators.weather import distinct_months, finished_months
-from hearthgrid.sources.datasets import DATASET
+from hearthgrid.operators.weather import finished_months
+from hearthgrid.sources.datasets import DATASET, by_dataset
 from hearthgrid.sources.keyed import KeyedTable
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import SCHEMAS
@@ -33,9 +33,9 @@ class MonthlyArchive:
     def start(self, monthly: DataFrame) -> None:
         """Store the ready-made archive without its repeats, except for datasets already stored."""
         stored = list(self.table.folder.paths())
-        rows = distinct_months(monthly.where(~self._dataset.isin(stored)))
+        rows = monthly.where(~self._dataset.isin(stored)).distinct()
         named = rows.withColumns({"origin": F.lit("kept"), DATASET: self._dataset})
-        self.table.folder.replace(named.select(self.table.schema.names))
+        self.table.folder.replace(by_dataset(named.select(self.table.schema.names)))
 
     def merge(self, reports: DataFrame) -> None:
         """Replace or insert the months that the feed has finished. Merging again changes no row."""

@@ -97,7 +97,7 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
 
     def publish(columns: Sequence[str], names: list[str]) -> None:
         narrowed = typed.where(F.col(DATASET).isin(names)).select(DATASET, *columns)
-        publication.replace(narrowed, names, regroup=False)
+        publication.replace(narrowed, names)
 
     log = CsvTable(spark, f"{log_folder}/publish_errors", ERROR_LOG_SCHEMA)
     writes = [partial(publish, columns, names) for columns, names in layouts.items()]

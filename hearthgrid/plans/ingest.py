@@ -7,7 +7,7 @@ from hearthgrid.functions.names import CELL_MODULE, base_name
 from hearthgrid.operators import deliveries
 from hearthgrid.session import run_together
 from hearthgrid.sources import stata
-from hearthgrid.sources.datasets import DATASET, DatasetFolder
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
 from hearthgrid.sources.scratch import materialize
 
 
@@ -49,6 +49,9 @@ def ingest_cells(files: DataFrame, folder: str) -> DataFrame:
     )
     run_together(
         files.sparkSession,
-        [lambda: datasets.replace(rows), lambda: _quarantine(chunks, f"{folder}/unreadable_cells")],
+        [
+            lambda: datasets.replace(by_dataset(rows)),
+            lambda: _quarantine(chunks, f"{folder}/unreadable_cells"),
+        ],
     )
     return datasets.read(rows.schema)

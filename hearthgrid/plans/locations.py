@@ -11,7 +11,7 @@ from hearthgrid.operators.interviews import location_interview_dates
 from hearthgrid.operators.outlines import location_shapes
 from hearthgrid.operators.persons import harmonize
 from hearthgrid.session import run_together
-from hearthgrid.sources.datasets import DATASET, Publication, dataset_names
+from hearthgrid.sources.datasets import DATASET, Publication, by_dataset, dataset_names
 from hearthgrid.sources.tables import Inputs
 from hearthgrid.variables import LOCATION_KEY, SURVEY_KEY
 
@@ -52,7 +52,7 @@ def publish_cells(inputs: Inputs, surveys: DataFrame, destinations: Sequence[str
     """Publish these surveys' cell rows unchanged as CODE_YEAR_H3, and report what is there."""
     publication, names = Publication(inputs.spark, destinations, CELLS), _names(surveys, "_H3")
     rows = inputs.location_cells.join(surveys, SURVEY_KEY, "left_semi")
-    publication.replace(rows.withColumn(DATASET, survey_dataset("_H3")), names)
+    publication.replace(by_dataset(rows.withColumn(DATASET, survey_dataset("_H3"))), names)
     return publication.report(names)
 
 
@@ -65,7 +65,7 @@ def publish_shapes(
     """Publish these surveys' `dated_shapes` as CODE_YEAR_LOC, and report what is there."""
     surveys = exclude_countries(surveys, without_shapes)
     publication, names = Publication(inputs.spark, destinations, SHAPES), _names(surveys, "_LOC")
-    publication.replace(dated_shapes(inputs, surveys), names)
+    publication.replace(by_dataset(dated_shapes(inputs, surveys)), names)
     return publication.report(names)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.names import PERSON_MODULES, survey_dataset
 from hearthgrid.operators.schema import normalize_ids
 from hearthgrid.operators.worklist import latest_version
-from hearthgrid.sources.datasets import DATASET, DatasetFolder
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.variables import SURVEY_KEY
 
@@ -45,7 +45,7 @@ def merge_releases(table: DatasetFolder, persons: DataFrame, listed: DataFrame)
     winners = decisions.where(F.col("action") != "kept").select(
         "filename", F.struct(*RELEASE_FIELDS).alias("release"), survey_dataset().alias(DATASET)
     )
-    table.replace(normalize_ids(persons).join(winners, "filename"))
+    table.replace(by_dataset(normalize_ids(persons).join(winners, "filename")))
     return decisions.select(*SURVEY_KEY, "action")
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.names import survey_dataset
 from hearthgrid.operators import gates, worklist
 from hearthgrid.operators.catalog import unit_types
-from hearthgrid.operators.households import roll_up, shared_variables
+from hearthgrid.operators.households import roll_up_strictly, shared_variables
 from hearthgrid.operators.interviews import DATE_PARTS, attach_spatial
 from hearthgrid.operators.persons import harmonize, with_outcomes, with_welfare
 from hearthgrid.operators.schema import normalize_ids
-from hearthgrid.sources.datasets import DATASET
+from hearthgrid.sources.datasets import DATASET, by_dataset
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import Inputs
 from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
@@ -76,11 +76,14 @@ def _file_verdicts(
     rates = gates.gate_poverty_rate(
         with_welfare(persons, prices), with_welfare(households, prices), inputs.published_rates
     )
-    pids = gates.gate_unique_key(persons, "pid").select("filename", F.col("passed").alias("unique"))
-    agreement = households.groupBy("filename").agg(F.bool_and("members_agree").alias("consistent"))
+
+    def is_unique(rows: DataFrame, key: str) -> DataFrame:
+        verdicts = gates.gate_unique_key(rows, key)
+        return verdicts.select("filename", F.col("passed").alias(f"{key}_unique"))
+
     return (
-        rates.join(pids, "filename")
-        .join(agreement, "filename")
+        rates.join(is_unique(persons, "pid"), "filename")
+        .join(is_unique(households, "hhid"), "filename")
         .join(_doubly_matched_files(persons, spatial), "filename", "left")
         .withColumnRenamed("filename", "person_file")
     )
@@ -92,10 +95,10 @@ def _status() -> Column:
         F.when(F.col("registered"), "registered")
         .when(F.isnull("spatial_file"), "no_spatial")
         .when(~F.col("months_known"), "missing_months")
-        .when(F.isnull("unique"), "no_persons")
-        .when(~F.col("unique") | F.col("doubly_matched"), "repeated_pid")
+        .when(F.isnull("pid_unique"), "no_persons")
+        .when(~F.col("pid_unique") | F.col("doubly_matched"), "repeated_pid")
         .when(~F.col("person_passed"), "person_rate")
-        .when(~F.col("consistent"), "repeated_hhid")
+        .when(~F.col("hhid_unique"), "repeated_hhid")
         .when(~F.col("household_passed"), "household_rate")
         .when(F.isnull("cell_file"), "no_cells")
         .otherwise(ACCEPTED)
@@ -115,6 +118,7 @@ class Screening:
     """The verdict on every listed survey, and the means to build the rows of any that passed.
 
     The methods take rows of `verdicts`, and name each result row's dataset CODE_YEAR + `suffix`.
+    Their rows come `by_dataset`, ready to be written.
     """
 
     inputs: Inputs
@@ -126,10 +130,11 @@ class Screening:
         return self.verdicts.where(F.col("status") == ACCEPTED)
 
     def _enrich(self, rows: DataFrame, surveys: DataFrame, suffix: str) -> DataFrame:
-        # Outcomes double the width of a row, so they are derived after the shuffle of the join.
+        # Outcomes double the width of a row, so they are derived after the last shuffle.
         spatial = _spatial_by_person_file(self.inputs.household_spatial, surveys)
         named = _datasets_of(rows, surveys, "person_file", suffix)
-        return with_outcomes(attach_spatial(named, spatial, MATCH_KEY), self.inputs.price_factors)
+        located = by_dataset(attach_spatial(named, spatial, MATCH_KEY))
+        return with_outcomes(located, self.inputs.price_factors)
 
     def persons(self, surveys: DataFrame, suffix: str) -> DataFrame:
         """Persons with their location, interview date and outcomes."""
@@ -141,7 +146,7 @@ class Screening:
 
     def cells(self, surveys: DataFrame, suffix: str) -> DataFrame:
         """The rows of the cell module, unchanged."""
-        return _datasets_of(self.inputs.location_cells, surveys, "cell_file", suffix)
+        return by_dataset(_datasets_of(self.inputs.location_cells, surveys, "cell_file", suffix))
 
 
 def screen_surveys(inputs: Inputs) -> Screening:
@@ -160,7 +165,7 @@ def screen_surveys(inputs: Inputs) -> Screening:
     pending = surveys.where(~F.col("registered") & F.col("months_known"))
     persons = _rows_of(harmonize(inputs.persons), pending, "person_file").drop(*DATE_PARTS)
     shared = shared_variables(persons, unit_types(inputs.variable_catalog, "hh"))
-    households = materialize(roll_up(persons, shared))
+    households = materialize(roll_up_strictly(persons, shared))
 
     files = _file_verdicts(inputs, persons, households, _spatial_by_person_file(spatial, pending))
     verdicts = surveys.join(files, "person_file", "left").withColumn("status", _status())

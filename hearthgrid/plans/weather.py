@@ -56,13 +56,8 @@ def prepare_weather(
     run_together(
         inputs.spark,
         [
-            partial(
-                publication.replace,
-                rows.withColumn(DATASET, weather_dataset()),
-                pending.keys(),
-                regroup=False,
-            ),
+            partial(publication.replace, rows.withColumn(DATASET, weather_dataset()), pending),
             partial(publish_list, variables, destinations, VARIABLE_LIST),
         ],
     )
-    return publication.report(pending.keys())
+    return publication.report(pending)

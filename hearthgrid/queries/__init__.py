@@ -2,3 +2,25 @@
 
 Where SQL can state a query's result, a `.sql` file of the same name lies beside its code.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("jobs", "surveys", "deliveries", "locations", "weather", "poverty", "models", "steps")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name, topic by topic."""
+    found = {}
+    for topic in TOPICS:
+        module = import_module(f"{__name__}.{topic}")
+        for name, member in vars(module).items():
+            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
+            if is_own and name[0] != "_" and inspect.getfullargspec(member).args == ["spark", "folder"]:
+                found[name] = member
+    return found

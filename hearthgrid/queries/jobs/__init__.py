@@ -1,9 +1,10 @@
-"""Trial runs of the batch jobs. Each writes to a new scratch folder and returns what it stored."""
+"""Trial runs of the batch jobs. They write to new scratch folders, and return the output as rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthgrid.plans import analysis, everything, households, locations, surveys, weather
 from hearthgrid.plans.archive import MonthlyArchive
+from hearthgrid.plans.screening import error_log, screen_surveys
 from hearthgrid.sources.datasets import DATASET, DatasetFolder
 from hearthgrid.sources.scratch import new_folder
 from hearthgrid.sources.tables import SCHEMAS, Inputs
@@ -19,6 +20,30 @@ def prepare_surveys(spark: SparkSession, folder: str) -> DataFrame:
     return surveys.prepare_surveys(Inputs(spark, folder), new_folder(spark, "surveys"))
 
 
+def prepare_individuals(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the survey job writes to the person datasets."""
+    screening = screen_surveys(Inputs(spark, folder))
+    return surveys.person_dataset(screening, screening.accepted())
+
+
+def prepare_households(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the survey job writes to the household datasets."""
+    screening = screen_surveys(Inputs(spark, folder))
+    return surveys.household_dataset(screening, screening.accepted())
+
+
+def quarantine_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the survey job writes to its error log: each skipped survey's first failure."""
+    return error_log(screen_surveys(Inputs(spark, folder)).verdicts)
+
+
+def survey_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare all pending surveys; the registry with the accepted ones added."""
+    output = new_folder(spark, "surveys")
+    surveys.prepare_surveys(Inputs(spark, folder), output)
+    return surveys.SurveyOutput(spark, output).registry.read()
+
+
 def publish_household_surveys(spark: SparkSession, folder: str) -> DataFrame:
     """Publish households without empty columns after the stricter poverty check; the manifest."""
     inputs, logs = Inputs(spark, folder), new_folder(spark, "logs")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthgrid.models import bootstrap, climate, prediction, regression, small_area, wealth
-from hearthgrid.operators.exposure import weather_weights
 from hearthgrid.operators.households import roll_up
+from hearthgrid.operators.location_weather import weather_weights
 from hearthgrid.operators.persons import harmonize
 from hearthgrid.plans.analysis import exposed_households, located_households, priced_persons
 from hearthgrid.sources.tables import Inputs

@@ -16,7 +16,8 @@ from hearthgrid.variables import SURVEY_KEY
 PERSON_ID = ["filename", "hhid", "pid"]
 
 
-def _per_person(persons: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+def per_person(persons: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Each person's ids with some derived variables."""
     return persons.select(*PERSON_ID, *(value.alias(name) for name, value in derived.items()))
 
 
@@ -62,18 +63,18 @@ def harmonize_persons(spark: SparkSession, folder: str) -> DataFrame:
 def education_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's completed schooling, by the datasets' thresholds and by the corrected ones."""
     thresholds = recodes.EDUCATION_THRESHOLDS | recodes.CORRECTED_EDUCATION_THRESHOLDS
-    return _per_person(harmonize(Inputs(spark, folder).persons), recodes.education_flags(thresholds))
+    return per_person(harmonize(Inputs(spark, folder).persons), recodes.education_flags(thresholds))
 
 
 def labor_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's labor status, self-employment and sector, for the last week and year."""
-    return _per_person(harmonize(Inputs(spark, folder).persons), recodes.labor_flags())
+    return per_person(harmonize(Inputs(spark, folder).persons), recodes.labor_flags())
 
 
 def dwelling_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's cooking fuel, internet access, tenure and building materials."""
     flags = recodes.dwelling_flags() | recodes.finished_material_flags()
-    return _per_person(harmonize(Inputs(spark, folder).persons), flags)
+    return per_person(harmonize(Inputs(spark, folder).persons), flags)
 
 
 def person_welfare(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def person_welfare(spark: SparkSession, folder: str) -> DataFrame:
 def person_earnings(spark: SparkSession, folder: str) -> DataFrame:
     """What each person's wages and labor income add per day to every member of the household."""
     earnings = money.wages_per_capita() | money.labor_income_per_capita()
-    return _per_person(priced_persons(Inputs(spark, folder)), earnings)
+    return per_person(priced_persons(Inputs(spark, folder)), earnings)
 
 
 def attach_spatial(spark: SparkSession, folder: str) -> DataFrame:

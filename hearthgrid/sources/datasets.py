@@ -25,6 +25,14 @@ def dataset_names(rows: DataFrame) -> list[str]:
     return sorted(row[DATASET] for row in rows.select(DATASET).distinct().collect())
 
 
+def by_dataset(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for writing: a small dataset makes one file, a large one keeps many tasks busy.
+
+    Rows that already come dataset by dataset can be written without this.
+    """
+    return rows.hint("rebalance", DATASET)
+
+
 class DatasetFolder:
     """The datasets of one kind. Rows name theirs in the column `dataset`."""
 
@@ -59,14 +67,9 @@ class DatasetFolder:
         rows = self.read(f"{DATASET} string", names)
         return rows.groupBy(DATASET).agg(F.count("*").alias("n_rows"))
 
-    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace the datasets that occur in `rows`, and leave all others untouched.
-
-        Regrouping joins small datasets' rows into few files and splits large ones over many tasks.
-        Turn it off to save the shuffle when the rows already come dataset by dataset.
-        """
-        arranged = rows.hint("rebalance", DATASET) if regroup else rows
-        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the datasets that occur in `rows`, and leave all others untouched."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=DATASET)
 
 
@@ -86,16 +89,13 @@ class Publication:
         """The datasets that have reached every destination."""
         return set.intersection(*(set(folder.paths()) for folder in self.folders))
 
-    def replace(self, rows: DataFrame, names: Collection[str], regroup: bool = True) -> None:
+    def replace(self, rows: DataFrame, names: Collection[str]) -> None:
         """Write the rows of the named datasets once, and copy them to the other destinations."""
         if not names:
             return
-        self.first.replace(rows, regroup)
+        self.first.replace(rows)
         written = self.first.read(rows.schema, names)
-        run_together(
-            self.spark,
-            (partial(folder.replace, written, regroup=False) for folder in self.folders[1:]),
-        )
+        run_together(self.spark, (partial(other.replace, written) for other in self.folders[1:]))
 
     def report(self, written: Collection[str]) -> DataFrame:
         """Each stored `dataset`, the `action` taken on it (written or kept) and its `n_rows`."""

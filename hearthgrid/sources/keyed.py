@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthgrid.sources import storage
-from hearthgrid.sources.datasets import DATASET, DatasetFolder, dataset_names
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset, dataset_names
 from hearthgrid.sources.tables import local_table
 
 
@@ -47,7 +47,7 @@ class KeyedTable:
         """Make `rows`, which may be computed from this table, all that the named datasets hold."""
         if not names:
             return
-        arranged = rows.select(self.schema.names).hint("rebalance", DATASET)
+        arranged = by_dataset(rows.select(self.schema.names))
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._journal.path, mode="overwrite", partitionBy=DATASET)
         storage.write_text(self.spark, self._pending, json.dumps(names))
@@ -59,7 +59,7 @@ class KeyedTable:
         except json.JSONDecodeError:
             # An absent, cleared or half-written marker: no swap is under way.
             return
-        self.folder.replace(self._journal.read(self.schema), regroup=False)
+        self.folder.replace(self._journal.read(self.schema))
         stored = self.folder.paths()
         for emptied in (names & stored.keys()) - self._journal.paths().keys():
             nothing = local_table(self.spark, [], self.schema).drop(DATASET)

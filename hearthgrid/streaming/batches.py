@@ -42,7 +42,7 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""
-        self.folder.replace(rows.withColumn(DATASET, F.lit(str(batch))), regroup=False)
+        self.folder.replace(rows.withColumn(DATASET, F.lit(str(batch))))
         return self.folder.read(self.schema, [str(batch)])
 
     def read(self, before: int | None = None) -> DataFrame:
