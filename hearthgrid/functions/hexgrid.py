@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An id holds its resolution in four bits from bit 52, and below that three bits per resolution.
-RESOLUTION_SHIFT = 52
+# The second hexadecimal digit of an id is its resolution. Its lowest bits hold three for each
+# resolution, and are all ones for the resolutions finer than its own.
+ID_DIGITS = 15
 FINEST_RESOLUTION = 15
 BITS_PER_RESOLUTION = 3
-ID_DIGITS = 15
+HEX_DIGITS = "0123456789abcdef"
 
 WEATHER_RESOLUTION = 5
 
@@ -22,14 +23,21 @@ def cell_number(cell: Column | str) -> Column:
 
 def cell_id(number: Column | str) -> Column:
     """A cell number as its lower-case hexadecimal id."""
-    return F.lpad(F.lower(F.hex(number)), ID_DIGITS, "0")
+    return F.translate(F.lpad(F.hex(number), ID_DIGITS, "0"), "ABCDEF", "abcdef")
 
 
 def parent_cell(cell: Column | str, resolution: int) -> Column:
-    """The id of the coarser cell that holds this one."""
-    unused_digits = (1 << BITS_PER_RESOLUTION * (FINEST_RESOLUTION - resolution)) - 1
-    cleared = cell_number(cell).bitwiseAND(~(0xF << RESOLUTION_SHIFT))
-    return cell_id(cleared.bitwiseOR(resolution << RESOLUTION_SHIFT | unused_digits))
+    """The id of the coarser cell that holds this one, spliced together without parsing the id."""
+    full_digits, odd_bits = divmod(BITS_PER_RESOLUTION * (FINEST_RESOLUTION - resolution), 4)
+    mixed = ID_DIGITS - full_digits
+    filled = "".join(HEX_DIGITS[digit | (1 << odd_bits) - 1] for digit in range(16))
+    return F.concat(
+        F.substring(cell, 1, 1),
+        F.lit(HEX_DIGITS[resolution]),
+        F.substring(cell, 3, mixed - 3),
+        F.translate(F.substring(cell, mixed, 1), HEX_DIGITS, filled),
+        F.lit("f" * full_digits),
+    )
 
 
 def weather_cell(cell: Column | str = "h3_7") -> Column:

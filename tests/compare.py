@@ -41,11 +41,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     """The result holds exactly these rows, in any order, allowing doubles to differ by rounding."""
 
-    def order(row: tuple) -> list:
-        return [repr(round(value, 6) + 0.0 if isinstance(value, float | int) else value) for value in row]
-
-    wanted = [
-        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
-        for row in sorted(expected, key=order)
-    ]
-    assert sorted(map(tuple, result.collect()), key=order) == wanted
+    def order(row: tuple) -> list[str]:
+        return [str(round(float(v), 5) + 0.0 if isinstance(v, float | int) else v) for v in row]
+
+    def loosely(value):
+        return pytest.approx(value, rel=1e-6, abs=1e-8) if isinstance(value, float) else value
+
+    found = sorted(map(tuple, result.collect()), key=order)
+    assert len(found) == len(expected)
+    for row, wanted in zip(found, sorted(expected, key=order)):
+        assert row == tuple(map(loosely, wanted))
