@@ -91,7 +91,8 @@ def _all(spark, args):
 def _ingest(spark, args):
     """Turn the Stata modules of a folder tree into Parquet."""
     files = read_folder(spark, args.inbox, "*.dta")
-    persons, cells = ingest.ingest_persons(files, args.output), ingest.ingest_cells(files, args.output)
+    persons = ingest.ingest_persons(files, args.output)
+    cells = ingest.ingest_cells(files, args.output)
     return persons.select("path").union(cells.select("path")).groupBy("path").count()
 
 

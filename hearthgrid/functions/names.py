@@ -1,5 +1,8 @@
 """The naming scheme of module files and of the datasets made from them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +41,7 @@ def module_of(path: Column) -> Column:
 
 def is_module(path: Column, *modules: str) -> Column:
     """Whether the path ends like a file of one of these modules."""
-    return path.rlike(rf"_({'|'.join(modules)})\.dta\z")
+    return reduce(or_, (path.endswith(f"_{module}.dta") for module in modules))
 
 
 def module_file(stem: Column, module: str) -> Column:

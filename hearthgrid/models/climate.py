@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.stats import NOISE
+from hearthgrid.models.moments import standard_scores
 from hearthgrid.operators.weather import distinct_months
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import local_table
@@ -34,15 +34,9 @@ def monthly_normals(archive: DataFrame) -> DataFrame:
 
 def _profiles(normals: DataFrame) -> DataFrame:
     """Each cell's `annual_rain`, and its normals standardized over all cells as `profile`."""
-    means, spreads = normals.agg(
-        F.array(*map(F.avg, NORMALS)), F.array(*map(F.stddev_pop, NORMALS))
-    ).first()
-    standardized = (
-        (F.col(name) - mean) / spread if spread and spread > NOISE else F.lit(0.0)
-        for name, mean, spread in zip(NORMALS, means, spreads)
-    )
+    profile = F.array(*standard_scores(normals, list(NORMALS)).values())
     rain = reduce(add, (F.col(name) for name, (index, _) in NORMALS.items() if index == "haz_r"))
-    return normals.select("h3_5", rain.alias("annual_rain"), F.array(*standardized).alias("profile"))
+    return normals.select("h3_5", rain.alias("annual_rain"), profile.alias("profile"))
 
 
 def _cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:

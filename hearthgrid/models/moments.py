@@ -1,4 +1,4 @@
-"""Sums of cross products. Spark reduces the rows to a small matrix, and only that is solved here."""
+"""Sums of cross products. Spark reduces the rows to a small matrix, which numpy then solves."""
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.stats import weighted_mean
+from hearthgrid.functions.stats import NOISE, weighted_mean
 from hearthgrid.session import ship_with_tasks
 from hearthgrid.sources.scratch import materialize
 
@@ -94,3 +94,14 @@ def unique_inverse(moments: np.ndarray, raw_squares: np.ndarray) -> np.ndarray |
     if np.linalg.eigvalsh(moments / scale)[0] < RANK_TOLERANCE:
         return None
     return np.linalg.inv(moments / scale) / scale
+
+
+def standard_scores(rows: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Each column less its mean, over its population deviation. A constant column becomes 0."""
+    means, spreads = rows.agg(
+        F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
+    ).first()
+    return {
+        name: (F.col(name) - mean) / spread if spread and spread > NOISE else F.lit(0.0)
+        for name, mean, spread in zip(names, means, spreads)
+    }

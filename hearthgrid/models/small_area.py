@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.distributions import normal_cdf
 from hearthgrid.functions.hexgrid import weather_cell
 from hearthgrid.functions.money import HEADLINE_LINE
-from hearthgrid.functions.stats import NOISE, weighted_mean, weighted_sd
+from hearthgrid.functions.stats import weighted_mean, weighted_sd
 from hearthgrid.models import moments
 from hearthgrid.models.regression import OUTCOME, welfare_sample
 from hearthgrid.operators.areas import distinct_cells, mapped_cells
@@ -71,14 +71,7 @@ def cell_predictors(grid: DataFrame, archive: DataFrame) -> DataFrame:
     }
     described = grid.withColumns(measures).join(climate, "h3_5", "left")
     cells = materialize(described.select("h3_7", "code", "pop", *PREDICTORS))
-    means, spreads = cells.agg(
-        F.array(*map(F.avg, PREDICTORS)), F.array(*map(F.stddev_pop, PREDICTORS))
-    ).first()
-    standardized = {
-        name: (F.col(name) - mean) / spread if spread and spread > NOISE else F.lit(0.0)
-        for name, mean, spread in zip(PREDICTORS, means, spreads)
-    }
-    return cells.withColumns(standardized).fillna(0.0, PREDICTORS)
+    return cells.withColumns(moments.standard_scores(cells, PREDICTORS)).fillna(0.0, PREDICTORS)
 
 
 def _location_welfare(households: DataFrame) -> DataFrame:
@@ -185,7 +178,10 @@ def poverty_map(
     """
     predictors, welfare = run_together(
         grid.sparkSession,
-        [lambda: cell_predictors(grid, archive), lambda: materialize(_location_welfare(households))],
+        [
+            lambda: cell_predictors(grid, archive),
+            lambda: materialize(_location_welfare(households)),
+        ],
     )
     locations = _training_locations(welfare, cells, predictors)
     model = fit_area_model(locations)

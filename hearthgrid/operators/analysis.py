@@ -32,7 +32,7 @@ def poverty_by_temperature(households: DataFrame) -> DataFrame:
 
 
 def panel_changes(households: DataFrame, panels: DataFrame) -> DataFrame:
-    """Poverty and temperature shock per location panel and year, and their change since the last."""
+    """Poverty and temperature shock per location panel and year, and how they changed."""
     years = Window.partitionBy("h3_loc_id").orderBy("year")
     changes = {"rate_change": "poverty_rate", "shock_change": "t_shock"}
     return (

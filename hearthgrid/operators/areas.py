@@ -59,7 +59,7 @@ def urbanisation(cells: DataFrame, grid: DataFrame) -> DataFrame:
         mapped_cells(cells, grid)
         .groupBy(LOCATION_KEY)
         .agg(
-            *((100 * total / classified).alias(f"dou_{kind}_pop") for kind, total in people.items()),
+            *((100 * people[kind] / classified).alias(f"dou_{kind}_pop") for kind in people),
             F.when(classified > 0, main_class).alias("main_class"),
         )
     )

@@ -1,41 +1,68 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.session import ship_with_tasks
 from hearthgrid.sources.scratch import materialize
 
+ship_with_tasks(__name__)
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by the ones they were merged into, if any."""
-    targets = merges.select(F.col("node").alias(column), F.col("component").alias("target"))
-    moved = rows.join(targets, column, "left")
-    return moved.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+
+def _first_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links, the lowest-ranked node that those links lead to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        indices, nodes = ends.indices.to_numpy(), ends.dictionary
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[indices] = np.concatenate([batch["a_rank"], batch["b_rank"]])
+        order = np.argsort(ranks)
+        links, roots = np.argsort(order)[indices].reshape(2, -1), np.arange(len(nodes))
+        while ((joined := roots[links])[0] != joined[1]).any():
+            np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        first = order[roots]
+        yield pa.record_batch(
+            {"node": nodes.take(order), "rank": ranks[first], "component": nodes.take(first)}
+        )
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Assign every node to the first of itself and its neighbours in a pseudo-random order."""
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab"))
+def _merges(links: DataFrame, seed: int) -> DataFrame:
+    """Assign every node to the first, in a pseudo-random order, that any task connects it to."""
+    node_type = dict(links.dtypes)["a"]
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(_first_in_reach, f"node {node_type}, rank bigint, component {node_type}")
         .groupBy("node")
-        .agg(F.min("first")["end"].alias("component"))
+        .agg(F.min_by("component", "rank").alias("component"))
     )
 
 
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the ones they were merged into, if any."""
+    targets = merges.select(F.col("node").alias(column), F.col("component").alias("target"))
+    moved = rows.join(targets, column, "left")
+    return moved.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, a label shared by all nodes that links (`a`, `b`) connect.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges nodes into a
-    neighbour and removes a fixed share of them on average, so even a long chain takes a logarithmic
-    number of passes, on an ever smaller table. No pass gathers a node's neighbours in one place.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), sped up by letting each task
+    follow the links within its batches. A pass removes a fixed share of the nodes on average, and
+    usually nearly all, so even a long chain takes few passes on an ever smaller table. No pass
+    gathers a component, or a node's neighbours, in one place.
     """
     links = materialize(links.select("a", "b"))
     passes = []
     for seed in count():
-        merges = materialize(_merge_neighbours(links, seed))
+        merges = materialize(_merges(links, seed))
         passes.append(merges)
         links = materialize(
             _relabel(_relabel(links, "a", merges), "b", merges)

@@ -27,7 +27,8 @@ def _banded(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def _total_before(amount: Column | str, partition: list[str], order: str) -> Column:
-    earlier = Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(partition).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0.0))
 
 
@@ -71,7 +72,7 @@ def inequality(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def _cut_bands(banded: DataFrame, keys: list[str], slices: int) -> DataFrame:
-    """The bands in which a group's weight passes a cut, with `cuts` and the totals around them."""
+    """The bands in which a group's weight passes a cut, with the totals before and around them."""
     weight = F.col("weight")
     so_far = Window.partitionBy(keys).orderBy("band")
     group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

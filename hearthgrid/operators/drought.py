@@ -30,7 +30,8 @@ def _half_years(archive: DataFrame, monthly: Column) -> DataFrame:
         month_number("timestamp").alias("month"),
         monthly.alias("value"),
     )
-    return months.withColumn("total", trailing_total("value", "month", MONTHS)).dropna(subset="total")
+    totals = months.withColumn("total", trailing_total("value", "month", MONTHS))
+    return totals.dropna(subset="total")
 
 
 def _with_score(rows: DataFrame, name: str, probability: Column) -> DataFrame:

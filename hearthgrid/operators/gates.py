@@ -58,7 +58,7 @@ def matches_published(rate: str, digits: int = RATE_DIGITS) -> Column:
 
 
 def gate_poverty_rate(persons: DataFrame, households: DataFrame, published: DataFrame) -> DataFrame:
-    """Reconcile each file's poverty rate, from priced persons and households, with the published."""
+    """Check each file's poverty rate, of priced persons and households, against the published."""
 
     def file_rates(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("filename").agg(headcount(HEADLINE_FLAG).alias(name))

@@ -40,7 +40,8 @@ def _search_tile(key: tuple, offers: pa.Table, links: pa.Table) -> pa.Table:
             for following in neighbours[cell]:
                 if following not in routes:
                     heapq.heappush(queue, (n_steps + 1, source, following))
-    return pa.table([pa.array(values, pa.int64()) for values in zip(*routes.values())], ROUTE_COLUMNS)
+    columns = [pa.array(values, pa.int64()) for values in zip(*routes.values())]
+    return pa.table(columns, ROUTE_COLUMNS)
 
 
 def _links(cells: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def _better_offers(border: DataFrame, searched: DataFrame, routes: DataFrame) ->
 def _shortest_routes(links: DataFrame) -> DataFrame:
     same_tile = F.col("tile") == F.col("neighbour_tile")
     uncovered = links.where(F.isnull("source"))
-    inner = uncovered.where(same_tile).select("tile", "neighbour", "cell").toDF("within", "from", "to")
+    inner = uncovered.where(same_tile).select(
+        F.col("tile").alias("within"), F.col("neighbour").alias("from"), F.col("cell").alias("to")
+    )
     border = uncovered.where(~same_tile).select("tile", "cell", "neighbour")
 
     one_step = F.lit(1).cast("bigint")
@@ -81,13 +84,11 @@ def _shortest_routes(links: DataFrame) -> DataFrame:
         tiles = offers.select("tile").distinct()
         starts = offers.unionByName(routes.join(tiles, "tile", "left_semi"))
         paths = inner.join(tiles.toDF("within"), "within", "left_semi")
-        searched = starts.groupBy("tile").cogroup(paths.groupBy("within"))
-        routes = materialize(
-            searched.applyInArrow(_search_tile, ROUTE_SCHEMA).unionByName(
-                routes.join(tiles, "tile", "left_anti")
-            )
-        )
-        offers = materialize(_better_offers(border, routes.join(tiles, "tile", "left_semi"), routes))
+        by_tile = starts.groupBy("tile").cogroup(paths.groupBy("within"))
+        found = by_tile.applyInArrow(_search_tile, ROUTE_SCHEMA)
+        routes = materialize(found.unionByName(routes.join(tiles, "tile", "left_anti")))
+        searched = routes.join(tiles, "tile", "left_semi")
+        offers = materialize(_better_offers(border, searched, routes))
     return routes
 
 

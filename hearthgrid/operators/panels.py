@@ -2,16 +2,18 @@
 
 Two locations of a country are linked if their years differ and they share at least half of the
 cells in their union. Comparing all locations that have a cell in common would be quadratic in a
-popular cell. The search is exact, and avoids that in two ways:
+popular cell. The search is exact, and avoids that in three ways:
 
 * Locations of one year that are equal in size and in their revisited cells have the same links.
   They are compared once, as a single *footprint*.
 * Cells are ordered from rare to popular. Footprints can only be linked if they meet within their
   leading cells (the prefix filter of Xiao, Wang, Lin and Yu, 2008), so popular cells seldom propose
   a pair, and serve only to verify one.
+* Where a crowd of near copies still meets in a leading cell, each is first compared with one hub
+  per year. Those that this already connects are not compared with each other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.areas import distinct_cells
@@ -25,6 +27,8 @@ GROUND_KEY = ["code", "h3_7"]
 # Equally popular cells are ordered in this many tiers. Footprints are ranked by tier and not by
 # cell, which keeps the window over a footprint short however many cells it has.
 TIERS_PER_POPULARITY = 64
+# A cell is crowded if it would propose more partners than this to a footprint.
+CROWD = 64
 
 
 def _visits(cells: DataFrame) -> DataFrame:
@@ -72,43 +76,106 @@ def _ranked_cells(visits: DataFrame, locations: DataFrame) -> DataFrame:
     return members.join(tiers, ["footprint", "tier"]).drop("loc_id", "tier")
 
 
-def _links(ranked: DataFrame) -> DataFrame:
-    """Linked footprints `a` and `b`, where `a` is not the larger one.
+def _may_be_smaller() -> Column:
+    """Whether a link to a footprint at least as large could begin in this cell.
 
-    A link needs an overlap of a third of both sizes together. That is at least two thirds of `a`
-    and half of `b`, and all of it lies at or after the first cell that they share.
+    A link needs an overlap of a third of both sizes together. That is at least two thirds of the
+    smaller footprint and half of the larger, and all of it lies at or after the first shared cell.
     """
+    return 3 * F.col("remaining") >= 2 * F.col("size")
+
+
+def _candidates(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Footprints `a` and `b` that meet in a cell after which enough cells remain for a link."""
 
-    def side(name: str) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
         own = (F.col(column).alias(f"{name}_{column}") for column in ("year", "size", "remaining"))
-        return ranked.select(*GROUND_KEY, F.col("footprint").alias(name), *own)
+        return rows.select(*GROUND_KEY, F.col("footprint").alias(name), *own)
 
-    a, b = side("a"), side("b")
     a_size, b_size = F.col("a_size"), F.col("b_size")
-    candidates = (
-        a.where(3 * F.col("a_remaining") >= 2 * a_size)
-        .join(b.where(2 * F.col("b_remaining") >= b_size), GROUND_KEY)
+    return (
+        side(smaller.where(_may_be_smaller()), "a")
+        .join(side(larger, "b"), GROUND_KEY)
         .where(F.col("a_year") != F.col("b_year"))
         .where((a_size < b_size) | ((a_size == b_size) & (F.col("a_year") < F.col("b_year"))))
         .where(3 * F.least("a_remaining", "b_remaining") >= a_size + b_size)
-        .select("a", "b", (a_size + b_size).alias("both_sizes"))
-        .distinct()
+        .select("a", "b")
+    )
+
+
+def _verified(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The candidates that really share half of their union."""
+    a, b = (
+        ranked.select(F.col("footprint").alias(name), "h3_7", F.col("size").alias(f"{name}_size"))
+        for name in "ab"
     )
     return (
-        candidates.join(a.select("a", "h3_7"), "a")
-        .join(b.select("b", "h3_7"), ["b", "h3_7"])
-        .groupBy("a", "b", "both_sizes")
+        candidates.distinct()
+        .join(a, "a")
+        .join(b, ["b", "h3_7"])
+        .groupBy("a", "b")
+        .agg((3 * F.count("*") >= F.max("a_size") + F.max("b_size")).alias("linked"))
+        .where("linked")
+        .drop("linked")
+    )
+
+
+def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `component` of each row's footprint, which is null if it has no link."""
+    components = connected_components(links).withColumnRenamed("node", "footprint")
+    return rows.join(components, "footprint", "left")
+
+
+def _hub_candidates(leading: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each footprint in a crowded cell, with the one of each other year that is most typical.
+
+    That is the one with the largest share of its cells from this popular cell on.
+    """
+    typical = F.struct(F.col("remaining") / F.col("size"), "size", "footprint")
+    hubs = (
+        leading.groupBy(*GROUND_KEY, F.col("year").alias("hub_year"))
+        .agg(F.max(typical).alias("hub"))
+        .join(crowded, GROUND_KEY, "left_semi")
+    )
+    return (
+        lookup(leading, hubs, GROUND_KEY, "inner")
+        .where(F.col("year") != F.col("hub_year"))
+        .select(F.col("footprint").alias("a"), F.col("hub.footprint").alias("b"))
+    )
+
+
+def _split_off_crowds(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each cell's largest component, and all the others."""
+    largest = (
+        labelled.dropna(subset="component")
+        .groupBy(*GROUND_KEY, "component")
         .count()
-        .where(3 * F.col("count") >= F.col("both_sizes"))
+        .groupBy(GROUND_KEY)
+        .agg(F.max(F.struct("count", "component"))["component"].alias("crowd"))
     )
+    placed = materialize(lookup(labelled, largest, GROUND_KEY))
+    in_crowd = F.coalesce(F.col("component") == F.col("crowd"), F.lit(False))
+    return placed.where(in_crowd), placed.where(~in_crowd)
+
+
+def _links(ranked: DataFrame) -> DataFrame:
+    """Enough of the links between footprints to connect every panel."""
+    leading = ranked.where(2 * F.col("remaining") >= F.col("size"))
+    partners = leading.where(_may_be_smaller()).groupBy(GROUND_KEY).count()
+    crowded = partners.where(F.col("count") > CROWD)
+    if crowded.isEmpty():
+        return _verified(_candidates(leading, leading), ranked)
+    to_hubs = materialize(_verified(_hub_candidates(leading, crowded), ranked))
+    crowds, others = _split_off_crowds(_with_component(leading, to_hubs))
+    unsettled = _candidates(others, leading).union(_candidates(crowds, others))
+    return to_hubs.union(_verified(unsettled, ranked))
 
 
 def panel_ids(cells: DataFrame) -> DataFrame:
-    """Each location's panel, named `h3_loc_id` after its earliest location, and the panel's size."""
+    """Each location's panel, named `h3_loc_id` after its earliest location, with its size."""
     visits = materialize(_visits(cells))
     locations = materialize(_footprints(visits))
-    components = connected_components(_links(materialize(_ranked_cells(visits, locations))))
-    labelled = locations.join(components.withColumnRenamed("node", "footprint"), "footprint", "left")
+    labelled = _with_component(locations, _links(materialize(_ranked_cells(visits, locations))))
     first = F.min(F.struct(*LOCATION_KEY))
     panels = (
         labelled.dropna(subset="component")

@@ -21,7 +21,7 @@ from hearthgrid.plans.surveys import write_error_log
 from hearthgrid.session import run_together
 from hearthgrid.sources.csv_tables import CsvTable
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, Publication, publish_list
-from hearthgrid.sources.scratch import materialize, new_folder
+from hearthgrid.sources.scratch import materialize, temporary_folder
 from hearthgrid.sources.tables import Inputs, local_table
 from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
 
@@ -52,7 +52,8 @@ def _manifest(surveys: DataFrame, names: list[str], stored: DatasetFolder) -> Da
         .agg(F.min("countryname").alias("countryname"), F.count("*").alias("hh"))
         .join(local_table(spark, widths, f"{DATASET} string, n_columns int"), DATASET)
     )
-    return override_labels(surveys.drop("countryname").join(contents, DATASET), COUNTRY_NAMES).select(
+    described = surveys.drop("countryname").join(contents, DATASET)
+    return override_labels(described, COUNTRY_NAMES).select(
         "countryname",
         *SURVEY_KEY,
         "hh",
@@ -76,7 +77,7 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
     types = unit_types(inputs.variable_catalog, "hh")
     screening = screen_surveys(inputs)
     rows = screening.households(screening.accepted(), "")
-    staged = DatasetFolder(spark, new_folder(spark, HOUSEHOLDS))
+    staged = DatasetFolder(spark, temporary_folder(spark))
     staged.replace(rows)
     rows = staged.read(rows.schema)
 

@@ -18,7 +18,8 @@ from hearthgrid.variables import LOCATION_KEY, SURVEY_KEY
 CELLS = "location_cells"
 SHAPES = "location_shapes"
 SHAPE_SCHEMA = """
-    dataset string, code string, year int, loc_id string, geom string, urban int, int_dates string"""
+    dataset string, code string, year int, loc_id string, geom string, urban int,
+    int_dates string"""
 
 # Countries across the antimeridian, where shapes need longitudes that many map tools refuse.
 WITHOUT_SHAPES = ("FJI",)
@@ -51,7 +52,8 @@ def _names(surveys: DataFrame, suffix: str) -> list[str]:
 def publish_cells(inputs: Inputs, surveys: DataFrame, destinations: Sequence[str]) -> DataFrame:
     """Publish these surveys' cell rows unchanged as CODE_YEAR_H3, and report what is there."""
     publication, names = Publication(inputs.spark, destinations, CELLS), _names(surveys, "_H3")
-    rows = inputs.location_cells.join(surveys, SURVEY_KEY, "left_semi")
+    cells = inputs.location_cells
+    rows = cells.join(surveys, SURVEY_KEY, "left_semi").select(cells.columns)
     publication.replace(by_dataset(rows.withColumn(DATASET, survey_dataset("_H3"))), names)
     return publication.report(names)
 

@@ -31,6 +31,7 @@ def merge_releases(table: DatasetFolder, persons: DataFrame, listed: DataFrame)
         .join(persons.select("filename").distinct(), "filename", "left_semi")
         .select(RELEASE_FIELDS)
     )
+    stored_files = stored.select(*SURVEY_KEY, F.col("filename").alias("stored_file"))
     module_order = F.array_position(F.lit(list(PERSON_MODULES)), F.col("module"))
     action = (
         F.when(F.isnull("stored_file"), "inserted")
@@ -39,7 +40,7 @@ def merge_releases(table: DatasetFolder, persons: DataFrame, listed: DataFrame)
     )
     decisions = materialize(
         latest_version(stored.unionByName(offered), module_order)
-        .join(stored.select(*SURVEY_KEY, F.col("filename").alias("stored_file")), SURVEY_KEY, "left")
+        .join(stored_files, SURVEY_KEY, "left")
         .withColumn("action", action)
     )
     winners = decisions.where(F.col("action") != "kept").select(

@@ -61,7 +61,7 @@ def _spatial_by_person_file(spatial: DataFrame, surveys: DataFrame) -> DataFrame
 
 
 def _doubly_matched_files(persons: DataFrame, spatial: DataFrame) -> DataFrame:
-    """The files with a person whom the spatial join would repeat, found without making that join."""
+    """The files with a person whom the spatial join would repeat, found without that join."""
     repeated = normalize_ids(spatial).groupBy(MATCH_KEY).count().where(F.col("count") > 1)
     households = persons.dropna(subset=HOUSEHOLD_KEY).select(MATCH_KEY).distinct()
     files = households.join(repeated, MATCH_KEY, "left_semi").select("filename").distinct()

@@ -100,8 +100,8 @@ def prepare_surveys(
     """
     spark, output = inputs.spark, SurveyOutput(inputs.spark, folder)
     if not output.registry.exists():
-        earlier = inputs.survey_registry if inputs.has("survey_registry") else output.registry.read()
-        output.registry.append(earlier)
+        empty = local_table(spark, [], output.registry.schema)
+        output.registry.append(inputs.survey_registry if inputs.has("survey_registry") else empty)
     screening = screen_surveys(inputs.replace(survey_registry=output.registry.read()))
     accepted = dataset_names(screening.accepted().withColumn(DATASET, survey_dataset()))
 
@@ -127,5 +127,6 @@ def prepare_surveys(
         ],
     )
     none = local_table(spark, [], "code string, year int, n_ind bigint, n_hh bigint, n_h3 bigint")
+    counts = reduce(DataFrame.union, commits, none)
     statuses = screening.verdicts.select(*SURVEY_KEY, "status")
-    return statuses.join(reduce(DataFrame.union, commits, none), SURVEY_KEY, "left").fillna(0, COUNTS)
+    return statuses.join(counts, SURVEY_KEY, "left").fillna(0, COUNTS)

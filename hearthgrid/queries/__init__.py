@@ -15,12 +15,12 @@ TOPICS = ("jobs", "surveys", "deliveries", "locations", "weather", "poverty", "m
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query by name, topic by topic."""
-    found = {}
-    for topic in TOPICS:
-        module = import_module(f"{__name__}.{topic}")
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-            if is_own and name[0] != "_" and inspect.getfullargspec(member).args == ["spark", "folder"]:
-                found[name] = member
-    return found
+    """Every query by name: the public functions of `spark` and `folder` in the topic modules."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(import_module(f"{__name__}.{topic}")).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters) == ["spark", "folder"]
+    }

@@ -1,4 +1,4 @@
-"""Trial runs of the batch jobs. They write to new scratch folders, and return the output as rows."""
+"""Trial runs of the batch jobs. They write to new scratch folders and return their output."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -305,9 +305,10 @@ def sort_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def skip_registered_surveys(spark: SparkSession, folder: str) -> DataFrame:
     """The spatial files, with their sizes, whose survey has not been prepared yet."""
     inputs = Inputs(spark, folder)
-    sizes = inputs.household_spatial.groupBy(*SURVEY_KEY, "filename").count()
+    by_file = inputs.household_spatial.groupBy(*SURVEY_KEY, "filename")
+    sizes = by_file.agg(F.count("*").alias("n_rows"))
     marked = worklist.mark_registered(sizes, inputs.survey_registry)
-    return marked.where(~F.col("registered")).drop("registered").withColumnRenamed("count", "n_rows")
+    return marked.where(~F.col("registered")).drop("registered")
 
 
 def distinct_countries(spark: SparkSession, folder: str) -> DataFrame:

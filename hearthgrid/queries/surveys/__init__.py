@@ -31,13 +31,14 @@ def survey_work_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_survey_modules(spark: SparkSession, folder: str) -> DataFrame:
-    """The spatial, person and cell file that each survey would be prepared from, and their sizes."""
+    """The spatial, person and cell file that each survey is prepared from, and their sizes."""
     inputs = Inputs(spark, folder)
     resolved = worklist.resolve_modules(
         _work_list(inputs), inputs.persons, inputs.household_spatial, inputs.location_cells
     )
     kinds = ("spatial", "person", "cell")
-    return resolved.select(*SURVEY_KEY, *(f"{k}_{what}" for what in ("file", "rows") for k in kinds))
+    columns = (f"{kind}_{what}" for what in ("file", "rows") for kind in kinds)
+    return resolved.select(*SURVEY_KEY, *columns)
 
 
 def catalog_role_sets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: household_interviews
 WITH months AS (
   SELECT code, year,
-         unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 MONTH))::DATE AS timestamp
+         unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 MONTH))::DATE
+           AS timestamp
   FROM household_interviews
   GROUP BY code, year
 )

@@ -2,7 +2,8 @@ SELECT code, year, survname, vermast, veralt, filename,
        left(filename, greatest(length(filename) - 8, 0)) AS stem,
        (SELECT min(countryname) FROM price_factors p WHERE p.code = latest.code) AS countryname,
        EXISTS (FROM survey_registry r
-               WHERE r.code = latest.code AND r.year = latest.year AND source = 'GMD') AS registered,
+               WHERE r.code = latest.code AND r.year = latest.year AND source = 'GMD')
+         AS registered,
        row_number() OVER (ORDER BY code, year)::INT AS work_order
 FROM (
   FROM file_catalog

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.operators import audits, drought, exposure, location_weather, weather
+from hearthgrid.operators import audits, drought, exposure, weather
 from hearthgrid.operators.interviews import household_interviews
+from hearthgrid.operators.location_weather import full_series, weather_weights
 from hearthgrid.plans.analysis import exposed_interviews
 from hearthgrid.sources.tables import Inputs
 from hearthgrid.variables import CELL_DAY_KEY, DAILY_MEASURES, HOUSEHOLD_KEY
@@ -86,8 +87,8 @@ def population_heat_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def location_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The population-weighted monthly weather series of every survey location."""
     inputs = Inputs(spark, folder)
-    weights = location_weather.weather_weights(inputs.location_cells, inputs.grid_cells)
-    return location_weather.full_series(weights, inputs.weather_monthly)
+    weights = weather_weights(inputs.location_cells, inputs.grid_cells)
+    return full_series(weights, inputs.weather_monthly)
 
 
 def household_weather_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from hearthgrid.sources import storage
 from hearthgrid.sources.tables import local_table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quotes are doubled as in RFC 4180, and white space is part of a value.
 DIALECT = {
@@ -18,7 +18,7 @@ DIALECT = {
 
 # Null is written as nothing and empty text as "". The reader tells them apart only if its own
 # spelling of null is something else, so it is given a code point that is not allowed in text.
-UNUSED_NULL_TEXT = "￿"
+UNUSED_NULL_TEXT = chr(0xFFFF)
 
 
 class CsvTable:

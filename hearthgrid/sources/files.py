@@ -33,7 +33,7 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     files = _scan(spark.read, spark, root, pattern)
     depth = urlsplit(storage.qualified(spark, root), allow_fragments=False).path.count("/") + 1
     listed = [(unquote(urlsplit(uri).path.split("/", depth)[-1]),) for uri in files.inputFiles()]
-    empty = local_table(spark, listed, "path string").join(files.select("path"), "path", "left_anti")
+    empty = local_table(spark, listed, "path string").join(files, "path", "left_anti")
     blank = empty.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0)})
     return files.unionByName(blank, allowMissingColumns=True)
 

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthgrid.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,12 +28,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/hearthgrid-{application}/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """A `new_folder` that is created here and now, and lasts until the application ends."""
+    folder = new_folder(spark, "temporary")
+    storage.make_temporary(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and read that table.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the true
     size, so that a later join broadcasts the table if it is small and shuffles it if it is not.
     """
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path = temporary_folder(rows.sparkSession)
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -48,3 +48,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark reports the files below it."""
     store, location = _locate(spark, path)
     return store.makeQualified(location).toString().rstrip("/")
+
+
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed when the application ends. An existing one is refused."""
+    store, location = _locate(spark, folder)
+    if store.exists(location):
+        raise FileExistsError(folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)

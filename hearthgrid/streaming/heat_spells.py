@@ -27,8 +27,8 @@ def revise_runs(runs: DataFrame, changed: DataFrame) -> DataFrame:
         F.date_sub(F.min("obs_date"), 1).alias("earliest"),
         F.date_add(F.max("obs_date"), 1).alias("latest"),
     )
-    within_reach = (F.col("last_day") >= F.col("earliest")) & (F.col("first_day") <= F.col("latest"))
-    affected = runs.join(reach, "h3_5").where(within_reach)
+    in_reach = (F.col("last_day") >= F.col("earliest")) & (F.col("first_day") <= F.col("latest"))
+    affected = runs.join(reach, "h3_5").where(in_reach)
     hot_days = (
         affected.select("h3_5", F.inline("days"))
         .join(changed, CELL_DAY_KEY, "left_anti")

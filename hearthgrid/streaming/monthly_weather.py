@@ -37,7 +37,7 @@ class MonthlyWeather:
         return start_stream(needed, self.add_batch, self.folder, interval)
 
     def add_batch(self, reports: DataFrame, batch: int) -> None:
-        """Merge reports into their months. The latest one wins, whatever the order or repetition."""
+        """Merge reports into their months. The latest wins, whatever the order or repetition."""
         dataset = F.date_format("timestamp", "yyyy-MM")
         changed = reports.select("h3_5", month_start("obs_date").alias("timestamp"))
         touched = dataset_names(changed.withColumn(DATASET, dataset))

@@ -42,7 +42,9 @@ class PovertyMonitor:
         self.prices = prices
         self.published = published
         self.folder = folder
-        self.verdicts = KeyedTable(prices.sparkSession, f"{folder}/{VERDICTS}", COLUMNS, ["filename"])
+        self.verdicts = KeyedTable(
+            prices.sparkSession, f"{folder}/{VERDICTS}", COLUMNS, ["filename"]
+        )
 
     def start(self, persons: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of raw person rows."""

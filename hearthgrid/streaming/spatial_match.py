@@ -53,8 +53,12 @@ class SpatialMatch:
         return start_stream(matchable, self.add_batch, self.folder, interval)
 
     def add_batch(self, records: DataFrame, batch: int) -> None:
-        """Match new persons with all spatial rows, and earlier persons with the new spatial rows."""
-        new, earlier = self.arrivals.add(records, batch), self.arrivals.read(before=batch)
+        """Match new persons with all spatial rows, and earlier persons with the new ones."""
+        new = self.arrivals.add(records, batch)
+        # This filter reaches the scan, which then skips the parts of the log with other surveys.
+        codes, years = new.agg(F.collect_set("code"), F.collect_set("year")).first()
+        same_surveys = F.col("code").isin(codes) & F.col("year").isin(years)
+        earlier = self.arrivals.read(before=batch).where(same_surveys)
         pairs = self.pairs.add(_pairs(new, earlier.union(new)).union(_pairs(earlier, new)), batch)
         added = pairs.groupBy(LOCATION_KEY).agg(
             F.count("*").alias("n_pairs"),

@@ -26,7 +26,8 @@ def test_hand_worked_households(spark):
         ("a4", 4, 65, 0, None, None, None),
     ]
     rows = [dict(zip(names, member)) | {"hhsize": 4, "weight": 10} for member in family]
-    elder = dict(zip(names, ("b1", 2, 70, 0, 1, 0, None)), hhid=2, hhsize=1, weight=20, welfare=2920)
+    elder = dict(zip(names, ("b1", 2, 70, 0, 1, 0, None)))
+    elder |= {"hhid": 2, "hhsize": 1, "weight": 20, "welfare": 2920}
     persons, prices = members(spark, [*rows, elder]), table(spark, "price_factors", [{}])
     outcomes = with_outcomes(households.roll_up(persons), prices)
     shown = ["weight", "educat7", "educy", "depend", "male", "poor_300ln", "wages_ppp_2021"]

@@ -115,7 +115,8 @@ def test_each_survey_gets_its_first_failure_and_only_the_accepted_leave_data(col
         stored, [("AAA", ' "Isle", The ', "1", " ", "7", "L1", 2020, 1, 0, 1, date(2020, 3, 1))]
     )
     logged = output.errors.read().where(F.col("message").startswith(F.col("code")))
-    assert_rows(logged.select("code", "status"), [s for s in STATUSES.items() if s[1] != "accepted"])
+    skipped = [(code, status) for code, status in STATUSES.items() if code not in ACCEPTED]
+    assert_rows(logged.select("code", "status"), skipped)
     assert output.variables.read().count() == len(VARIABLES)
 
 
@@ -167,11 +168,12 @@ def test_households_are_published_with_their_own_columns(collection, tmp_path):
     spark, destinations = collection.spark, [f"{tmp_path}/one", f"{tmp_path}/two"]
     names = {"AAA": (' "Isle", The ', 11), "CIV": ("Côte d'Ivoire", 9)}
     expected = [
-        (name, code, 2020, 1, n, f"{code}_2020", module_name("ALL", code), module_name("SPAT", code))
+        (name, code, 2020, 1, n, f"{code}_2020", *(module_name(m, code) for m in ("ALL", "SPAT")))
         for code, (name, n) in names.items()
     ]
     for _ in range(2):
-        assert_rows(households.publish_households(collection, destinations, str(tmp_path)), expected)
+        manifest = households.publish_households(collection, destinations, str(tmp_path))
+        assert_rows(manifest, expected)
     for destination in destinations:
         assert_rows(spark.read.parquet(f"{destination}/surveys"), expected)
         published = DatasetFolder(spark, f"{destination}/households")
@@ -234,7 +236,8 @@ def test_only_a_better_release_replaces_a_survey(spark, tmp_path):
         name = module_name(module, code, version=version)
         listing = {"filename": name, "code": code, "vermast": version, "module": module}
         rows = table(spark, "persons", [{"filename": name, "hhid": n} for n in range(n_households)])
-        actions = revisions.merge_releases(stored, rows, table(spark, "file_catalog", [listing] * 2))
+        listed = table(spark, "file_catalog", [listing] * 2)
+        actions = revisions.merge_releases(stored, rows, listed)
         return {row.code: row.action for row in actions.collect()}
 
     assert deliver("AAA", "V02", "GPWG", 5) == {"AAA": "inserted"}
@@ -244,7 +247,8 @@ def test_only_a_better_release_replaces_a_survey(spark, tmp_path):
     for late in (("V01", "ALL", 9), ("v02", "ALL", 2), ("V03", "ALL", 0)):
         assert deliver("AAA", *late) == {"AAA": "kept", "BBB": "kept"}
     assert files_in(tmp_path) == settled
-    assert_rows(revisions.stored_releases(stored).select("code", "n_rows"), [("AAA", 2), ("BBB", 1)])
+    sizes = revisions.stored_releases(stored).select("code", "n_rows")
+    assert_rows(sizes, [("AAA", 2), ("BBB", 1)])
 
 
 def test_finished_months_replace_whole_rows_and_merging_again_changes_nothing(spark, tmp_path):

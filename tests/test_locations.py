@@ -137,12 +137,13 @@ def test_shapes_hold_exactly_the_outline_edges_and_are_published(spark, folder,
 
 
 def test_components_of_long_chains_and_stars(spark):
-    star = [(1000, leaf) for leaf in range(1001, 1200)]
-    links = local_table(spark, [*pairwise(range(300)), *star, (-1, -2), (-2, -1)], "a int, b int")
+    chain, star = range(50_000), range(-300, -2)
+    links = [*pairwise(chain), *((-3, leaf) for leaf in star), (-1, -2), (-2, -1)]
+    scattered = local_table(spark, links, "a int, b int").repartition(8)
     members = defaultdict(set)
-    for node, component in connected_components(links).collect():
+    for node, component in connected_components(scattered).collect():
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [{-1, -2}, set(range(300)), set(range(1000, 1200))]
+    assert sorted(members.values(), key=min) == [set(star), {-1, -2}, set(chain)]
 
 
 def panels_by_all_pairs(places: dict[tuple, set]) -> list[tuple]:
@@ -163,7 +164,8 @@ def random_places(seed: int, n_cells: int, most: int, shared: set) -> dict[tuple
     for number in range(400):
         place = chance.choice(["AAA", "BBB"]), chance.randint(2018, 2020), f"L{number}"
         start = chance.randrange(n_cells)
-        places[place] = {*chance.sample(range(start, start + most), chance.randint(1, most)), *shared}
+        own = chance.sample(range(start, start + most), chance.randint(1, most))
+        places[place] = {*own, *shared}
     return places
 
 
@@ -171,20 +173,31 @@ PLACES = {
     "overlapping": random_places(1, 300, 9, set()),
     "one cell in all": random_places(2, 150, 2, {999}),
     "one core in all": random_places(3, 200, 8, {996, 997, 998, 999}),
+    "crowd of near copies": random_places(4, 40, 6, set(range(990, 1000)))
+    | {("AAA", 2021, "half of the core"): set(range(990, 996))},
     "chain": {("AAA", 2018 + n % 2, f"L{n}"): {n, n + 1, n + 2} for n in range(60)},
     "copies in one year": {("AAA", 2020, f"L{n}"): {1} for n in range(5)},
 }
 
 
-@pytest.mark.parametrize("places", PLACES.values(), ids=list(PLACES))
-def test_panels_equal_comparing_all_pairs(spark, places):
+def cells_of(spark, places: dict[tuple, set]):
     rows = [
         {"code": code, "year": year, "loc_id": loc_id, "h3_7": cell_id(cell)}
         for (code, year, loc_id), cells in places.items()
         for cell in cells
     ]
-    cells = table(spark, "location_cells", [*rows, *rows[:9], {"loc_id": "nowhere", "h3_7": None}])
-    assert_rows(panels.panel_ids(cells), panels_by_all_pairs(places))
+    return table(spark, "location_cells", [*rows, *rows[:9], {"loc_id": "nowhere", "h3_7": None}])
+
+
+@pytest.mark.parametrize("places", PLACES.values(), ids=list(PLACES))
+def test_panels_equal_comparing_all_pairs(spark, places):
+    assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
+
+
+def test_panels_are_the_same_if_every_cell_counts_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr(panels, "CROWD", 0)
+    places = PLACES["overlapping"]
+    assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
 
 
 @pytest.mark.parametrize("tile_degrees", [0.25, 90])

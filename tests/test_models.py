@@ -117,7 +117,7 @@ def test_held_out_labels_do_not_reach_the_risk_model(households):
         for rows in (households, households.withColumn("poor_300ln", flipped))
     )
     assert_rows(second, list(map(tuple, first.collect())))
-    without_training = prediction.poverty_risk(households, first_held_out_year=0)
+    without_training = prediction.poverty_risk(households, held_out_from=0)
     assert_rows(without_training.select("probability").distinct(), [(0.5,)])
 
 

@@ -63,7 +63,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS load")
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS x")
     summary = rows.groupBy("key").agg(F.count("*").alias("n"))
     plain, balanced = rows.join(summary, "key", "left"), lookup(rows, summary, "key")
     assert plain.toArrow().num_rows == balanced.toArrow().num_rows == 300_000

@@ -24,7 +24,7 @@ def test_csv_keeps_awkward_text(spark, tmp_path, for_spreadsheets):
     table = CsvTable(spark, f"{tmp_path}/list", COLUMNS)
     assert_rows(table.read(), [])
     table.write(local_table(spark, rows, COLUMNS), for_spreadsheets)
-    header = "﻿id,text\r\n" if for_spreadsheets else "id,text\n"
+    header = "\N{BYTE ORDER MARK}id,text\r\n" if for_spreadsheets else "id,text\n"
     assert next(tmp_path.glob("list/*.csv")).read_bytes().startswith(header.encode())
     table.append(local_table(spark, rows, COLUMNS).select("text", "id"))
     assert_rows(table.read(), rows * 2)

@@ -69,8 +69,8 @@ def test_a_revision_lowers_a_month_and_an_outdated_report_does_not_raise_it(
     spark, tmp_path, deliver
 ):
     job = MonthlyWeather(spark, f"{tmp_path}/job")
-    first = [report(1, tx=45, r=9), report(2, 5, tx=30, r=1), report(1, cell=2, r=7), report(32, r=3)]
-    catch_up(job, deliver("weather_daily", first))
+    first = [report(1, tx=45, r=9), report(2, 5, tx=30, r=1), report(1, cell=2, r=7)]
+    catch_up(job, deliver("weather_daily", [*first, report(32, r=3)]))
     second = [report(1, 1, tx=math.nan, r=2), report(2, tx=50, r=50)] * 2
     months = catch_up(job, deliver("weather_daily", second), stop_once=True)
     assert_rows(

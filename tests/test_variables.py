@@ -45,9 +45,9 @@ def test_harmonize_merges_aliases_before_dropping_incomplete_rows(spark):
 
 
 def test_harmonize_accepts_a_module_with_few_and_oddly_stored_variables(spark):
-    columns = "countrycode string, hhid double, welfare string, weight_p float, urban float, own int"
+    columns = "countrycode string, hhid double, welfare string, weight_p float, urban float, x int"
     module = harmonize(local_table(spark, [("AAA", 12000000.0, " 10.5", 2.0, 1.0, 9)], columns))
-    result = module.select("code", "hhid", "welfare", "weight", "urban", "educat7", "own")
+    result = module.select("code", "hhid", "welfare", "weight", "urban", "educat7", "x")
     assert_rows(result, [("AAA", "12000000", 10.5, 2.0, 1, None, 9)])
 
 
