@@ -18,6 +18,7 @@ from hearthgrid.plans import (
 from hearthgrid.plans.archive import MonthlyArchive
 from hearthgrid.queries import all_queries
 from hearthgrid.session import build_session
+from hearthgrid.sources.csv_tables import read_catalog_file
 from hearthgrid.sources.datasets import DatasetFolder
 from hearthgrid.sources.files import read_folder, watch_folder
 from hearthgrid.sources.tables import Inputs
@@ -34,6 +35,8 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the list command"},
     "--inputs": {"required": True, "help": "folder with the input tables"},
+    "--catalog": {"help": "CSV file to take the variable catalog from, and not the inputs"},
+    "--prepared": {"help": "output folder of the survey job, to take the registry from"},
     "--output": {"required": True, "help": "folder that the job keeps its results in"},
     "--to": {"required": True, "nargs": "+", "help": "folders to publish to"},
     "--keep-existing": {"action": "store_true", "help": "skip what is already published"},
@@ -55,35 +58,54 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("surveys", "--inputs", "--output")
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
+    given = {}
+    if getattr(args, "catalog", None):
+        given["variable_catalog"] = read_catalog_file(spark, args.catalog)
+    if getattr(args, "prepared", None):
+        registry = surveys.SurveyOutput(spark, args.prepared).registry
+        if not registry.exists():
+            raise FileNotFoundError(registry.path)
+        given["survey_registry"] = registry.read()
+    return Inputs(spark, args.inputs, **given)
+
+
+@_command("tables", "--inbox", "--inputs", "--catalog")
+def _tables(spark, args):
+    """Add the person, spatial and cell tables to the inputs, from a folder tree of Stata files."""
+    files, catalog = read_folder(spark, args.inbox, "*.dta"), _inputs(spark, args).variable_catalog
+    return ingest.build_input_tables(files, catalog, args.inputs)
+
+
+@_command("surveys", "--inputs", "--catalog", "--output")
 def _surveys(spark, args):
     """Write person, household and cell datasets for the pending surveys."""
-    return surveys.prepare_surveys(Inputs(spark, args.inputs), args.output)
+    return surveys.prepare_surveys(_inputs(spark, args), args.output)
 
 
-@_command("households", "--inputs", "--output", "--to")
+@_command("households", "--inputs", "--catalog", "--output", "--to")
 def _households(spark, args):
     """Publish each survey's households without empty columns, and their manifest."""
-    return households.publish_households(Inputs(spark, args.inputs), args.to, args.output)
+    return households.publish_households(_inputs(spark, args), args.to, args.output)
 
 
-@_command("locations", "--inputs", "--to", "--keep-existing")
+@_command("locations", "--inputs", "--prepared", "--to", "--keep-existing")
 def _locations(spark, args):
     """Publish the cells and shapes of the registered surveys."""
-    return locations.prepare_locations(Inputs(spark, args.inputs), args.to, not args.keep_existing)
+    return locations.prepare_locations(_inputs(spark, args), args.to, not args.keep_existing)
 
 
-@_command("weather", "--inputs", "--to", "--keep-existing", "--any-size")
+@_command("weather", "--inputs", "--catalog", "--prepared", "--to", "--keep-existing", "--any-size")
 def _weather(spark, args):
     """Publish the monthly weather of the surveyed countries."""
-    inputs, limit = Inputs(spark, args.inputs), None if args.any_size else weather.MAX_FILE_BYTES
-    return weather.prepare_weather(inputs, args.to, not args.keep_existing, limit)
+    limit = None if args.any_size else weather.MAX_FILE_BYTES
+    return weather.prepare_weather(_inputs(spark, args), args.to, not args.keep_existing, limit)
 
 
-@_command("all", "--inputs", "--output", "--to", "--keep-existing")
+@_command("all", "--inputs", "--catalog", "--output", "--to", "--keep-existing")
 def _all(spark, args):
     """Run the survey, location and weather jobs in order."""
-    inputs = Inputs(spark, args.inputs)
+    inputs = _inputs(spark, args)
     return everything.prepare_all(inputs, args.output, args.to, not args.keep_existing)
 
 
@@ -99,14 +121,14 @@ def _ingest(spark, args):
 @_command("merge-releases", "--inputs", "--output")
 def _merge_releases(spark, args):
     """Store the best release of each survey's person module."""
-    inputs, table = Inputs(spark, args.inputs), DatasetFolder(spark, args.output)
+    inputs, table = _inputs(spark, args), DatasetFolder(spark, args.output)
     return revisions.merge_releases(table, inputs.persons, inputs.file_catalog)
 
 
 @_command("merge-weather", "--inputs", "--output")
 def _merge_weather(spark, args):
     """Merge the daily feed's finished months into the stored monthly archive."""
-    inputs, archive = Inputs(spark, args.inputs), MonthlyArchive(spark, args.output)
+    inputs, archive = _inputs(spark, args), MonthlyArchive(spark, args.output)
     archive.start(inputs.weather_monthly)
     archive.merge(inputs.weather_daily)
     return archive.read().groupBy("code", "origin").count()
@@ -115,7 +137,7 @@ def _merge_weather(spark, args):
 @_command("analysis", "--inputs", "--output")
 def _analysis(spark, args):
     """Write the table of household outcomes, place and earlier weather."""
-    stored = analysis.build_analysis_dataset(Inputs(spark, args.inputs), args.output)
+    stored = analysis.build_analysis_dataset(_inputs(spark, args), args.output)
     return stored.groupBy(SURVEY_KEY).count()
 
 
@@ -147,7 +169,7 @@ def _watch_heat(spark, args):
 @_command("watch-poverty", "--inputs", "--inbox", "--output", "--every")
 def _watch_poverty(spark, args):
     """Check each file's poverty rate while its person rows arrive."""
-    inputs = Inputs(spark, args.inputs)
+    inputs = _inputs(spark, args)
     monitor = PovertyMonitor(inputs.price_factors, inputs.published_rates, args.output)
     return _follow(monitor, args, watch_table(spark, args.inbox, "persons"))
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthgrid.operators.joins import lookup
+from hearthgrid.operators.joins import lookup, spread
 from hearthgrid.operators.poverty import cluster_totals
 from hearthgrid.session import ship_with_tasks
 from hearthgrid.sources.scratch import materialize
@@ -57,19 +57,27 @@ def _resample(blocks: pd.DataFrame) -> pd.DataFrame:
 
 def _blocks(clusters: DataFrame, block_clusters: int) -> DataFrame:
     """Blocks of clusters in a fixed order, each with its `end` among the survey's clusters."""
-    sizes = clusters.groupBy("survey").agg(
-        F.count("*").alias("n_clusters"),
-        (F.sum("poor_weight") / F.sum("weight")).alias("poverty_rate"),
-    )
+    sizes = clusters.groupBy("survey").agg(F.count("*").alias("n_clusters"))
     n_blocks = F.ceil(F.col("n_clusters") / block_clusters)
     members = F.collect_list(F.struct("strata", "psu", "weight", "poor_weight"))
     blocks = materialize(
         lookup(clusters, sizes, "survey", "inner")
-        .groupBy(*sizes.columns, F.pmod(F.xxhash64("strata", "psu"), n_blocks).alias("block"))
-        .agg(F.count("*").alias("size"), F.sort_array(members).alias("members"))
+        .groupBy("survey", F.pmod(F.xxhash64("strata", "psu"), n_blocks).alias("block"))
+        .agg(
+            F.count("*").alias("size"),
+            *(F.sum(name).alias(name) for name in ("weight", "poor_weight")),
+            F.sort_array(members).alias("members"),
+        )
+    )
+    survey = Window.partitionBy("survey")
+    places = blocks.select(
+        "survey",
+        "block",
+        F.sum("size").over(survey.orderBy("block")).alias("end"),
+        F.sum("size").over(survey).alias("n_clusters"),
+        (F.sum("poor_weight").over(survey) / F.sum("weight").over(survey)).alias("poverty_rate"),
     )
-    end = F.sum("size").over(Window.partitionBy("survey").orderBy("block"))
-    return blocks.join(blocks.select("survey", "block", end.alias("end")), ["survey", "block"])
+    return blocks.join(places, ["survey", "block"])
 
 
 def bootstrap_errors(
@@ -79,7 +87,7 @@ def bootstrap_errors(
     block_clusters: int = BLOCK_CLUSTERS,
 ) -> DataFrame:
     """Each survey's poverty rate, with its bootstrap standard error and 95 percent interval."""
-    clusters = cluster_totals(persons).withColumn("survey", F.struct(*SURVEY_KEY))
+    clusters = materialize(cluster_totals(persons)).withColumn("survey", F.struct(*SURVEY_KEY))
     block = F.struct(
         *(F.col("members")[name].alias(name) for name in ("weight", "poor_weight")),
         "n_clusters",
@@ -89,17 +97,18 @@ def bootstrap_errors(
     )
     resample = F.pandas_udf(_resample, "weight array<double>, poor_weight array<double>")
     survey = ["survey", "n_clusters", "poverty_rate"]
+    carried = [F.max(name).alias(name) for name in survey[1:]]
     rate = F.least(F.sum("drawn.poor_weight") / F.sum("drawn.weight"), F.lit(1.0))
     bounds = F.percentile("rate", list(INTERVAL))
     return (
-        _blocks(clusters, block_clusters)
+        spread(_blocks(clusters, block_clusters), "survey", "block")
         .select(*survey, resample(block).alias("totals"))
         .select(*survey, "totals.*")
         .select(*survey, F.posexplode(F.arrays_zip("weight", "poor_weight")).alias("draw", "drawn"))
-        .groupBy(*survey, "draw")
-        .agg(rate.alias("rate"))
-        .groupBy(survey)
-        .agg(F.stddev("rate").alias("std_error"), bounds.alias("bounds"))
+        .groupBy("survey", "draw")
+        .agg(*carried, rate.alias("rate"))
+        .groupBy("survey")
+        .agg(*carried, F.stddev("rate").alias("std_error"), bounds.alias("bounds"))
         .select(
             "survey.*",
             "n_clusters",

@@ -17,7 +17,7 @@ SURROUNDINGS_RESOLUTION = 6
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """One row per location and known cell id."""
-    return cells.select(*LOCATION_KEY, "h3_7").dropna(subset="h3_7").distinct()
+    return cells.select(*LOCATION_KEY, "h3_7").where(F.isnotnull("h3_7")).distinct()
 
 
 def mapped_cells(cells: DataFrame, grid: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Weighted order statistics of large groups: quantiles, decile shares and the Gini index.
 
 A running total over a whole survey would sort it in one task. Values are instead put into narrow
-bands on a logarithmic scale. Running totals are then taken within a band, and over the bands'
-totals, of which a survey has a few thousand whatever its size. Equal values are added up first, so
-a value that a third of all rows share is a single row.
+bands on a logarithmic scale, and any band with too many rows is divided further. Running totals are
+then taken within a band, and over the totals of the bands. Equal values are added up first, so a
+value that a third of all rows share is a single row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,18 +12,46 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.stats import denoise
 from hearthgrid.sources.scratch import materialize
 
-# Bands per factor of e: each spans about 0.1 percent of its values.
-BANDS_PER_E = 1024
+# Bands per factor of e: each spans about 0.4 percent of its values.
+BANDS_PER_E = 256
 # Closer to zero than this the scale is linear, so that it also orders zero and negative values.
 LINEAR_BELOW = 1e-12
+# A band with more rows than one task should sort is divided into this many equal parts.
+MAX_BAND_ROWS = 2_000_000
+PARTS_PER_BAND = 256
 # Running totals of weights are compared with this relative allowance for rounding.
 ROUNDING = 1e-12
 
+# A group's keys travel as one struct, which is equal to itself also where a key is null.
+BAND_KEY = ["group", "band"]
 
-def _banded(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+
+def _in_bands(rows: DataFrame, keys: list[str], column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows as `group`, `band`, `value` and `weight`, and a histogram of the bands."""
+    value, lowest, highest = F.col("value"), F.col("lowest"), F.col("highest")
     scale = F.signum(value) * F.log1p(F.abs(value) / LINEAR_BELOW)
-    band = F.floor(scale * BANDS_PER_E).alias("band")
-    return rows.select(*keys, band, F.col(value).alias("value"), "weight")
+    banded = rows.select(
+        F.struct(*keys).alias("group"), F.col(column).alias("value"), "weight"
+    ).withColumn("band", F.floor(scale * BANDS_PER_E))
+    while True:
+        histogram = materialize(
+            banded.groupBy(BAND_KEY).agg(
+                F.count("*").alias("n_rows"),
+                F.sum("weight").alias("weight"),
+                F.sum(F.col("weight") * value).alias("amount"),
+                F.min(value).alias("lowest"),
+                F.max(value).alias("highest"),
+            )
+        )
+        crowded = histogram.where((F.col("n_rows") > MAX_BAND_ROWS) & (lowest < highest))
+        if crowded.isEmpty():
+            return banded, histogram
+        part = F.floor((value - lowest) / (highest - lowest) * PARTS_PER_BAND).alias("part")
+        banded = (
+            banded.join(crowded.select(*BAND_KEY, lowest, highest), BAND_KEY, "left")
+            .withColumn("band", F.struct("band", part))
+            .select(banded.columns)
+        )
 
 
 def _total_before(amount: Column | str, partition: list[str], order: str) -> Column:
@@ -32,25 +60,21 @@ def _total_before(amount: Column | str, partition: list[str], order: str) -> Col
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0.0))
 
 
-def inequality(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Weighted mean, Gini, Theil and mean log deviation of a positive value, per group.
+def inequality(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Weighted mean, Gini, Theil and mean log deviation of a positive column, per group.
 
     The Gini index is twice the amount-weighted mean rank less one, which equals its definition by
     pairs without forming any. Ranks within a band and among bands simply add up.
     """
+    banded, _ = _in_bands(rows, keys, column)
     weight, amount = F.col("weight"), F.col("amount")
     values = (
-        _banded(rows, keys, value)
-        .groupBy(*keys, "band", "value")
+        banded.groupBy(*BAND_KEY, "value")
         .agg(F.count("*").alias("n_rows"), F.sum(weight).alias("weight"))
-        .withColumns(
-            {
-                "amount": weight * F.col("value"),
-                "rank": _total_before(weight, [*keys, "band"], "value") + weight / 2,
-            }
-        )
+        .withColumn("amount", weight * F.col("value"))
+        .withColumn("rank", _total_before(weight, BAND_KEY, "value") + weight / 2)
     )
-    bands = values.groupBy(*keys, "band").agg(
+    bands = values.groupBy(BAND_KEY).agg(
         *(F.sum(name).alias(name) for name in ("n_rows", "weight", "amount")),
         F.sum(amount * F.col("rank")).alias("amount_rank"),
         F.sum(amount * F.log("value")).alias("amount_log"),
@@ -58,53 +82,47 @@ def inequality(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     )
     mean = F.sum(amount) / F.sum(weight)
     mean_rank = F.sum(F.col("amount_rank") + amount * F.col("lower_bands")) / F.sum(amount)
+    results = {
+        "n_rows": F.sum("n_rows"),
+        "mean": mean,
+        "gini": denoise(2 * mean_rank / F.sum(weight) - 1),
+        "theil": denoise(F.sum("amount_log") / F.sum(amount) - F.log(mean)),
+        "mean_log_deviation": denoise(F.log(mean) - F.sum("weight_log") / F.sum(weight)),
+    }
     return (
-        bands.withColumn("lower_bands", _total_before(weight, keys, "band"))
-        .groupBy(keys)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            mean.alias("mean"),
-            denoise(2 * mean_rank / F.sum(weight) - 1).alias("gini"),
-            denoise(F.sum("amount_log") / F.sum(amount) - F.log(mean)).alias("theil"),
-            denoise(F.log(mean) - F.sum("weight_log") / F.sum(weight)).alias("mean_log_deviation"),
-        )
+        bands.withColumn("lower_bands", _total_before(weight, ["group"], "band"))
+        .groupBy("group")
+        .agg(*(result.alias(name) for name, result in results.items()))
+        .select("group.*", *results)
     )
 
 
-def _cut_bands(banded: DataFrame, keys: list[str], slices: int) -> DataFrame:
+def _bands_with_cuts(histogram: DataFrame, slices: int) -> DataFrame:
     """The bands in which a group's weight passes a cut, with the totals before and around them."""
-    weight = F.col("weight")
-    so_far = Window.partitionBy(keys).orderBy("band")
+    so_far = Window.partitionBy("group").orderBy("band")
     group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def cuts_within(running_weight: Column) -> Column:
-        share = running_weight / F.sum(weight).over(group)
+        share = running_weight / F.sum("weight").over(group)
         return F.floor((share + ROUNDING) * slices).cast("int")
 
-    histogram = banded.groupBy(*keys, "band").agg(
-        F.count("*").alias("n_rows"),
-        F.sum(weight).alias("weight"),
-        F.sum(weight * F.col("value")).alias("amount"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
-    weight_before = _total_before(weight, keys, "band")
+    weight_before = _total_before("weight", ["group"], "band")
     placed = histogram.withColumns(
         {
             "n_rows": F.sum("n_rows").over(group),
-            "total_weight": F.sum(weight).over(group),
+            "total_weight": F.sum("weight").over(group),
             "total_amount": F.sum("amount").over(group),
             "weight_before": weight_before,
-            "amount_before": _total_before("amount", keys, "band"),
+            "amount_before": _total_before("amount", ["group"], "band"),
             "first_cut": cuts_within(weight_before) + 1,
-            "last_cut": cuts_within(F.sum(weight).over(so_far)),
+            "last_cut": cuts_within(F.sum("weight").over(so_far)),
         }
     )
     return placed.where(F.col("first_cut") <= F.col("last_cut"))
 
 
 def weighted_quantiles(
-    rows: DataFrame, keys: list[str], value: str, slices: int, rank_error: float = 0.0
+    rows: DataFrame, keys: list[str], column: str, slices: int, rank_error: float = 0.0
 ) -> DataFrame:
     """Cut each group's positive weight into equal slices by ascending value; one row per `cut`.
 
@@ -113,44 +131,38 @@ def weighted_quantiles(
     that the cuts fall in. A second pass shuffles only the rows of those bands. A band that holds
     no more than `rank_error` of the weight is not looked into: its highest value stands for it.
     """
-    banded = _banded(rows, keys, value)
-    band_key = [*keys, "band"]
-    bands = materialize(_cut_bands(banded, keys, slices)).withColumn("key", F.struct(*band_key))
-    weight, amount = F.col("weight"), F.col("weight") * F.col("value")
-    settled = (F.col("lowest") == F.col("highest")) | (weight <= rank_error * F.col("total_weight"))
-
-    # Structs are equal also where their fields are null, so groups with a null key find their rows.
+    banded, histogram = _in_bands(rows, keys, column)
+    bands = materialize(_bands_with_cuts(histogram, slices))
+    value, weight, total = F.col("value"), F.col("weight"), F.col("total_weight")
+    settled = (F.col("lowest") == F.col("highest")) | (weight <= rank_error * total)
     open_bands = bands.where(~settled).drop("weight")
-    detail = (
-        banded.select(F.struct(*band_key).alias("key"), "value", "weight")
-        .join(open_bands.select("key"), "key", "left_semi")
-        .groupBy("key", "value")
+    values = (
+        banded.join(open_bands, BAND_KEY, "left_semi")
+        .groupBy(*BAND_KEY, "value")
         .agg(F.sum(weight).alias("weight"))
-        .join(open_bands, "key")
+        .join(open_bands, BAND_KEY)
+        .unionByName(bands.where(settled).withColumn("value", F.col("highest")))
     )
-    values = detail.unionByName(bands.where(settled).withColumn("value", F.col("highest")))
+    running = {"weight_before": weight, "amount_before": weight * value}
     placed = values.withColumns(
-        {
-            "weight_before": F.col("weight_before") + _total_before(weight, band_key, "value"),
-            "amount_before": F.col("amount_before") + _total_before(amount, band_key, "value"),
-        }
+        {name: F.col(name) + _total_before(of, BAND_KEY, "value") for name, of in running.items()}
     ).withColumn("cut", F.explode(F.sequence("first_cut", "last_cut")))
-    missing = F.col("total_weight") * F.col("cut") / slices - F.col("weight_before")
-    reaches_cut = weight + ROUNDING * F.col("total_weight") >= missing
-    amount_below = F.col("amount_before") + missing * F.col("value")
+    missing = total * F.col("cut") / slices - F.col("weight_before")
+    amount_below = F.col("amount_before") + missing * value
+    of_cut = ["cut", "n_rows", "total_weight", "total_amount"]
     return (
-        placed.where(reaches_cut | (F.col("value") == F.col("highest")))
-        .groupBy(*band_key, "cut", "n_rows", "total_weight", "total_amount")
-        .agg(F.min("value").alias("value"), F.min_by(amount_below, "value").alias("amount_below"))
-        .drop("band")
+        placed.where((weight + ROUNDING * total >= missing) | (value == F.col("highest")))
+        .groupBy(*BAND_KEY, *of_cut)
+        .agg(F.min(value).alias("value"), F.min_by(amount_below, value).alias("amount_below"))
+        .select("group.*", *of_cut, "value", "amount_below")
     )
 
 
-def deciles(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+def deciles(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
     """Exact weighted deciles per group: upper bound, mean and share of each tenth of the weight."""
     lower = F.lag("amount_below", default=0.0).over(Window.partitionBy(keys).orderBy("cut"))
     amount = F.col("amount_below") - lower
-    return weighted_quantiles(rows, keys, value, 10).select(
+    return weighted_quantiles(rows, keys, column, 10).select(
         *keys,
         F.col("cut").alias("decile"),
         F.col("value").alias("upper_bound"),

@@ -71,22 +71,21 @@ def conflicts(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL)
     several variants are then taken apart variable by variable.
     """
     variants = persons.groupBy(*FILE_HOUSEHOLD_KEY, *shared).agg(F.count("*").alias("members"))
+    # A struct matches itself also where the id in it is null.
+    variants = variants.withColumn("household", F.struct(*FILE_HOUSEHOLD_KEY))
     divided = (
-        variants.groupBy(F.col("hhid").alias("household"), F.col("filename").alias("file"))
-        .agg(F.count("*").alias("n_variants"), F.sum("members").alias("members"))
-        .where(F.col("n_variants") > 1)
+        variants.groupBy("household")
+        .agg((F.max("members") < F.sum("members")).alias("divided"))
+        .where("divided")
     )
-    same_household = F.equal_null("hhid", "household") & F.equal_null("filename", "file")
+    texts = [F.col(name).cast("string").alias(name) for name in shared]
+    members = F.sum("members").alias("members")
     return (
-        lookup(variants.drop("members"), divided, same_household, "inner")
-        .unpivot(
-            ["filename", "hhid", "members"],
-            [F.col(name).cast("string").alias(name) for name in shared],
-            "variable",
-            "value",
-        )
-        .distinct()
+        lookup(variants, divided, "household", "left_semi")
+        .unpivot(["filename", "hhid", "members"], texts, "variable", "value")
+        .groupBy("filename", "hhid", "variable", "value")
+        .agg(members)
         .groupBy("filename", "hhid", "variable")
-        .agg(F.count("*").alias("n_values"), F.max("members").alias("members"))
+        .agg(F.count("*").alias("n_values"), members)
         .where(F.col("n_values") > 1)
     )

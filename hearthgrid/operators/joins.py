@@ -1,19 +1,23 @@
 """Keep tasks balanced around joins: when one key is hot, and when few rows become many."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "left"
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
     """Join `rows` to a table that was just aggregated on the join key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
     join would reuse the partitioning of the aggregate, and leave the hot key in one task. Letting
     go of that partitioning costs one more shuffle of the smaller side, and lets Spark measure that
-    side and broadcast it if it turns out to be small.
+    side and broadcast it if it turns out to be small. That shuffle goes by the key alone, so a task
+    that is run again after a lost executor sends every row the same way.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    routed = summary.withColumn("route", F.xxhash64(*keys)).hint("rebalance", "route")
+    return rows.join(routed.drop("route"), keys, how)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

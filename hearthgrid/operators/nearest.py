@@ -99,7 +99,7 @@ def nearest_weather_cell(
 
     Ties go to the least weather cell. Both are null if no covered cell can be reached.
     """
-    covered = weather.select("h3_5").distinct().withColumn("source", cell_number("h3_5"))
+    covered = materialize(weather.groupBy("h3_5").agg(cell_number("h3_5").alias("source")))
     corner = F.get("boundary", 0)
     tile = F.xxhash64(*(F.floor(corner[axis] / tile_degrees) for axis in ("lng", "lat")))
     cells = grid.withColumns(

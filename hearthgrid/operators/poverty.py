@@ -100,8 +100,12 @@ def standard_errors(persons: DataFrame) -> DataFrame:
     score = (F.col("poor_weight") - F.col("poverty_rate") * F.col("weight")) / F.col("population")
     return (
         lookup(clusters, surveys, "survey", "inner")
-        .groupBy(*SURVEY_KEY, "poverty_rate", "strata")
-        .agg(F.count("*").alias("n_clusters"), (F.count("*") * F.var_samp(score)).alias("variance"))
+        .groupBy(*SURVEY_KEY, "strata")
+        .agg(
+            F.count("*").alias("n_clusters"),
+            F.max("poverty_rate").alias("poverty_rate"),
+            (F.count("*") * F.var_samp(score)).alias("variance"),
+        )
         .groupBy(SURVEY_KEY)
         .agg(
             F.count("*").alias("n_strata"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.weather import finished_months
-from hearthgrid.sources.datasets import DATASET, by_dataset
+from hearthgrid.sources.datasets import DATASET, by_dataset, dataset_names
 from hearthgrid.sources.keyed import KeyedTable
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import SCHEMAS
@@ -39,8 +39,12 @@ class MonthlyArchive:
 
     def merge(self, reports: DataFrame) -> None:
         """Replace or insert the months that the feed has finished. Merging again changes no row."""
-        ready_made = self.read().where(F.col("origin") != "inserted")
-        replacing = ready_made.select(*CELL_MONTH_KEY, F.lit("replaced").alias("origin"))
-        rows = finished_months(reports).join(replacing, CELL_MONTH_KEY, "left")
-        named = rows.fillna({"origin": "inserted"}).withColumn(DATASET, self._dataset)
-        self.table.upsert(materialize(named))
+        finished = materialize(finished_months(reports)).withColumn(DATASET, self._dataset)
+        (earliest,) = finished.agg(F.min("timestamp")).first()
+        recent = self.table.read().where(F.col("timestamp") >= F.lit(earliest))
+        stored = recent.select(*CELL_MONTH_KEY, "origin", F.col(DATASET).alias("stored_in"))
+        origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
+        rows = finished.join(stored, CELL_MONTH_KEY, "left").withColumn("origin", origin)
+        # The feed may put a cell in another country, which changes two datasets.
+        places = rows.select(F.explode(F.array(DATASET, "stored_in")).alias(DATASET)).dropna()
+        self.table.upsert(rows.drop("stored_in"), dataset_names(places))

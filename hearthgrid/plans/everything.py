@@ -33,7 +33,7 @@ def prepare_all(
     weather = prepare_weather(registered, destinations, overwrite)
 
     lists = (output.registry, output.variables, output.errors)
-    variables = inputs.spark.read.parquet(f"{destinations[0]}/{VARIABLE_LIST}")
+    variables = inputs.spark.read.parquet(f"{destinations[0]}/{VARIABLE_LIST}.parquet")
     counts = {
         "surveys": [datasets.row_counts() for datasets in output.datasets.values()]
         + [_row_count(basename(table.path), table.read()) for table in lists],

@@ -33,11 +33,11 @@ MANIFEST = "surveys"
 
 
 def _layouts(households: DataFrame) -> dict[tuple[str, ...], list[str]]:
-    """The datasets by the columns that they fill, from one row of counts per dataset."""
+    """The datasets by the columns that they leave empty, from one row of counts per dataset."""
     variables = [name for name in households.columns if name != DATASET]
     layouts = defaultdict(list)
     for counts in households.groupBy(DATASET).agg(*filled_counts(households, variables)).collect():
-        layouts[tuple(name for name in variables if counts[name])].append(counts[DATASET])
+        layouts[tuple(name for name in variables if not counts[name])].append(counts[DATASET])
     return layouts
 
 
@@ -96,12 +96,11 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
     typed = conform_to_catalog(rows, types, keep=[DATASET, *HOUSEHOLD_KEY])
     layouts = _layouts(typed.join(surveys, DATASET, "left_semi"))
 
-    def publish(columns: Sequence[str], names: list[str]) -> None:
-        narrowed = typed.where(F.col(DATASET).isin(names)).select(DATASET, *columns)
-        publication.replace(narrowed, names)
+    def publish(empty: Sequence[str], names: list[str]) -> None:
+        publication.replace(typed.where(F.col(DATASET).isin(names)).drop(*empty), names)
 
     log = CsvTable(spark, f"{log_folder}/publish_errors", ERROR_LOG_SCHEMA)
-    writes = [partial(publish, columns, names) for columns, names in layouts.items()]
+    writes = [partial(publish, empty, names) for empty, names in layouts.items()]
     run_together(spark, [*writes, partial(write_error_log, log, verdicts)])
 
     published = [name for names in layouts.values() for name in names]

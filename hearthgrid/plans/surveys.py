@@ -1,7 +1,7 @@
 """The survey job: write person, household and cell datasets for every survey that passes."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from hearthgrid.session import run_together
 from hearthgrid.sources.csv_tables import CsvTable
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, dataset_names
 from hearthgrid.sources.scratch import materialize
-from hearthgrid.sources.tables import SCHEMAS, Inputs, local_table
+from hearthgrid.sources.tables import SCHEMAS, Inputs, declare, local_table
 from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
 
 LEVELS = ("ind", "hh", "h3")
@@ -103,30 +103,24 @@ def prepare_surveys(
         empty = local_table(spark, [], output.registry.schema)
         output.registry.append(inputs.survey_registry if inputs.has("survey_registry") else empty)
     screening = screen_surveys(inputs.replace(survey_registry=output.registry.read()))
-    accepted = dataset_names(screening.accepted().withColumn(DATASET, survey_dataset()))
+    run_together(
+        spark,
+        [
+            partial(output.variables.write, inputs.variable_catalog, for_spreadsheets=True),
+            partial(write_error_log, output.errors, screening.verdicts),
+        ],
+    )
 
-    def commit(names: list[str]) -> DataFrame:
+    accepted = dataset_names(screening.accepted().withColumn(DATASET, survey_dataset()))
+    counts = local_table(spark, [], f"code string, year int, {declare(COUNTS, 'bigint')}")
+    for start in range(0, len(accepted), surveys_per_commit):
+        names = accepted[start : start + surveys_per_commit]
         surveys = screening.accepted().where(survey_dataset().isin(names))
         _write_datasets(screening, surveys, output)
         if on_written:
             on_written(names)
         counted = materialize(_with_stored_counts(surveys, names, output))
         output.registry.append(registry_rows(counted))
-        return counted.select(*SURVEY_KEY, *COUNTS)
-
-    def commit_all() -> list[DataFrame]:
-        starts = range(0, len(accepted), surveys_per_commit)
-        return [commit(accepted[start : start + surveys_per_commit]) for start in starts]
-
-    commits, _, _ = run_together(
-        spark,
-        [
-            commit_all,
-            partial(output.variables.write, inputs.variable_catalog, for_spreadsheets=True),
-            partial(write_error_log, output.errors, screening.verdicts),
-        ],
-    )
-    none = local_table(spark, [], "code string, year int, n_ind bigint, n_hh bigint, n_h3 bigint")
-    counts = reduce(DataFrame.union, commits, none)
+        counts = counts.union(counted.select(counts.columns))
     statuses = screening.verdicts.select(*SURVEY_KEY, "status")
     return statuses.join(counts, SURVEY_KEY, "left").fillna(0, COUNTS)

@@ -33,3 +33,9 @@ def gate_cast_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every value of each delivered person module converts to its catalog type."""
     inputs = Inputs(spark, folder)
     return deliveries.gate_cast_errors(inputs.module_files, inputs.variable_catalog)
+
+
+def build_input_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest delivered modules written as input tables of the survey job; their row counts."""
+    inputs, tables = Inputs(spark, folder), new_folder(spark, "tables")
+    return ingest.build_input_tables(inputs.module_files, inputs.variable_catalog, tables)

@@ -1,10 +1,11 @@
 """Typed CSV tables, for the lists that people open by hand: registry, catalog and error log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.sources import storage
-from hearthgrid.sources.tables import local_table
+from hearthgrid.sources.tables import SCHEMAS, local_table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -58,3 +59,14 @@ class CsvTable:
         """Add a few rows as one new file, so that all of them appear at once or none does."""
         single = rows.select(self.schema.names).repartition(1)
         single.write.options(**DIALECT).csv(self.path, mode="append")
+
+
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """A variable catalog kept by hand in one CSV file, whose line order stands in for `pos`."""
+    declared = StructType.fromDDL(SCHEMAS["variable_catalog"])
+    table = CsvTable(spark, path, StructType([field for field in declared if field.name != "pos"]))
+    if not table.exists():
+        raise FileNotFoundError(path)
+    # A file that may have line breaks within fields is read in one piece, so the ids count lines.
+    line = (F.monotonically_increasing_id() + 1).cast("int")
+    return table.read().withColumn("pos", line).select(declared.names)

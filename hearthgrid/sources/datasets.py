@@ -55,8 +55,8 @@ class DatasetFolder:
         found = [path for name, path in self.paths().items() if names is None or name in names]
         if not found:
             return local_table(self.spark, [], struct)
-        reader = self.spark.read.schema(struct).option("basePath", self.path)
-        return reader.parquet(*found).select(struct.names)
+        rows = self.spark.read.schema(struct).option("basePath", self.path).parquet(*found)
+        return rows.to(struct.toNullable())
 
     def read_one(self, name: str) -> DataFrame:
         """One dataset, with the columns that it was written with."""
@@ -104,9 +104,9 @@ class Publication:
 
 
 def publish_list(rows: DataFrame, destinations: Sequence[str], name: str) -> DataFrame:
-    """Write a list of surveys or variables to `<destination>/<name>`, and return it as stored."""
+    """Write a list of surveys or variables to `<destination>/<name>.parquet`, and read it back."""
     for destination in destinations:
-        path = f"{destination}/{name}"
+        path = f"{destination}/{name}.parquet"
         rows.hint("rebalance").write.parquet(path, mode="overwrite")
         rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return rows

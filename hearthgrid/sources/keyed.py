@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthgrid.sources import storage
-from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset, dataset_names
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
 from hearthgrid.sources.tables import local_table
 
 
@@ -31,15 +31,11 @@ class KeyedTable:
         self._apply_journal()
         return self.folder.read(self.schema, names)
 
-    def upsert(self, rows: DataFrame, touched: list[str] | None = None) -> None:
+    def upsert(self, rows: DataFrame, touched: list[str]) -> None:
         """Replace the stored rows that have the keys of `rows`, and insert the others.
 
-        `rows` is read more than once. Name the `touched` datasets if they are known; otherwise the
-        stored keys are searched, because a row may be moving from one dataset to another.
+        `touched` names the datasets that rows go to, and any that a replaced row moves out of.
         """
-        if touched is None:
-            outdated = self.read().join(rows, self.keys, "left_semi")
-            touched = dataset_names(rows.select(DATASET).union(outdated.select(DATASET)))
         kept = self.read(touched).join(rows, self.keys, "left_anti")
         self.rewrite(kept.unionByName(rows), touched)
 

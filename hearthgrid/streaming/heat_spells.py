@@ -72,7 +72,7 @@ class HeatSpells:
         try:
             # The aggregate saves its state only in the partitions that are read to their end.
             changed.count()
-            self.runs.upsert(named, touched=dataset_names(named))
+            self.runs.upsert(named, dataset_names(named))
         finally:
             named.unpersist()
             changed.unpersist()

@@ -1,10 +1,13 @@
 """The command line."""
 
+import os
+
 import pytest
 
 from hearthgrid import cli
 from hearthgrid.queries import all_queries
-from tests.builders import report, table
+from tests.builders import cell_id, module_name, report, stata_file, table
+from tests.compare import assert_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -29,6 +32,41 @@ def test_a_job_can_keep_what_is_published(spark, folder, tmp_path, capsys):
     assert "written" not in capsys.readouterr().out
 
 
+def test_from_stata_files_and_a_csv_catalog_to_prepared_households(spark, tmp_path):
+    household = {"code": ["AAA"], "year": [2020], "hhid": ["007"]}
+    person = household | {"survname": ["HBS"], "weight_p": [2.0], "urban": [1], "boat": ["1"]}
+    # In order of delivery. The last person module is cut off on purpose.
+    modules = [
+        ("ALL", stata_file(person | {"welfare": [1.0]})),
+        ("ALL", stata_file(person | {"welfare": [4380.0]})),
+        ("ALL", stata_file(person)[:99]),
+        ("SPAT", stata_file(household | {"int_month": [5], "NAM_1": ["North"]})),
+        ("H3", stata_file(household | {"loc_id": [1], "h3_7": [cell_id(1)]})),
+    ]
+    for number, (module, content) in enumerate(modules):
+        path = tmp_path / "inbox" / str(9 - number) / module_name(module)
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        os.utime(path, (number, number))
+    lists = {
+        "file_catalog": [{"filename": module_name("SPAT"), "module": "SPAT"}],
+        "price_factors": [{}],
+        "published_rates": [],
+    }
+    for name, rows in lists.items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/tables/{name}.parquet")
+    header = "name,label,type,unit_hh,unit_ind,unit_firm,outcome,weather,interact,hh,ind,firm,area"
+    types = {"boat": "logical", "welf_ppp_2021": "numeric", "NAM_1": "character"}
+    lines = [f'{name},"a, b",{kind},1,1,0,{",0" * 8}' for name, kind in types.items()]
+    (tmp_path / "catalog.csv").write_text("\r\n".join([f"{header},fe,weight", *lines]), "utf-8-sig")
+
+    given = ["--inputs", f"{tmp_path}/tables", "--catalog", f"{tmp_path}/catalog.csv"]
+    cli.main(["tables", "--inbox", f"{tmp_path}/inbox", *given])
+    cli.main(["surveys", "--output", f"{tmp_path}/prepared", *given])
+    stored = spark.read.parquet(f"{tmp_path}/prepared/hh")
+    assert_rows(stored, [("AAA", 2020, "007", 1, 3.0, "North", "AAA_2020_hh")])
+
+
 def test_a_stream_takes_what_has_arrived_and_ends(spark, tmp_path, capsys):
     reports = table(spark, "weather_daily", [report(day, tx=41.5) for day in (1, 2, 3)])
     reports.write.parquet(f"{tmp_path}/inbox")

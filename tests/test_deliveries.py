@@ -67,6 +67,19 @@ def test_cell_rows_equal_those_read_one_by_one(spark, folder, database):
     assert_rows(queries.ingest_stata_cells(spark, folder), expected)
 
 
+def test_input_tables_hold_the_newest_readable_file_of_each_name(spark, folder, database):
+    frames, newest = read_one_by_one(database, "_ALL.dta", "_GPWG.dta", "_H3.dta"), {}
+    for (path,) in database.sql("SELECT path FROM module_files ORDER BY modified_at, 1").fetchall():
+        if frames.get(path) is not None:
+            newest[path.split("/")[-1]] = len(frames[path])
+    expected = [
+        ("location_cells" if name.endswith("_H3.dta") else "persons", name, n_rows)
+        for name, n_rows in newest.items()
+        if n_rows
+    ]
+    assert_rows(queries.build_input_tables(spark, folder), expected)
+
+
 def test_fallback_equals_trying_each_file(spark, folder, database):
     modules, expected = defaultdict(dict), []
     for path, frame in read_one_by_one(database, "_ALL.dta", "_GPWG.dta", "_H3.dta").items():

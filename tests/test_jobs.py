@@ -175,7 +175,7 @@ def test_households_are_published_with_their_own_columns(collection, tmp_path):
         manifest = households.publish_households(collection, destinations, str(tmp_path))
         assert_rows(manifest, expected)
     for destination in destinations:
-        assert_rows(spark.read.parquet(f"{destination}/surveys"), expected)
+        assert_rows(spark.read.parquet(f"{destination}/surveys.parquet"), expected)
         published = DatasetFolder(spark, f"{destination}/households")
         assert_rows(published.row_counts(), [("AAA_2020", 1), ("CIV_2020", 1)])
         assert not {"strata", "tv"} & set(published.read_one("CIV_2020").columns)

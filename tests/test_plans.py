@@ -68,4 +68,4 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
     plain, balanced = rows.join(summary, "key", "left"), lookup(rows, summary, "key")
     assert plain.toArrow().num_rows == balanced.toArrow().num_rows == 300_000
     assert "skew=true" not in plan(plain)
-    assert "skew=true" in plan(balanced)
+    assert "skew=true" in plan(balanced) and "RoundRobin" not in plan(balanced)

@@ -28,7 +28,12 @@ def frame(spark, samples: dict, weight_unit: float = 1.0):
     return local_table(spark, rows, "group string, y double, weight double")
 
 
-def test_inequality_equals_its_definition_by_pairs(spark):
+@pytest.fixture(params=[distribution.MAX_BAND_ROWS, 2], ids=["whole bands", "divided bands"])
+def band_limit(request, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_BAND_ROWS", request.param)
+
+
+def test_inequality_equals_its_definition_by_pairs(spark, band_limit):
     expected = []
     for group, (y, w) in SAMPLES.items():
         share = w / w.sum()
@@ -41,7 +46,7 @@ def test_inequality_equals_its_definition_by_pairs(spark):
 
 
 @pytest.mark.parametrize("weight_unit", [1.0, 0.1])
-def test_deciles_equal_cutting_a_line_of_people(spark, weight_unit):
+def test_deciles_equal_cutting_a_line_of_people(spark, band_limit, weight_unit):
     samples = SAMPLES | {
         "signed": (np.array([-4.0, -1.0, 0.0, 0.0, 2.0, 3.0]), np.full(6, 10)),
         "even": (np.arange(1.0, 11.0), np.full(10, 1)),

@@ -60,14 +60,15 @@ def test_a_dataset_is_published_once_every_destination_has_it(spark, tmp_path):
 
 def test_an_upsert_may_move_the_last_row_out_of_a_dataset(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["id"])
-    table.upsert(local_table(spark, [(1, "old", "A"), (2, "old", "B"), (3, "old", "C")], NAMED))
-    table.upsert(local_table(spark, [(1, "new", "B"), (4, "new", "B")], NAMED))
+    first = local_table(spark, [(1, "old", "A"), (2, "old", "B"), (3, "old", "C")], NAMED)
+    table.upsert(first, ["A", "B", "C"])
+    table.upsert(local_table(spark, [(1, "new", "B"), (4, "new", "B")], NAMED), ["A", "B"])
     assert_rows(table.read(), [(1, "new", "B"), (2, "old", "B"), (3, "old", "C"), (4, "new", "B")])
 
 
 def test_an_upsert_that_stops_while_swapping_loses_no_row(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["id"])
-    table.upsert(local_table(spark, [(1, "old", "A"), (2, "old", "A")], NAMED))
+    table.upsert(local_table(spark, [(1, "old", "A"), (2, "old", "A")], NAMED), ["A"])
     replace = table.folder.replace
 
     def lose_a_row_and_stop(rows):
@@ -76,7 +77,7 @@ def test_an_upsert_that_stops_while_swapping_loses_no_row(spark, tmp_path, monke
 
     monkeypatch.setattr(table.folder, "replace", lose_a_row_and_stop)
     with pytest.raises(InterruptedError):
-        table.upsert(local_table(spark, [(1, "new", "A")], NAMED))
+        table.upsert(local_table(spark, [(1, "new", "A")], NAMED), ["A"])
     reopened = KeyedTable(spark, str(tmp_path), COLUMNS, ["id"])
     assert_rows(reopened.read(), [(1, "new", "A"), (2, "old", "A")])
 
