@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def module_file(stem: Column, module: str) -> Column:
     return F.concat(stem, F.lit(f"{module}.dta"))
 
 
+def version_order(version: Column) -> Column:
+    """A version as the upper-cased text by which versions compare.
+
+    Spark needs seconds on each executor to load its Unicode case tables, which plain ASCII avoids.
+    """
+    plain = F.translate(version, ascii_lowercase, ascii_uppercase)
+    return F.when(F.length(version) == F.octet_length(version), plain).otherwise(F.upper(version))
+
+
 def survey_of(name: Column) -> dict[str, Column]:
     """The `code` and `year` that a file or dataset name starts with."""
     return {"code": name.substr(1, 3), "year": name.substr(5, 4).try_cast("int")}

@@ -1,6 +1,8 @@
-"""Aggregate expressions. All of them combine on the map side, so a huge group costs no more."""
+"""Statistics that respect nulls. Every aggregate combines on the map side, whatever its group."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names), F.lit(True))
+
+
 def denoise(value: Column | str) -> Column:
     """Exactly 0 for a value that differs from it only by floating-point noise."""
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(_column(value))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions.dates import interview_date, month_number, month_start, numbered_month
 from hearthgrid.functions.stats import least_row
+from hearthgrid.operators.joins import left_join_many
 from hearthgrid.operators.schema import (
     convert_columns,
     drop_by_suffix,
@@ -27,17 +28,19 @@ def with_interview_dates(spatial: DataFrame) -> DataFrame:
 
 
 def attach_spatial(
-    rows: DataFrame, spatial: DataFrame, keys: list[str] = HOUSEHOLD_KEY
+    rows: DataFrame, spatial: DataFrame, keys: list[str] = HOUSEHOLD_KEY, unique: bool = False
 ) -> DataFrame:
     """Give harmonized persons or households their location, area measures and interview date.
 
     Dates always come from the spatial module. For any other variable that both sides have, such as
     `urban`, the survey's own value counts. A row is repeated for each spatial row that it matches.
+    Pass `unique` if no spatial key can repeat, to save the search for one that repeats very often.
     """
     undated = rows.drop(*DATE_PARTS, "int_date", "timestamp")
     located = with_interview_dates(drop_by_suffix(spatial, VARIANT_SUFFIXES))
     own = set(undated.columns) - set(keys)
-    return undated.join(located.select([n for n in located.columns if n not in own]), keys, "left")
+    added = located.select([name for name in located.columns if name not in own])
+    return undated.join(added, keys, "left") if unique else left_join_many(undated, added, keys)
 
 
 def household_interviews(spatial: DataFrame) -> DataFrame:

@@ -3,6 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.functions.stats import all_known
+from hearthgrid.sources.scratch import materialize
+
+# More rows of one key than a single task should join.
+MAX_MATCHES = 1_000_000
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
@@ -20,6 +26,25 @@ def lookup(
     return rows.join(routed.drop("route"), keys, how)
 
 
+def left_join_many(rows: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join in which one key may hold a large share of `matches`.
+
+    Adaptive execution splits only the left side of a left join. Rows with such a key are sure to
+    match, so they take an inner join, in which it splits both sides.
+    """
+    sizes = matches.where(all_known(*keys)).groupBy(keys).count()
+    crowded = sizes.where(F.col("count") > MAX_MATCHES)
+    if crowded.isEmpty():
+        return rows.join(matches, keys, "left")
+    crowded = materialize(crowded)
+
+    def join_part(selection: str, how: str) -> DataFrame:
+        left, right = (side.join(crowded, keys, selection) for side in (rows, matches))
+        return left.join(right, keys, how)
+
+    return join_part("left_anti", "left").unionByName(join_part("left_semi", "inner"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are about to multiply over all shuffle partitions.
 

@@ -1,12 +1,10 @@
 """Person modules: harmonize their variables, attach prices and derive outcomes."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.functions import money, recodes
+from hearthgrid.functions.stats import all_known
 from hearthgrid.operators.schema import coalesce_aliases, convert_columns, pad_missing_columns
 from hearthgrid.sources.tables import declared_types
 from hearthgrid.variables import REQUIRED, SURVEY_KEY
@@ -28,7 +26,7 @@ def standardize(persons: DataFrame) -> DataFrame:
 
 def is_complete() -> Column:
     """Whether a person has welfare, weight and urban status."""
-    return reduce(and_, (F.isnotnull(name) for name in REQUIRED))
+    return all_known(*REQUIRED)
 
 
 def harmonize(persons: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hearthgrid.functions.money import (
     HEADLINE_WELFARE,
     POVERTY_LINES,
 )
-from hearthgrid.functions.stats import denoise, headcount, weighted_mean, weighted_sd
+from hearthgrid.functions.stats import all_known, denoise, headcount, weighted_mean, weighted_sd
 from hearthgrid.operators.households import is_working_age
 from hearthgrid.operators.joins import lookup
 from hearthgrid.sources.scratch import materialize
@@ -21,8 +21,7 @@ from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
 
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that enter a weighted statistic: positive weight, and these columns known."""
-    weighted = rows.where(F.col("weight") > 0)
-    return weighted.dropna(subset=list(columns)) if columns else weighted
+    return rows.where((F.col("weight") > 0) & all_known(*columns))
 
 
 def headcounts(persons: DataFrame) -> DataFrame:

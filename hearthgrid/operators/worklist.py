@@ -8,6 +8,7 @@ from hearthgrid.functions.names import (
     COLLECTION,
     PERSON_MODULES,
     SPATIAL_MODULE,
+    version_order,
     without_last,
 )
 from hearthgrid.variables import SURVEY_KEY
@@ -25,9 +26,8 @@ def latest_version(files: DataFrame, *preferences: Column) -> DataFrame:
     to the first file by `preferences`, then by name. Spark keeps only each task's best row per
     survey ahead of the shuffle.
     """
-    best_first = Window.partitionBy(SURVEY_KEY).orderBy(
-        F.upper("vermast").desc(), F.upper("veralt").desc(), *preferences, "filename"
-    )
+    highest_first = (version_order(F.col(name)).desc() for name in ("vermast", "veralt"))
+    best_first = Window.partitionBy(SURVEY_KEY).orderBy(*highest_first, *preferences, "filename")
     return (
         files.dropna(subset=[*SURVEY_KEY, "vermast", "veralt"])
         .withColumn("place", F.row_number().over(best_first))

@@ -5,6 +5,7 @@ fails has no effect on any other.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from hearthgrid.operators.households import roll_up_strictly, shared_variables
 from hearthgrid.operators.interviews import DATE_PARTS, attach_spatial
 from hearthgrid.operators.persons import harmonize, with_outcomes, with_welfare
 from hearthgrid.operators.schema import normalize_ids
+from hearthgrid.session import run_together
 from hearthgrid.sources.datasets import DATASET, by_dataset
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import Inputs
-from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
+from hearthgrid.variables import SURVEY_KEY
 
 ACCEPTED = "accepted"
 
@@ -56,20 +58,18 @@ def _datasets_of(rows: DataFrame, surveys: DataFrame, file: str, suffix: str) ->
 
 def _spatial_by_person_file(spatial: DataFrame, surveys: DataFrame) -> DataFrame:
     pairs = surveys.select("spatial_file", F.col("person_file").alias("filename"))
-    renamed = spatial.withColumnRenamed("filename", "spatial_file")
+    renamed = normalize_ids(spatial).withColumnRenamed("filename", "spatial_file")
     return renamed.join(pairs, "spatial_file").drop("spatial_file")
 
 
-def _doubly_matched_files(persons: DataFrame, spatial: DataFrame) -> DataFrame:
+def _doubly_matched_files(persons: DataFrame, repeated_keys: DataFrame) -> DataFrame:
     """The files with a person whom the spatial join would repeat, found without that join."""
-    repeated = normalize_ids(spatial).groupBy(MATCH_KEY).count().where(F.col("count") > 1)
-    households = persons.dropna(subset=HOUSEHOLD_KEY).select(MATCH_KEY).distinct()
-    files = households.join(repeated, MATCH_KEY, "left_semi").select("filename").distinct()
+    files = persons.join(repeated_keys, MATCH_KEY, "left_semi").select("filename").distinct()
     return files.withColumn("doubly_matched", F.lit(True))
 
 
 def _file_verdicts(
-    inputs: Inputs, persons: DataFrame, households: DataFrame, spatial: DataFrame
+    inputs: Inputs, persons: DataFrame, households: DataFrame, repeated_keys: DataFrame
 ) -> DataFrame:
     """One row per person file that has complete persons, with the result of each of its gates."""
     prices = inputs.price_factors
@@ -84,7 +84,7 @@ def _file_verdicts(
     return (
         rates.join(is_unique(persons, "pid"), "filename")
         .join(is_unique(households, "hhid"), "filename")
-        .join(_doubly_matched_files(persons, spatial), "filename", "left")
+        .join(_doubly_matched_files(persons, repeated_keys), "filename", "left")
         .withColumnRenamed("filename", "person_file")
     )
 
@@ -124,16 +124,19 @@ class Screening:
     inputs: Inputs
     verdicts: DataFrame
     rolled_up: DataFrame
+    repeated_spatial_keys: DataFrame
 
     def accepted(self) -> DataFrame:
         """The verdicts of the surveys that passed every gate."""
         return self.verdicts.where(F.col("status") == ACCEPTED)
 
     def _enrich(self, rows: DataFrame, surveys: DataFrame, suffix: str) -> DataFrame:
-        # Outcomes double the width of a row, so they are derived after the last shuffle.
+        # Nobody in an accepted survey has a repeated spatial key, so those rows need no shuffle.
         spatial = _spatial_by_person_file(self.inputs.household_spatial, surveys)
+        single = spatial.join(self.repeated_spatial_keys, MATCH_KEY, "left_anti")
         named = _datasets_of(rows, surveys, "person_file", suffix)
-        located = by_dataset(attach_spatial(named, spatial, MATCH_KEY))
+        # Outcomes double the width of a row, so they are derived after the last shuffle.
+        located = by_dataset(attach_spatial(named, single, MATCH_KEY, unique=True))
         return with_outcomes(located, self.inputs.price_factors)
 
     def persons(self, surveys: DataFrame, suffix: str) -> DataFrame:
@@ -165,8 +168,15 @@ def screen_surveys(inputs: Inputs) -> Screening:
     pending = surveys.where(~F.col("registered") & F.col("months_known"))
     persons = _rows_of(harmonize(inputs.persons), pending, "person_file").drop(*DATE_PARTS)
     shared = shared_variables(persons, unit_types(inputs.variable_catalog, "hh"))
-    households = materialize(roll_up_strictly(persons, shared))
+    spatial_keys = _spatial_by_person_file(spatial, pending).groupBy(MATCH_KEY).count()
+    households, repeated_keys = run_together(
+        inputs.spark,
+        [
+            partial(materialize, roll_up_strictly(persons, shared)),
+            partial(materialize, spatial_keys.where(F.col("count") > 1)),
+        ],
+    )
 
-    files = _file_verdicts(inputs, persons, households, _spatial_by_person_file(spatial, pending))
+    files = _file_verdicts(inputs, persons, households, repeated_keys)
     verdicts = surveys.join(files, "person_file", "left").withColumn("status", _status())
-    return Screening(inputs, materialize(verdicts), households)
+    return Screening(inputs, materialize(verdicts), households, repeated_keys)

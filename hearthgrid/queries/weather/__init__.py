@@ -17,8 +17,8 @@ def _days(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The latest report for each cell and day, and how many different reports the day has had."""
-    n_reports = F.count_distinct("received_at").cast("int").alias("n_reports")
-    days = weather.current_days(Inputs(spark, folder).weather_daily, n_reports)
+    n_reports = F.count("*").cast("int").alias("n_reports")
+    days = weather.current_days(Inputs(spark, folder).weather_daily.distinct(), n_reports)
     return days.select(*CELL_DAY_KEY, "code", "received_at", *DAILY_MEASURES, "n_reports")
 
 

@@ -48,12 +48,11 @@ class CsvTable:
 
     def write(self, rows: DataFrame, for_spreadsheets: bool = False) -> None:
         """Replace the table. For spreadsheets, files get a byte-order mark and CRLF line ends."""
-        rows, line_end = rows.select(self.schema.names), "\n"
+        first = self.schema.names[0]
+        rows, line_end = rows.select(self.schema.names).hint("rebalance", first), "\n"
         if for_spreadsheets:
-            first = self.schema.names[0]
             rows, line_end = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first), "\r\n"
-        writer = rows.hint("rebalance").write.options(**DIALECT)
-        writer.csv(self.path, mode="overwrite", lineSep=line_end)
+        rows.write.options(**DIALECT).csv(self.path, mode="overwrite", lineSep=line_end)
 
     def append(self, rows: DataFrame) -> None:
         """Add a few rows as one new file, so that all of them appear at once or none does."""

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.operators.joins import lookup
+from hearthgrid.operators.joins import left_join_many, lookup
 from hearthgrid.queries import all_queries
+from tests.compare import assert_same_table
 
 
 def plan(result: DataFrame) -> str:
@@ -21,12 +22,15 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            before[key] = spark.conf.get(key)
+            before[key] = spark.conf.get(key, None)
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize(
@@ -54,18 +58,32 @@ def test_the_headcount_reads_only_the_columns_that_it_needs(spark, folder, confi
     assert scan.partition("ReadSchema")[2].count(",") + 1 == 8
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
+@pytest.fixture
+def skewed(spark, configure) -> DataFrame:
+    """Rows of which a third have one key, in a session that treats them as large."""
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "4k",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS x")
-    summary = rows.groupBy("key").agg(F.count("*").alias("n"))
-    plain, balanced = rows.join(summary, "key", "left"), lookup(rows, summary, "key")
-    assert plain.toArrow().num_rows == balanced.toArrow().num_rows == 300_000
+    return spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS x")
+
+
+def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
+    summary = skewed.groupBy("key").agg(F.count("*").alias("n"))
+    plain, balanced = skewed.join(summary, "key", "left"), lookup(skewed, summary, "key")
+    assert_same_table(balanced.toArrow(), plain.toArrow())
     assert "skew=true" not in plan(plain)
     assert "skew=true" in plan(balanced) and "RoundRobin" not in plan(balanced)
+
+
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, monkeypatch):
+    monkeypatch.setattr("hearthgrid.operators.joins.MAX_MATCHES", 1000)
+    rows = spark.range(5000).selectExpr("nullif(id div 2, 7) AS key")
+    plain, balanced = rows.join(skewed, "key", "left"), left_join_many(rows, skewed, ["key"])
+    assert_same_table(balanced.toArrow(), plain.toArrow())
+    assert "skew=true" not in plan(plain) and "skew=true" in plan(balanced)
