@@ -46,8 +46,12 @@ def project_price_factors(prices: DataFrame) -> DataFrame:
 
 
 def join_price_factors(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Attach the country name and conversion factors. Rows without prices stay, with nulls."""
-    levelled = rows.withColumn("datalevel", price_data_level())
+    """Attach the country name and conversion factors, in place of any that the module carries.
+
+    Rows without prices stay, with nulls.
+    """
+    unpriced = rows.drop("countryname", *money.PRICE_FACTORS)
+    levelled = unpriced.withColumn("datalevel", price_data_level())
     return levelled.join(project_price_factors(prices), PRICE_KEY, "left")
 
 

@@ -41,7 +41,7 @@ class MonthlyArchive:
         """Replace or insert the months that the feed has finished. Merging again changes no row."""
         finished = materialize(finished_months(reports)).withColumn(DATASET, self._dataset)
         (earliest,) = finished.agg(F.min("timestamp")).first()
-        recent = self.table.read().where(F.col("timestamp") >= F.lit(earliest))
+        recent = self.table.read_for_update().where(F.col("timestamp") >= F.lit(earliest))
         stored = recent.select(*CELL_MONTH_KEY, "origin", F.col(DATASET).alias("stored_in"))
         origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
         rows = finished.join(stored, CELL_MONTH_KEY, "left").withColumn("origin", origin)

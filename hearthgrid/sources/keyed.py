@@ -15,7 +15,7 @@ class KeyedTable:
 
     An upsert rewrites only the datasets that it touches. Their new content goes to a journal first,
     so that old rows are never the only copy while they are being replaced. A run that stops during
-    the swap is completed from the journal when the table is next used.
+    the swap is completed from the journal by the next writer.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: list[str]):
@@ -26,8 +26,12 @@ class KeyedTable:
         self._journal = DatasetFolder(spark, f"{path}/_journal/rows")
         self._pending = f"{path}/_journal/pending"
 
-    def read(self, names: list[str] | None = None) -> DataFrame:
-        """The rows of all datasets, or of the named ones."""
+    def read(self) -> DataFrame:
+        """All rows. This changes nothing, so it may be called while a writer is at work."""
+        return self.folder.read(self.schema)
+
+    def read_for_update(self, names: list[str] | None = None) -> DataFrame:
+        """The rows of all datasets or the named ones, once any interrupted swap is completed."""
         self._apply_journal()
         return self.folder.read(self.schema, names)
 
@@ -36,13 +40,14 @@ class KeyedTable:
 
         `touched` names the datasets that rows go to, and any that a replaced row moves out of.
         """
-        kept = self.read(touched).join(rows, self.keys, "left_anti")
+        kept = self.read_for_update(touched).join(rows, self.keys, "left_anti")
         self.rewrite(kept.unionByName(rows), touched)
 
     def rewrite(self, rows: DataFrame, names: list[str]) -> None:
         """Make `rows`, which may be computed from this table, all that the named datasets hold."""
         if not names:
             return
+        self._apply_journal()
         arranged = by_dataset(rows.select(self.schema.names))
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(self._journal.path, mode="overwrite", partitionBy=DATASET)

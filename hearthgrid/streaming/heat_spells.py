@@ -67,7 +67,7 @@ class HeatSpells:
     def add_batch(self, changed: DataFrame, batch: int) -> None:
         """Join, split or cancel stored runs, given the current high of the days that changed."""
         changed.persist()
-        revised = revise_runs(self.runs.read(), changed)
+        revised = revise_runs(self.runs.read_for_update(), changed)
         named = revised.withColumn(DATASET, F.date_format("first_day", "yyyy-MM")).persist()
         try:
             # The aggregate saves its state only in the partitions that are read to their end.

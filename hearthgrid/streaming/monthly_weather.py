@@ -41,7 +41,7 @@ class MonthlyWeather:
         dataset = F.date_format("timestamp", "yyyy-MM")
         changed = reports.select("h3_5", month_start("obs_date").alias("timestamp"))
         touched = dataset_names(changed.withColumn(DATASET, dataset))
-        stored, changed = self.months.read(touched), changed.distinct()
+        stored, changed = self.months.read_for_update(touched), changed.distinct()
         known = stored.join(changed, CELL_MONTH_KEY, "left_semi").select("h3_5", F.inline("days"))
 
         indices = weather.temperature_indices() | weather.heat_indices() | weather.rain_indices()

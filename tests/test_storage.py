@@ -79,7 +79,8 @@ def test_an_upsert_that_stops_while_swapping_loses_no_row(spark, tmp_path, monke
     with pytest.raises(InterruptedError):
         table.upsert(local_table(spark, [(1, "new", "A")], NAMED), ["A"])
     reopened = KeyedTable(spark, str(tmp_path), COLUMNS, ["id"])
-    assert_rows(reopened.read(), [(1, "new", "A"), (2, "old", "A")])
+    reopened.upsert(local_table(spark, [(3, "new", "B")], NAMED), ["B"])
+    assert_rows(reopened.read(), [(1, "new", "A"), (2, "old", "A"), (3, "new", "B")])
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

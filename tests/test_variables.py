@@ -99,6 +99,12 @@ def test_prices_are_rural_or_urban_only_where_a_country_has_both(spark):
     )
 
 
+def test_the_price_table_overrides_factors_that_a_module_carries(spark):
+    persons = harmonize(table(spark, "persons", [{}]).withColumn("cpi2021", F.lit(99.0)))
+    priced = with_welfare(persons, table(spark, "price_factors", [{}]))
+    assert_rows(priced.select("cpi2021", "welf_ppp_2021"), [(2.0, 3.0)])
+
+
 def test_zero_divisors_give_null_and_zero_amounts_do_not(spark):
     persons = [{"hhsize": 0, "t_wage_total": 9}, {"hhsize": 2, "t_wage_total": 0}]
     outcomes = with_outcomes(
