@@ -1,6 +1,7 @@
 """Connected components of a graph that is given as a table of links."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -13,10 +14,24 @@ from hearthgrid.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+LINKS_PER_TASK = 1_000_000
 
-def _first_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node in a batch of links, the lowest-ranked node that those links lead to."""
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size`."""
+    pending = []
     for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= size:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _first_in_reach(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a batch of links, the lowest-ranked node that those links lead to."""
+    for batch in _gathered(batches, size):
         ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         indices, nodes = ends.indices.to_numpy(), ends.dictionary
         ranks = np.empty(len(nodes), np.int64)
@@ -33,12 +48,12 @@ def _first_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
+def _merges(links: DataFrame, seed: int, size: int) -> DataFrame:
     """Assign every node to the first, in a pseudo-random order, that any task connects it to."""
-    node_type = dict(links.dtypes)["a"]
+    columns = "node {0}, rank bigint, component {0}".format(dict(links.dtypes)["a"])
     return (
         links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInArrow(_first_in_reach, f"node {node_type}, rank bigint, component {node_type}")
+        .mapInArrow(partial(_first_in_reach, size), columns)
         .groupBy("node")
         .agg(F.min_by("component", "rank").alias("component"))
     )
@@ -51,26 +66,27 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("target", column)).select(rows.columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`node` and `component`, a label shared by all nodes that links (`a`, `b`) connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020), sped up by letting each task
-    follow the links within its batches. A pass removes a fixed share of the nodes on average, and
+    follow a bounded number of links. A pass removes a fixed share of the nodes on average, and
     usually nearly all, so even a long chain takes few passes on an ever smaller table. No pass
     gathers a component, or a node's neighbours, in one place.
     """
     links = materialize(links.select("a", "b"))
-    passes = []
+    passes, n_links = [], links.count()
     for seed in count():
-        merges = materialize(_merges(links, seed))
+        dealt = links.coalesce(n_links // links_per_task + 1)
+        merges = materialize(_merges(dealt, seed, links_per_task))
         passes.append(merges)
         links = materialize(
-            _relabel(_relabel(links, "a", merges), "b", merges)
+            _relabel(_relabel(dealt, "a", merges), "b", merges)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        if links.isEmpty():
+        if not (n_links := links.count()):
             break
     components = passes.pop()
     for merges in reversed(passes):
