@@ -102,7 +102,7 @@ def parse(html: str) -> list[Node]:
     and stray end tags are ignored.
     """
     builder, at = _Builder(), 0
-    html = html.removeprefix("﻿")
+    html = html.removeprefix("\ufeff")
     while markup := MARKUP.search(html, at):
         builder.text(html[at : markup.start()])
         at, (closing, tag, source) = markup.end(), markup.groups()

@@ -7,10 +7,12 @@ file of the same name lies beside this module.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm import bpe, extraction, packing, quality
+from hearthgrid.llm import bpe, extraction, licences, packing, pii, quality, scoring, search
+from hearthgrid.llm.jaccard import JaccardJoin
+from hearthgrid.llm.shingles import Similarity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -31,6 +33,60 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where texts link if they share 90% of their three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return JaccardJoin(docs, Similarity(words=3, percent=90)).components()
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product in 64ths."""
+    vectors = read_table(spark, folder, "embeddings").where(search.is_finite("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = vectors.select("vec_id", whole.alias("embedding"))
+    return search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model of the corpus, of which a seventh is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return scoring.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's numbers of identifiers, a digest of their spans, and all spans to hide."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return pii.find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.IDENTIFIERS),
+        F.sha2(listed(of_kinds(*pii.IDENTIFIERS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def licence_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest confirmed `licence`, or "unknown", and all confirmed `families`."""
+    docs = read_table(spark, folder, "documents")
+    scanned = licences.scan_licences(docs, licences.fit_licence_model(docs))
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    best = F.array_max(F.arrays_zip("found.probability", "found.family", "found.similarity"))
+    return scanned.select("doc_id", confirmed.alias("found")).select(
+        "doc_id",
+        F.coalesce(best["family"], F.lit(licences.UNKNOWN)).alias("licence"),
+        best["probability"].alias("probability"),
+        best["similarity"].alias("similarity"),
+        F.array_join(F.sort_array(F.array_distinct("found.family")), ",").alias("families"),
+        F.size("found").cast("long").alias("n_notices"),
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     codec = word_codec()
