@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.session import ship_with_tasks
-from hearthgrid.sources.scratch import materialize
+from hearthgrid.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -70,24 +70,27 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """`node` and `component`, a label shared by all nodes that links (`a`, `b`) connect.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020), sped up by letting each task
-    follow a bounded number of links. A pass removes a fixed share of the nodes on average, and
-    usually nearly all, so even a long chain takes few passes on an ever smaller table. No pass
-    gathers a component, or a node's neighbours, in one place.
+    follow `links_per_task` links at a time. A pass removes a fixed share of the nodes on average,
+    and usually nearly all, so even a long chain takes few passes on an ever smaller table. The last
+    pass is the one whose links all fit one task.
     """
     links = materialize(links.select("a", "b"))
-    passes, n_links = [], links.count()
+    passes = []
     for seed in count():
-        dealt = links.coalesce(n_links // links_per_task + 1)
-        merges = materialize(_merges(dealt, seed, links_per_task))
+        n_tasks = links.count() // links_per_task + 1
+        merges = materialize(_merges(links.coalesce(n_tasks), seed, links_per_task))
         passes.append(merges)
-        links = materialize(
-            _relabel(_relabel(dealt, "a", merges), "b", merges)
+        if n_tasks == 1:
+            break
+        contracted = materialize(
+            _relabel(_relabel(links, "a", merges), "b", merges)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        if not (n_links := links.count()):
-            break
+        release(links)
+        links = contracted
+    release(links)
     components = passes.pop()
     for merges in reversed(passes):
         components = _relabel(merges, "component", components)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.hexgrid import cell_id, cell_number, weather_cell
 from hearthgrid.operators.outlines import cell_edges
 from hearthgrid.session import ship_with_tasks
-from hearthgrid.sources.scratch import materialize
+from hearthgrid.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -86,9 +86,11 @@ def _shortest_routes(links: DataFrame) -> DataFrame:
         paths = inner.join(tiles.toDF("within"), "within", "left_semi")
         by_tile = starts.groupBy("tile").cogroup(paths.groupBy("within"))
         found = by_tile.applyInArrow(_search_tile, ROUTE_SCHEMA)
+        outdated = routes, offers
         routes = materialize(found.unionByName(routes.join(tiles, "tile", "left_anti")))
         searched = routes.join(tiles, "tile", "left_semi")
         offers = materialize(_better_offers(border, searched, routes))
+        release(*outdated)
     return routes
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from hearthgrid.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -43,4 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = temporary_folder(rows.sparkSession)
     rows.write.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _own_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            storage.end_temporary(table.sparkSession, folder)

@@ -57,3 +57,10 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
+
+
+def end_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early, provided that `make_temporary` created it in this application."""
+    store, location = _locate(spark, folder)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)

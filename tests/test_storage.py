@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hearthgrid.sources import scratch
+from hearthgrid.sources import scratch, storage
 from hearthgrid.sources.csv_tables import CsvTable
 from hearthgrid.sources.datasets import DatasetFolder, Publication
 from hearthgrid.sources.keyed import KeyedTable
@@ -88,6 +88,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert Path(scratch.shared_folder(spark)).name in file
 
 
+def test_releasing_frees_scratch_tables_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/kept")
+    tables = scratch.materialize(spark.range(3)), spark.read.parquet(f"{tmp_path}/kept")
+    files = [table.inputFiles()[0] for table in tables]
+    scratch.release(*tables)
+    storage.end_temporary(spark, f"{tmp_path}/kept")
+    assert [storage.exists(spark, file) for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
