@@ -1,7 +1,5 @@
 """DataFrame and column helpers that the training-data operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +20,3 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows; else a join shuffles it."""
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Inside a lambda, Spark would repeat it for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

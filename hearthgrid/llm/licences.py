@@ -16,7 +16,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.frames import let, text_or_empty
+from hearthgrid.functions.binding import let
+from hearthgrid.llm.frames import text_or_empty
 from hearthgrid.llm.notices import CITATIONS, FAMILIES, LOOKALIKES, OTHER_NAMES
 from hearthgrid.sources.scratch import materialize
 

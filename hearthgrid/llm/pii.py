@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.frames import broadcast_if_small, let, text_or_empty
+from hearthgrid.functions.binding import let
+from hearthgrid.llm.frames import broadcast_if_small, text_or_empty
 from hearthgrid.llm.spans import matches, replace_spans, with_slicer
 from hearthgrid.sources.scratch import materialize
 

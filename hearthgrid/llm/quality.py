@@ -16,8 +16,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.functions.binding import let
 from hearthgrid.llm.batches import coded_words, raw_bytes, slices, stretch_sums
-from hearthgrid.llm.frames import let, text_or_empty, texts_of
+from hearthgrid.llm.frames import text_or_empty, texts_of
 from hearthgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,10 +36,12 @@ MAX_ODD_CHUNK_SHARE = 0.4
 PROSE_RATIOS = (1.0,) * 6 + (0.93, 0.75, 0.64, 0.57, 0.51, 0.46, 0.43, 0.41, 0.39, 0.38, 0.37, 0.36)
 # Limits are stated as the logarithm of a ratio over that of prose: first the lower, then the upper.
 WIDEST_LIMITS = np.log([0.55, 1.45])
-NARROWEST_MARGINS = np.log([0.85, 1.22])
+NARROWEST_MARGINS = np.log([0.9, 1.22])
 FENCE_IN_QUARTILE_RANGES = 3.5
 PRIOR_DOCUMENTS = 30
 BINS_PER_UNIT = 200
+# Copies of one text fill a few bins, so this many of the fullest count no more than the next one.
+COPY_BINS = 5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ", ".join(f"{name} long" for name in COUNTS) + ", ratio double, chunks array<double>"
@@ -125,22 +128,26 @@ class Bands:
         return cls(*map(tuple, ratios.T.tolist()))
 
 
-def _fences(bins: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Outlier fences of a histogram. The fewer documents it counts, the more `prior` matters."""
-    if not (total := counts.sum()):
+def _fences(bins: np.ndarray, counts: np.ndarray, ranges: float, prior: np.ndarray) -> np.ndarray:
+    """Limits that lie so many quartile ranges, and at least the margins, from a histogram's median.
+
+    The fewer documents it counts, the nearer they stay to `prior`.
+    """
+    if not len(counts):
         return prior
-    values = bins / BINS_PER_UNIT
-    low, median, high = np.quantile(values, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
-    margins = np.maximum(FENCE_IN_QUARTILE_RANGES * (high - low), np.abs(NARROWEST_MARGINS))
+    counts = np.minimum(counts, np.sort(counts)[-COPY_BINS - 1 :][0])
+    quartiles = np.quantile(bins, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+    low, median, high = quartiles / BINS_PER_UNIT
+    margins = np.maximum(ranges * (high - low), np.abs(NARROWEST_MARGINS))
     fitted = np.clip(median + margins * [-1, 1], *WIDEST_LIMITS)
-    return (total * fitted + PRIOR_DOCUMENTS * prior) / (total + PRIOR_DOCUMENTS)
+    return np.average([fitted, prior], axis=0, weights=[counts.sum(), PRIOR_DOCUMENTS])
 
 
 def fit_bands(docs: DataFrame) -> Bands:
     """Narrow the limits to a corpus, from a histogram of the ratios of all its documents.
 
-    No length gets narrower limits than the corpus as a whole, so a large group of copies cannot
-    crowd out the other texts of its length. An empty corpus gets the widest limits.
+    At every length they admit what is typical of the corpus as a whole, so a large group of copies
+    cannot crowd out the other texts of its length. An empty corpus gets the widest limits.
     """
     text = text_or_empty()
     n_bytes, ratio = F.octet_length(text), F.arrow_udf(_whole_ratios, "double")(text)
@@ -148,10 +155,11 @@ def fit_bands(docs: DataFrame) -> Bands:
     cells = docs.select(F.round(_octave(n_bytes)).alias("octave"), bin_number.alias("bin"))
     rows = cells.groupBy("octave", "bin").count().collect()
     octaves, bins, counts = np.array(rows, float).reshape(-1, 3).T
-    overall, limits = _fences(bins, counts, WIDEST_LIMITS), []
-    for octave in range(len(PROSE_RATIOS)):
-        low, high = _fences(bins[octaves == octave], counts[octaves == octave], overall)
-        limits.append((min(low, overall[0]), max(high, overall[1])))
+    typical = _fences(bins, counts, 0, WIDEST_LIMITS)
+    overall, limits = _fences(bins, counts, FENCE_IN_QUARTILE_RANGES, WIDEST_LIMITS), []
+    for own in (octaves == octave for octave in range(len(PROSE_RATIOS))):
+        low, high = _fences(bins[own], counts[own], FENCE_IN_QUARTILE_RANGES, overall)
+        limits.append((min(low, typical[0]), max(high, typical[1])))
     return Bands.around_prose(np.array(limits))
 
 

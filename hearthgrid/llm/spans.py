@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.frames import let
+from hearthgrid.functions.binding import let
 
 SCAN_CHUNK = 256
 BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
