@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT_BLOCKS, Node, parse
+from hearthgrid.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse
 from hearthgrid.llm.frames import text_or_empty
 from hearthgrid.session import ship_with_tasks
 
@@ -37,6 +37,7 @@ FURNITURE_WORDS = frozenset(
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 LETTERS = re.compile(r"[a-z]+")
+LOOSE_BLOCKS = frozenset("blockquote dl figure ol p pre ul".split())
 
 MAX_LINK_SHARE = 0.6
 MIN_PART_SHARE = 0.2
@@ -142,28 +143,28 @@ class Page:
         densest = self._densest()
         best = densest[0]
         threshold = min(self.density[step.index] for step in self._path_to_body(best))
-        least_sum = MIN_PART_SHARE * self.density_sum[best.index]
+        core = self._whole(best)
 
         def continues(part: Node, beside: Node) -> bool:
-            """Whether a sibling is a heading, a loose paragraph or a further section."""
-            if not self.chars[part.index] or self._is_link_list(part):
-                return False
-            if part.tag in HEADINGS or self.titles[part.index]:
-                return part.index < beside.index and not self.titles[beside.index]
-            if beside.tag in ("article", "main"):
+            """Whether a sibling is the heading, a loose paragraph or a further section."""
+            if not part.tag or not self.chars[part.index] or self._is_link_list(part):
                 return False
             dense = self.density[part.index] >= threshold
-            if part.tag in TEXT_BLOCKS:
-                return part.parent.tag != "body" or dense
+            own_sum = self.density_sum[densest[part.index].index]
+            weighty = own_sum >= MIN_PART_SHARE * self.density_sum[best.index]
+            is_open = beside.tag not in ("article", "main")
             kind = part.attributes().get("class")
-            if (part.tag, kind) != (beside.tag, beside.attributes().get("class")):
-                return False
-            alike = part.tag == "section" or kind is not None
-            weighty = self.density_sum[densest[part.index].index] >= least_sum
-            return dense + alike + weighty >= 2
+            if is_open and (part.tag, kind) == (beside.tag, beside.attributes().get("class")):
+                named_alike = part.tag == "section" or kind is not None
+                if dense + weighty + (named_alike and beside is core) >= 2:
+                    return True
+            if part.tag in HEADINGS or self.titles[part.index]:
+                return part.index < beside.index and not self.titles[beside.index]
+            is_loose = is_open and beside is core and part.tag in LOOSE_BLOCKS
+            return is_loose and (part.parent.tag != "body" or (dense and weighty))
 
-        parts = [self._whole(best)]
-        for step in self._path_to_body(parts[0]):
+        parts = [core]
+        for step in self._path_to_body(core):
             siblings = step.parent.children if step.parent else []
             parts += [part for part in siblings if part is not step and continues(part, step)]
         return sorted(parts, key=lambda part: part.index)
