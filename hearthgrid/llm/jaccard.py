@@ -26,6 +26,7 @@ from hearthgrid.llm.frames import broadcast_if_small, text_or_empty, texts_of
 from hearthgrid.llm.rtree import Block
 from hearthgrid.llm.shingles import SIGNATURE_COLUMNS, Sets, Similarity
 from hearthgrid.operators.components import connected_components
+from hearthgrid.operators.joins import lookup
 from hearthgrid.session import ship_with_tasks
 from hearthgrid.sources.scratch import materialize
 
@@ -193,7 +194,7 @@ class JaccardJoin:
         commonest_first = Window.partitionBy("node", "groups").orderBy(F.desc("holders"), "signature")
         among_rarest = F.row_number().over(commonest_first) >= F.col("groups") - self.tolerance
         ties = materialize(
-            signed.join(shared, "signature")
+            lookup(signed, shared, "signature", "inner")
             .repartition("node")
             .withColumn("tie", F.when(among_rarest, F.col("holder")))
             .groupBy("node", "size")
@@ -203,10 +204,9 @@ class JaccardJoin:
         links = ties.select(F.col("node").alias("a"), F.explode("ties").alias("b"))
         placed = connected_components(links).withColumnRenamed("component", "neighbourhood")
         members = ties.join(placed, "node")
-        layout = members.groupBy("neighbourhood").agg(
-            self.blocks_needed.alias("blocks"), F.max_by("node", "typicality").alias("anchor")
-        )
-        return members.join(layout, "neighbourhood").drop("ties", "typicality")
+        anchor = F.max(F.struct("typicality", "node"))["node"].alias("anchor")
+        layout = members.groupBy("neighbourhood").agg(self.blocks_needed.alias("blocks"), anchor)
+        return lookup(members, layout, "neighbourhood", "inner").drop("ties", "typicality")
 
     def _search(self, tiles: DataFrame, search: Callable, columns: str) -> DataFrame:
         """Bring each set to its tiles, the anchor first, and search them."""
@@ -250,7 +250,7 @@ class JaccardJoin:
             self.blocks_needed.alias("index_blocks"),
         )
         overlap, both = F.least("shared", "most_shared"), F.col("size") + F.col("least_size")
-        probes = members.where(searching).drop("band").join(bands, "neighbourhood")
+        probes = lookup(members.where(searching).drop("band"), bands, "neighbourhood", "inner")
         probes = probes.where((100 + percent) * overlap >= percent * both)
         probe_blocks = self.blocks_needed.alias("probe_blocks")
         grids = materialize(probes.groupBy(*band_key, "index_blocks").agg(probe_blocks))
@@ -280,7 +280,7 @@ class JaccardJoin:
             joined = connected_components(self._search(tiles, _merge_labels, links))
             sets = _relabel(sets, joined.select("node", "component"))
         firsts = sets.groupBy("label").agg(F.min("first").alias("first"))
-        return sets.drop("first").join(firsts, "label").drop("label")
+        return lookup(sets.drop("first"), firsts, "label", "inner").drop("label")
 
     def _per_document(self, firsts: DataFrame, name: str) -> DataFrame:
         first_id = F.coalesce("first.doc_id", "doc_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.binding import let
 from hearthgrid.llm.frames import broadcast_if_small, text_or_empty
 from hearthgrid.llm.spans import matches, replace_spans, with_slicer
+from hearthgrid.operators.joins import lookup
 from hearthgrid.sources.scratch import materialize
 
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
@@ -166,7 +167,7 @@ def _disclosing(texts: DataFrame, carriers: DataFrame, rule: Disclosure) -> Data
         .dropna()
     )
     near = materialize(
-        mentions.join(entities, "entity")
+        lookup(mentions, entities, "entity", "inner")
         .select("*", F.explode(_clues(F.col("context"), rule)).alias("clue"))
         .drop("context")
         .distinct()
