@@ -1,41 +1,97 @@
 """Probability distributions as column expressions.
 
-The special functions come from Apache Commons Math, which ships with Spark, so no row has to leave
-the JVM for them.
+They use built-in arithmetic alone. So no row leaves the JVM, and filters can be pushed past them.
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+from hearthgrid.functions.binding import let
 
 # Below this skew the generalized logistic is the plain logistic, whose formula does not cancel.
 SYMMETRIC_SKEW = 1e-8
 
+# The normal quantile's numerators and denominators, highest power first, from algorithm AS 241
+# (Wichura, 1988): for probabilities from 0.075 to 0.925, and for the tails.
+CENTRAL_QUANTILE = (
+    """2509.0809287301227 33430.575583588128 67265.770927008701 45921.953931549871
+       13731.693765509461 1971.5909503065514 133.14166789178438 3.3871328727963666""",
+    """5226.4952788528546 28729.085735721943 39307.895800092711 21213.794301586596
+       5394.1960214247511 687.18700749205791 42.313330701600911 1""",
+)
+TAIL_QUANTILE = (
+    """7.7454501427834141e-4 0.022723844989269185 0.24178072517745061 1.2704582524523684
+       3.6478483247632046 5.7694972214606914 4.6303378461565453 1.4234371107496836""",
+    """1.0507500716444168e-9 5.4759380849953449e-4 0.015198666563616457 0.14810397642748007
+       0.68976733498510000 1.6763848301838038 2.0531916266377588 1""",
+)
+# Stirling's series for the log gamma function, which is exact enough beyond the shift.
+STIRLING = (1 / 1188, -1 / 1680, 1 / 1260, -1 / 360, 1 / 12)
+STIRLING_SHIFT = 10
 
-def _special(group: str, method: str, *arguments: Column) -> Column:
-    result = F.java_method(F.lit(f"{SPECIAL_FUNCTIONS}.{group}"), F.lit(method), *arguments)
-    for argument in arguments:
-        result = F.when(argument.isNotNull(), result)
-    return result.cast("double")
+
+def _polynomial(x: Column, coefficients: Sequence[float | str]) -> Column:
+    return reduce(lambda total, term: total * x + term, map(float, coefficients))
+
+
+def _rational(x: Column, polynomials: tuple[str, str]) -> Column:
+    above, below = map(str.split, polynomials)
+    return let(x, lambda bound: _polynomial(bound, above) / _polynomial(bound, below))
+
+
+def _log_factorial(a: Column) -> Column:
+    z = a + STIRLING_SHIFT
+    correction = _polynomial(1 / (z * z), STIRLING) / z
+    shifted = (z - 0.5) * F.log(z) - z + math.log(math.tau) / 2 + correction
+    return shifted - F.log(math.prod(a + step for step in range(1, STIRLING_SHIFT)))
+
+
+def _lower_gamma(shape: Column, limit: Column) -> Column:
+    """The regularized lower incomplete gamma function, by its power series, last term first."""
+
+    def series(given: Column) -> Column:
+        a, x = given["a"], given["x"]
+        n_terms = F.ceil(F.greatest(x - a, F.lit(0)) + 8 * F.sqrt(x)).cast("int") + 12
+        terms = F.sequence(n_terms, F.lit(1))
+        total = F.aggregate(terms, F.lit(1.0), lambda later, n: 1 + later * x / (a + n))
+        return (
+            F.when(x > a + 10 * F.sqrt(a) + 40, 1.0)
+            .when(x > 0, F.exp(a * F.log(x) - x - _log_factorial(a)) * total)
+            .when(x <= 0, 0.0 * a)
+        )
+
+    summed = let(F.struct(shape.alias("a"), limit.alias("x")), series)
+    return let(summed, lambda rounded: F.when(rounded > 1, 1.0).otherwise(rounded))
 
 
 def normal_cdf(score: Column) -> Column:
-    """The standard normal probability up to `score`."""
-    return _special("Erf", "erfc", -score / math.sqrt(2)) / 2
+    """The standard normal probability up to `score`, to about 13 decimals."""
+    return (1 + F.signum(score) * _lower_gamma(F.lit(0.5), score * score / 2)) / 2
 
 
 def normal_quantile(probability: Column) -> Column:
-    """The standard normal score with this probability below it; infinite at 0 and 1."""
-    return _special("Erf", "erfInv", probability * 2.0 - 1.0) * math.sqrt(2)
+    """The standard normal score with this probability below it; infinite at 0 and 1.
+
+    It has full precision for scores within 6.6 of zero, and eight digits or more up to 8.
+    """
+
+    def score(p: Column) -> Column:
+        centred, tail = p - 0.5, F.least(p, 1 - p)
+        central = centred * _rational(0.425**2 - centred * centred, CENTRAL_QUANTILE)
+        outer = F.when(tail > 0, _rational(F.sqrt(-F.log(tail)) - 1.6, TAIL_QUANTILE))
+        outer = F.signum(centred) * outer.otherwise(math.inf)
+        return F.when(F.abs(centred) <= 0.425, central).otherwise(outer)
+
+    return let(probability, score)
 
 
 def gamma_cdf(value: Column, shape: Column, mean: Column) -> Column:
     """The probability up to `value` of the gamma distribution with this shape and mean."""
-    positive_part = F.when(value < 0, 0.0).otherwise(value)
-    return _special("Gamma", "regularizedGammaP", shape, F.try_divide(positive_part * shape, mean))
+    return _lower_gamma(shape, F.try_divide(value * shape, mean))
 
 
 def generalized_logistic_cdf(value: Column, l1: Column, l2: Column, skew: Column) -> Column:
