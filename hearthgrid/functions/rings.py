@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,25 +61,33 @@ def _pieces(rings: list[Ring]) -> list[list[Ring]]:
     return pieces
 
 
-def _ring_text(ring: Ring) -> str:
-    corners = (f"{x / UNITS_PER_DEGREE:.6f} {y / UNITS_PER_DEGREE:.6f}" for x, y in ring)
-    return f"({', '.join(corners)})"
+def _degrees(units: np.ndarray) -> pa.Array:
+    """Millionths of a degree as text with six decimals."""
+    return pa.array(units).cast(pa.decimal128(19, 0)).view(pa.decimal128(19, 6)).cast(pa.string())
 
 
-def _shape(edges: np.ndarray) -> tuple[str, int, int]:
-    longitudes = edges[:, ::2]
-    if np.ptp(longitudes) > HALF_GLOBE:
-        longitudes[longitudes < 0] += 2 * HALF_GLOBE
-    pieces = _pieces(list(_rings({(x, y): (to_x, to_y) for x, y, to_x, to_y in edges.tolist()})))
-    texts = [f"({', '.join(map(_ring_text, piece))})" for piece in pieces]
-    geom = f"POLYGON {texts[0]}" if len(texts) == 1 else f"MULTIPOLYGON ({', '.join(texts)})"
+def _shape(starts: list[Corner], ends: list[Corner], texts: list[str]) -> tuple[str, int, int]:
+    pieces, text_of = _pieces(list(_rings(dict(zip(starts, ends))))), dict(zip(starts, texts)).get
+    parts = ["), (".join(", ".join(map(text_of, ring)) for ring in piece) for piece in pieces]
+    body = f"(({')), (('.join(parts)}))"
+    geom = f"POLYGON {body}" if len(parts) == 1 else f"MULTIPOLYGON ({body})"
     return geom, len(pieces), sum(len(piece) - 1 for piece in pieces)
 
 
 def _shapes(outlines: pa.Array) -> pa.Array:
-    edges = np.column_stack([part.to_numpy() for part in outlines.flatten().flatten()])
-    ends = np.cumsum(outlines.value_lengths().to_numpy())
-    return pa.array([_shape(outline) for outline in np.split(edges, ends[:-1])], SHAPE)
+    """All corners of a batch are moved and formatted at once. Python only puts them in order."""
+    x, y, to_x, to_y = (part.to_numpy().astype(np.int64) for part in outlines.flatten().flatten())
+    sizes = outlines.value_lengths().to_numpy()
+    firsts = np.cumsum(sizes) - sizes
+    wide = np.maximum.reduceat(x, firsts) - np.minimum.reduceat(x, firsts) > HALF_GLOBE
+    x, to_x = (lng + 2 * HALF_GLOBE * (np.repeat(wide, sizes) & (lng < 0)) for lng in (x, to_x))
+    texts = pc.binary_join_element_wise(_degrees(x), _degrees(y), " ")
+
+    def shape(own: slice) -> tuple[str, int, int]:
+        corners = (list(zip(a[own].tolist(), b[own].tolist())) for a, b in ((x, y), (to_x, to_y)))
+        return _shape(*corners, np.asarray(texts[own]).tolist())
+
+    return pa.array([shape(slice(first, first + n)) for first, n in zip(firsts, sizes)], SHAPE)
 
 
 def outline_shape(edges: Column) -> Column:

@@ -41,7 +41,7 @@ def cell_edges(cells: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per side of each cell's `boundary`, with its ends and the `keep` columns.
 
     `low_corner` and `high_corner` name the side whatever its direction, so two cells have them in
-    common exactly if they are neighbours.
+    common exactly if they are neighbours. `position` numbers a cell's sides from 0.
     """
     following = F.get("boundary", (F.col("position") + 1) % F.size("boundary"))
     ends = _corner_number("from"), _corner_number("to")
@@ -50,6 +50,7 @@ def cell_edges(cells: DataFrame, *keep: Column | str) -> DataFrame:
         kept.select("*", F.posexplode("boundary").alias("position", "corner"))
         .select(
             *kept.columns[:-1],
+            "position",
             F.col("corner.lng").alias("from_lng"),
             F.col("corner.lat").alias("from_lat"),
             following["lng"].alias("to_lng"),
@@ -59,33 +60,42 @@ def cell_edges(cells: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def dissolve(cells: DataFrame, grid: DataFrame) -> DataFrame:
-    """The edges of each location's outline: those that only one of its cells has.
+def _location_edges(cells: DataFrame, grid: DataFrame) -> DataFrame:
+    """Each distinct edge of a location's cells. It is `on_outline` if only one of them has it.
 
     Rows are grouped by location and edge, so even the largest location spreads over all tasks.
+    Every cell is counted once, in the `n_cells` of its first edge.
     """
     edges = cell_edges(
         mapped_cells(cells, grid), *LOCATION_KEY, hexgrid.cell_number("h3_7").alias("cell")
     )
-    return (
-        edges.groupBy(*LOCATION_KEY, "low_corner", "high_corner")
-        .agg(F.count("*").alias("n_owners"), *(F.min(n).alias(n) for n in [*EDGE_ENDS, "cell"]))
-        .where(F.col("n_owners") == 1)
-        .select(*LOCATION_KEY, *EDGE_ENDS, hexgrid.cell_id("cell").alias("h3_7"))
+    return edges.groupBy(*LOCATION_KEY, "low_corner", "high_corner").agg(
+        (F.count("*") == 1).alias("on_outline"),
+        F.count_if(F.col("position") == 0).alias("n_cells"),
+        *(F.min(name).alias(name) for name in [*EDGE_ENDS, "cell"]),
     )
 
 
+def dissolve(cells: DataFrame, grid: DataFrame) -> DataFrame:
+    """The edges of each location's outline: those that only one of its cells has."""
+    outline = _location_edges(cells, grid).where("on_outline")
+    return outline.select(*LOCATION_KEY, *EDGE_ENDS, hexgrid.cell_id("cell").alias("h3_7"))
+
+
 def location_shapes(cells: DataFrame, grid: DataFrame) -> DataFrame:
-    """Each location as one WKT shape, with its numbers of pieces and holes.
+    """Each location as one WKT shape, with its numbers of cells, pieces and holes.
 
     Only the outline is gathered per location, never its cells. An outline takes about as much room
     as the text value that it becomes.
     """
     edge = F.struct(*(hexgrid.to_units(name).alias(name) for name in EDGE_ENDS))
     return (
-        dissolve(cells, grid)
+        _location_edges(cells, grid)
         .groupBy(LOCATION_KEY)
-        .agg(F.collect_list(edge).alias("outline"))
-        .select(*LOCATION_KEY, outline_shape(F.col("outline")).alias("shape"))
-        .select(*LOCATION_KEY, "shape.*")
+        .agg(
+            F.collect_list(F.when(F.col("on_outline"), edge)).alias("outline"),
+            F.sum("n_cells").alias("n_cells"),
+        )
+        .withColumn("shape", outline_shape(F.col("outline")))
+        .select(*LOCATION_KEY, "shape.geom", "n_cells", "shape.n_pieces", "shape.n_holes")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthgrid.operators import areas, audits, interviews, nearest, outlines, panels
 from hearthgrid.operators.persons import harmonize
 from hearthgrid.sources.tables import Inputs
-from hearthgrid.variables import LOCATION_KEY
 
 
 def _cells_and_grid(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -25,11 +24,7 @@ def dissolve_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_wkt(spark: SparkSession, folder: str) -> DataFrame:
     """The union of each location's hexagons as one WKT shape, with holes and separate pieces."""
-    cells, grid = _cells_and_grid(spark, folder)
-    shapes = outlines.location_shapes(cells, grid)
-    return shapes.join(areas.area_measures(cells, grid), LOCATION_KEY).select(
-        *LOCATION_KEY, "geom", "n_cells", "n_pieces", "n_holes"
-    )
+    return outlines.location_shapes(*_cells_and_grid(spark, folder))
 
 
 def location_interview_dates(spark: SparkSession, folder: str) -> DataFrame:
