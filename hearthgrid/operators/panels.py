@@ -2,15 +2,17 @@
 
 Two locations of a country are linked if their years differ and they share at least half of the
 cells in their union. Comparing all locations that have a cell in common would be quadratic in a
-popular cell. The search is exact, and avoids that in three ways:
+popular cell. The search is exact, and avoids that in four ways:
 
 * Locations of one year that are equal in size and in their revisited cells have the same links.
   They are compared once, as a single *footprint*.
 * Cells are ordered from rare to popular. Footprints can only be linked if they meet within their
   leading cells (the prefix filter of Xiao, Wang, Lin and Yu, 2008), so popular cells seldom propose
   a pair, and serve only to verify one.
-* Where a crowd of near copies still meets in a leading cell, each is first compared with one hub
-  per year. Those that this already connects are not compared with each other.
+* In each leading cell, a footprint is first compared with one hub per year. Those that this already
+  connects, such as a crowd of near copies, are never compared with each other.
+* A footprint then meets every other crowd as a whole. It is compared with the members only if a
+  bound on its overlap with any of them leaves room for a link.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,8 +29,6 @@ GROUND_KEY = ["code", "h3_7"]
 # Equally popular cells are ordered in this many tiers. Footprints are ranked by tier and not by
 # cell, which keeps the window over a footprint short however many cells it has.
 TIERS_PER_POPULARITY = 64
-# A cell is crowded if it would propose more partners than this to a footprint.
-CROWD = 64
 
 
 def _visits(cells: DataFrame) -> DataFrame:
@@ -85,24 +85,6 @@ def _may_be_smaller() -> Column:
     return 3 * F.col("remaining") >= 2 * F.col("size")
 
 
-def _candidates(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    """Footprints `a` and `b` that meet in a cell after which enough cells remain for a link."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        own = (F.col(column).alias(f"{name}_{column}") for column in ("year", "size", "remaining"))
-        return rows.select(*GROUND_KEY, F.col("footprint").alias(name), *own)
-
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    return (
-        side(smaller.where(_may_be_smaller()), "a")
-        .join(side(larger, "b"), GROUND_KEY)
-        .where(F.col("a_year") != F.col("b_year"))
-        .where((a_size < b_size) | ((a_size == b_size) & (F.col("a_year") < F.col("b_year"))))
-        .where(3 * F.least("a_remaining", "b_remaining") >= a_size + b_size)
-        .select("a", "b")
-    )
-
-
 def _verified(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
     """The candidates that really share half of their union."""
     a, b = (
@@ -126,49 +108,104 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(components, "footprint", "left")
 
 
-def _hub_candidates(leading: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each footprint in a crowded cell, with the one of each other year that is most typical.
+def _leading(ranked: DataFrame) -> DataFrame:
+    """The cells in which a link of their footprint could begin."""
+    return ranked.where(2 * F.col("remaining") >= F.col("size"))
+
+
+def _hub_candidates(ranked: DataFrame) -> DataFrame:
+    """Each footprint, with the one of each other year that is most typical of a leading cell.
 
-    That is the one with the largest share of its cells from this popular cell on.
+    That is the one with the largest share of its cells from this cell on.
     """
     typical = F.struct(F.col("remaining") / F.col("size"), "size", "footprint")
-    hubs = (
-        leading.groupBy(*GROUND_KEY, F.col("year").alias("hub_year"))
-        .agg(F.max(typical).alias("hub"))
-        .join(crowded, GROUND_KEY, "left_semi")
-    )
+    by_year = _leading(ranked).groupBy(*GROUND_KEY, F.col("year").alias("hub_year"))
+    hubs = by_year.agg(F.max(typical)["footprint"].alias("hub"))
     return (
-        lookup(leading, hubs, GROUND_KEY, "inner")
+        lookup(_leading(ranked), hubs, GROUND_KEY, "inner")
         .where(F.col("year") != F.col("hub_year"))
-        .select(F.col("footprint").alias("a"), F.col("hub.footprint").alias("b"))
+        .select(F.least("footprint", "hub").alias("a"), F.greatest("footprint", "hub").alias("b"))
     )
 
 
-def _split_off_crowds(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of each cell's largest component, and all the others."""
-    largest = (
-        labelled.dropna(subset="component")
-        .groupBy(*GROUND_KEY, "component")
-        .count()
-        .groupBy(GROUND_KEY)
-        .agg(F.max(F.struct("count", "component"))["component"].alias("crowd"))
+def _crowd_cells(members: DataFrame) -> DataFrame:
+    """Each crowd's cells. `is_core` marks those that more than half of its members have.
+
+    `slack` is the most by which three times a member's other cells exceed its size.
+    """
+    sizes = members.groupBy("crowd").agg(F.count_distinct("footprint").alias("n_members"))
+    cells = members.groupBy("crowd", "h3_7").count()
+    is_core = 2 * F.col("count") > F.col("n_members")
+    cells = lookup(cells, sizes, "crowd", "inner").select("crowd", "h3_7", is_core.alias("is_core"))
+    limits = (
+        lookup(members, cells, ["crowd", "h3_7"], "inner")
+        .groupBy("crowd", "footprint", "size")
+        .agg((3 * F.count_if(~F.col("is_core")) - F.col("size")).alias("slack"))
+        .groupBy("crowd")
+        .agg(F.max("slack").alias("slack"), F.min("size").alias("least_size"))
     )
-    placed = materialize(lookup(labelled, largest, GROUND_KEY))
-    in_crowd = F.coalesce(F.col("component") == F.col("crowd"), F.lit(False))
-    return placed.where(in_crowd), placed.where(~in_crowd)
+    return lookup(cells, limits, "crowd", "inner")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each footprint, with the unconnected crowds in which it may have a partner at least as large.
+
+    They meet in a cell after which enough cells remain on both sides for a link.
+    """
+    crowds = (
+        _leading(members)
+        .groupBy(*GROUND_KEY, "crowd")
+        .agg(F.max("remaining").alias("most_left"), F.max("size").alias("most_size"))
+    )
+    return (
+        lookup(members.where(_may_be_smaller()).drop("crowd"), crowds, GROUND_KEY, "inner")
+        .where(F.col("year") != F.col("crowd.year"))
+        .where(F.col("component") != F.col("crowd.component"))
+        .where(
+            (F.col("size") <= F.col("most_size")) & (3 * F.col("most_left") >= 2 * F.col("size"))
+        )
+        .select("footprint", "crowd")
+        .distinct()
+    )
+
+
+def _crowd_candidates(members: DataFrame) -> DataFrame:
+    """The pairs of unconnected footprints that no bound rules out.
+
+    A footprint shares with a member at most its cells that the crowd has at all, and also at most
+    its cells in the crowd's core plus the member's other cells.
+    """
+    meetings = materialize(_meetings(members))
+    own = members.drop("crowd").join(meetings, "footprint")
+    met = members.join(meetings.select("crowd").distinct(), "crowd", "left_semi")
+    in_all = 3 * F.count("*") - F.max("least_size")
+    in_core = 3 * F.count_if("is_core") + F.max("slack")
+    close = (
+        own.join(_crowd_cells(met), ["crowd", "h3_7"])
+        .groupBy("footprint", "crowd")
+        .agg((F.least(in_all, in_core) >= F.max("size")).alias("is_close"))
+        .where("is_close")
+    )
+    starts = own.where(_may_be_smaller()).join(close, ["footprint", "crowd"], "left_semi")
+    a, b = (
+        rows.select("crowd", "h3_7", F.col("footprint").alias(name))
+        for rows, name in ((starts, "a"), (_leading(met), "b"))
+    )
+    return a.join(b, ["crowd", "h3_7"]).select("a", "b")
 
 
 def _links(ranked: DataFrame) -> DataFrame:
-    """Enough of the links between footprints to connect every panel."""
-    leading = ranked.where(2 * F.col("remaining") >= F.col("size"))
-    partners = leading.where(_may_be_smaller()).groupBy(GROUND_KEY).count()
-    crowded = partners.where(F.col("count") > CROWD)
-    if crowded.isEmpty():
-        return _verified(_candidates(leading, leading), ranked)
-    to_hubs = materialize(_verified(_hub_candidates(leading, crowded), ranked))
-    crowds, others = _split_off_crowds(_with_component(leading, to_hubs))
-    unsettled = _candidates(others, leading).union(_candidates(crowds, others))
-    return to_hubs.union(_verified(unsettled, ranked))
+    """Enough of the links between footprints to connect every panel.
+
+    A *crowd* is the footprints of one year that links to hubs connect, or a footprint on its own.
+    """
+    to_hubs = materialize(_verified(_hub_candidates(ranked), ranked))
+    members = (
+        _with_component(ranked, to_hubs)
+        .withColumn("component", F.coalesce("component", "footprint"))
+        .withColumn("crowd", F.struct("component", "year"))
+    )
+    return to_hubs.union(_verified(_crowd_candidates(materialize(members)), ranked))
 
 
 def panel_ids(cells: DataFrame) -> DataFrame:

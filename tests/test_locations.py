@@ -141,7 +141,7 @@ def test_components_of_long_chains_and_stars(spark):
     links = [*pairwise(chain), *((-3, leaf) for leaf in star), (-1, -2), (-2, -1)]
     scattered = local_table(spark, links, "a int, b int").repartition(8)
     members = defaultdict(set)
-    for node, component in connected_components(scattered).collect():
+    for node, component in connected_components(scattered, links_per_task=10_000).collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(star), {-1, -2}, set(chain)]
 
@@ -194,10 +194,32 @@ def test_panels_equal_comparing_all_pairs(spark, places):
     assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
 
 
-def test_panels_are_the_same_if_every_cell_counts_as_crowded(spark, monkeypatch):
-    monkeypatch.setattr(panels, "CROWD", 0)
-    places = PLACES["overlapping"]
-    assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
+def neighbouring_crowds(size: int) -> dict[tuple, set]:
+    """Three unlinked crowds of near copies, whose shared cells are rarer than their own ones."""
+    chance, places = random.Random(size), {}
+    for crowd in range(3):
+        own = set(range(100 * crowd, 100 * crowd + 12))
+        for number in range(size):
+            noise = chance.sample(range(1000, 1060), 2)
+            places["AAA", 2018 + number % 2, f"{crowd}-{number}"] = {*own, *range(900, 906), *noise}
+        places |= {("AAA", 2018, f"{crowd}-copy {number}"): own for number in range(7 * size)}
+    return places
+
+
+def test_candidates_grow_linearly_among_unlinked_crowds(spark, monkeypatch):
+    verify, n_candidates = panels._verified, defaultdict(int)
+
+    def count_and_verify(candidates, ranked):
+        n_candidates[size] += candidates.count()
+        return verify(candidates, ranked)
+
+    monkeypatch.setattr(panels, "_verified", count_and_verify)
+    for size in (30, 90):
+        places = neighbouring_crowds(size)
+        expected = panels_by_all_pairs(places)
+        assert len({row[3] for row in expected}) == 3
+        assert_rows(panels.panel_ids(cells_of(spark, places)), expected)
+    assert n_candidates[90] < 3.6 * n_candidates[30]
 
 
 @pytest.mark.parametrize("tile_degrees", [0.25, 90])
