@@ -3,6 +3,8 @@
 All windows are partitioned by cell, so the rolling totals, the fits and the spells share a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ DRY_SCORE = -1
 SEASON_KEY = ["h3_5", "calendar_month"]
 
 
-def _half_years(archive: DataFrame, monthly: Column) -> DataFrame:
+def _half_years(archive: DataFrame, monthly: Column, keep: Sequence[str] = ()) -> DataFrame:
     """`total` of a value over each month and the five before it, where all six are known."""
     months = distinct_months(archive).select(
         *CELL_MONTH_KEY,
+        *keep,
         F.month("timestamp").alias("calendar_month"),
         month_number("timestamp").alias("month"),
         monthly.alias("value"),
@@ -41,15 +44,15 @@ def _with_score(rows: DataFrame, name: str, probability: Column) -> DataFrame:
     return scored.withColumn(name, clipped)
 
 
-def spi6(archive: DataFrame) -> DataFrame:
+def spi6(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The standardised precipitation index of McKee, Doesken and Kleist (1993) over six months.
 
     Positive totals get a gamma distribution with Thom's estimate of its shape, and rainless
-    half-years their observed share.
+    half-years their observed share. The archive's `keep` columns are carried along.
     """
     season = Window.partitionBy(SEASON_KEY)
     wet = F.when(F.col("total") > 0, F.col("total"))
-    fitted = _half_years(archive, F.col("haz_r")).withColumns(
+    fitted = _half_years(archive, F.col("haz_r"), keep).withColumns(
         {
             "n_years": F.count("*").over(season),
             "n_wet": F.count(wet).over(season),
@@ -63,7 +66,7 @@ def spi6(archive: DataFrame) -> DataFrame:
     dry_share = (F.col("n_years") - F.col("n_wet")) / F.col("n_years")
     wet_part = gamma_cdf(F.col("total"), F.col("shape"), F.col("mean"))
     scored = _with_score(shaped, "haz_spi6", dry_share + (1 - dry_share) * wet_part)
-    return scored.select(*CELL_MONTH_KEY, F.col("total").alias("total6"), "haz_spi6")
+    return scored.select(*CELL_MONTH_KEY, *keep, F.col("total").alias("total6"), "haz_spi6")
 
 
 def spei6(archive: DataFrame) -> DataFrame:

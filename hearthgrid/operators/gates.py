@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.casts import conversion_fails
 from hearthgrid.functions.money import HEADLINE_FLAG
 from hearthgrid.functions.names import survey_of
 from hearthgrid.functions.stats import headcount
+from hearthgrid.operators.schema import any_conversion_fails
 from hearthgrid.variables import SURVEY_KEY
 
 MAX_MISSING_SHARE = 0.5
@@ -57,15 +57,17 @@ def matches_published(rate: str, digits: int = RATE_DIGITS) -> Column:
     return F.isnull("published") | agrees
 
 
-def gate_poverty_rate(persons: DataFrame, households: DataFrame, published: DataFrame) -> DataFrame:
-    """Check each file's poverty rate, of priced persons and households, against the published."""
+def gate_poverty_rate(
+    persons: DataFrame, households: DataFrame, published: DataFrame, *more: Column
+) -> DataFrame:
+    """Check each file's poverty rate, of priced persons and households, against the published.
 
-    def file_rates(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("filename").agg(headcount(HEADLINE_FLAG).alias(name))
-
-    rates = file_rates(persons, "person_rate").join(
-        file_rates(households, "household_rate"), "filename"
-    )
+    `more` aggregates of a file's persons are taken in the same pass.
+    """
+    rate = headcount(HEADLINE_FLAG)
+    of_persons = persons.groupBy("filename").agg(rate.alias("person_rate"), *more)
+    of_households = households.groupBy("filename").agg(rate.alias("household_rate"))
+    rates = of_persons.join(of_households, "filename")
     return with_published_rate(rates, published).withColumns(
         {
             "person_passed": matches_published("person_rate"),
@@ -77,11 +79,6 @@ def gate_poverty_rate(persons: DataFrame, households: DataFrame, published: Data
 
 def gate_convertible(rows: DataFrame, types: Mapping[str, str], key: str = "filename") -> DataFrame:
     """Fail the groups with a row in which some value does not fit its catalog type."""
-    failures = [
-        conversion_fails(F.col(name), stored_as, types[name])
-        for name, stored_as in rows.dtypes
-        if types.get(name, stored_as) != stored_as
-    ]
-    failed = F.array_contains(F.array(F.lit(False), *failures), True)
+    failed = any_conversion_fails(rows, types)
     counted = rows.groupBy(key).agg(F.count_if(failed).alias("n_failed"))
     return counted.withColumn("passed", F.col("n_failed") == 0)

@@ -43,11 +43,11 @@ def _summarise(members: GroupedData, *more: Column) -> DataFrame:
     return households.select("*", *(f"head.{name}" for name in FROM_HEAD)).drop("head")
 
 
-def shared_variables(persons: DataFrame, wanted: Iterable[str]) -> list[str]:
-    """The standard household-level variables, and any other wanted one that no rule summarises."""
+def further_variables(persons: DataFrame, wanted: Iterable[str]) -> list[str]:
+    """The wanted variables that the persons have, and that no rule of the roll-up covers."""
     covered = {*FILE_HOUSEHOLD_KEY, "pid", *HOUSEHOLD_LEVEL, *SUMMARISED, *FROM_HEAD}
     free = set(persons.columns) - covered
-    return [*HOUSEHOLD_LEVEL, *(name for name in wanted if name in free)]
+    return [name for name in wanted if name in free]
 
 
 def roll_up(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL)) -> DataFrame:
@@ -59,9 +59,15 @@ def roll_up(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL))
     return _summarise(persons.groupBy(FILE_HOUSEHOLD_KEY), *(F.min(n).alias(n) for n in shared))
 
 
-def roll_up_strictly(persons: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """`roll_up`, except that members who disagree split their household and repeat its id."""
-    return _summarise(persons.groupBy(*FILE_HOUSEHOLD_KEY, *shared))
+def roll_up_strictly(
+    persons: DataFrame, shared: Sequence[str], further: Sequence[str] = ()
+) -> DataFrame:
+    """`roll_up`, except that members who disagree split their household and repeat its id.
+
+    The `further` variables split nothing, and take their least known value.
+    """
+    least = (F.min(name).alias(name) for name in further)
+    return _summarise(persons.groupBy(*FILE_HOUSEHOLD_KEY, *shared), *least)
 
 
 def conflicts(persons: DataFrame, shared: Sequence[str] = tuple(HOUSEHOLD_LEVEL)) -> DataFrame:

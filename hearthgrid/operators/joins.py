@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.stats import all_known
-from hearthgrid.sources.scratch import materialize
 
-# More rows of one key than a single task should join.
-MAX_MATCHES = 1_000_000
+# As many rows of one key as a single task should join.
+MATCHES_PER_SALT = 1_000_000
 
 
 def lookup(
@@ -26,23 +25,31 @@ def lookup(
     return rows.join(routed.drop("route"), keys, how)
 
 
-def left_join_many(rows: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+def left_join_many(
+    rows: DataFrame, matches: DataFrame, keys: list[str], matches_per_salt: int = MATCHES_PER_SALT
+) -> DataFrame:
     """A left join in which one key may hold a large share of `matches`.
 
-    Adaptive execution splits only the left side of a left join. Rows with such a key are sure to
-    match, so they take an inner join, in which it splits both sides.
+    Adaptive execution splits only the left side of a left join. So the matches of a key are dealt
+    to one salt for every `matches_per_salt` of them, and its rows go to all its salts. Ordinary
+    keys have one salt. The tasks are told only of the others, of which there are at most the number
+    of matches divided by `matches_per_salt`.
     """
-    sizes = matches.where(all_known(*keys)).groupBy(keys).count()
-    crowded = sizes.where(F.col("count") > MAX_MATCHES)
-    if crowded.isEmpty():
-        return rows.join(matches, keys, "left")
-    crowded = materialize(crowded)
-
-    def join_part(selection: str, how: str) -> DataFrame:
-        left, right = (side.join(crowded, keys, selection) for side in (rows, matches))
-        return left.join(right, keys, how)
-
-    return join_part("left_anti", "left").unionByName(join_part("left_semi", "inner"))
+    key = F.struct(*keys).try_cast(matches.select(keys).schema.toNullable())
+    crowded = (
+        matches.where(all_known(*keys))
+        .groupBy(keys)
+        .agg(F.ceil(F.count("*") / matches_per_salt).alias("salts"))
+        .where(F.col("salts") > 1)
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, "salts"))))
+    )
+    salts = F.coalesce(F.try_element_at(crowded.scalar(), key), F.lit(1))
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    left = rows.withColumn("salts", salts).withColumn("salt", everywhere)
+    # The partition, unlike a hash of the row, also parts rows that are exact repeats.
+    salted = {"salt": F.pmod(F.spark_partition_id(), salts), "matched": F.lit(True)}
+    joined = left.join(matches.withColumns(salted), [*keys, "salt"], "left")
+    return joined.where(F.col("matched") | (F.col("salts") == 1)).drop("salts", *salted)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions import money, recodes
 from hearthgrid.functions.stats import all_known
-from hearthgrid.operators.schema import coalesce_aliases, convert_columns, pad_missing_columns
+from hearthgrid.operators.schema import (
+    any_conversion_fails,
+    coalesce_aliases,
+    convert_columns,
+    pad_missing_columns,
+)
 from hearthgrid.sources.tables import declared_types
-from hearthgrid.variables import REQUIRED, SURVEY_KEY
+from hearthgrid.variables import CAST_FAILURES, REQUIRED, SURVEY_KEY
 
 # Standard variables beyond the declared table, and the id that is text once harmonized.
 STANDARD_TYPES = {"hhid": "string", "subnatid3": "string", "piped": "int"}
+# Interview dates are taken from the spatial module, whatever a person module says.
+UNUSED_DATE_PARTS = ("int_year", "int_month")
 
 # These countries have rural (0) and urban (1) prices; all others have national ones.
 SUBNATIONAL_PRICE_CODES = ("CHN", "IND")
@@ -24,6 +31,15 @@ def standardize(persons: DataFrame) -> DataFrame:
     return coalesce_aliases(pad_missing_columns(convert_columns(persons, expected), expected))
 
 
+def untyped_files(persons: DataFrame) -> DataFrame:
+    """Each `filename` that has `lost_values`, in `standardize` or when its table was built."""
+    expected = declared_types("persons") | STANDARD_TYPES
+    lost = any_conversion_fails(persons.drop(*UNUSED_DATE_PARTS), expected)
+    if CAST_FAILURES in persons.columns:
+        lost |= F.col(CAST_FAILURES) > 0
+    return persons.where(lost).select("filename", F.lit(True).alias("lost_values")).distinct()
+
+
 def is_complete() -> Column:
     """Whether a person has welfare, weight and urban status."""
     return all_known(*REQUIRED)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.casts import convert
+from hearthgrid.functions.casts import conversion_fails, convert
 from hearthgrid.variables import ALIASES
 
 
@@ -42,6 +42,16 @@ def convert_columns(rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(converted) if converted else rows
 
 
+def any_conversion_fails(rows: DataFrame, targets: Mapping[str, str]) -> Column:
+    """Whether `convert_columns` would lose a value of the row."""
+    failures = (
+        conversion_fails(F.col(name), stored_as, targets[name])
+        for name, stored_as in rows.dtypes
+        if targets.get(name, stored_as) not in (stored_as, "string")
+    )
+    return F.array_contains(F.array(F.lit(False), *failures), True)
+
+
 def normalize_ids(rows: DataFrame, ids: Sequence[str] = ("hhid",)) -> DataFrame:
     """Write ids as text, so that modules match whether they store them as numbers or not."""
     return convert_columns(rows, dict.fromkeys(ids, "string"))

@@ -19,23 +19,31 @@ def filter_catalog(catalog: DataFrame, collection: str, module: str) -> DataFram
     return catalog.where((F.col("collection") == collection) & (F.col("module") == module))
 
 
-def latest_version(files: DataFrame, *preferences: Column) -> DataFrame:
-    """One listed file per survey: highest master version, then highest adaptation.
-
-    Versions compare as upper-cased text, and files without survey or version are ignored. Ties go
-    to the first file by `preferences`, then by name. Spark keeps only each task's best row per
-    survey ahead of the shuffle.
-    """
+def _first_per_survey(files: DataFrame, place: Column, *tie_breaks: Column | str) -> DataFrame:
     highest_first = (version_order(F.col(name)).desc() for name in ("vermast", "veralt"))
-    best_first = Window.partitionBy(SURVEY_KEY).orderBy(*highest_first, *preferences, "filename")
+    best_first = Window.partitionBy(SURVEY_KEY).orderBy(*highest_first, *tie_breaks)
     return (
         files.dropna(subset=[*SURVEY_KEY, "vermast", "veralt"])
-        .withColumn("place", F.row_number().over(best_first))
+        .withColumn("place", place.over(best_first))
         .where(F.col("place") == 1)
         .drop("place")
     )
 
 
+def latest_version(files: DataFrame) -> DataFrame:
+    """Each survey's listed files of the highest master version and adaptation, ties included.
+
+    Versions compare as upper-cased text, and files without survey or version are ignored. Spark
+    keeps only each task's best rows per survey ahead of the shuffle.
+    """
+    return _first_per_survey(files, F.rank())
+
+
+def best_file(files: DataFrame, *preferences: Column) -> DataFrame:
+    """One file of the `latest_version` per survey: the first by `preferences`, then by name."""
+    return _first_per_survey(files, F.row_number(), *preferences, "filename")
+
+
 def lookup_country_name(surveys: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `countryname`, the least name that the price table gives the code."""
     names = prices.groupBy("code").agg(F.min("countryname").alias("countryname"))
@@ -52,7 +60,7 @@ def mark_registered(surveys: DataFrame, registry: DataFrame) -> DataFrame:
 def work_list(catalog: DataFrame, prices: DataFrame, registry: DataFrame) -> DataFrame:
     """The latest geocoded version of every survey, with the stem that its modules share."""
     stem = without_last(F.col("filename"), len(f"{SPATIAL_MODULE}.dta"))
-    latest = latest_version(filter_catalog(catalog, COLLECTION, SPATIAL_MODULE)).select(
+    latest = best_file(filter_catalog(catalog, COLLECTION, SPATIAL_MODULE)).select(
         *SURVEY_KEY, "survname", "vermast", "veralt", "filename", stem.alias("stem")
     )
     return mark_registered(lookup_country_name(latest, prices), registry)

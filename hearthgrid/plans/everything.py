@@ -19,7 +19,11 @@ def _row_count(name: str, rows: DataFrame) -> DataFrame:
 
 
 def prepare_all(
-    inputs: Inputs, folder: str, destinations: Sequence[str], overwrite: bool = True
+    inputs: Inputs,
+    folder: str,
+    destinations: Sequence[str],
+    overwrite: bool = True,
+    max_weather_bytes: int | None = None,
 ) -> DataFrame:
     """Run the three jobs, and list the stored datasets by `job`, with their `n_rows`.
 
@@ -30,7 +34,7 @@ def prepare_all(
     output = SurveyOutput(inputs.spark, folder)
     registered = inputs.replace(survey_registry=output.registry.read())
     locations = prepare_locations(registered, destinations, overwrite)
-    weather = prepare_weather(registered, destinations, overwrite)
+    weather = prepare_weather(registered, destinations, overwrite, max_weather_bytes)
 
     lists = (output.registry, output.variables, output.errors)
     variables = inputs.spark.read.parquet(f"{destinations[0]}/{VARIABLE_LIST}.parquet")

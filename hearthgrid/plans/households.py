@@ -15,14 +15,15 @@ from hearthgrid.functions.names import (
 )
 from hearthgrid.operators.catalog import unit_types
 from hearthgrid.operators.gates import gate_convertible
+from hearthgrid.operators.persons import untyped_files
 from hearthgrid.operators.schema import conform_to_catalog, filled_counts, override_labels
 from hearthgrid.plans.screening import ACCEPTED, ERROR_LOG_SCHEMA, screen_surveys
 from hearthgrid.plans.surveys import write_error_log
 from hearthgrid.session import run_together
 from hearthgrid.sources.csv_tables import CsvTable
-from hearthgrid.sources.datasets import DATASET, DatasetFolder, Publication, publish_list
-from hearthgrid.sources.scratch import materialize, temporary_folder
-from hearthgrid.sources.tables import Inputs, local_table
+from hearthgrid.sources.datasets import DATASET, DatasetFolder, Publication, publish_list, read_list
+from hearthgrid.sources.scratch import temporary_folder
+from hearthgrid.sources.tables import Inputs, as_local_table, local_table
 from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
 
 # Names that the manifest uses whatever the price table says.
@@ -64,13 +65,24 @@ def _manifest(surveys: DataFrame, names: list[str], stored: DatasetFolder) -> Da
     )
 
 
+def _with_earlier_entries(manifest: DataFrame, destinations: Sequence[str]) -> DataFrame:
+    """These entries, and those of other surveys from the first destination that lists them."""
+    for destination in destinations:
+        stored = read_list(manifest.sparkSession, destination, MANIFEST, manifest.schema)
+        manifest = as_local_table(
+            manifest.unionByName(stored.join(manifest, SURVEY_KEY, "left_anti"))
+        )
+    return manifest
+
+
 def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder: str) -> DataFrame:
     """Publish CODE_YEAR for every pending survey that passes, and return the stored manifest.
 
     On top of the survey job's gates, all values must fit their catalog types and the poverty rate
     must equal the published one at two decimals. Skipped surveys are logged in
     `<log_folder>/publish_errors`. Datasets differ in their columns, so there is one write for each
-    distinct layout, and each reads only its own surveys from a staged copy.
+    distinct layout, and each reads only its own surveys from a staged copy. The manifest keeps the
+    surveys that earlier runs published.
     """
     spark = inputs.spark
     publication = Publication(spark, destinations, HOUSEHOLDS)
@@ -83,13 +95,16 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
 
     status = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))
-        .when(~F.col("passed"), "untyped")
+        .when(~F.col("passed") | F.col("lost_values"), "untyped")
         .when(~F.col("strict_passed"), "strict_rate")
         .otherwise(ACCEPTED)
     )
-    verdicts = materialize(
+    verdicts = as_local_table(
         screening.verdicts.withColumn(DATASET, survey_dataset())
         .join(gate_convertible(rows, types, DATASET), DATASET, "left")
+        .join(
+            untyped_files(inputs.persons).toDF("person_file", "lost_values"), "person_file", "left"
+        )
         .withColumn("status", status)
     )
     surveys = verdicts.where(F.col("status") == ACCEPTED)
@@ -104,5 +119,5 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
     run_together(spark, [*writes, partial(write_error_log, log, verdicts)])
 
     published = [name for names in layouts.values() for name in names]
-    manifest = _manifest(surveys, published, publication.first)
-    return publish_list(manifest, destinations, MANIFEST)
+    manifest = as_local_table(_manifest(surveys, published, publication.first))
+    return publish_list(_with_earlier_entries(manifest, destinations), destinations, MANIFEST)

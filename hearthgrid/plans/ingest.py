@@ -1,47 +1,37 @@
 """Turn delivered Stata modules into Parquet, setting aside the files that cannot be read."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthgrid.functions.names import CELL_MODULE, PERSON_MODULES, SPATIAL_MODULE, base_name
+from hearthgrid.functions.names import CELL_MODULE, PERSON_MODULES, base_name
 from hearthgrid.operators import deliveries
-from hearthgrid.operators.catalog import variable_types
-from hearthgrid.session import run_together
 from hearthgrid.sources import stata
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
-from hearthgrid.sources.scratch import materialize
-from hearthgrid.sources.tables import declared_types, read_table
-
-MODULE_TABLES = {
-    "persons": PERSON_MODULES,
-    "household_spatial": (SPATIAL_MODULE,),
-    "location_cells": (CELL_MODULE,),
-}
 
 
-def _quarantine(chunks: DataFrame, path: str) -> None:
+def quarantine(chunks: DataFrame, path: str) -> None:
+    """Write the unreadable files among some chunks, with their reasons."""
     deliveries.unreadable_files(chunks).hint("rebalance").write.parquet(path, mode="overwrite")
 
 
+def _without_rows(modules: DataFrame, stored: DataFrame) -> DataFrame:
+    """The chunks of the few files that gave no row. Reading those again spares a copy of all."""
+    return stata.decode(modules.join(stored.select("path").distinct(), "path", "left_anti"))
+
+
 def ingest_persons(files: DataFrame, folder: str) -> DataFrame:
     """Write all person modules among `files` as one typed table, and return it as stored.
 
-    `files` has `path` and `content`, from a table or from `sources.files.read_folder`. The rows go
-    to `<folder>/persons`, and unreadable paths with their reason to `<folder>/unreadable_persons`.
+    `files` is a table of `path` and `content`, or comes from `sources.files.read_folder`. The rows
+    go to `<folder>/persons`, and unreadable paths with their reason to
+    `<folder>/unreadable_persons`.
     """
-    spark, table = files.sparkSession, f"{folder}/persons"
-    chunks = materialize(deliveries.decode_persons(files))
-    rows = deliveries.person_rows(chunks)
-    run_together(
-        spark,
-        [
-            lambda: rows.write.parquet(table, mode="overwrite"),
-            lambda: _quarantine(chunks, f"{folder}/unreadable_persons"),
-        ],
-    )
-    return spark.read.schema(rows.schema).parquet(table)
+    rows = deliveries.person_rows(deliveries.decode_persons(files))
+    rows.write.parquet(f"{folder}/persons", mode="overwrite")
+    stored = files.sparkSession.read.schema(rows.schema).parquet(f"{folder}/persons")
+    modules = deliveries.module_files(files, *PERSON_MODULES)
+    quarantine(_without_rows(modules, stored), f"{folder}/unreadable_persons")
+    return stored
 
 
 def ingest_cells(files: DataFrame, folder: str) -> DataFrame:
@@ -52,58 +42,12 @@ def ingest_cells(files: DataFrame, folder: str) -> DataFrame:
     """
     datasets = DatasetFolder(files.sparkSession, f"{folder}/cells")
     modules = deliveries.module_files(files, CELL_MODULE)
-    chunks = materialize(stata.decode(modules, deliveries.CELL_TYPES))
+    chunks = stata.decode(modules, deliveries.CELL_TYPES)
     survey = base_name(F.col("path")).substr(1, len("COD_YEAR"))
     rows = stata.observations(chunks, deliveries.CELL_TYPES).select(
         F.concat(survey, F.lit(f"_{CELL_MODULE}")).alias(DATASET), "*"
     )
-    run_together(
-        files.sparkSession,
-        [
-            lambda: datasets.replace(by_dataset(rows)),
-            lambda: _quarantine(chunks, f"{folder}/unreadable_cells"),
-        ],
-    )
-    return datasets.read(rows.schema)
-
-
-def _newest_readable(chunks: DataFrame, files: DataFrame) -> DataFrame:
-    """The chunks of one file per name: the most recently modified of those that can be read."""
-    newest = (
-        files.join(deliveries.unreadable_files(chunks), "path", "left_anti")
-        .groupBy(base_name(F.col("path")))
-        .agg(F.max(F.struct("modified_at", "path"))["path"].alias("path"))
-    )
-    return chunks.join(newest, "path", "left_semi")
-
-
-def _build_table(table: str, files: DataFrame, listed: dict[str, str], folder: str) -> DataFrame:
-    # Stata tells upper from lower case in names and Spark does not, so the catalog's spelling wins.
-    spelling = {name.lower(): name for name in listed}
-    standard = {
-        spelling.get(name, name): "string" if name == "hhid" else declared
-        for name, declared in declared_types(table).items()
-        if name != "filename"
-    }
-    modules = deliveries.module_files(files, *MODULE_TABLES[table])
-    chunks = materialize(stata.decode(modules, listed | standard))
-    _quarantine(chunks, f"{folder}/unreadable_{table}")
-    names = chunks.select(F.explode(stata.variable_names())).distinct()
-    further = {name for (name,) in names.collect()} - standard.keys()
-    types = standard | {name: storage for name, storage in listed.items() if name in further}
-    rows = stata.observations(_newest_readable(chunks, modules), types)
-    named = rows.select(base_name(F.col("path")).alias("filename"), *types)
-    named.write.parquet(f"{folder}/{table}.parquet")
-    stored = read_table(files.sparkSession, folder, table)
-    return stored.groupBy(F.lit(table).alias("table"), "filename").agg(F.count("*").alias("n_rows"))
-
-
-def build_input_tables(files: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
-    """Write the survey job's three module tables from Stata files, and count their rows by file.
-
-    Each table gets its standard variables, and any other catalog variable that a file carries. Of
-    files with one name, the newest readable one counts. A table already in `folder` is an error.
-    """
-    listed = variable_types(catalog)
-    builds = (partial(_build_table, table, files, listed, folder) for table in MODULE_TABLES)
-    return reduce(DataFrame.union, run_together(files.sparkSession, builds))
+    datasets.replace(by_dataset(rows))
+    stored = datasets.read(rows.schema)
+    quarantine(_without_rows(modules, stored), f"{folder}/unreadable_cells")
+    return stored

@@ -54,8 +54,8 @@ def publish_cells(inputs: Inputs, surveys: DataFrame, destinations: Sequence[str
     publication, names = Publication(inputs.spark, destinations, CELLS), _names(surveys, "_H3")
     cells = inputs.location_cells
     rows = cells.join(surveys, SURVEY_KEY, "left_semi").select(cells.columns)
-    publication.replace(by_dataset(rows.withColumn(DATASET, survey_dataset("_H3"))), names)
-    return publication.report(names)
+    named = by_dataset(rows.withColumn(DATASET, survey_dataset("_H3")))
+    return publication.report(publication.replace(named, names))
 
 
 def publish_shapes(
@@ -67,8 +67,7 @@ def publish_shapes(
     """Publish these surveys' `dated_shapes` as CODE_YEAR_LOC, and report what is there."""
     surveys = exclude_countries(surveys, without_shapes)
     publication, names = Publication(inputs.spark, destinations, SHAPES), _names(surveys, "_LOC")
-    publication.replace(by_dataset(dated_shapes(inputs, surveys)), names)
-    return publication.report(names)
+    return publication.report(publication.replace(by_dataset(dated_shapes(inputs, surveys)), names))
 
 
 def prepare_locations(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions.names import PERSON_MODULES, survey_dataset
 from hearthgrid.operators.schema import normalize_ids
-from hearthgrid.operators.worklist import latest_version
+from hearthgrid.operators.worklist import best_file
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.variables import SURVEY_KEY
@@ -39,7 +39,7 @@ def merge_releases(table: DatasetFolder, persons: DataFrame, listed: DataFrame)
         .otherwise("replaced")
     )
     decisions = materialize(
-        latest_version(stored.unionByName(offered), module_order)
+        best_file(stored.unionByName(offered), module_order)
         .join(stored_files, SURVEY_KEY, "left")
         .withColumn("action", action)
     )

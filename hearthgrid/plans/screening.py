@@ -10,18 +10,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.functions.money import HEADLINE_FLAG
 from hearthgrid.functions.names import survey_dataset
 from hearthgrid.operators import gates, worklist
 from hearthgrid.operators.catalog import unit_types
-from hearthgrid.operators.households import roll_up_strictly, shared_variables
+from hearthgrid.operators.households import further_variables, roll_up_strictly
 from hearthgrid.operators.interviews import DATE_PARTS, attach_spatial
 from hearthgrid.operators.persons import harmonize, with_outcomes, with_welfare
 from hearthgrid.operators.schema import normalize_ids
 from hearthgrid.session import run_together
 from hearthgrid.sources.datasets import DATASET, by_dataset
 from hearthgrid.sources.scratch import materialize
-from hearthgrid.sources.tables import Inputs
-from hearthgrid.variables import SURVEY_KEY
+from hearthgrid.sources.tables import Inputs, as_local_table
+from hearthgrid.variables import HOUSEHOLD_LEVEL, SURVEY_KEY
 
 ACCEPTED = "accepted"
 
@@ -46,25 +47,31 @@ MATCH_KEY = ["hhid", "filename", *SURVEY_KEY]
 
 
 def _rows_of(rows: DataFrame, surveys: DataFrame, file: str) -> DataFrame:
-    """The module rows of the files that the surveys name in their column `file`."""
-    return rows.join(surveys.select(F.col(file).alias("filename")), "filename", "left_semi")
+    """The module rows of the files that the surveys name in their column `file`.
+
+    The names, one per survey, go into the scan, which then skips the surveys of earlier runs.
+    """
+    return rows.where(
+        F.col("filename").isin([name for (name,) in surveys.select(file).collect() if name])
+    )
 
 
 def _datasets_of(rows: DataFrame, surveys: DataFrame, file: str, suffix: str) -> DataFrame:
     """The same rows, each with the name of its survey's dataset."""
     labels = surveys.select(F.col(file).alias("filename"), survey_dataset(suffix).alias(DATASET))
-    return rows.join(labels, "filename")
+    return _rows_of(rows, surveys, file).join(labels, "filename")
 
 
 def _spatial_by_person_file(spatial: DataFrame, surveys: DataFrame) -> DataFrame:
     pairs = surveys.select("spatial_file", F.col("person_file").alias("filename"))
-    renamed = normalize_ids(spatial).withColumnRenamed("filename", "spatial_file")
+    own = normalize_ids(_rows_of(spatial, surveys, "spatial_file"))
+    renamed = own.withColumnRenamed("filename", "spatial_file")
     return renamed.join(pairs, "spatial_file").drop("spatial_file")
 
 
-def _doubly_matched_files(persons: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+def _doubly_matched_files(households: DataFrame, repeated_keys: DataFrame) -> DataFrame:
     """The files with a person whom the spatial join would repeat, found without that join."""
-    files = persons.join(repeated_keys, MATCH_KEY, "left_semi").select("filename").distinct()
+    files = households.join(repeated_keys, MATCH_KEY, "left_semi").select("filename").distinct()
     return files.withColumn("doubly_matched", F.lit(True))
 
 
@@ -73,18 +80,19 @@ def _file_verdicts(
 ) -> DataFrame:
     """One row per person file that has complete persons, with the result of each of its gates."""
     prices = inputs.price_factors
-    rates = gates.gate_poverty_rate(
-        with_welfare(persons, prices), with_welfare(households, prices), inputs.published_rates
+    # A file with a repeated id fails before its rate counts, so one row per id serves both gates.
+    by_pid = (
+        with_welfare(persons, prices)
+        .groupBy("filename", "pid")
+        .agg(F.count("*").alias("copies"), *(F.max(c).alias(c) for c in ("weight", HEADLINE_FLAG)))
     )
-
-    def is_unique(rows: DataFrame, key: str) -> DataFrame:
-        verdicts = gates.gate_unique_key(rows, key)
-        return verdicts.select("filename", F.col("passed").alias(f"{key}_unique"))
-
+    pid_unique = (F.max("copies") == 1).alias("pid_unique")
+    hhid_unique = F.col("passed").alias("hhid_unique")
+    priced = with_welfare(households, prices)
     return (
-        rates.join(is_unique(persons, "pid"), "filename")
-        .join(is_unique(households, "hhid"), "filename")
-        .join(_doubly_matched_files(persons, repeated_keys), "filename", "left")
+        gates.gate_poverty_rate(by_pid, priced, inputs.published_rates, pid_unique)
+        .join(gates.gate_unique_key(households, "hhid").select("filename", hhid_unique), "filename")
+        .join(_doubly_matched_files(households, repeated_keys), "filename", "left")
         .withColumnRenamed("filename", "person_file")
     )
 
@@ -163,20 +171,20 @@ def screen_surveys(inputs: Inputs) -> Screening:
         F.col("filename").alias("spatial_file"), F.col("passed").alias("months_known")
     )
     resolved = worklist.resolve_modules(listed, inputs.persons, spatial, inputs.location_cells)
-    surveys = materialize(resolved.join(months, "spatial_file", "left"))
+    surveys = as_local_table(resolved.join(months, "spatial_file", "left"))
 
     pending = surveys.where(~F.col("registered") & F.col("months_known"))
     persons = _rows_of(harmonize(inputs.persons), pending, "person_file").drop(*DATE_PARTS)
-    shared = shared_variables(persons, unit_types(inputs.variable_catalog, "hh"))
+    further = further_variables(persons, unit_types(inputs.variable_catalog, "hh"))
     spatial_keys = _spatial_by_person_file(spatial, pending).groupBy(MATCH_KEY).count()
     households, repeated_keys = run_together(
         inputs.spark,
         [
-            partial(materialize, roll_up_strictly(persons, shared)),
+            partial(materialize, roll_up_strictly(persons, HOUSEHOLD_LEVEL, further)),
             partial(materialize, spatial_keys.where(F.col("count") > 1)),
         ],
     )
 
     files = _file_verdicts(inputs, persons, households, repeated_keys)
     verdicts = surveys.join(files, "person_file", "left").withColumn("status", _status())
-    return Screening(inputs, materialize(verdicts), households, repeated_keys)
+    return Screening(inputs, as_local_table(verdicts), households, repeated_keys)

@@ -13,8 +13,7 @@ from hearthgrid.plans.screening import ERROR_LOG_SCHEMA, Screening, error_log, s
 from hearthgrid.session import run_together
 from hearthgrid.sources.csv_tables import CsvTable
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, dataset_names
-from hearthgrid.sources.scratch import materialize
-from hearthgrid.sources.tables import SCHEMAS, Inputs, declare, local_table
+from hearthgrid.sources.tables import SCHEMAS, Inputs, as_local_table, declare, local_table
 from hearthgrid.variables import HOUSEHOLD_KEY, SURVEY_KEY
 
 LEVELS = ("ind", "hh", "h3")
@@ -119,7 +118,7 @@ def prepare_surveys(
         _write_datasets(screening, surveys, output)
         if on_written:
             on_written(names)
-        counted = materialize(_with_stored_counts(surveys, names, output))
+        counted = as_local_table(_with_stored_counts(surveys, names, output))
         output.registry.append(registry_rows(counted))
         counts = counts.union(counted.select(counts.columns))
     statuses = screening.verdicts.select(*SURVEY_KEY, "status")

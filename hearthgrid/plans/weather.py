@@ -1,5 +1,6 @@
 """The weather job: publish the monthly weather of the countries that have a survey."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,17 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.names import survey_of, weather_dataset
+from hearthgrid.operators import drought
 from hearthgrid.session import run_together
-from hearthgrid.sources.datasets import DATASET, Publication, publish_list
-from hearthgrid.sources.files import filter_file_size
+from hearthgrid.sources.datasets import DATASET, Publication, by_dataset, publish_list
+from hearthgrid.sources.files import within_size_limit
 from hearthgrid.sources.tables import Inputs
+from hearthgrid.variables import CELL_MONTH_KEY
+
+log = logging.getLogger(__name__)
 
 WEATHER = "weather"
 VARIABLE_LIST = "weather_varlist"
+DROUGHT = "drought"
+DROUGHT_SCHEMA = """
+    dataset string, h3_5 string, code string, timestamp date, haz_spi6 double, haz_spei6 double"""
 
 WEATHER_COLLECTION = "WEATHER"
-# Readers load a country's weather whole, so by default only files below 500 MiB are published.
-MAX_FILE_BYTES = 500 * 1024**2
+# A limit to ask for if readers load a country's weather whole: 500 MiB.
+WHOLE_FILE_READER_BYTES = 500 * 1024**2
 
 
 def surveyed_countries(registry: DataFrame) -> DataFrame:
@@ -25,39 +33,62 @@ def surveyed_countries(registry: DataFrame) -> DataFrame:
     return registry.select("code").distinct()
 
 
-def weather_countries(catalog: DataFrame, max_bytes: int | None = MAX_FILE_BYTES) -> DataFrame:
-    """The `code` that the name of each listed weather file within the size limit starts with."""
+def weather_countries(catalog: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Each `code` that a listed weather file starts with, and whether one is `within_limit`."""
     name = F.col("filename")
     files = catalog.where((F.col("collection") == WEATHER_COLLECTION) & name.endswith(".parquet"))
-    return filter_file_size(files, max_bytes).select(survey_of(name)["code"].alias("code"))
+    by_country = files.groupBy(survey_of(name)["code"].alias("code"))
+    return by_country.agg(F.bool_or(within_size_limit(max_bytes)).alias("within_limit"))
 
 
 def prepare_weather(
     inputs: Inputs,
     destinations: Sequence[str],
     overwrite: bool = True,
-    max_bytes: int | None = MAX_FILE_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Publish CODE_weather, unchanged, and the list of weather variables. Report what is there.
 
-    With `overwrite` off, a country is skipped if every destination holds its dataset. The archive
-    comes country by country, so its rows are filtered at the scan and written without a shuffle.
-    The report has `dataset`, `action` and `n_rows`.
+    With `overwrite` off, a country is skipped if every destination holds its dataset. With
+    `max_bytes`, a country without a smaller file is skipped with a warning. The archive comes
+    country by country, so its rows are filtered at the scan and written without a shuffle. The
+    report has `dataset`, `action` and `n_rows`.
     """
     publication = Publication(inputs.spark, destinations, WEATHER)
-    done = set() if overwrite else publication.published()
-    countries = surveyed_countries(inputs.survey_registry).join(
-        weather_countries(inputs.file_catalog, max_bytes), "code", "left_semi"
+    done, pending = set() if overwrite else publication.published(), {}
+    countries = weather_countries(inputs.file_catalog, max_bytes).join(
+        surveyed_countries(inputs.survey_registry), "code", "left_semi"
     )
-    named = countries.select(weather_dataset(), "code").collect()
-    pending = {name: code for name, code in named if name not in done}
+    for name, code, within_limit in countries.select(weather_dataset(), "*").collect():
+        if not within_limit:
+            log.warning("%s is skipped: it has no weather file below %d bytes.", code, max_bytes)
+        elif name not in done:
+            pending[name] = code
     rows = inputs.weather_monthly.where(F.col("code").isin(list(pending.values())))
     variables = inputs.variable_catalog.where(F.col("weather") == 1)
-    run_together(
+    written, _ = run_together(
         inputs.spark,
         [
             partial(publication.replace, rows.withColumn(DATASET, weather_dataset()), pending),
             partial(publish_list, variables, destinations, VARIABLE_LIST),
         ],
     )
-    return publication.report(pending)
+    return publication.report(written)
+
+
+def publish_drought_indices(inputs: Inputs, destinations: Sequence[str]) -> DataFrame:
+    """Publish SPI-6 and SPEI-6 of the surveyed countries as CODE_drought. Report what is there.
+
+    A new month changes the fits and so all scores, which is why the datasets are always replaced.
+    """
+    codes = [code for (code,) in surveyed_countries(inputs.survey_registry).dropna().collect()]
+    archive = inputs.weather_monthly.where(F.col("code").isin(codes))
+    rows = (
+        drought.spi6(archive, keep=["code"])
+        .join(drought.spei6(archive), CELL_MONTH_KEY, "left")
+        .withColumn(DATASET, F.concat("code", F.lit(f"_{DROUGHT}")))
+        .drop("total6", "balance6")
+    )
+    publication = Publication(inputs.spark, destinations, DROUGHT)
+    names = [f"{code}_{DROUGHT}" for code in codes]
+    return publication.report(publication.replace(by_dataset(rows), names))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthgrid.operators import deliveries
-from hearthgrid.plans import ingest
+from hearthgrid.plans import ingest, input_tables
 from hearthgrid.sources.files import module_manifest
 from hearthgrid.sources.scratch import new_folder
 from hearthgrid.sources.tables import Inputs
@@ -36,6 +36,6 @@ def gate_cast_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_input_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest delivered modules written as input tables of the survey job; their row counts."""
+    """The newest delivered modules written as input tables; their rows and cast failures."""
     inputs, tables = Inputs(spark, folder), new_folder(spark, "tables")
-    return ingest.build_input_tables(inputs.module_files, inputs.variable_catalog, tables)
+    return input_tables.build_input_tables(inputs.module_files, inputs.variable_catalog, tables)

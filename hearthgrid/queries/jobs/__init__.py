@@ -59,17 +59,26 @@ def prepare_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the monthly weather of the surveyed countries; its rows."""
-    destinations = trial_destinations(spark)
-    weather.prepare_weather(Inputs(spark, folder), destinations)
+    """Publish the monthly weather of the surveyed countries with a file below 500 MiB; its rows."""
+    destinations, limit = trial_destinations(spark), weather.WHOLE_FILE_READER_BYTES
+    weather.prepare_weather(Inputs(spark, folder), destinations, max_bytes=limit)
     countries = DatasetFolder(spark, f"{destinations[-1]}/{weather.WEATHER}")
     return countries.read(f"{DATASET} string, {SCHEMAS['weather_monthly']}")
 
 
+def publish_drought_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the six-month drought indices of the surveyed countries; their rows."""
+    destinations = trial_destinations(spark)
+    weather.publish_drought_indices(Inputs(spark, folder), destinations)
+    countries = DatasetFolder(spark, f"{destinations[-1]}/{weather.DROUGHT}")
+    return countries.read(weather.DROUGHT_SCHEMA)
+
+
 def prepare_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the survey, location and weather jobs in order; every dataset that they wrote."""
+    """Run the survey, location and weather jobs, the last up to 500 MiB; every stored dataset."""
     inputs, output = Inputs(spark, folder), new_folder(spark, "surveys")
-    return everything.prepare_all(inputs, output, trial_destinations(spark))
+    destinations, limit = trial_destinations(spark), weather.WHOLE_FILE_READER_BYTES
+    return everything.prepare_all(inputs, output, destinations, max_weather_bytes=limit)
 
 
 def upsert_monthly_weather(spark: SparkSession, folder: str) -> DataFrame:

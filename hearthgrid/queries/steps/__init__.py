@@ -118,8 +118,9 @@ def filter_complete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_file_size(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered modules that are small enough to be published."""
-    return files.filter_file_size(_delivered(spark, folder), weather.MAX_FILE_BYTES)
+    """Every delivered module, with whether it is below the 500 MiB that a reader can load whole."""
+    within_limit = files.within_size_limit(weather.WHOLE_FILE_READER_BYTES)
+    return _delivered(spark, folder).withColumn("within_limit", within_limit)
 
 
 def exclude_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +292,7 @@ def build_dataset_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered full person module with the highest version, for each survey."""
+    """Each survey's delivered full person modules of the highest version, ties included."""
     full = _delivered(spark, folder).where(F.col("module") == names.FULL_PERSON_MODULE)
     listed = full.select(*SURVEY_KEY, "vermast", "veralt", F.col("path").alias("filename"))
     return worklist.latest_version(listed)
@@ -299,7 +300,8 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The latest delivered versions, numbered and sorted in the order of work."""
-    return worklist.with_work_order(latest_version(spark, folder)).orderBy("work_order")
+    chosen = worklist.best_file(latest_version(spark, folder))
+    return worklist.with_work_order(chosen).orderBy("work_order")
 
 
 def skip_registered_surveys(spark: SparkSession, folder: str) -> DataFrame:

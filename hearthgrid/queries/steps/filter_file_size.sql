@@ -1,2 +1,2 @@
 -- uses: discover_module_files
-FROM discover_module_files WHERE size_bytes < 524288000
+SELECT *, coalesce(size_bytes < 524288000, false) AS within_limit FROM discover_module_files

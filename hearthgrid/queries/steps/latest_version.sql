@@ -2,5 +2,4 @@
 SELECT code, year, vermast, veralt, path AS filename
 FROM discover_module_files
 WHERE module = 'ALL'
-QUALIFY row_number() OVER (
-  PARTITION BY code, year ORDER BY upper(vermast) DESC, upper(veralt) DESC, path) = 1
+QUALIFY rank() OVER (PARTITION BY code, year ORDER BY upper(vermast) DESC, upper(veralt) DESC) = 1

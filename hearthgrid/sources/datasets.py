@@ -34,21 +34,31 @@ def by_dataset(rows: DataFrame) -> DataFrame:
 
 
 class DatasetFolder:
-    """The datasets of one kind. Rows name theirs in the column `dataset`."""
+    """The datasets of one kind. Rows name theirs in the column `key`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str = DATASET):
         self.spark = spark
         self.path = path
+        self.key = key
 
     def paths(self) -> dict[str, str]:
         """The folder of each dataset that is really there, by name."""
-        prefix = f"{DATASET}="
+        prefix = f"{self.key}="
         return {
             unquote(child.removeprefix(prefix)): f"{self.path}/{child}"
             for child in storage.children(self.spark, self.path)
             if child.startswith(prefix)
         }
 
+    def files(self, names: Collection[str]) -> dict[str, set[str]]:
+        """The file names of each named dataset that is there. Every write chooses new ones."""
+        paths = self.paths().items()
+        return {name: set(storage.children(self.spark, at)) for name, at in paths if name in names}
+
+    def has_loose_files(self) -> bool:
+        """Whether the folder holds Parquet files outside any dataset, or is itself such a file."""
+        return any(child.endswith(".parquet") for child in storage.children(self.spark, self.path))
+
     def read(self, schema: StructType | str, names: Collection[str] | None = None) -> DataFrame:
         """These columns of all datasets or the named ones; no rows if none has been written."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -64,13 +74,20 @@ class DatasetFolder:
 
     def row_counts(self, names: Collection[str] | None = None) -> DataFrame:
         """`dataset` and `n_rows` of the stored datasets that have rows."""
-        rows = self.read(f"{DATASET} string", names)
-        return rows.groupBy(DATASET).agg(F.count("*").alias("n_rows"))
+        rows = self.read(f"{self.key} string", names)
+        return rows.groupBy(self.key).agg(F.count("*").alias("n_rows"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the datasets that occur in `rows`, and leave all others untouched."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=DATASET)
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.key)
+
+    def clear(self, names: Collection[str], columns: StructType) -> None:
+        """Replace those of the named datasets that are there by datasets without rows."""
+        for name, path in self.paths().items() if names else ():
+            if name in names:
+                nothing = local_table(self.spark, [], columns).drop(self.key)
+                nothing.write.parquet(path, mode="overwrite")
 
 
 class Publication:
@@ -89,13 +106,19 @@ class Publication:
         """The datasets that have reached every destination."""
         return set.intersection(*(set(folder.paths()) for folder in self.folders))
 
-    def replace(self, rows: DataFrame, names: Collection[str]) -> None:
-        """Write the rows of the named datasets once, and copy them to the other destinations."""
+    def replace(self, rows: DataFrame, names: Collection[str]) -> list[str]:
+        """Write the rows of the named datasets once, and copy them to the other destinations.
+
+        Returns the names that got rows. What is stored under any other name is not copied.
+        """
         if not names:
-            return
+            return []
+        before = self.first.files(names)
         self.first.replace(rows)
-        written = self.first.read(rows.schema, names)
-        run_together(self.spark, (partial(other.replace, written) for other in self.folders[1:]))
+        written = [name for name, now in self.first.files(names).items() if now != before.get(name)]
+        stored = self.first.read(rows.schema, written)
+        run_together(self.spark, (partial(other.replace, stored) for other in self.folders[1:]))
+        return written
 
     def report(self, written: Collection[str]) -> DataFrame:
         """Each stored `dataset`, the `action` taken on it (written or kept) and its `n_rows`."""
@@ -110,3 +133,11 @@ def publish_list(rows: DataFrame, destinations: Sequence[str], name: str) -> Dat
         rows.hint("rebalance").write.parquet(path, mode="overwrite")
         rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return rows
+
+
+def read_list(spark: SparkSession, destination: str, name: str, schema: StructType) -> DataFrame:
+    """A list that `publish_list` wrote; no rows if the destination has none."""
+    path = f"{destination}/{name}.parquet"
+    if not storage.exists(spark, path):
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -1,46 +1,87 @@
-"""Delivered files as a table, whether they lie in a folder tree or were loaded into one."""
+"""Delivered files as a table, whether they lie in a folder tree or were loaded into one.
 
-from urllib.parse import unquote, urlsplit
+Spark's own listing hides names that start with `_` or `.`, its scan skips empty files and fails on
+large ones, and both pass every path through one process. So folder trees are walked in tasks, with
+pyarrow's file systems: local or mounted folders, HDFS, S3, Google Cloud Storage and Azure.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthgrid.functions import names
+from hearthgrid.session import ship_with_tasks
 from hearthgrid.sources import storage
+from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import local_table
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ship_with_tasks(__name__)
 
+FILE_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, root string"
+ENTRY_SCHEMA = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
+FOLDERS_PER_TASK = 100
+
+
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that `storage.qualified` names, and the folder's path in it."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", root).groups("")
+    store, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return store, top.rstrip("/") + path
 
-def _scan(reader, spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    listing = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = listing.load(root, recursiveFileLookup=True, pathGlobFilter=pattern)
-    below_root = len(storage.qualified(spark, root)) + len("/") + 1
-    return files.select(
-        F.substr("path", F.lit(below_root)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-        F.col("length").alias("size_bytes"),
-    )
+
+def _list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]):
+    store, base = open_store(root)
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        entries = [
+            {
+                "path": posixpath.join(folder, entry.base_name),
+                "modified_at": entry.mtime,
+                "size_bytes": entry.size,
+                "is_folder": not entry.is_file,
+            }
+            for entry in store.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+            if entry.type == fs.FileType.Directory
+            or (entry.is_file and fnmatchcase(entry.base_name, pattern))
+        ]
+        yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
 
 
 def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """`path` below `root`, `modified_at`, `content` and `size_bytes` of files at any depth.
+    """`path` below `root`, `modified_at` and `size_bytes` of the files at any depth.
 
-    `pattern` is a glob on the file name. Content is read only if a later step uses it. Spark's scan
-    passes over files of no bytes, which are failed deliveries, so they are added from its listing.
+    `pattern` is a glob on the file name, and nothing else excludes a file. The tree is listed one
+    level at a time. No content is read: a task that needs it opens `path` below `root`.
     """
-    files = _scan(spark.read, spark, root, pattern)
-    depth = urlsplit(storage.qualified(spark, root), allow_fragments=False).path.count("/") + 1
-    listed = [(unquote(urlsplit(uri).path.split("/", depth)[-1]),) for uri in files.inputFiles()]
-    empty = local_table(spark, listed, "path string").join(files, "path", "left_anti")
-    blank = empty.withColumns({"content": F.lit(b""), "size_bytes": F.lit(0)})
-    return files.unionByName(blank, allowMissingColumns=True)
+    root, levels = storage.qualified(spark, root), []
+    folders = local_table(spark, [("",)], "path string")
+    while n_folders := folders.count():
+        dealt = folders.repartition(n_folders // FOLDERS_PER_TASK + 1, "path")
+        task = partial(_list_folders, root, pattern)
+        entries = materialize(dealt.mapInArrow(task, from_arrow_schema(ENTRY_SCHEMA)))
+        levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
+        folders = entries.where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).withColumn("root", F.lit(root))
 
 
-def watch_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files of a folder tree as a stream, with the columns of `read_folder`."""
-    return _scan(spark.readStream, spark, root, pattern)
+def file_size(files: DataFrame) -> Column:
+    """The size of each file of a listing, or of a table with their content."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
+    return size.cast("bigint").alias("size_bytes")
 
 
 def module_manifest(files: DataFrame) -> DataFrame:
@@ -48,7 +89,6 @@ def module_manifest(files: DataFrame) -> DataFrame:
     path = F.col("path")
     name = names.base_name(path)
     parts = names.module_name_parts(name)
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
     return (
         files.where(name.rlike(names.MODULE_NAME))
         .withColumns(parts)
@@ -57,11 +97,13 @@ def module_manifest(files: DataFrame) -> DataFrame:
             names.folder_name(path).alias("folder"),
             *parts,
             names.survey_dataset().alias("dataset"),
-            size.cast("bigint").alias("size_bytes"),
+            file_size(files),
         )
     )
 
 
-def filter_file_size(files: DataFrame, max_bytes: int | None) -> DataFrame:
-    """The files strictly smaller than `max_bytes`; all of them without a limit."""
-    return files if max_bytes is None else files.where(F.col("size_bytes") < max_bytes)
+def within_size_limit(max_bytes: int | None) -> Column:
+    """Whether a file is known to be strictly smaller than `max_bytes`; true without a limit."""
+    if max_bytes is None:
+        return F.lit(True)
+    return F.coalesce(F.col("size_bytes") < max_bytes, F.lit(False))

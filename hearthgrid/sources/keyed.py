@@ -2,12 +2,12 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthgrid.sources import storage
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, by_dataset
-from hearthgrid.sources.tables import local_table
 
 
 class KeyedTable:
@@ -35,13 +35,19 @@ class KeyedTable:
         self._apply_journal()
         return self.folder.read(self.schema, names)
 
-    def upsert(self, rows: DataFrame, touched: list[str]) -> None:
+    def names(self) -> list[str]:
+        """The stored datasets, once any interrupted swap is completed."""
+        self._apply_journal()
+        return list(self.folder.paths())
+
+    def upsert(self, rows: DataFrame, touched: list[str], removes: Column | bool = False) -> None:
         """Replace the stored rows that have the keys of `rows`, and insert the others.
 
-        `touched` names the datasets that rows go to, and any that a replaced row moves out of.
+        `touched` names the datasets that rows go to, and any that a replaced row moves out of. A
+        row for which `removes` holds takes its key out of the table.
         """
         kept = self.read_for_update(touched).join(rows, self.keys, "left_anti")
-        self.rewrite(kept.unionByName(rows), touched)
+        self.rewrite(kept.unionByName(rows.where(~F.lit(removes))), touched)
 
     def rewrite(self, rows: DataFrame, names: list[str]) -> None:
         """Make `rows`, which may be computed from this table, all that the named datasets hold."""
@@ -61,8 +67,5 @@ class KeyedTable:
             # An absent, cleared or half-written marker: no swap is under way.
             return
         self.folder.replace(self._journal.read(self.schema))
-        stored = self.folder.paths()
-        for emptied in (names & stored.keys()) - self._journal.paths().keys():
-            nothing = local_table(self.spark, [], self.schema).drop(DATASET)
-            nothing.write.parquet(stored[emptied], mode="overwrite")
+        self.folder.clear(names - self._journal.paths().keys(), self.schema)
         storage.write_text(self.spark, self._pending, "")

@@ -77,7 +77,7 @@ def declared_types(table: str) -> dict[str, str]:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, which is one Parquet file or a folder of them."""
     reader = spark.read if name in OPEN_TABLES else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(f"{folder}/{name}.parquet", mergeSchema=True)
 
 
 class Inputs:
@@ -121,3 +121,8 @@ def local_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def as_local_table(rows: DataFrame) -> DataFrame:
+    """Compute a list with a row per survey once, so that filtering it later needs no Spark job."""
+    return local_table(rows.sparkSession, rows.collect(), rows.schema)

@@ -83,3 +83,6 @@ WEATHER_INDICES = [
 
 # Daily mean, low and high temperature, rain, topsoil water and potential evapotranspiration.
 DAILY_MEASURES = ["t", "tn", "tx", "r", "mrsos", "pet"]
+
+# In tables built from Stata files: how many values of the row's file did not fit their type.
+CAST_FAILURES = "n_cast_failures"

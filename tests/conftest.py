@@ -23,6 +23,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the tables of sf0.01.", pytrace=False
+        )
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -48,12 +48,7 @@ def test_from_stata_files_and_a_csv_catalog_to_prepared_households(spark, tmp_pa
         path.parent.mkdir(parents=True)
         path.write_bytes(content)
         os.utime(path, (number, number))
-    lists = {
-        "file_catalog": [{"filename": module_name("SPAT"), "module": "SPAT"}],
-        "price_factors": [{}],
-        "published_rates": [],
-    }
-    for name, rows in lists.items():
+    for name, rows in {"price_factors": [{}], "published_rates": []}.items():
         table(spark, name, rows).write.parquet(f"{tmp_path}/tables/{name}.parquet")
     header = "name,label,type,unit_hh,unit_ind,unit_firm,outcome,weather,interact,hh,ind,firm,area"
     types = {"boat": "logical", "welf_ppp_2021": "numeric", "NAM_1": "character"}

@@ -12,8 +12,8 @@ from hearthgrid.operators import deliveries
 from hearthgrid.plans import ingest
 from hearthgrid.queries import deliveries as queries
 from hearthgrid.sources import stata
-from hearthgrid.sources.files import filter_file_size, module_manifest, read_folder
-from hearthgrid.variables import ALIASES
+from hearthgrid.sources.files import module_manifest, read_folder, within_size_limit
+from hearthgrid.variables import ALIASES, CAST_FAILURES
 from tests.builders import module_name, stata_file, table
 from tests.compare import assert_rows
 
@@ -77,7 +77,7 @@ def test_input_tables_hold_the_newest_readable_file_of_each_name(spark, folder,
         for name, n_rows in newest.items()
         if n_rows
     ]
-    assert_rows(queries.build_input_tables(spark, folder), expected)
+    assert_rows(queries.build_input_tables(spark, folder).drop(CAST_FAILURES), expected)
 
 
 def test_fallback_equals_trying_each_file(spark, folder, database):
@@ -195,9 +195,31 @@ def test_a_real_folder_tree_is_listed_and_ingested(spark, tmp_path):
     assert_rows(
         manifest, [(good, "a b/100%", "ALL", "AAA_2020", size), (empty, "", "GPWG", "AAA_2020", 0)]
     )
-    assert_rows(filter_file_size(manifest, size).select("path"), [(empty,)])
+    assert_rows(manifest.where(within_size_limit(size)).select("path"), [(empty,)])
 
     persons = ingest.ingest_persons(files, f"{tmp_path}/out")
     assert_rows(persons.select("path", "pid"), [(good, "p")])
     (quarantined,) = spark.read.parquet(f"{tmp_path}/out/unreadable_persons").collect()
     assert quarantined.path == empty and quarantined.reason
+
+
+def test_hidden_looking_folders_and_large_files_give_the_same_as_the_table(spark, tmp_path):
+    small, large = stata_file({"pid": ["p"]}, 114), stata_file({"welfare": np.arange(45_000.0)})
+    folders = {"_resent": small, "b/.sync": large, "c:d/[x]": b"", ".y": large[:-9_000]}
+    contents = {f"{name}/{module_name('ALL')}": content for name, content in folders.items()}
+    for path, content in contents.items():
+        (tmp_path / "tree" / path).parent.mkdir(parents=True)
+        (tmp_path / "tree" / path).write_bytes(content)
+
+    def outcome(files, output: str) -> list[list]:
+        persons = ingest.ingest_persons(files, output).groupBy("path").sum("obs_no", "welfare")
+        unreadable = spark.read.parquet(f"{output}/unreadable_persons")
+        return [sorted(rows.collect()) for rows in (module_manifest(files), persons, unreadable)]
+
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1_000)
+    try:
+        from_tree = outcome(read_folder(spark, f"{tmp_path}/tree"), f"{tmp_path}/one")
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert list(map(len, from_tree)) == [4, 2, 2]
+    assert from_tree == outcome(inbox(spark, contents), f"{tmp_path}/two")

@@ -117,5 +117,6 @@ def test_versions_compare_as_upper_cased_text(spark):
     rows = [{"filename": n, "vermast": m, "veralt": a} for n, (m, a) in versions.items()]
     unusable = [{"vermast": "V99", "veralt": None}, {"code": None}]
     files = table(spark, "file_catalog", [*rows, *rows, *unusable])
-    assert_rows(worklist.latest_version(files).select("filename"), [("b",)])
-    assert_rows(worklist.latest_version(files, F.desc("filename")).select("filename"), [("c",)])
+    assert_rows(worklist.latest_version(files).select("filename"), [("b",), ("c",)] * 2)
+    assert_rows(worklist.best_file(files).select("filename"), [("b",)])
+    assert_rows(worklist.best_file(files, F.desc("filename")).select("filename"), [("c",)])

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hearthgrid.operators import drought
 from hearthgrid.plans import analysis, households, locations, revisions, surveys, weather
 from hearthgrid.plans.archive import MonthlyArchive
+from hearthgrid.plans.screening import screen_surveys
 from hearthgrid.queries import jobs
 from hearthgrid.queries.definitions import definition
 from hearthgrid.sources.datasets import DatasetFolder
 from hearthgrid.sources.tables import Inputs
 from tests.builders import hexagon, module_name, report, table, weather_id
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same_table
 
 STATUSES = {
     "AAA": "accepted",
@@ -193,6 +195,38 @@ def test_surveys_that_cannot_be_typed_or_miss_the_strict_rate_are_logged(collect
     assert_rows(late_failures, [("CIV", "untyped"), ("FJI", "strict_rate")])
 
 
+def test_the_manifest_keeps_earlier_surveys_and_leaves_out_one_with_junk(collection, tmp_path):
+    spark, destinations = collection.spark, [f"{tmp_path}/one", f"{tmp_path}/two"]
+    rooms = F.when(F.col("code") == "CIV", "abc").otherwise("3")
+    with_junk = collection.replace(persons=collection.persons.withColumn("rooms", rooms))
+    manifest = households.publish_households(with_junk, destinations, str(tmp_path))
+    assert_rows(manifest.select("code"), [("AAA",)])
+    log = spark.read.csv(f"{tmp_path}/publish_errors", header=True)
+    assert_rows(log.where("status = 'untyped'").select("code"), [("CIV",)])
+
+    registry = table(spark, "survey_registry", [{"code": "AAA"}, {"code": "REG"}])
+    later = collection.replace(survey_registry=registry)
+    households.publish_households(later, destinations, str(tmp_path))
+    for destination in destinations:
+        stored = spark.read.parquet(f"{destination}/surveys.parquet")
+        assert_rows(stored.select("code"), [("AAA",), ("CIV",)])
+
+
+def test_a_further_catalog_variable_on_which_members_differ_changes_no_status(collection):
+    age = table(
+        collection.spark, "variable_catalog", [{"name": "age", "pos": 99, "type": "numeric"}]
+    )
+    screening = screen_surveys(
+        collection.replace(
+            persons=collection.persons.withColumn("age", 30.0 + F.col("pid").cast("double")),
+            variable_catalog=collection.variable_catalog.union(age),
+        )
+    )
+    assert_rows(screening.verdicts.select("code", "status"), list(STATUSES.items()))
+    rows = surveys.household_dataset(screening, screening.accepted())
+    assert_rows(rows.select("age"), [(30.0,)] * len(ACCEPTED))
+
+
 def test_without_overwrite_only_surveys_complete_everywhere_are_kept(collection, tmp_path):
     destinations = [f"{tmp_path}/one", f"{tmp_path}/two"]
     registry = table(collection.spark, "survey_registry", [{"code": c} for c in [*ACCEPTED, "NOC"]])
@@ -214,21 +248,44 @@ def test_without_overwrite_only_surveys_complete_everywhere_are_kept(collection,
     assert files_in(tmp_path, "AAA") == finished and files_in(tmp_path / "two", "CIV_2020_LOC")
 
 
-def test_weather_needs_a_survey_and_a_file_below_the_limit(collection, tmp_path):
-    destinations = [f"{tmp_path}/one", f"{tmp_path}/two"]
+def test_weather_needs_a_survey_and_is_limited_in_size_only_on_request(
+    collection, tmp_path, caplog
+):
+    destinations, limit = [f"{tmp_path}/one", f"{tmp_path}/two"], weather.WHOLE_FILE_READER_BYTES
     weather.prepare_weather(collection, destinations)
     finished = files_in(tmp_path, "AAA")
     registry = table(collection.spark, "survey_registry", [{"code": code} for code in ACCEPTED * 2])
     inputs = collection.replace(survey_registry=registry)
     assert_rows(
-        weather.prepare_weather(inputs, destinations, overwrite=False),
+        weather.prepare_weather(inputs, destinations, overwrite=False, max_bytes=limit),
         [("AAA_weather", "kept", 1), ("CIV_weather", "written", 1)],
     )
     assert files_in(tmp_path, "AAA") == finished
-    unlimited = weather.prepare_weather(inputs, destinations, max_bytes=None)
+    assert caplog.text.count("is skipped") == 1 and "FJI is skipped" in caplog.text
+    unlimited = weather.prepare_weather(inputs, destinations)
     assert_rows(unlimited, [(f"{code}_weather", "written", 1) for code in ACCEPTED])
 
 
+def test_a_dataset_without_new_rows_is_neither_copied_nor_reported_as_written(collection, tmp_path):
+    registry = table(collection.spark, "survey_registry", [{"code": "AAA"}, {"code": "CIV"}])
+    inputs = collection.replace(survey_registry=registry)
+    weather.prepare_weather(inputs, [f"{tmp_path}/one"])
+    fewer = inputs.replace(weather_monthly=inputs.weather_monthly.where("code <> 'CIV'"))
+    actions = weather.prepare_weather(fewer, [f"{tmp_path}/one", f"{tmp_path}/two"])
+    assert_rows(actions, [("AAA_weather", "written", 1), ("CIV_weather", "kept", 1)])
+    assert files_in(tmp_path / "two", "AAA") and not files_in(tmp_path / "two", "CIV")
+
+
+def test_drought_indices_are_published_for_the_surveyed_countries(spark, folder, inputs):
+    surveyed = inputs.weather_monthly.join(inputs.survey_registry, "code", "left_semi")
+    published = jobs.publish_drought_indices(spark, folder)
+    assert published.where("dataset <> code || '_drought'").isEmpty()
+    for index in (drought.spi6, drought.spei6):
+        columns = ["h3_5", "timestamp", f"haz_{index.__name__}"]
+        expected = index(surveyed).select(columns).toArrow()
+        assert_same_table(published.select(columns).toArrow(), expected)
+
+
 def test_only_a_better_release_replaces_a_survey(spark, tmp_path):
     stored = DatasetFolder(spark, str(tmp_path))
 

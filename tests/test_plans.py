@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.operators.joins import left_join_many, lookup
+from hearthgrid.operators.location_weather import full_series
+from hearthgrid.plans.screening import screen_surveys
 from hearthgrid.queries import all_queries
 from tests.compare import assert_same_table
 
@@ -15,6 +17,11 @@ def plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(result: DataFrame) -> float:
+    sizes = [n_rows for _, n_rows in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -81,9 +88,49 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert "skew=true" in plan(balanced) and "RoundRobin" not in plan(balanced)
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, monkeypatch):
-    monkeypatch.setattr("hearthgrid.operators.joins.MAX_MATCHES", 1000)
-    rows = spark.range(5000).selectExpr("nullif(id div 2, 7) AS key")
-    plain, balanced = rows.join(skewed, "key", "left"), left_join_many(rows, skewed, ["key"])
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(5000).selectExpr("int(nullif(id div 2, 7)) AS key")
+    plain, balanced = rows.join(skewed, "key", "left"), left_join_many(rows, skewed, ["key"], 1000)
     assert_same_table(balanced.toArrow(), plain.toArrow())
-    assert "skew=true" not in plan(plain) and "skew=true" in plan(balanced)
+    assert largest_task_share(plain) > 0.9 and largest_task_share(balanced) < 0.6
+
+
+@pytest.mark.parametrize("name", ["spi6", "spei6"])
+def test_a_filter_on_the_cell_reaches_the_scan_of_a_drought_index(spark, folder, name):
+    text = plan(all_queries()[name](spark, folder).where("h3_5 = 'wanted'"))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(h3_5,wanted\)", text)
+
+
+def test_shapes_scan_each_table_once(spark, folder):
+    assert plan(all_queries()["location_wkt"](spark, folder)).count("FileScan") == 2
+
+
+def test_the_survey_job_pushes_its_files_into_the_scan(inputs, configure):
+    configure({"spark.sql.maxMetadataStringLength": "9000"})
+    screening = screen_surveys(inputs)
+    text = plan(screening.persons(screening.accepted(), ""))
+    (scan,) = [line for line in text.splitlines() if "persons.parquet" in line]
+    assert "In(filename" in scan.partition("PushedFilters")[2]
+
+
+def test_no_list_of_gaps_is_shuffled_for_the_weather_before_interviews(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = all_queries()["household_weather_exposure"](spark, folder)
+    text = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", text)
+    assert shuffled and "gaps#" in text and not any("gaps#" in columns for columns in shuffled)
+    assert "REPARTITION_BY_NUM" not in text
+
+
+def test_a_popular_weather_cell_is_spread_and_its_months_are_never_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    weights = spark.range(3000).selectExpr(
+        "'AAA' code", "2020 year", "string(id) loc_id", "string(id % 3 * id) h3_5", "1D pop"
+    )
+    archive = spark.range(24).selectExpr(
+        "'0' h3_5", "date_from_unix_date(id) timestamp", "1D haz_t"
+    )
+    series = full_series(weights, archive, ["haz_t"], locations_per_tile=20)
+    assert series.count() == 1000 * 24 and largest_task_share(series) < 0.3
+    assert plan(series).partition("Exchange")[0].count("Generate inline") == 2
