@@ -10,6 +10,7 @@ from hearthgrid.plans import (
     everything,
     households,
     ingest,
+    input_tables,
     locations,
     revisions,
     surveys,
@@ -20,10 +21,11 @@ from hearthgrid.queries import all_queries
 from hearthgrid.session import build_session
 from hearthgrid.sources.csv_tables import read_catalog_file
 from hearthgrid.sources.datasets import DatasetFolder
-from hearthgrid.sources.files import read_folder, watch_folder
+from hearthgrid.sources.files import read_folder
 from hearthgrid.sources.tables import Inputs
-from hearthgrid.streaming.batches import watch_table
+from hearthgrid.streaming.batches import BYTES_PER_BATCH, watch_table
 from hearthgrid.streaming.heat_spells import HeatSpells
+from hearthgrid.streaming.inbox import Inbox
 from hearthgrid.streaming.ingest import ModuleIngest
 from hearthgrid.streaming.monthly_weather import MonthlyWeather
 from hearthgrid.streaming.poverty_monitor import PovertyMonitor
@@ -40,12 +42,25 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder that the job keeps its results in"},
     "--to": {"required": True, "nargs": "+", "help": "folders to publish to"},
     "--keep-existing": {"action": "store_true", "help": "skip what is already published"},
-    "--any-size": {"action": "store_true", "help": "publish also the files of 500 MiB or more"},
+    "--max-bytes": {
+        "type": int,
+        "help": "skip, with a warning, weather files of this size or more",
+    },
     "--inbox": {"required": True, "help": "folder that new files arrive in"},
     "--spatial-inbox": {"required": True, "help": "folder that new spatial rows arrive in"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--buckets": {
+        "type": int,
+        "help": "parts that a new output is stored in; use more for more data",
+    },
+    "--batch-bytes": {
+        "type": int,
+        "default": BYTES_PER_BATCH,
+        "help": "input that one batch takes",
+    },
     "--save": {"help": "new folder to write the whole result to, as Parquet"},
 }
+STREAM_OPTIONS = ("--inbox", "--output", "--every", "--batch-bytes")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -72,9 +87,9 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
 
 @_command("tables", "--inbox", "--inputs", "--catalog")
 def _tables(spark, args):
-    """Add the person, spatial and cell tables to the inputs, from a folder tree of Stata files."""
+    """Add a folder tree of Stata files to the module tables and file catalog of the inputs."""
     files, catalog = read_folder(spark, args.inbox, "*.dta"), _inputs(spark, args).variable_catalog
-    return ingest.build_input_tables(files, catalog, args.inputs)
+    return input_tables.build_input_tables(files, catalog, args.inputs)
 
 
 @_command("surveys", "--inputs", "--catalog", "--output")
@@ -95,18 +110,26 @@ def _locations(spark, args):
     return locations.prepare_locations(_inputs(spark, args), args.to, not args.keep_existing)
 
 
-@_command("weather", "--inputs", "--catalog", "--prepared", "--to", "--keep-existing", "--any-size")
+@_command(
+    "weather", "--inputs", "--catalog", "--prepared", "--to", "--keep-existing", "--max-bytes"
+)
 def _weather(spark, args):
     """Publish the monthly weather of the surveyed countries."""
-    limit = None if args.any_size else weather.MAX_FILE_BYTES
-    return weather.prepare_weather(_inputs(spark, args), args.to, not args.keep_existing, limit)
+    inputs = _inputs(spark, args)
+    return weather.prepare_weather(inputs, args.to, not args.keep_existing, args.max_bytes)
+
 
+@_command("drought", "--inputs", "--prepared", "--to")
+def _drought(spark, args):
+    """Publish the six-month drought indices of the surveyed countries."""
+    return weather.publish_drought_indices(_inputs(spark, args), args.to)
 
-@_command("all", "--inputs", "--catalog", "--output", "--to", "--keep-existing")
+
+@_command("all", "--inputs", "--catalog", "--output", "--to", "--keep-existing", "--max-bytes")
 def _all(spark, args):
     """Run the survey, location and weather jobs in order."""
-    inputs = _inputs(spark, args)
-    return everything.prepare_all(inputs, args.output, args.to, not args.keep_existing)
+    inputs, overwrite = _inputs(spark, args), not args.keep_existing
+    return everything.prepare_all(inputs, args.output, args.to, overwrite, args.max_bytes)
 
 
 @_command("ingest", "--inbox", "--output")
@@ -149,37 +172,44 @@ def _follow(job, args: argparse.Namespace, *streams: DataFrame) -> DataFrame:
 @_command("watch-modules", "--inbox", "--output", "--every")
 def _watch_modules(spark, args):
     """Ingest Stata person modules as they arrive."""
-    return _follow(ModuleIngest(spark, args.output), args, watch_folder(spark, args.inbox, "*.dta"))
+    inbox = Inbox(spark, args.inbox, f"{args.output}/arrivals", "*.dta")
+    job = ModuleIngest(spark, args.output)
+    query = job.start(inbox.stream(), args.every)
+    if args.every:
+        inbox.keep_noting(args.every)
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
+    return job.result()
 
 
-@_command("watch-weather", "--inbox", "--output", "--every")
+@_command("watch-weather", *STREAM_OPTIONS, "--buckets")
 def _watch_weather(spark, args):
     """Keep monthly indices current as daily reports arrive."""
-    reports = watch_table(spark, args.inbox, "weather_daily")
-    return _follow(MonthlyWeather(spark, args.output), args, reports)
+    reports = watch_table(spark, args.inbox, "weather_daily", args.batch_bytes)
+    return _follow(MonthlyWeather(spark, args.output, args.buckets), args, reports)
 
 
-@_command("watch-heat", "--inbox", "--output", "--every")
+@_command("watch-heat", *STREAM_OPTIONS, "--buckets")
 def _watch_heat(spark, args):
     """Track heat waves as daily reports arrive."""
-    reports = watch_table(spark, args.inbox, "weather_daily")
-    return _follow(HeatSpells(spark, args.output), args, reports)
+    reports = watch_table(spark, args.inbox, "weather_daily", args.batch_bytes)
+    return _follow(HeatSpells(spark, args.output, args.buckets), args, reports)
 
 
-@_command("watch-poverty", "--inputs", "--inbox", "--output", "--every")
+@_command("watch-poverty", "--inputs", *STREAM_OPTIONS)
 def _watch_poverty(spark, args):
     """Check each file's poverty rate while its person rows arrive."""
     inputs = _inputs(spark, args)
     monitor = PovertyMonitor(inputs.price_factors, inputs.published_rates, args.output)
-    return _follow(monitor, args, watch_table(spark, args.inbox, "persons"))
+    return _follow(monitor, args, watch_table(spark, args.inbox, "persons", args.batch_bytes))
 
 
-@_command("watch-matches", "--inbox", "--spatial-inbox", "--output", "--every")
+@_command("watch-matches", *STREAM_OPTIONS, "--spatial-inbox", "--buckets")
 def _watch_matches(spark, args):
     """Match person and spatial rows as either arrive."""
-    persons = watch_table(spark, args.inbox, "persons")
-    spatial = watch_table(spark, args.spatial_inbox, "household_spatial")
-    return _follow(SpatialMatch(spark, args.output), args, persons, spatial)
+    persons = watch_table(spark, args.inbox, "persons", args.batch_bytes)
+    spatial = watch_table(spark, args.spatial_inbox, "household_spatial", args.batch_bytes)
+    return _follow(SpatialMatch(spark, args.output, args.buckets), args, persons, spatial)
 
 
 @_command("query", "name", "--inputs", "--save")

@@ -1,18 +1,38 @@
 """What the streaming jobs share: how they are started, and tables that a batch adds to once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthgrid.sources import storage
 from hearthgrid.sources.datasets import DATASET, DatasetFolder
 from hearthgrid.sources.tables import SCHEMAS
 
+BYTES_PER_BATCH = 16 * 1024**3
+BUCKETS = 8
 
-def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that arrive below a folder, as a stream with an input table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+def watch_table(
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive below a folder, as a stream with an input table's schema.
+
+    Files beyond `bytes_per_batch` wait for the next batch, and a larger file is a batch of its own.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def bucket_of(spark: SparkSession, folder: str, buckets: int | None, *keys: str) -> Column:
+    """The bucket of a row's keys. The first run on a job's folder fixes how many there are."""
+    marker = f"{folder}/_buckets"
+    if not (stored := storage.read_text(spark, marker)):
+        storage.write_text(spark, marker, stored := str(buckets or BUCKETS))
+    if buckets not in (None, int(stored)):
+        raise ValueError(f"{folder} is stored in {stored} buckets, not {buckets}.")
+    return F.pmod(F.xxhash64(*keys), int(stored))
 
 
 def start_stream(
@@ -34,18 +54,28 @@ def start_stream(
 
 
 class BatchLog:
-    """A table that grows by one dataset per batch. Repeating a batch replaces its dataset."""
+    """A table that grows by a dataset per batch and bucket. Repeating a batch replaces its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.folder = DatasetFolder(spark, path)
         self.schema = schema
 
-    def add(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows of a batch, and return them as stored."""
-        self.folder.replace(rows.withColumn(DATASET, F.lit(str(batch))))
-        return self.folder.read(self.schema, [str(batch)])
+    def _read(self, wanted: Callable[[int, int], bool]) -> DataFrame:
+        names = {name for name in self.folder.paths() if wanted(*map(int, name.split("_")))}
+        return self.folder.read(self.schema, names)
+
+    def add(
+        self, rows: DataFrame, batch: int, bucket: Column | int = 0, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store a batch's rows, in some `order` within each file, and return them as stored."""
+        named = rows.withColumn(DATASET, F.concat_ws("_", F.lit(batch), F.lit(bucket)))
+        self.folder.replace(named.sortWithinPartitions(DATASET, *order) if order else named)
+        return self._read(lambda number, _: number == batch)
+
+    def read_before(self, batch: int, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets from the batches before a given one."""
+        return self._read(lambda number, bucket: number < batch and bucket in buckets)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        earlier = None if before is None else {str(batch) for batch in range(before)}
-        return self.folder.read(self.schema, earlier)
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.folder.read(self.schema)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthgrid.operators.weather import HOT_DAY, consecutive_runs, latest_reports
 from hearthgrid.sources.datasets import DATASET, dataset_names
 from hearthgrid.sources.keyed import KeyedTable
-from hearthgrid.streaming.batches import start_stream
+from hearthgrid.sources.scratch import materialize, release
+from hearthgrid.streaming.batches import bucket_of, start_stream
 from hearthgrid.variables import CELL_DAY_KEY
 
 MIN_SPELL_DAYS = 3
@@ -47,15 +48,16 @@ def revise_runs(runs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 class HeatSpells:
-    """Keeps every run of hot days with its daily highs, in one dataset per starting month.
+    """Keeps every run of hot days with its daily highs, by bucket of cells and starting year.
 
     A streaming aggregate holds the latest report of each day and passes on the days that changed.
-    Only the runs next to those are revised. Runs too short to be spells are stored as well, since a
-    late day may join them.
+    Only their buckets are read, and only the runs next to them are revised. Runs too short to be
+    spells are stored as well, since a late day may join them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.folder = folder
+        self.bucket = bucket_of(spark, folder, buckets, "h3_5")
         self.runs = KeyedTable(spark, f"{folder}/runs", COLUMNS, RUN_KEY)
 
     def start(self, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -66,16 +68,16 @@ class HeatSpells:
 
     def add_batch(self, changed: DataFrame, batch: int) -> None:
         """Join, split or cancel stored runs, given the current high of the days that changed."""
-        changed.persist()
-        revised = revise_runs(self.runs.read_for_update(), changed)
-        named = revised.withColumn(DATASET, F.date_format("first_day", "yyyy-MM")).persist()
-        try:
-            # The aggregate saves its state only in the partitions that are read to their end.
-            changed.count()
-            self.runs.upsert(named, dataset_names(named))
-        finally:
-            named.unpersist()
-            changed.unpersist()
+        # The aggregate saves its state only in the partitions that are read to their end.
+        changed = materialize(changed)
+        buckets = tuple(
+            f"{bucket}_" for (bucket,) in changed.select(self.bucket).distinct().collect()
+        )
+        stored = self.runs.read_for_update([n for n in self.runs.names() if n.startswith(buckets)])
+        dataset = F.concat_ws("_", self.bucket, F.year("first_day"))
+        revised = materialize(revise_runs(stored, changed).withColumn(DATASET, dataset))
+        self.runs.upsert(revised, dataset_names(revised), removes=F.isnull("n_days"))
+        release(changed, revised)
 
     def result(self, min_days: int = MIN_SPELL_DAYS) -> DataFrame:
         """The spells as of the last batch, those still running included."""

@@ -9,7 +9,7 @@ from hearthgrid.operators import weather
 from hearthgrid.sources.datasets import DATASET, dataset_names
 from hearthgrid.sources.keyed import KeyedTable
 from hearthgrid.sources.tables import declare
-from hearthgrid.streaming.batches import start_stream
+from hearthgrid.streaming.batches import bucket_of, start_stream
 from hearthgrid.variables import CELL_MONTH_KEY
 
 INDICES = ["haz_t", "haz_txx", "haz_tx35", "haz_r", "haz_rx1day"]
@@ -20,15 +20,16 @@ COLUMNS = f"""
 
 
 class MonthlyWeather:
-    """Keeps one row per cell and month, in one dataset per month.
+    """Keeps one row per cell and month, in one dataset per month and bucket of cells.
 
     No report is too late, so no watermark could ever release a state store. The state lies in the
     table instead: each row carries the latest report of its at most 31 days. A revision can then
-    lower a maximum, and a batch reads and rewrites only the months that it has reports for.
+    lower a maximum, and a batch reads and rewrites only the datasets that it has reports for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.folder = folder
+        self.bucket = bucket_of(spark, folder, buckets, "h3_5")
         self.months = KeyedTable(spark, f"{folder}/months", COLUMNS, CELL_MONTH_KEY)
 
     def start(self, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -38,7 +39,7 @@ class MonthlyWeather:
 
     def add_batch(self, reports: DataFrame, batch: int) -> None:
         """Merge reports into their months. The latest wins, whatever the order or repetition."""
-        dataset = F.date_format("timestamp", "yyyy-MM")
+        dataset = F.concat_ws("_", F.date_format("timestamp", "yyyy-MM"), self.bucket)
         changed = reports.select("h3_5", month_start("obs_date").alias("timestamp"))
         touched = dataset_names(changed.withColumn(DATASET, dataset))
         stored, changed = self.months.read_for_update(touched), changed.distinct()

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthgrid.operators.interviews import with_interview_dates
 from hearthgrid.operators.persons import harmonize
-from hearthgrid.streaming.batches import BatchLog, start_stream
-from hearthgrid.variables import HOUSEHOLD_KEY, LOCATION_KEY
+from hearthgrid.streaming.batches import BatchLog, bucket_of, start_stream
+from hearthgrid.variables import HOUSEHOLD_KEY, LOCATION_KEY, SURVEY_KEY
 
 PERSON_FIELDS = ["filename", "pid", "weight", "urban"]
 PLACE_FIELDS = ["loc_id", "int_date"]
@@ -20,10 +20,14 @@ TOTAL_SCHEMA = """
     code string, year int, loc_id string, n_pairs bigint, n_urban bigint, population double"""
 
 
-def _pairs(person_side: DataFrame, place_side: DataFrame) -> DataFrame:
-    persons = person_side.where(F.col("is_person")).select(*HOUSEHOLD_KEY, *PERSON_FIELDS)
-    places = place_side.where(~F.col("is_person")).select(*HOUSEHOLD_KEY, *PLACE_FIELDS)
-    return persons.join(places, HOUSEHOLD_KEY)
+def _pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a person and a spatial row of which at least one is new, from a single join."""
+    others = earlier.union(new.where(~F.col("is_person")))
+    partners = others.withColumn("is_person", ~F.col("is_person")).alias("other")
+    # Each kind of record has nulls in the fields of the other.
+    fields = (F.coalesce(f"new.{n}", f"other.{n}").alias(n) for n in PERSON_FIELDS + PLACE_FIELDS)
+    matched = new.alias("new").join(partners, [*HOUSEHOLD_KEY, "is_person"])
+    return matched.select(*HOUSEHOLD_KEY, *fields)
 
 
 class SpatialMatch:
@@ -31,11 +35,13 @@ class SpatialMatch:
 
     A partner may come after any delay, so every record has to be kept. They are kept in a Parquet
     log and not in a state store: it holds far more, and a batch join on it can split a hot
-    household. A pair is made in the batch in which its later side arrives.
+    household. A pair is made in the batch in which its later side arrives. The log is stored in
+    buckets of households and sorted by survey, so a batch reads only its own buckets and surveys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.folder = folder
+        self.bucket = bucket_of(spark, folder, buckets, *HOUSEHOLD_KEY)
         self.arrivals = BatchLog(spark, f"{folder}/arrivals", f"{PAIR_SCHEMA}, is_person boolean")
         self.pairs = BatchLog(spark, f"{folder}/pairs", PAIR_SCHEMA)
         self.totals = BatchLog(spark, f"{folder}/totals", TOTAL_SCHEMA)
@@ -54,12 +60,12 @@ class SpatialMatch:
 
     def add_batch(self, records: DataFrame, batch: int) -> None:
         """Match new persons with all spatial rows, and earlier persons with the new ones."""
-        new = self.arrivals.add(records, batch)
-        # This filter reaches the scan, which then skips the parts of the log with other surveys.
-        codes, years = new.agg(F.collect_set("code"), F.collect_set("year")).first()
+        in_buckets = records.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        new = self.arrivals.add(in_buckets.drop("bucket"), batch, self.bucket, order=SURVEY_KEY)
+        buckets, codes, years = new.agg(*map(F.collect_set, [self.bucket, *SURVEY_KEY])).first()
         same_surveys = F.col("code").isin(codes) & F.col("year").isin(years)
-        earlier = self.arrivals.read(before=batch).where(same_surveys)
-        pairs = self.pairs.add(_pairs(new, earlier.union(new)).union(_pairs(earlier, new)), batch)
+        earlier = self.arrivals.read_before(batch, buckets).where(same_surveys)
+        pairs = self.pairs.add(_pairs(new, earlier), batch)
         added = pairs.groupBy(LOCATION_KEY).agg(
             F.count("*").alias("n_pairs"),
             F.count_if(F.col("urban") == 1).alias("n_urban"),

@@ -1,14 +1,18 @@
 """The streaming jobs under late data, restarts, and a stop just before a batch is committed."""
 
 import math
+import time
 from datetime import date
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hearthgrid.sources.files import watch_folder
-from hearthgrid.streaming.batches import watch_table
+from hearthgrid.sources.datasets import DatasetFolder
+from hearthgrid.streaming.batches import start_stream, watch_table
 from hearthgrid.streaming.heat_spells import HeatSpells
+from hearthgrid.streaming.inbox import Inbox
 from hearthgrid.streaming.ingest import ModuleIngest
 from hearthgrid.streaming.monthly_weather import MonthlyWeather
 from hearthgrid.streaming.poverty_monitor import PovertyMonitor
@@ -46,25 +50,82 @@ def catch_up(job, *streams, stop_once: bool = False):
 
 
 def test_modules_in_a_folder_are_ingested_once(spark, tmp_path):
-    inbox, job = tmp_path / "inbox", ModuleIngest(spark, f"{tmp_path}/job")
-    (inbox / "later").mkdir(parents=True)
+    root, job = tmp_path / "inbox", ModuleIngest(spark, f"{tmp_path}/job")
+    inbox, later = Inbox(spark, str(root), f"{tmp_path}/log", files_per_batch=3), root / "_x" / ".y"
+    later.mkdir(parents=True)
     module = stata_file({"welfare": [1.0, math.nan], "weight_p": [2.5, 4.0], "urban": [0, 1]})
-    (inbox / "a_ALL.dta").write_bytes(module)
-    catch_up(job, watch_folder(spark, str(inbox)))
+    (root / "a_ALL.dta").write_bytes(module)
+    catch_up(job, inbox.stream())
 
-    (inbox / "later" / "a_ALL.dta").write_bytes(module)
-    (inbox / "later" / "cut_GPWG.dta").write_bytes(module[:200])
-    (inbox / "later" / "a_H3.dta").write_bytes(module)
+    (later / "a_ALL.dta").write_bytes(module)
+    (later / "cut_GPWG.dta").write_bytes(module[:200])
+    (later / "empty_ALL.dta").touch()
+    (later / "a_H3.dta").write_bytes(module)
     assert_rows(
-        catch_up(job, watch_folder(spark, str(inbox)), stop_once=True),
+        catch_up(job, inbox.stream(), stop_once=True),
         [
             ("a_ALL.dta", "ingested", 2, 1, 2.5),
-            ("later/a_ALL.dta", "ingested", 2, 1, 2.5),
-            ("later/cut_GPWG.dta", "quarantined", 0, 0, None),
+            ("_x/.y/a_ALL.dta", "ingested", 2, 1, 2.5),
+            ("_x/.y/cut_GPWG.dta", "quarantined", 0, 0, None),
+            ("_x/.y/empty_ALL.dta", "quarantined", 0, 0, None),
         ],
     )
 
 
+def test_a_running_inbox_notes_files_that_arrive_later(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    inbox = Inbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/log")
+    inbox.note_arrivals()
+    noting, deadline = inbox.keep_noting("1 second"), time.monotonic() + 90
+    (tmp_path / "inbox" / "late").touch()
+    while spark.read.parquet(inbox.log).isEmpty() and time.monotonic() < deadline:
+        noting.awaitTermination(0.5)
+    noting.stop()
+    assert_rows(spark.read.parquet(inbox.log).select("path"), [("late",)])
+
+
+def test_a_backlog_is_worked_off_in_several_batches_without_loss(spark, tmp_path, deliver):
+    for day in (1, 2, 3):
+        deliver("weather_daily", [report(day)])
+    sizes, reports = [], watch_table(spark, f"{tmp_path}/weather_daily", "weather_daily", 1)
+    query = start_stream(reports, lambda rows, _: sizes.append(rows.count()), str(tmp_path), None)
+    query.awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
+HISTORY = [report(day, cell=cell, tx=40) for cell in range(100) for day in (1, 2, 40)]
+HOUSEHOLDS = [{"hhid": number} for number in range(200)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "store", "history", "late"),
+    [
+        (MonthlyWeather, "months", {"weather_daily": HISTORY}, [report(3, tx=41)]),
+        (HeatSpells, "runs", {"weather_daily": HISTORY}, [report(3, tx=41)]),
+        (SpatialMatch, "arrivals", {"persons": HOUSEHOLDS, "household_spatial": HOUSEHOLDS}, [{}]),
+    ],
+)
+def test_a_late_row_reads_and_rewrites_only_its_own_bucket(
+    spark, tmp_path, deliver, monkeypatch, job_type, store, history, late
+):
+    job, store = job_type(spark, f"{tmp_path}/job", buckets=4), tmp_path / "job" / store
+    catch_up(job, *(deliver(name, rows) for name, rows in history.items()))
+    before, opened, read = set(store.glob("dataset=*/part-*")), set(), DatasetFolder.read
+
+    def read_and_note(folder, *arguments):
+        rows = read(folder, *arguments)
+        opened.update(Path(unquote(urlsplit(uri).path)) for uri in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DatasetFolder, "read", read_and_note)
+    job.start(*(deliver(name, late) for name in history)).awaitTermination()
+    changed = before ^ set(store.glob("dataset=*/part-*"))
+    assert len({file.parent for file in before}) >= 4
+    assert len({file.parent for file in opened & before}) == len({f.parent for f in changed}) == 1
+    with pytest.raises(ValueError, match="4 buckets"):
+        job_type(spark, f"{tmp_path}/job", buckets=5)
+
+
 def test_a_revision_lowers_a_month_and_an_outdated_report_does_not_raise_it(
     spark, tmp_path, deliver
 ):
@@ -92,6 +153,7 @@ def test_late_days_join_split_and_cancel_heat_spells(spark, tmp_path, deliver):
     assert_rows(spells_after([report(31, tx=44)], True), [(date(2023, 1, 29), 6, 44.0), march])
     assert_rows(spells_after([report(30, 2, tx=35)], True), [(date(2023, 1, 31), 4, 44.0), march])
     assert_rows(spells_after([report(30, 1, tx=50), report(32, 1, tx=math.nan)]), [march])
+    assert_rows(job.runs.read().select("n_days"), [(1,), (1,), (2,), (3,)])
 
 
 def test_the_verdict_on_a_file_follows_its_rows(spark, tmp_path, deliver):
