@@ -1,6 +1,7 @@
 """Models against dense solutions in numpy, and by their accuracy on rows they have not seen."""
 
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from hearthgrid.queries.definitions import definition
 from hearthgrid.sources.scratch import materialize
 from hearthgrid.sources.tables import local_table
 from hearthgrid.variables import ASSETS, LOCATION_KEY, SURVEY_KEY, WEATHER_INDICES
-from tests.builders import table
+from tests.builders import cell_id, table
 from tests.compare import assert_rows
 
 
@@ -228,6 +229,31 @@ def test_poverty_map_covers_every_cell_and_knows_where_it_is_unsure(spark, folde
     assert cells.std_error[cells.surveyed].mean() < cells.std_error[~cells.surveyed].mean()
 
 
+def test_poverty_map_intervals_cover_known_rates_at_about_their_stated_level(spark):
+    """A simulated country of 2,400 cells, of which every other one has a dozen households."""
+    chance, n_cells, spread = np.random.default_rng(11), 2400, 0.5
+    minutes = chance.lognormal(4, 0.8, n_cells)
+    means = np.log(3) + 1.6 - 0.4 * np.log1p(minutes) + chance.normal(0, 0.25, n_cells)
+    rates = {cell_id(n): NormalDist(mean, spread).cdf(np.log(3)) for n, mean in enumerate(means)}
+    visited = range(0, n_cells, 2)
+    households = [
+        ("AAA", 2020, str(n), chance.uniform(1, 3), float(welfare))
+        for n in visited
+        for welfare in chance.lognormal(means[n], spread, 12)
+    ]
+    columns = "code string, year int, loc_id string, weight double, welf_ppp_2021 double"
+    grid = [{"h3_7": cell_id(n), "pop": 100, "city_minutes": m} for n, m in enumerate(minutes)]
+    mapped = small_area.poverty_map(
+        local_table(spark, households, columns),
+        table(spark, "location_cells", [{"loc_id": str(n), "h3_7": cell_id(n)} for n in visited]),
+        table(spark, "grid_cells", grid),
+        table(spark, "weather_monthly", []),
+    ).toPandas()
+    covered = mapped.h3_7.map(rates).between(mapped.lower_bound, mapped.upper_bound)
+    coverage = covered.groupby(mapped.surveyed).mean()
+    assert len(coverage) == 2 and coverage.between(0.92, 0.98).all(), coverage
+
+
 def test_poverty_map_beats_the_national_rate_in_locations_it_has_not_seen(inputs, database):
     households = materialize(located_households(inputs).dropna(subset=["loc_id", "poor_300ln"]))
     households = households.withColumn("fold", F.pmod(F.xxhash64(*LOCATION_KEY), 3))
