@@ -1,5 +1,6 @@
 """Operators that turn raw pages, documents and conversations into training data.
 
-Operators find their input columns by name (`doc_id`, `text`, ...) and ignore all others, unless they
-say that they carry them along. Ids are labels: a repeated or null id never merges or drops rows.
+Operators find their input columns by name (`doc_id`, `text`, ...) and ignore all others, unless
+they say that they carry them along. Ids are labels: a repeated or null id never merges or drops
+rows.
 """

@@ -111,10 +111,10 @@ def format_conversations(
 ) -> DataFrame:
     """`conv_id`, `first_turn`, `text` and `loss_spans` of the formatted conversations.
 
-    A long conversation is formatted in parts by many tasks. Its text is that of its parts in order of
-    `first_turn`, and spans count code points within a part. Rows are ordered by `turn` with nulls
-    last, then by role and text. A null role or text is empty, a repeated row is a turn of its own,
-    and the rows without a `conv_id` form one conversation. No rows give none.
+    A long conversation is formatted in parts by many tasks. Its text is that of its parts in order
+    of `first_turn`, and spans count code points within a part. Rows are ordered by `turn` with
+    nulls last, then by role and text. A null role or text is empty, a repeated row is a turn of its
+    own, and the rows without a `conv_id` form one conversation. No rows give none.
     """
     template, escape = Template(chat_format.source, chat_format.constants), chat_format.escaper()
 
@@ -136,7 +136,9 @@ def format_conversations(
     conversation = Window.partitionBy("segment.conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("segment.number")))
     segments = turns.groupBy("segment").count()
-    segments = segments.select("segment", so_far - F.col("count"), F.sum("count").over(conversation))
+    segments = segments.select(
+        "segment", so_far - F.col("count"), F.sum("count").over(conversation)
+    )
     return (
         turns.join(segments.toDF(*place), "segment")
         .repartition("segment")
@@ -163,15 +165,17 @@ def _digest(conv_id: int | None, parts: Iterable[dict], turn_pattern: str) -> di
 
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = TAGGED_TURNS) -> DataFrame:
-    """Audit formatted conversations: counts and digests of the turns and of the text under the loss.
+    """Audit formatted conversations: counts and digests of their turns and their trained text.
 
-    Everything comes from the formatted text and its spans alone. A digest is sequential, so the parts
-    of a conversation stream through one task, one at a time.
+    Everything comes from the formatted text and its spans alone. A digest is sequential, so the
+    parts of a conversation stream through one task, one at a time.
     """
 
     def digests(batches: Batches) -> Batches:
         conversations = groupby(_rows(batches), itemgetter("conv_id"))
-        return _batches((_digest(*each, chat_format.turn_pattern) for each in conversations), DIGESTS)
+        return _batches(
+            (_digest(*each, chat_format.turn_pattern) for each in conversations), DIGESTS
+        )
 
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return in_order.mapInArrow(digests, from_arrow_schema(DIGESTS))

@@ -13,7 +13,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form header main nav section".split()
+    """article aside body center details dialog div fieldset footer form header main nav
+    section""".split()
 )
 TEXT_BLOCKS = HEADINGS | frozenset(
     """address blockquote caption dd dl dt figcaption figure hgroup hr legend li menu ol p pre

@@ -1,7 +1,7 @@
 """Main-text extraction by composite text density (Sun, Song and Liao, 2011).
 
-Articles have many characters per tag and few links. Every node gets a density that rewards this, and
-the sum of its children's densities. The node with the greatest sum holds the article. The least
+Articles have many characters per tag and few links. Every node gets a density that rewards this,
+and the sum of its children's densities. The node with the greatest sum holds the article. The least
 density on the path from there to the body is the threshold that further parts must reach.
 """
 
@@ -24,14 +24,15 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
     comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     recommended related replies reply respond share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    sponsored subscribe toolbar topbar""".split()
 )
 # Class names that describe the state or topic of an element, such as "has-sidebar" or "tag-ads".
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
@@ -89,15 +90,17 @@ class Page:
         return suspect and not (wraps_page and self.titles[node.index])
 
     def _drop_furniture(self) -> None:
-        """Empty what is declared as furniture, since comments or notices can be as dense as prose."""
-        dropped, in_article = [False] * len(self.nodes), [False] * len(self.nodes)
+        """Empty what is declared as furniture, since comments can be as dense as prose."""
+        dropped, in_article, in_code = ([False] * len(self.nodes) for _ in range(3))
         for node in self.nodes[1:]:
             at, above = node.index, node.parent.index
-            if node.tag:
+            if dropped[above]:
+                dropped[at], node.source = True, ""
+            elif node.tag:
                 in_article[at] = in_article[above] or node.tag in ("article", "main")
-                dropped[at] = dropped[above] or self._is_furniture(node, in_article[above])
-            elif dropped[above]:
-                node.source = ""
+                # In highlighted code, a class such as "comment" describes the code.
+                in_code[at] = in_code[above] or node.tag in ("code", "pre")
+                dropped[at] = not in_code[at] and self._is_furniture(node, in_article[above])
 
     def _density(self, at: int) -> float:
         """Characters per tag, weighted up as links make up less of the characters and the tags."""
@@ -113,7 +116,7 @@ class Page:
         return self.link_chars[node.index] > MAX_LINK_SHARE * self.chars[node.index]
 
     def _densest(self) -> list[Node]:
-        """For each node, the one in its subtree with the greatest density sum; the first of equals."""
+        """For each node, the first one in its subtree with the greatest density sum."""
         densest, sums = list(self.nodes), self.density_sum
         for node in self.nodes[:0:-1]:
             found, held = densest[node.index], densest[node.parent.index]
@@ -199,4 +202,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages of any length and depth are read whole. Every row is treated alone, so repeated rows stay.
     """
     text = F.arrow_udf(_main_texts, "string")(text_or_empty("html"))
-    return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("html")
+    return pages.withColumn("text", text).withColumn(
+        "n_chars", F.length("text").cast("long")
+    ).drop("html")

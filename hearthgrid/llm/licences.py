@@ -1,9 +1,10 @@
 """Finds licence notices with a trained paragraph classifier, using built-in Spark functions only.
 
-A multinomial logistic regression on word unigrams and bigrams gives every paragraph a probability for
-each family of licences and for `unknown`. Held-out examples calibrate its temperature and the odds of
-`unknown`. A prediction counts once the paragraph also resembles a template of the predicted family.
-The model is small and fixed, so it becomes part of the plan, and a scan needs no join or shuffle.
+A multinomial logistic regression on word unigrams and bigrams gives every paragraph a probability
+for each family of licences and for `unknown`. Held-out examples calibrate its temperature and the
+odds of `unknown`. A prediction counts once the paragraph also resembles a template of the predicted
+family. The model is small and fixed, so it becomes part of the plan, and a scan needs no join or
+shuffle.
 """
 
 import json
@@ -27,6 +28,7 @@ PARAGRAPH_BREAK = "\n"
 
 # The classifier is fitted on the notices and on at most this many paragraphs of the corpus.
 SAMPLE_PARAGRAPHS = 1_000
+DRAWS = 1 << 62
 # Sampled paragraphs count as `unknown` unless they match this, in which case they are not used.
 LEGAL_WORDS = r"(?i)licen|copyright|reserv|réserv|vorbehalt|permi|domain|commons|gpl|\bcc|propriet"
 HELD_OUT_EVERY = 4
@@ -54,7 +56,9 @@ def ngrams(text: Column) -> Column:
 
     def with_pairs(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.concat(words, F.transform(firsts, lambda w, i: F.concat(w, F.lit(" "), words[i + 1])))
+        return F.concat(
+            words, F.transform(firsts, lambda w, i: F.concat(w, F.lit(" "), words[i + 1]))
+        )
 
     spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return let(F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++"), 0), with_pairs)
@@ -75,7 +79,9 @@ def _softmax(logits: Column) -> Column:
     return let(let(logits, to_odds), normalise)
 
 
-def _calibrated(logits: Column, temperature: Column | float, unknown_shift: Column | float) -> Column:
+def _calibrated(
+    logits: Column, temperature: Column | float, unknown_shift: Column | float
+) -> Column:
     def adjust(logit: Column, position: Column) -> Column:
         return logit / temperature + F.when(position == 0, unknown_shift).otherwise(0.0)
 
@@ -84,7 +90,7 @@ def _calibrated(logits: Column, temperature: Column | float, unknown_shift: Colu
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """For each n-gram, most common first, one weight per class; and the templates of each family."""
+    """For each n-gram, most common first, one weight per class; and each family's templates."""
 
     vocabulary: list[str]
     weights: list[list[float]]
@@ -136,7 +142,9 @@ class LicenceModel:
 
 
 def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(_literal(rows, f"array<struct<{columns}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(_literal(rows, f"array<struct<{columns}>>"))
+    )
 
 
 def _notices() -> list[tuple[str, str]]:
@@ -154,12 +162,21 @@ def _notices() -> list[tuple[str, str]]:
 
 
 def _corpus_sample(docs: DataFrame, vocabulary: list[str], size: int) -> list[list[str]]:
-    """The known n-grams of one paragraph from each of the documents whose texts hash lowest."""
-    draw = F.xxhash64(text_or_empty())
+    """The known n-grams of one paragraph from each of the `size` rows that hash lowest.
+
+    A cut-off on the hash lets only about twice that many rows reach the sort.
+    """
+    draw = F.pmod(F.xxhash64("doc_id", text_or_empty()), DRAWS)
     paragraph = let(_paragraphs(), lambda each: each[F.pmod(draw, F.size(each)).cast("int")])
-    drawn = docs.select(F.xxhash64(draw, "doc_id").alias("draw"), paragraph.alias("paragraph"))
-    sample = drawn.orderBy("draw").limit(size).where(~F.col("paragraph").rlike(LEGAL_WORDS))
-    return [row[0] for row in sample.select(_known(ngrams(F.col("paragraph")), vocabulary)).collect()]
+    sample = (
+        docs.where(draw < 2.0 * size * DRAWS / max(docs.count(), 1))
+        .select(draw.alias("draw"), paragraph.alias("paragraph"))
+        .orderBy("draw")
+        .limit(size)
+        .where(~F.col("paragraph").rlike(LEGAL_WORDS))
+        .select(_known(ngrams(F.col("paragraph")), vocabulary))
+    )
+    return [known for (known,) in sample.collect()]
 
 
 def _examples(docs: DataFrame, sample_size: int) -> DataFrame:
@@ -168,11 +185,18 @@ def _examples(docs: DataFrame, sample_size: int) -> DataFrame:
     rows = [{"label": CLASSES.index(family), "text": text} for family, text in _notices()]
     notices = _table(spark, rows, "label int, text string").select("label", ngrams(F.col("text")))
     notices = notices.collect()
-    prose = _corpus_sample(docs, sorted({gram for _, grams in notices for gram in grams}), sample_size)
+    prose = _corpus_sample(
+        docs, sorted({gram for _, grams in notices for gram in grams}), sample_size
+    )
     embedded = [(label, grams + around) for (label, grams), around in zip(notices, cycle(prose))]
     examples = [
         {"label": label, "known": sorted(set(grams)), "held_out": number % HELD_OUT_EVERY == 1}
-        for group in (notices, embedded, [(0, grams) for grams in prose], [(0, [])] * len(CITATIONS))
+        for group in (
+            notices,
+            embedded,
+            [(0, grams) for grams in prose],
+            [(0, [])] * len(CITATIONS),
+        )
         for number, (label, grams) in enumerate(group)
     ]
     return materialize(_table(spark, examples, "label int, known array<string>, held_out boolean"))
@@ -181,7 +205,9 @@ def _examples(docs: DataFrame, sample_size: int) -> DataFrame:
 def _templates(spark: SparkSession) -> dict[str, list[list[str]]]:
     rows = [{"family": name, "texts": [*f.names, *f.passages]} for name, f in FAMILIES.items()]
     grams = F.transform("texts", lambda text: F.array_distinct(ngrams(text)))
-    return dict(_table(spark, rows, "family string, texts array<string>").select("family", grams).collect())
+    return dict(
+        _table(spark, rows, "family string, texts array<string>").select("family", grams).collect()
+    )
 
 
 def _calibrate(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
@@ -200,7 +226,7 @@ def _calibrate(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
 
 
 def fit_licence_model(docs: DataFrame, sample_size: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """Train on the known notices, with at most `sample_size` paragraphs of `docs` as plain prose."""
+    """Train on the known notices, with at most `sample_size` paragraphs of `docs` as prose."""
     examples = _examples(docs, sample_size)
     frequencies = examples.select(F.explode("known").alias("gram")).groupBy("gram").count()
     vocabulary = [row["gram"] for row in frequencies.orderBy(F.desc("count"), "gram").collect()]
@@ -233,4 +259,6 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
         return let(model.classify(paragraph), describe)
 
-    return docs.select("doc_id", F.array_compact(F.transform(_paragraphs(), notice)).alias("notices"))
+    return docs.select(
+        "doc_id", F.array_compact(F.transform(_paragraphs(), notice)).alias("notices")
+    )

@@ -76,7 +76,9 @@ def _sum_heads(heads: Sequence[tuple[Tokeniser, pa.Table]], batches: Batches) ->
                 values = np.append(head[name].to_numpy(), 0)[rows]
                 summed = summed.append_column(name, pa.array(stretch_sums(values[codes], offsets)))
             missed = np.flatnonzero((rows < 0)[codes])
-            tail = pa.ListArray.from_arrays(missed.searchsorted(offsets), vocabulary.take(codes[missed]))
+            tail = pa.ListArray.from_arrays(
+                missed.searchsorted(offsets), vocabulary.take(codes[missed])
+            )
             summed = summed.append_column(f"tail_{number}", tail)
         yield summed
 

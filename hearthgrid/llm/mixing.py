@@ -1,9 +1,9 @@
 """Logistic context mixing of bit predictors (Mahoney, 2005), as a task runs it on one shard.
 
-A *gram* is a byte with the bytes before it, packed into a number with the last byte lowest. For each
-bit of that byte, one predictor per order looks up the hash of its context: so many earlier bytes and
-the earlier bits. A mixer weighs their log odds, with weights that a gate selects and that are learnt
-online. An adaptive probability map then refines the result.
+A *gram* is a byte with the bytes before it, packed into a number with the last byte lowest. For
+each bit of that byte, one predictor per order looks up the hash of its context: so many earlier
+bytes and the earlier bits. A mixer weighs their log odds, with weights that a gate selects and that
+are learnt online. An adaptive probability map then refines the result.
 """
 
 from collections.abc import Mapping
@@ -57,7 +57,7 @@ def _bit_counts(grams: Grams, source: Grams, order: int) -> tuple[np.ndarray, np
 
 
 class Evidence(NamedTuple):
-    """For each bit: the predictors' log odds, the mixer's gate, the map's context, and its value."""
+    """For each bit: the predictors' log odds, the mixer's gate, the map's context, its value."""
 
     inputs: np.ndarray
     gates: np.ndarray
@@ -98,7 +98,7 @@ def initial_parameters() -> np.ndarray:
 
 
 def _layers(parameters: np.ndarray, evidence: Evidence) -> list[tuple[np.ndarray, ...]]:
-    """For the mixer and then the map: the parameters used, their factors, and the log odds of a one.
+    """For the mixer and the map: the parameters used, their factors, and the log odds of a one.
 
     The map adds a correction that is interpolated between knots at whole log odds.
     """

@@ -1,7 +1,7 @@
-"""The search that a task runs on one shard of vectors: an M-tree (Ciaccia, Patella and Zezula, 1997).
+"""What a task searches one shard of vectors with: an M-tree (Ciaccia, Patella and Zezula, 1997).
 
-An inner product is no metric. One more coordinate gives all vectors the same length, and is zero for
-queries. The nearest vectors in that space are exactly those with the highest inner products.
+An inner product is no metric. One more coordinate gives all vectors the same length, and is zero
+for queries. The nearest vectors in that space are exactly those with the highest inner products.
 """
 
 import heapq
@@ -106,14 +106,17 @@ class MTree:
     def search(self, queries: np.ndarray, k: int, query_ids: np.ndarray, ids: np.ndarray) -> Best:
         """Each query's best rows among those with another id, visiting the nearest pages first.
 
-        The queries share one queue, so that a page is read once for all that can still gain from it.
+        The queries share one queue, so that a page is read once for all that can still gain from
+        it.
         """
         best = Best(len(queries), k, len(self.vectors), self.vectors.dtype)
         lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
         slack, reach = SLACK * (lengths + self.length), np.full(len(queries), np.inf)
 
         def to_distances(scores: np.ndarray, active: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(lengths[active, None] ** 2 + self.length**2 - 2.0 * scores, 0))
+            return np.sqrt(
+                np.maximum(lengths[active, None] ** 2 + self.length**2 - 2.0 * scores, 0)
+            )
 
         everyone, tickets = np.arange(len(queries)), count()
         to_root = to_distances(self._scores(queries, lengths, self.root.rows), everyone)[:, 0]
@@ -138,10 +141,13 @@ class MTree:
             distances = to_distances(scores, active)
             nearest = distances.argmin(axis=1)
             for column, entry in enumerate(entries):
-                child, radius, to_child = page.children[entry], page.radii[entry], distances[:, column]
+                child, radius = page.children[entry], page.radii[entry]
+                to_child = distances[:, column]
                 # Queries for which another child is nearer wait, since that may rule this one out.
                 for waits, group in enumerate((nearest == column, nearest != column)):
                     if (group := group & (to_child - radius <= reach[active])).any():
                         priority = max(to_child[group].min() - radius, 0), waits, next(tickets)
-                        heapq.heappush(queue, (*priority, child, radius, active[group], to_child[group]))
+                        heapq.heappush(
+                            queue, (*priority, child, radius, active[group], to_child[group])
+                        )
         return best

@@ -54,7 +54,13 @@ FAMILIES = {
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "3-clause BSD license", "BSD-style license"),
+        (
+            "BSD License",
+            "BSD-3-Clause",
+            "BSD-2-Clause",
+            "3-clause BSD license",
+            "BSD-style license",
+        ),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",

@@ -1,7 +1,8 @@
 """Plans a packing from the histogram of lengths alone, so its cost ignores the corpus's size.
 
-The method is non-negative least-squares histogram packing (Krell, Kosec, Perez and Fitzgibbon, 2021).
-A pattern lists the lengths that share a sequence, and a plan says how often each pattern is used.
+The method is non-negative least-squares histogram packing (Krell, Kosec, Perez and Fitzgibbon,
+2021). A pattern lists the lengths that share a sequence, and a plan says how often each pattern is
+used.
 """
 
 from bisect import bisect_left, insort

@@ -1,8 +1,9 @@
 """Finds and removes personal data, along with the terms that would give it away.
 
-Patterns find the identifiers, which are the protected entities. Hiding one is not enough if the words
-around it point to it all the same. Following Sánchez and Batet (2016), a term `t` discloses an entity
-`c` if their pointwise mutual information reaches a share of the entity's information content:
+Patterns find the identifiers, which are the protected entities. Hiding one is not enough if the
+words around it point to it all the same. Following Sánchez and Batet (2016), a term `t` discloses
+an entity `c` if their pointwise mutual information reaches a share of the entity's information
+content:
 
     log(p(c, t) / (p(c) p(t))) >= -log(p(c)) / strictness
 
@@ -195,7 +196,9 @@ def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:
         .withColumn("spans", identifier_spans(F.col("text")))
     )
     disclosing = materialize(_disclosing(texts, carriers, rule))
-    telling_stems = disclosing.select("digest", F.col("clue").alias("stem"), F.lit(REMOVED).alias("gone"))
+    telling_stems = disclosing.select(
+        "digest", F.col("clue").alias("stem"), F.lit(REMOVED).alias("gone")
+    )
     replacements = (
         disclosing.withColumn("stem", _stem(F.col("clue"), rule))
         .join(telling_stems, ["digest", "stem"], "left")
@@ -214,7 +217,9 @@ def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:
 def _with_spans(docs: DataFrame, rule: Disclosure) -> DataFrame:
     """Each input `row`, packed so that no name of it can clash, with its sorted `spans`."""
     digest = F.unhex(F.sha2(text_or_empty(), 256))
-    texts = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"), digest.alias("digest"))
+    texts = docs.select(
+        F.struct("*").alias("row"), text_or_empty().alias("text"), digest.alias("digest")
+    )
     terms = broadcast_if_small(materialize(_term_spans(texts, rule)), 80 * (F.size("terms") + 1))
     spans = F.concat(identifier_spans(F.col("text")), F.coalesce("terms", _no_spans()))
     return texts.join(terms, "digest", "left").select("row", F.sort_array(spans).alias("spans"))
@@ -232,10 +237,12 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
 def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """The same rows and columns, with every span of `find_personal_data` replaced in `text`.
 
-    A row without spans stays exactly as it is, null text included. In the others, a column `n_chars`
-    is brought up to date.
+    A row without spans stays exactly as it is, null text included. In the others, a column
+    `n_chars` is brought up to date.
     """
-    rewritten = _with_spans(docs, rule).withColumn("text", replace_spans(F.col("row.text"), F.col("spans")))
+    rewritten = _with_spans(docs, rule).withColumn(
+        "text", replace_spans(F.col("row.text"), F.col("spans"))
+    )
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     return rewritten.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

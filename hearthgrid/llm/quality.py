@@ -84,7 +84,9 @@ def _measure_slice(texts: pa.Array) -> pa.StructArray:
     columns = [
         np.diff(offsets),
         stretch_sums(pc.utf8_length(vocabulary).to_numpy()[codes], offsets),
-        np.diff(np.flatnonzero(np.isin(range(256), list(SYMBOLS))[data]).searchsorted(byte_offsets)),
+        np.diff(
+            np.flatnonzero(np.isin(range(256), list(SYMBOLS))[data]).searchsorted(byte_offsets)
+        ),
         [_duplicate_lines(text) for text in raw],
         [_repeated_words(codes[start:stop], len(vocabulary)) for start, stop in pairwise(offsets)],
         [ratio(text) for text in raw],

@@ -19,7 +19,7 @@ FANOUT = 16
 
 
 class RTree:
-    """A packed R-tree, in which node `i` has the children from `i * FANOUT` on in the next level."""
+    """A packed R-tree, in which the children of node `i` start at `i * FANOUT` one level down."""
 
     def __init__(self, points: np.ndarray):
         self.order = self._tile(points, np.arange(len(points)))
@@ -96,8 +96,10 @@ class Block:
         return (self.sizes[row] + self.sizes[others] - differing) // 2
 
     def partners(self, row: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the wanted and indexed sets that are similar to one, and their Jaccard indices."""
-        found = self.indexed[self.tree.search(self.queries[row], self.percent, wanted[self.indexed])]
+        """The wanted and indexed sets that are similar to one, and their Jaccard indices."""
+        found = self.indexed[
+            self.tree.search(self.queries[row], self.percent, wanted[self.indexed])
+        ]
         overlaps = self._overlaps(row, found)
         unions = self.sizes[row] + self.sizes[found] - overlaps
         similar = 100 * overlaps >= self.percent * unions

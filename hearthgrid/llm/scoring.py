@@ -1,10 +1,10 @@
 """Scores documents with a context-mixing language model that is trained on the corpus itself.
 
-The model codes the bytes of a text's lower-cased words, with one space between words and a line feed
-for the end. A byte's code length depends only on its gram, so each distinct gram is evaluated once.
-Grams are sharded by the last bytes of their context, which gives a task all counts for its long
-contexts. The number of shards grows with the corpus, and so does the model: no count is dropped, and
-no table fills up. Only the mixer's few thousand parameters are averaged across shards.
+The model codes the bytes of a text's lower-cased words, with one space between words and a line
+feed for the end. A byte's code length depends only on its gram, so each distinct gram is evaluated
+once. Grams are sharded by the last bytes of their context, which gives a task all counts for its
+long contexts. The number of shards grows with the corpus, and so does the model: no count is
+dropped, and no table fills up. Only the mixer's few thousand parameters are averaged across shards.
 """
 
 import math
@@ -44,7 +44,7 @@ def words_and_end(texts: pa.Array) -> Words:
 
 
 def byte_grams(texts: pa.Array) -> Words:
-    """The gram of every byte that the model codes. A text is preceded by ends, not by other texts."""
+    """The gram of every byte that the model codes. Ends precede a text, not other texts."""
     lists = word_lists(pc.ascii_lower(texts))
     data, offsets = raw_bytes(pc.binary_join(lists, pa.scalar(" ", lists.type.value_type)))
     after_each = np.repeat(offsets[1:], 8)
@@ -57,7 +57,7 @@ def byte_grams(texts: pa.Array) -> Words:
 
 
 def _sharded(grams: DataFrame, grams_per_shard: int) -> DataFrame:
-    """The grams by `shard`, and with them the corpus-wide counts of each short `order` they need."""
+    """The grams by `shard`, with the corpus-wide counts of each short `order` they need."""
     n_shards = grams.count() // grams_per_shard + 1
     context = F.shiftright("token", 8)
     shard = F.pmod(F.xxhash64(context % 256**SHARD_ORDER), F.lit(n_shards))
@@ -66,7 +66,8 @@ def _sharded(grams: DataFrame, grams_per_shard: int) -> DataFrame:
         F.struct(F.lit(order).alias("order"), (F.col("token") % 256 ** (order + 1)).alias("token"))
         for order in range(SHARD_ORDER)
     )
-    short = grams.select("shard", "count", F.inline(F.array(*shortened))).withColumn("context", context)
+    short = grams.select("shard", "count", F.inline(F.array(*shortened)))
+    short = short.withColumn("context", context)
     totals = short.groupBy("order", "context", "token").agg(F.sum("count").alias("count"))
     needed = short.select("shard", "order", "context").distinct().join(totals, ["order", "context"])
     return grams.unionByName(needed.drop("context"))
@@ -97,7 +98,8 @@ def gram_code_lengths(grams: DataFrame, grams_per_shard: int = GRAMS_PER_SHARD)
 
     In each round all shards learn from the same start, and their parameters are averaged by use.
     """
-    shards = spread(materialize(_sharded(grams, grams_per_shard)), "shard").sortWithinPartitions("shard")
+    stored = materialize(_sharded(grams, grams_per_shard))
+    shards = spread(stored, "shard").sortWithinPartitions("shard")
     parameters = mixing.initial_parameters()
     mean = F.sum(F.col("value") * F.col("use")) / F.sum("use")
     for _ in range(ROUNDS):
@@ -105,7 +107,9 @@ def gram_code_lengths(grams: DataFrame, grams_per_shard: int = GRAMS_PER_SHARD)
         learnt = shards.mapInArrow(task, "index long, value double, use double")
         for index, value in learnt.groupBy("index").agg(mean.cast("float")).collect():
             parameters[index] = value
-    return shards.mapInArrow(partial(_code_shards, parameters), "token long, count long, bits double")
+    return shards.mapInArrow(
+        partial(_code_shards, parameters), "token long, count long, bits double"
+    )
 
 
 def score_documents(
@@ -116,11 +120,12 @@ def score_documents(
 ) -> DataFrame:
     """Score every row with a model of all rows for which `held_out` is not true.
 
-    `score` is the log10 probability of the text under the mixing model, and `bits_per_byte` the same
-    as a rate. `base_score` is its log10 probability under add-one word frequencies, for comparison.
-    `n_tokens` counts the words and the end, `n_known` those seen in training, and `train_tokens` all
-    tokens of the training texts. A null or empty text is its end alone. Repeated rows count each
-    time and get equal scores. Without training rows every byte costs eight bits. No rows give none.
+    `score` is the log10 probability of the text under the mixing model, and `bits_per_byte` the
+    same as a rate. `base_score` is its log10 probability under add-one word frequencies, for
+    comparison. `n_tokens` counts the words and the end, `n_known` those seen in training, and
+    `train_tokens` all tokens of the training texts. A null or empty text is its end alone. Repeated
+    rows count each time and get equal scores. Without training rows every byte costs eight bits. No
+    rows give none.
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select("doc_id", held_out, text_or_empty().alias("text"))

@@ -57,11 +57,12 @@ def top_k(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest inner products.
 
-    Both tables have `vec_id` and `embedding`. A query never finds a row with its own id, and ties go
-    to the smaller id. Scores are exact longs if both tables hold integers, and doubles otherwise.
-    Rows with a null id or vector, or with a null or infinite component, take no part. Short vectors
-    are padded with zeros. A repeated candidate counts each time, while a repeated query is answered
-    once. With fewer than `k` candidates all are returned, and an empty table gives no rows.
+    Both tables have `vec_id` and `embedding`. A query never finds a row with its own id, and ties
+    go to the smaller id. Scores are exact longs if both tables hold integers, and doubles
+    otherwise. Rows with a null id or vector, or with a null or infinite component, take no part.
+    Short vectors are padded with zeros. A repeated candidate counts each time, while a repeated
+    query is answered once. With fewer than `k` candidates all are returned, and an empty table
+    gives no rows.
 
     A task holds one block of queries and one shard, and sends on `k` rows for each query.
     """
@@ -84,12 +85,16 @@ def top_k(
     n_tiles = n_blocks * n_shards
     block_start = F.pmod("hash", F.lit(n_blocks)) * n_shards
     query_tiles = F.sequence(block_start, block_start + n_shards - 1)
-    shard_tiles = F.sequence(F.pmod("hash", F.lit(n_shards)), F.lit(n_tiles - 1), F.lit(n_shards))
+    # With the partition in the hash, not even a row that is repeated very often overfills a shard.
+    shard = F.pmod(F.xxhash64("hash", "partition"), F.lit(n_shards))
+    shard_tiles = F.sequence(shard, F.lit(n_tiles - 1), F.lit(n_shards))
+    candidates = candidates.withColumn("partition", F.spark_partition_id())
+    sharded = candidates.withColumn("tile", F.explode(shard_tiles))
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     columns = f"query_id long, query_hash long, vec_id long, score {number}"
     return (
         queries.withColumn("tile", F.explode(query_tiles))
-        .union(candidates.withColumn("tile", F.explode(shard_tiles)))
+        .union(sharded.drop("partition"))
         .repartitionById(n_tiles, F.col("tile").cast("int"))
         .sortWithinPartitions("tile", "id")
         .mapInArrow(partial(_search_tiles, k), columns)

@@ -28,7 +28,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(bound: Column) -> Column:
         def add_chunk(done: Column, start: Column) -> Column:
-            chunk = F.aggregate(F.slice(bound, start, SCAN_CHUNK), F.array(last(last(done))), extend)
+            chunk = F.aggregate(
+                F.slice(bound, start, SCAN_CHUNK), F.array(last(last(done))), extend
+            )
             return F.array_append(done, F.slice(chunk, 2, SCAN_CHUNK))
 
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), F.lit(SCAN_CHUNK))
@@ -47,7 +49,9 @@ def matches(text: Column, pattern: str) -> Column:
         def spans(ends: Column) -> Column:
             def span(value: Column, i: Column) -> Column:
                 start = ends[i + 1] - F.length(value)
-                return F.struct(value.alias("value"), start.alias("start"), ends[i + 1].alias("end"))
+                return F.struct(
+                    value.alias("value"), start.alias("start"), ends[i + 1].alias("end")
+                )
 
             return F.transform(values, span)
 
@@ -57,7 +61,9 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.struct(values.alias("values"), F.split(text, pattern).alias("gaps")), locate)
 
 
-def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slicer(
+    text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]
+) -> Column:
     """Give `body` a function from a start and an end to that part of the text.
 
     `substring` would walk the text from its beginning each time, which fixed-width bytes avoid.
@@ -74,7 +80,7 @@ def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """Put the `replacement` in place of each span of a sorted array. Overlapping spans become one."""
+    """Put its `replacement` in place of each sorted span. Overlapping spans become one."""
 
     def rewrite(covered: Column) -> Column:
         def join(part: Callable[[Column, Column], Column]) -> Column:

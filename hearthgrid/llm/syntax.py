@@ -1,9 +1,10 @@
-"""The syntax of chat templates: a small, sandboxed subset of the usual `{{ }}` and `{% %}` language.
+"""The syntax of chat templates: a sandboxed subset of the usual `{{ }}` and `{% %}` language.
 
-Statements are `if`, `elif`, `else`, `set`, `for ... in messages` and `generation`, each block closed
-by its `end` tag. A `-` inside a tag's bracket trims the white space beside it, and `{# #}` is a
-comment. Expressions have literals, variables, `a.b` or `a['b']`, the `OPERATORS` and the `FILTERS`.
-There are no calls, and a field is a key of a plain mapping, so no Python object can be reached.
+Statements are `if`, `elif`, `else`, `set`, `for ... in messages` and `generation`, each block
+closed by its `end` tag. A `-` inside a tag's bracket trims the white space beside it, and `{# #}`
+is a comment. Expressions have literals, variables, `a.b` or `a['b']`, the `OPERATORS` and the
+`FILTERS`. There are no calls, and a field is a key of a plain mapping, so no Python object can be
+reached.
 """
 
 import re
@@ -14,7 +15,7 @@ from hearthgrid.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Binary operators, from the loosest to the tightest. `not` stands between `and` and the comparisons.
+# Binary operators, from loosest to tightest. `not` stands between `and` and the comparisons.
 OPERATORS = (("or",), ("and",), ("==", "!=", "<", "<=", ">", ">=", "in"), ("+", "-", "~"), ("%",))
 NOT_LEVEL = 2
 FILTERS = ("capitalize", "length", "lower", "trim", "upper")

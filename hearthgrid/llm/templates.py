@@ -50,7 +50,7 @@ OPERATIONS = {
 
 
 def fold_expression(node: Expression, known: Mapping[str, Expression]) -> Expression:
-    """Compute what can be, given each variable's constant, or the variable itself if it has none."""
+    """Compute what can be, given each variable's constant, or else the variable itself."""
     match node:
         case Variable(name):
             if name not in known:
@@ -80,7 +80,9 @@ def _fold_statement(node: Statement, known: dict[str, Expression]) -> list[State
         case Generation(body):
             return [Generation(fold(body, known))]
         case Loop(name, body):
-            return [Loop(name, fold(body, known | {name: Variable(name), "loop": Variable("loop")}))]
+            return [
+                Loop(name, fold(body, known | {name: Variable(name), "loop": Variable("loop")}))
+            ]
         case Branch(condition, then, otherwise):
             condition = fold_expression(condition, known)
             if isinstance(condition, Constant):

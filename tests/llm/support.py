@@ -12,7 +12,9 @@ from hearthgrid.sources.tables import local_table
 
 SYLLABLES = "an ar be ca de en er ha in ing le ly ma ne on or re st ta th ti tion un ve".split()
 _spelling = random.Random(0)
-VOCABULARY = ["".join(_spelling.choices(SYLLABLES, k=1 + len(str(i)) // 2 + i % 2)) for i in range(3000)]
+VOCABULARY = [
+    "".join(_spelling.choices(SYLLABLES, k=1 + len(str(i)) // 2 + i % 2)) for i in range(3000)
+]
 FREQUENCIES = [1 / (rank + 3) for rank in range(len(VOCABULARY))]
 
 

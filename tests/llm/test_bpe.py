@@ -21,7 +21,16 @@ from tests.compare import assert_rows
 from tests.llm.support import documents, prose
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-ODD_PARTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "ΟΔΟΣ", "e\u0301"]
+ODD_PARTS = [
+    "<|endoftext|>",
+    "<|startoftext|>",
+    "<|ENDOFTEXT|>",
+    "</w>",
+    "'s",
+    "'LL",
+    "ΟΔΟΣ",
+    "e\u0301",
+]
 ODD_PARTS += ["the", "ing", "  ", "\r\n", *" \n\t\x00\x1c\x85\xa0\xad\u2028İßÀ×½9.!a😀語"]
 
 
@@ -36,19 +45,26 @@ def assert_like_the_library(name, texts):
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     ids = codec.encode(pa.array(texts))
     assert [np.frombuffer(each, ID_TYPE).tolist() for each in ids.to_pylist()] == expected
-    assert codec.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert codec.decode(ids).to_pylist() == library.decode_batch(
+        expected, skip_special_tokens=False
+    )
 
 
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 @settings(deadline=None, max_examples=100)
-@given(st.lists(st.lists(st.sampled_from(ODD_PARTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(ODD_PARTS) | st.text(max_size=4)).map("".join), min_size=1)
+)
 def test_any_text_is_coded_as_the_library_does(name, texts):
     assert_like_the_library(name, texts)
 
 
 @pytest.mark.parametrize("name", [WORD_ENDS, BYTE_LEVEL])
 def test_long_fragments_and_every_latin_character_are_coded_as_the_library_does(name):
-    runs = ["a" * n for n in (31, 32, 33, 34, 20_001)] + [prose(1, 900).replace(" ", ""), "=-" * 500]
+    runs = ["a" * n for n in (31, 32, 33, 34, 20_001)] + [
+        prose(1, 900).replace(" ", ""),
+        "=-" * 500,
+    ]
     assert_like_the_library(name, runs + [f"a{chr(c)}b {chr(c)}1 .{chr(c)}" for c in range(0x250)])
 
 
@@ -81,7 +97,13 @@ def test_odd_rows_survive_a_round_trip(spark):
 def test_query_digests_what_the_library_gives(spark, folder):
     _, library = both(WORD_ENDS)
     docs, expected = pq.read_table(f"{folder}/documents.parquet").to_pydict(), []
-    for doc_id, each in zip(docs["doc_id"], library.encode_batch(docs["text"], add_special_tokens=False)):
-        values = np.array(each.ids, ID_TYPE), library.decode(each.ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(each), *(hashlib.sha256(value).hexdigest() for value in values)))
+    for doc_id, each in zip(
+        docs["doc_id"], library.encode_batch(docs["text"], add_special_tokens=False)
+    ):
+        values = np.array(each.ids, ID_TYPE), library.decode(
+            each.ids, skip_special_tokens=False
+        ).encode()
+        expected.append(
+            (doc_id, len(each), *(hashlib.sha256(value).hexdigest() for value in values))
+        )
     assert_rows(token_digests(spark, folder), expected)

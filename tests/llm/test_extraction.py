@@ -22,7 +22,9 @@ HEADED = f"<h1>{TITLE}</h1>{BODY}"
 MENU = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 2)}</a>' for i in range(8)) + "</ul>"
 NOTE = prose(4, 25)
 LONG_COMMENTS = "".join(f"<article><p>{prose(i, 200)}</p></article>" for i in range(5, 11))
-BARE_COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{prose(i, 30)}</p></div>' for i in range(3))
+BARE_COMMENTS = "".join(
+    f'<div><a href="/u">reader</a><p>{prose(i, 30)}</p></div>' for i in range(3)
+)
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{HEADED}</article>
@@ -32,7 +34,7 @@ LAYOUTS = {
     "meaningless names": f"""<div class=k1>{MENU}</div><div class=k2><div class=k3>{HEADED}</div>
         <h2>Responses</h2><div class=k4>{BARE_COMMENTS}</div></div><p class=k5>{NOTE}</p>""",
     "layout table": f"<table><tr><td>{MENU}<td>{HEADED}<td>{NOTE}<tr><td>{NOTE}</table>",
-    "longer comments": f'<div class="post">{HEADED}</div><div id="commentList">{LONG_COMMENTS}</div>',
+    "longer comments": f"<div class=post>{HEADED}</div><div id=commentList>{LONG_COMMENTS}</div>",
     "title apart": f"<div>{MENU}</div><div><div><h1>{TITLE}</h1></div><div>{BODY}</div></div>",
     "own header": f"<article><header><h1>{TITLE}</h1></header><div>{BODY}</div></article>",
     "split by an advert": f"""<div>{MENU}</div><div><h1>{TITLE}</h1>
@@ -45,7 +47,8 @@ LAYOUTS = {
     "misleading wrappers": f"""<body class="sidebar-left"><form><div class="page has-sidebar">
         {MENU}<div class="entry comments-open">{HEADED}</div></div></form>""",
     "line breaks": f"<div>{MENU}</div><div>{TITLE}<br>{A}<br><br>{SHORT}<br/>{B}<br>{C}</div>",
-    "list": f"<div>{MENU}</div><div><h1>{TITLE}</h1><ol><li>{A}<li>{SHORT}<li>{B}<li>{C}</ol></div>",
+    "list": f"""<div>{MENU}</div>
+        <div><h1>{TITLE}</h1><ol><li>{A}<li>{SHORT}<li>{B}<li>{C}</ol></div>""",
     "bare": HEADED,
 }
 
@@ -64,15 +67,21 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
         ("<p>a</span></div>b<p><b>c<p>d<img src='x", "ab\nc\nd"),
         ("<svg/>a<svg><text>b</text></svg>", "a"),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
+        ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
         (f"<nav>{MENU}</nav><footer>{NOTE}</footer>", ""),
     ],
-    ids=["space", "references", "raw text", "unclosed", "drawings", "long numbers", "no article"],
+    ids=[
+        "space", "references", "raw text", "unclosed", "drawings", "numbers", "code", "no article"
+    ],
 )
 def test_markup_is_read_as_a_browser_reads_it(page, text):
     assert Page(page).text() == text
 
 
-@given(st.lists(st.sampled_from(["<a href=x>", "</a>", "<p>", "<div>", "</div>", "<td>", "ab", *"<>=\"&/ "])))
+SCRAPS = ["<a href=x>", "</a>", "<p>", "<div>", "</div>", "<td>", "ab", *'<>="&/ ']
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = Page("".join(parts)).text()
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

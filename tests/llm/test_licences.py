@@ -10,7 +10,7 @@ from tests.llm.support import by_id, documents, numbered, prose
 
 HELD_OUT = {
     "Our tools come to you under the MIT licence, so feel free to fork them.": "MIT",
-    "The ASF licenses this file to you under the Apache License, Version 2.0 (the License).": "Apache",
+    "We license this file to you under the Apache License, Version 2.0 (the License).": "Apache",
     "This program is covered by the GNU General Public License v2 or later.": "GPL",
     "The library may be used according to the GNU Lesser General Public License.": "LGPL",
     "Server code: GNU Affero General Public License, either version 3 or later.": "AGPL",
@@ -59,9 +59,11 @@ def test_unseen_wordings_are_classified_and_lookalikes_stay_unknown(spark, model
 
 
 def test_every_paragraph_of_every_row_is_scanned_in_one_native_pass(spark, model):
-    long = "\n".join(["All rights reserved.", *(prose(i, 9) for i in range(3000)), "", "MIT License"])
-    docs = documents(spark, [(1, long), (1, long), (None, None), (3, "")]).withColumn("notices", F.lit(1))
-    scanned = scan_licences(docs, model)
+    long = "\n".join(
+        ["All rights reserved.", *(prose(i, 9) for i in range(3000)), "", "MIT License"]
+    )
+    docs = documents(spark, [(1, long), (1, long), (None, None), (3, "")])
+    scanned = scan_licences(docs.withColumn("notices", F.lit(1)), model)
     both = [(0, "proprietary"), (3002, "MIT")]
     assert sorted(map(confirmed, scanned.collect())) == [[], [], both, both]
     plan = scanned._jdf.queryExecution().executedPlan().toString()

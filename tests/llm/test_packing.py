@@ -35,20 +35,30 @@ def sequence_lengths(placed):
 
 def test_patterns_are_all_ways_to_fill_a_sequence_with_up_to_three_present_lengths():
     patterns = full_patterns(np.array([0, 1, 1, 1, 1, 0, 1]))
-    assert sorted(patterns.T.tolist()) == [[2, 2, 2], [3, 2, 1], [3, 3, 0], [4, 1, 1], [4, 2, 0], [6, 0, 0]]
+    assert sorted(patterns.T.tolist()) == [
+        [2, 2, 2],
+        [3, 2, 1],
+        [3, 3, 0],
+        [4, 1, 1],
+        [4, 2, 0],
+        [6, 0, 0],
+    ]
 
 
 def test_the_fit_recovers_the_repeats_that_made_a_histogram():
     histogram = np.bincount([7, 3] * 500 + [4, 4, 2] * 200, minlength=11)
     patterns = full_patterns(histogram)
-    repeats = dict(zip(map(tuple, patterns.T.tolist()), fit_repeats(patterns, histogram, steps=5_000)))
+    repeats = dict(
+        zip(map(tuple, patterns.T.tolist()), fit_repeats(patterns, histogram, steps=5_000))
+    )
     assert repeats == pytest.approx({(7, 3, 0): 500, (4, 4, 2): 200, (4, 3, 3): 0}, abs=1)
 
 
 def test_patterns_beat_best_fit_where_greed_misleads():
     histogram = np.bincount([45, 28, 27] * 6_000, minlength=101)
     fitted, residual = plan_packing(histogram)
-    assert fitted.total() + residual.total() <= 6_030 < 7_000 <= best_fit(histogram.tolist()).total()
+    assert fitted.total() + residual.total() <= 6_030
+    assert best_fit(histogram.tolist()).total() >= 7_000
 
 
 @settings(deadline=None, max_examples=60)
@@ -66,15 +76,23 @@ def test_a_plan_holds_exactly_the_histogram(counts):
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     rows = [(1, None), (2, []), (3, [5] * 7), (4, [6] * 8), (None, [7, 8]), (6, range(1, 3000))]
     rows += [(7, [9, 9])] * 300
-    encoded = local_table(spark, [(i, packed(ids) if ids is not None else None) for i, ids in rows], "doc_id long, ids binary")
+    encoded = local_table(
+        spark,
+        [(i, packed(ids) if ids is not None else None) for i, ids in rows],
+        "doc_id long, ids binary",
+    )
     clashing = {name: F.lit(-1) for name in ("salt", "rank", "first", "offset")}
     placed = pack(cut_pieces(encoded, capacity=8).withColumns(clashing), capacity=8)
-    pieces, sequences = placed.collect(), dict(assemble_sequences(placed).select("sequence_id", "ids").collect())
+    pieces, sequences = placed.collect(), dict(
+        assemble_sequences(placed).select("sequence_id", "ids").collect()
+    )
 
     assert max(sequence_lengths(pieces)) == 8 and {row.salt for row in pieces} == {-1}
     assert all(sequences[p.sequence_id][4 * p.offset :].startswith(p.ids) for p in pieces)
     closed = [(doc_id, [*(ids or []), 0]) for doc_id, ids in rows]
-    expected = [(i, at, packed(ids[at : at + 8])) for i, ids in closed for at in range(0, len(ids), 8)]
+    expected = [
+        (i, at, packed(ids[at : at + 8])) for i, ids in closed for at in range(0, len(ids), 8)
+    ]
     assert Counter((row.doc_id, row.start, row.ids) for row in pieces) == Counter(expected)
 
 
@@ -87,7 +105,9 @@ def test_no_pieces_give_no_rows_and_impossible_lengths_are_refused(spark):
 def test_query_packs_the_librarys_ids_within_half_a_percent_of_the_least_possible(spark, folder):
     library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY_FILE}")
     docs, expected = pq.read_table(f"{folder}/documents.parquet").to_pydict(), []
-    for doc_id, each in zip(docs["doc_id"], library.encode_batch(docs["text"], add_special_tokens=False)):
+    for doc_id, each in zip(
+        docs["doc_id"], library.encode_batch(docs["text"], add_special_tokens=False)
+    ):
         for piece, start in enumerate(range(0, len(each) + 1, 2048)):
             ids = [*each.ids, 0][start : start + 2048]
             expected.append((doc_id, piece, start, len(ids), zlib.crc32(packed(ids))))

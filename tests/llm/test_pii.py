@@ -42,7 +42,9 @@ def plain_spans(text):
 
 
 def spans_and_rewritten(spark, texts):
-    found = numbered(spark, texts).withColumn("spans", F.sort_array(pii.identifier_spans(F.col("text"))))
+    found = numbered(spark, texts).withColumn(
+        "spans", F.sort_array(pii.identifier_spans(F.col("text")))
+    )
     rows = found.select("doc_id", "spans", replace_spans(F.col("text"), F.col("spans"))).collect()
     return [([(s.kind, s.start, s.end) for s in spans], text) for _, spans, text in sorted(rows)]
 
@@ -52,7 +54,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
     parts = ["a@b.co", "4111 1111 1111 1111", "10.0.0.255", "+1 (555) 010-0199", "007", "256"]
     parts += [*"ab_@.+- (19\n😀é\ufeff"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
-    assert [spans for spans, _ in spans_and_rewritten(spark, texts)] == list(map(plain_spans, texts))
+    found = [spans for spans, _ in spans_and_rewritten(spark, texts)]
+    assert found == list(map(plain_spans, texts))
 
 
 def test_overlapping_spans_are_replaced_as_one_and_the_rest_is_untouched(spark):
@@ -82,7 +85,12 @@ def corpus(spark):
         "",
         *(f"{common} {prose(i, 30)}" for i in range(300)),
     ]
-    extra = {"n_chars": F.lit(-1).cast("long"), "spans": F.lit("x"), "row": F.lit(1), "a.b": F.lit(2)}
+    extra = {
+        "n_chars": F.lit(-1).cast("long"),
+        "spans": F.lit("x"),
+        "row": F.lit(1),
+        "a.b": F.lit(2),
+    }
     return numbered(spark, texts).withColumns(extra), texts
 
 

@@ -17,7 +17,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     copies = [(60, clean[3]), (61, f"{clean[30]} and more"), (5, clean[5])]
     private = f"{prose(70, 80)} kim@example.org {prose(71, 80)}"
     docs = documents(spark, [*clean.items(), *junk, *copies, (70, private)])
-    docs = docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    docs = docs.withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    )
 
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:

@@ -29,7 +29,9 @@ def test_word_statistics_of_odd_texts(spark):
     expected = [(0, 0, 0, 0, 0), (0, 0, 0, 0, 0), (7, 12, 3, 1, 6), (4, 4, 0, 0, 4)]
     expected += [(7, 7, 0, 0, 6), (6, 6, 0, 0, 0)]
     rows = by_id(assess(numbered(spark, texts), Bands.around_prose()))
-    assert [rows[i][1:9] for i in range(6)] == [(*counts, True, False, "short") for counts in expected]
+    assert [rows[i][1:9] for i in range(6)] == [
+        (*counts, True, False, "short") for counts in expected
+    ]
 
 
 def test_fifty_words_of_which_exactly_half_repeat_pass_the_base_rules(spark):
@@ -62,7 +64,9 @@ def test_an_empty_corpus_gets_the_widest_bands(spark):
 
 
 def test_query_matches_the_word_statistics_and_keeps_what_is_labelled_good(spark, folder):
-    result, expected = quality_verdicts(spark, folder).toArrow(), defined_by_sql("word_statistics", folder)
+    result, expected = quality_verdicts(spark, folder).toArrow(), defined_by_sql(
+        "word_statistics", folder
+    )
     assert_same_table(result.select(expected.column_names), expected)
     labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
     kept = result.to_pandas().merge(labels).query("not base_failed").groupby("quality").kept.mean()

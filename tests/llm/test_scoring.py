@@ -55,7 +55,9 @@ def corpus(spark):
     held_out = [(100, prose(100, 300)), (101, prose(100, 300)[::-1]), (102, None), (103, " ")]
     odd = [(104, "x" * 50_000), (None, "no id"), (1, prose(1, 200))]
     rows = [(i, prose(i, 200)) for i in range(40)] + held_out + odd
-    return documents(spark, rows).withColumns({name: F.lit(0) for name in ("row", "held_out", "bits")})
+    return documents(spark, rows).withColumns(
+        {name: F.lit(0) for name in ("row", "held_out", "bits")}
+    )
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,9 @@ def brute_force(queries, candidates, k):
 
 
 def clustered(rng, n):
-    return (rng.normal(size=(40, 12))[rng.integers(40, size=n)] * 200 + rng.normal(size=(n, 12)) * 5)
+    return (
+        rng.normal(size=(40, 12))[rng.integers(40, size=n)] * 200 + rng.normal(size=(n, 12)) * 5
+    )
 
 
 @pytest.mark.parametrize(
@@ -64,7 +66,14 @@ def test_bounds_spare_most_scores_among_clusters():
 def test_shards_and_blocks_add_up_to_the_exact_result(spark):
     rng = np.random.default_rng(2)
     rows = list(enumerate(rng.integers(-3, 4, (400, 5)).tolist()))
-    rows += [rows[0], rows[5], (400, []), (401, [1, 2]), (420, [2**30 + 1] * 5), (421, [2**30 + 3] * 5)]
+    rows += [
+        rows[0],
+        rows[5],
+        (400, []),
+        (401, [1, 2]),
+        (420, [2**30 + 1] * 5),
+        (421, [2**30 + 3] * 5),
+    ]
     table = vectors(spark, [*rows, (None, [9] * 5), (440, None), (460, [9, None])])
     table = table.withColumns({name: F.lit(1) for name in ("id", "score", "tile")})
     found = top_k(table.where("vec_id % 20 = 0"), table, 6, shard_rows=90, block_rows=8)
