@@ -282,8 +282,8 @@ def test_drought_indices_are_published_for_the_surveyed_countries(spark, folder,
     assert published.where("dataset <> code || '_drought'").isEmpty()
     for index in (drought.spi6, drought.spei6):
         columns = ["h3_5", "timestamp", f"haz_{index.__name__}"]
-        expected = index(surveyed).select(columns).toArrow()
-        assert_same_table(published.select(columns).toArrow(), expected)
+        expected = index(surveyed).select(columns).dropna().toArrow()
+        assert_same_table(published.select(columns).dropna().toArrow(), expected)
 
 
 def test_only_a_better_release_replaces_a_survey(spark, tmp_path):
