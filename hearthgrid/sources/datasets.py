@@ -55,10 +55,6 @@ class DatasetFolder:
         paths = self.paths().items()
         return {name: set(storage.children(self.spark, at)) for name, at in paths if name in names}
 
-    def has_loose_files(self) -> bool:
-        """Whether the folder holds Parquet files outside any dataset, or is itself such a file."""
-        return any(child.endswith(".parquet") for child in storage.children(self.spark, self.path))
-
     def read(self, schema: StructType | str, names: Collection[str] | None = None) -> DataFrame:
         """These columns of all datasets or the named ones; no rows if none has been written."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

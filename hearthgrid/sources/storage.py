@@ -22,6 +22,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in store.listStatus(location)]
 
 
+def is_unpartitioned_table(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder whose first visible entry is one."""
+    store, location = _locate(spark, path)
+    entries = store.listStatusIterator(location) if store.exists(location) else None
+    while entries is not None and entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            return entry.isFile()
+    return False
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small marker file; empty if it does not exist."""
     store, location = _locate(spark, path)
