@@ -43,6 +43,9 @@ LOOSE_BLOCKS = frozenset("blockquote dl figure ol p pre ul".split())
 MAX_LINK_SHARE = 0.6
 MIN_PART_SHARE = 0.2
 WRAPPER_SHARE = 0.5
+THREAD_SHARE = 0.8
+MAX_BYLINE_CHARS = 60
+MIN_ARTICLE_CHARS = 250
 
 
 class Page:
@@ -141,16 +144,42 @@ class Page:
         )
         return next((step for step in path if step.tag == "article"), None) or next(groups)
 
+    def _is_thread(self, node: Node) -> bool:
+        """Whether most of a node's text is in several boxes that each begin with a short byline."""
+
+        def is_entry(box: Node) -> bool:
+            parts = [part for part in box.children if self.chars[part.index]]
+            return (
+                box.tag in ("article", "div", "li")
+                and len(parts) > 1
+                and parts[0].tag not in ("h1", "h2", "h3")
+                and self.chars[parts[0].index] <= MAX_BYLINE_CHARS
+                and any(part.tag in BLOCKS for part in parts)
+            )
+
+        sizes = [self.chars[box.index] for box in node.children if is_entry(box)]
+        return len(sizes) > 1 and sum(sizes) > THREAD_SHARE * self.chars[node.index]
+
+    def _best(self, densest: list[Node]) -> Node:
+        """The node with the greatest density sum, unless it is a thread below a titled article."""
+        best, path = densest[0], list(self._path_to_body(densest[0]))
+        titles = (n for n in self.nodes[best.index :: -1] if n.tag == "h1" and self.chars[n.index])
+        titled = self._whole(next(titles, best))
+        is_article = titled not in path and self.chars[titled.index] >= MIN_ARTICLE_CHARS
+        return densest[titled.index] if is_article and any(map(self._is_thread, path[:3])) else best
+
     def content(self) -> list[Node]:
         """The subtrees that make up the article, in page order."""
         densest = self._densest()
-        best = densest[0]
+        best = self._best(densest)
         threshold = min(self.density[step.index] for step in self._path_to_body(best))
         core = self._whole(best)
 
         def continues(part: Node, beside: Node) -> bool:
             """Whether a sibling is the heading, a loose paragraph or a further section."""
-            if not part.tag or not self.chars[part.index] or self._is_link_list(part):
+            if not part.tag or not self.chars[part.index]:
+                return False
+            if self._is_link_list(part) or self._is_thread(part):
                 return False
             dense = self.density[part.index] >= threshold
             own_sum = self.density_sum[densest[part.index].index]

@@ -25,6 +25,7 @@ LONG_COMMENTS = "".join(f"<article><p>{prose(i, 200)}</p></article>" for i in ra
 BARE_COMMENTS = "".join(
     f'<div><a href="/u">reader</a><p>{prose(i, 30)}</p></div>' for i in range(3)
 )
+LONG_THREAD = "".join(f"<div><b>reader {i}</b><p>{prose(i, 300)}</p></div>" for i in range(9))
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{HEADED}</article>
@@ -35,6 +36,7 @@ LAYOUTS = {
         <h2>Responses</h2><div class=k4>{BARE_COMMENTS}</div></div><p class=k5>{NOTE}</p>""",
     "layout table": f"<table><tr><td>{MENU}<td>{HEADED}<td>{NOTE}<tr><td>{NOTE}</table>",
     "longer comments": f"<div class=post>{HEADED}</div><div id=commentList>{LONG_COMMENTS}</div>",
+    "nameless thread": f"<div>{HEADED}</div><div><h3>Replies</h3>{LONG_THREAD}</div>",
     "title apart": f"<div>{MENU}</div><div><div><h1>{TITLE}</h1></div><div>{BODY}</div></div>",
     "own header": f"<article><header><h1>{TITLE}</h1></header><div>{BODY}</div></article>",
     "split by an advert": f"""<div>{MENU}</div><div><h1>{TITLE}</h1>
