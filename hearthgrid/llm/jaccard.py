@@ -4,7 +4,7 @@ One tree over a whole corpus would fit no task, and its search would grow with t
 sets are first dealt into *neighbourhoods* that no similar pair can straddle, and each neighbourhood
 gets trees of its own (see `rtree`), which find and verify all pairs.
 
-1. A document with too many signatures that no other has is similar to none, and goes no further.
+1. A document that shares too few signatures with any others is similar to none, and stops here.
 2. The others are reduced to their distinct sets, so that copies are compared once.
 3. Similar sets share one of their rarest signatures. Sets that do so form a neighbourhood.
 4. A large neighbourhood is split into blocks that all get its most typical set, the *anchor*.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hearthgrid.llm.batches import Batches, runs, slices
 from hearthgrid.llm.frames import broadcast_if_small, text_or_empty, texts_of
 from hearthgrid.llm.rtree import Block
-from hearthgrid.llm.shingles import SIGNATURE_COLUMNS, Sets, Similarity
+from hearthgrid.llm.shingles import Sets, Similarity
 from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import lookup
 from hearthgrid.session import ship_with_tasks
@@ -40,22 +40,50 @@ BAND_WIDTH = 1.02
 TILE = ("neighbourhood", "band", "index_block", "probe_block")
 
 
+def _with_columns(batch: pa.RecordBatch, **columns: np.ndarray | None) -> pa.RecordBatch:
+    """Append columns of longs. None stands for a column of nulls."""
+    for name, values in columns.items():
+        column = pa.nulls(len(batch), pa.int64()) if values is None else pa.array(values)
+        batch = batch.append_column(name, column)
+    return batch
+
+
 def _sign_texts(similarity: Similarity, batches: Batches) -> Batches:
+    """A row for each signature, and one for each text and level with the number that is `needed`.
+
+    Only two copies of a signature leave a batch. The others count as shared on the spot. A text's
+    `size` is in the row of its own level alone.
+    """
     for batch in slices(batches, "text"):
-        for rows, columns in similarity.signatures(similarity.shingle_sets(batch["text"])):
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns})
+        sets = similarity.shingle_sets(batch["text"])
+        for step, (rows, groups, needed, signatures) in enumerate(similarity.signatures(sets)):
+            owners, order = np.repeat(np.arange(len(rows)), groups), signatures.argsort()
+            spare = np.zeros(len(order), bool)
+            spare[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
+            texts = pa.record_batch({"doc_id": batch["doc_id"].take(rows), "groups": groups})
+            yield _with_columns(
+                texts,
+                signature=None,
+                needed=needed - np.bincount(owners[spare], minlength=len(rows)),
+                size=None if step else sets.sizes,
+            )
+            sent = texts.take(owners[~spare])
+            yield _with_columns(sent, signature=signatures[~spare], needed=None, size=None)
 
 
 def _sign_sets(similarity: Similarity, batches: Batches) -> Batches:
     for batch in slices(batches, "shingles"):
-        for rows, columns in similarity.signatures(Sets.from_binaries(batch["shingles"])):
-            yield pa.record_batch({"node": batch["node"].take(rows), **columns})
+        sets, about = Sets.from_binaries(batch["shingles"]), batch.drop_columns("shingles")
+        for rows, groups, needed, signatures in similarity.signatures(sets):
+            levels = _with_columns(about.take(rows), groups=groups, needed=needed)
+            owners = np.repeat(np.arange(len(rows)), groups)
+            yield _with_columns(levels.take(owners), signature=signatures)
 
 
 def _shingle_texts(similarity: Similarity, batches: Batches) -> Batches:
     for batch in slices(batches, "text"):
         sets = similarity.shingle_sets(batch["text"])
-        about = batch.drop_columns("text").append_column("size", pa.array(sets.sizes))
+        about = _with_columns(batch.drop_columns("text"), size=sets.sizes)
         yield about.append_column("shingles", sets.to_binaries())
 
 
@@ -99,11 +127,18 @@ def _list_pairs(percent: int, batches: Batches) -> Batches:
             yield pa.record_batch({"a": own, "b": nodes[found], "jaccard": indices})
 
 
-def _count_unshared(rows: DataFrame, item: str) -> DataFrame:
-    """For each holder, which the other columns name, the `count` of items that no other row has."""
-    holder = [name for name in rows.columns if name != item]
-    once = rows.groupBy(item).agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in holder))
-    return once.where(F.col("n") == 1).groupBy(*holder).count()
+def _count_unshared(sets: DataFrame) -> DataFrame:
+    """For each `node`, the `count` of its shingles that none of the other sets has."""
+    holders = (
+        sets.mapInArrow(_single_shingles, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    )
+    return holders.where(F.col("holders") == 1).groupBy("node").count()
+
+
+def _self_labelled(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("label", F.col("node"))
 
 
 def _relabel(rows: DataFrame, new_labels: DataFrame) -> DataFrame:
@@ -124,8 +159,8 @@ class JaccardJoin:
     """The similar rows of a table of documents, as pairs, as components, or without near copies.
 
     Every row is a document, and `doc_id` only labels it, so ids may be null or repeat. A text that
-    is null or has no words has no shingles and is similar to nothing. A Jaccard index exactly on the
-    threshold counts as similar. Texts of any length are read whole, and no rows give none.
+    is null or has no words has no shingles and is similar to nothing. A Jaccard index exactly on
+    the threshold counts as similar. Texts of any length are read whole, and no rows give none.
     Intermediate tables go to the shared checkpoint folder.
     """
 
@@ -136,7 +171,6 @@ class JaccardJoin:
         block_shingles: int = BLOCK_SHINGLES,
     ):
         self.docs, self.similarity = docs, similarity
-        self.tolerance = F.expr(f"{100 - similarity.percent}L * size div {similarity.percent}")
         self.blocks_needed = F.ceil(F.sum(F.col("size") + SET_OVERHEAD) / block_shingles)
         self.roster = materialize(self._screen())
         self.rows = materialize(self._shingle_candidates())
@@ -145,19 +179,22 @@ class JaccardJoin:
 
     def _screen(self) -> DataFrame:
         """Each distinct `doc_id`, with a `size` if it is one document that can have no partner."""
-        texts = texts_of(self.docs)
-        sign = partial(_sign_texts, self.similarity)
-        loners = (
-            _count_unshared(texts.mapInArrow(sign, f"doc_id long, {SIGNATURE_COLUMNS}"), "signature")
-            .where(F.col("count") > self.tolerance)
-            .select("doc_id", "size", "levels")
-        )
-        is_row = F.col("size").isNull()
-        alone = (F.count_if(is_row) == 1) & (F.count_if(~is_row) == F.max("levels"))
+        columns = "doc_id long, groups long, signature long, needed long, size long"
+        alike = Window.partitionBy("signature").orderBy("signature")
+        is_shared = F.coalesce(*(F.lag("groups", by).over(alike) for by in (1, -1))).isNotNull()
+        any_task = F.xxhash64("doc_id", "size", "needed")
+        alone = (F.sum("n_rows") == 1) & (F.min("needed") > 0)
         return (
-            loners.unionByName(texts.select("doc_id"), allowMissingColumns=True)
+            texts_of(self.docs)
+            .mapInArrow(partial(_sign_texts, self.similarity), columns)
+            .withColumn("signature", F.coalesce("signature", any_task))
+            .withColumn("needed", F.coalesce("needed", F.when(is_shared, -1)))
+            .dropna(subset="needed")
+            .groupBy("doc_id", "groups")
+            .agg(F.sum("needed"), F.count("size"), F.max("size"))
+            .toDF("doc_id", "groups", "needed", "n_rows", "size")
             .groupBy("doc_id")
-            .agg(F.when(alone, F.max("size")).cast("long").alias("size"))
+            .agg(F.when(alone, F.max("size")).alias("size"))
         )
 
     def _shingle_candidates(self) -> DataFrame:
@@ -184,15 +221,17 @@ class JaccardJoin:
 
     def _neighbourhoods(self) -> DataFrame:
         """Each `node` that may have a partner, with its `neighbourhood`, `blocks` and `anchor`."""
-        sign = partial(_sign_sets, self.similarity)
-        signed = self.sets.select("node", "shingles").mapInArrow(sign, f"node long, {SIGNATURE_COLUMNS}")
+        signed = self.sets.select("node", "size", "shingles").mapInArrow(
+            partial(_sign_sets, self.similarity),
+            "node long, size long, groups long, needed long, signature long",
+        )
         shared = (
             signed.groupBy("signature")
             .agg(F.count("*").alias("holders"), F.min("node").alias("holder"))
             .where(F.col("holders") > 1)
         )
-        commonest_first = Window.partitionBy("node", "groups").orderBy(F.desc("holders"), "signature")
-        among_rarest = F.row_number().over(commonest_first) >= F.col("groups") - self.tolerance
+        by_holders = Window.partitionBy("node", "groups").orderBy(F.desc("holders"), "signature")
+        among_rarest = F.row_number().over(by_holders) >= F.col("needed")
         ties = materialize(
             lookup(signed, shared, "signature", "inner")
             .repartition("node")
@@ -210,8 +249,10 @@ class JaccardJoin:
 
     def _search(self, tiles: DataFrame, search: Callable, columns: str) -> DataFrame:
         """Bring each set to its tiles, the anchor first, and search them."""
+        tiles = materialize(tiles.select(*TILE, "node", "anchor", "label", "indexed", "probes"))
         return (
-            tiles.join(self.sets.select("node", "shingles"), "node")
+            self.sets.select("node", "shingles")
+            .join(broadcast_if_small(tiles, 80), "node")
             .repartition(*TILE)
             .sortWithinPartitions(*TILE, F.col("node") != F.col("anchor"))
             .select(*TILE, "label", "indexed", "probes", "shingles")
@@ -222,10 +263,9 @@ class JaccardJoin:
         is_anchor = F.col("node") == F.col("anchor")
         blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
         fixed = {"band": 0, "probe_block": 0, "indexed": True, "probes": True}
-        return self.members.select(
+        return _self_labelled(self.members).select(
             "*",
             F.explode(blocks).alias("index_block"),
-            F.col("node").alias("label"),
             *(F.lit(value).alias(name) for name, value in fixed.items()),
         )
 
@@ -236,16 +276,17 @@ class JaccardJoin:
         rules out whole bands of sizes, and for most sets on the fringe of a crowd all of them.
         """
         percent, band_key = self.similarity.percent, ["neighbourhood", "band"]
-        sets = self.sets.join(members, "node", "left_semi").select("node", "shingles")
-        own = _count_unshared(sets.mapInArrow(_single_shingles, "node long, shingle long"), "shingle")
+        members = materialize(members)
+        sets = self.sets.join(broadcast_if_small(members.select("node"), 16), "node", "left_semi")
+        own = _count_unshared(sets.select("node", "shingles"))
         members = materialize(
             members.join(own, "node", "left")
             .withColumn("shared", F.col("size") - F.coalesce("count", F.lit(0)))
-            .where(100 * F.col("shared") >= percent * F.col("size").cast("long"))
+            .where(100 * F.col("shared") >= percent * F.col("size"))
             .withColumn("band", F.floor(F.log(BAND_WIDTH, "size")))
         )
         bands = members.groupBy(*band_key).agg(
-            F.min("size").cast("long").alias("least_size"),
+            F.min("size").alias("least_size"),
             F.max("shared").alias("most_shared"),
             self.blocks_needed.alias("index_blocks"),
         )
@@ -256,7 +297,7 @@ class JaccardJoin:
         grids = materialize(probes.groupBy(*band_key, "index_blocks").agg(probe_blocks))
 
         def side(rows: DataFrame, indexed: bool, split: str, repeated: str) -> DataFrame:
-            return rows.drop("index_blocks").join(grids, band_key).select(
+            return rows.join(grids, band_key).select(
                 *band_key,
                 *("node", "label", "anchor"),
                 F.lit(indexed).alias("indexed"),
@@ -266,14 +307,16 @@ class JaccardJoin:
             )
 
         index = side(members, True, "index_block", "probe_block")
-        return index.unionByName(side(probes, False, "probe_block", "index_block"))
+        return index.unionByName(
+            side(probes.drop("index_blocks"), False, "probe_block", "index_block")
+        )
 
     def _firsts(self) -> DataFrame:
         """For each `fingerprint`, the `first` row of its component."""
         links = "a long, b long"
         merges = materialize(self._search(self._tiles_within_blocks(), _merge_labels, links))
-        sets = _relabel(self.sets.select("fingerprint", "first", F.col("node").alias("label")), merges)
-        crowds = self.members.where(F.col("blocks") > 1).withColumn("label", F.col("node"))
+        sets = _relabel(_self_labelled(self.sets).select("fingerprint", "first", "label"), merges)
+        crowds = _self_labelled(self.members).where(F.col("blocks") > 1)
         if not crowds.isEmpty():
             strays = F.col("label") != F.col("anchor")
             tiles = self._tiles_across_blocks(_relabel(crowds, merges), strays)
@@ -301,11 +344,10 @@ class JaccardJoin:
 
         A crowd of near copies has quadratically many. Ask for `components` unless pairs are needed.
         """
-        tiles = self._tiles_across_blocks(self.members.withColumn("label", F.col("node")), F.lit(True))
+        tiles = self._tiles_across_blocks(_self_labelled(self.members), F.lit(True))
         pairs = self._search(tiles, _list_pairs, "a long, b long, jaccard double")
         for end in "ab":
-            ids = self.sets.select(F.col("node").alias(end), F.col("first.doc_id").alias(f"id_{end}"))
-            pairs = pairs.join(ids, end)
+            pairs = pairs.join(self.sets.select("node", "first.doc_id").toDF(end, f"id_{end}"), end)
         ends = F.array_sort(F.array("id_a", "id_b"))
         return pairs.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "jaccard")
 

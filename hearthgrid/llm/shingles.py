@@ -40,6 +40,15 @@ class Sets(NamedTuple):
         return np.diff(self.offsets)
 
 
+class Signed(NamedTuple):
+    """Some sets' `rows`, numbers of `groups`, how many a partner must share, and all signatures."""
+
+    rows: np.ndarray
+    groups: np.ndarray
+    needed: np.ndarray
+    signatures: np.ndarray
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Texts are similar if their shingles of `words` words have a Jaccard index of `percent`."""
@@ -82,26 +91,19 @@ class Similarity:
         """The exponent of a power of two that exceeds the tolerance with a quarter to spare."""
         return np.frexp(self.tolerance(sizes) * 5 // 4 + 1)[1].astype(np.int64)
 
-    def signatures(self, sets: Sets) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
-        """The set that each signature belongs to, with the columns of `SIGNATURE_COLUMNS`.
+    def signatures(self, sets: Sets) -> Iterator[Signed]:
+        """The signatures of all sets at their own level, and then of some at each lower one.
 
-        A set's shingles are hashed into `groups`, and the content of each group is signed. Similar
-        sets differ in at most `tolerance` signatures. They are compared at the number of groups of
-        the smaller one, so a set is signed at all the `levels` that its partners can have.
+        A set's shingles are hashed into groups, and the content of each group is signed. Similar
+        sets differ in at most `tolerance` signatures. They are compared at the level of the smaller
+        one, so a set is signed at all the levels that its partners can have.
         """
-        sizes = sets.sizes
-        own = self._level(sizes)
-        levels = own - self._level(-(-self.percent * sizes // 100)) + 1
-        for step in range(levels.max(initial=0)):
-            chosen = np.flatnonzero((step < levels) & (sizes > 0))
-            groups, lengths = 1 << (own[chosen] - step), sizes[chosen]
-            hashes = sets.hashes[stretches(sets.offsets[chosen], lengths)]
-            group = hashes.view(np.int64) & np.repeat(groups - 1, lengths)
+        own, lowest = self._level(sets.sizes), self._level(-(-self.percent * sets.sizes // 100))
+        for step in range((own - lowest).max() + 1):
+            rows = np.flatnonzero(own - step >= lowest)
+            groups, sizes = 1 << (own[rows] - step), sets.sizes[rows]
+            hashes = sets.hashes[stretches(sets.offsets[rows], sizes)]
+            group = hashes.view(np.int64) & np.repeat(groups - 1, sizes)
             signed = scramble(stretches(groups, groups).view(np.uint64))
-            np.add.at(signed, np.repeat(offsets_of(groups)[:-1], lengths) + group, hashes)
-            about = {"size": lengths, "levels": levels[chosen], "groups": groups}
-            columns = {name: np.repeat(v.astype(np.int32), groups) for name, v in about.items()}
-            yield np.repeat(chosen, groups), columns | {"signature": signed.view(np.int64)}
-
-
-SIGNATURE_COLUMNS = "size int, levels int, groups int, signature long"
+            np.add.at(signed, np.repeat(offsets_of(groups)[:-1], sizes) + group, hashes)
+            yield Signed(rows, groups, groups - self.tolerance(sizes), signed.view(np.int64))

@@ -78,7 +78,9 @@ def split_join(request, spark, texts):
 
 def test_components_are_exact_when_crowds_are_split_into_blocks(split_join, texts):
     sets = [shingles(text, split_join.similarity.words) for text in texts]
-    expected = zip(range(len(sets)), map(len, sets), components(sets, split_join.similarity.percent))
+    expected = zip(
+        range(len(sets)), map(len, sets), components(sets, split_join.similarity.percent)
+    )
     assert split_join.members.agg(F.max("blocks")).first()[0] > 3
     assert_rows(split_join.components(), list(expected))
 
@@ -96,7 +98,9 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
     stay = [(1, a), (2, b), (2, c), (None, prose(4, 200)), (7, None), (7, None), (8, "")]
     go = [(1, a), (5, f"{a} x"), (None, b), (9, c)]
-    docs = documents(spark, stay + go).withColumns({name: F.lit(0) for name in ("text_hash", "stays")})
+    docs = documents(spark, stay + go).withColumns(
+        {name: F.lit(0) for name in ("text_hash", "stays")}
+    )
     kept = JaccardJoin(docs).without_near_duplicates()
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), stay)
@@ -112,7 +116,9 @@ def test_query_matches_its_definition(spark, folder):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=2, max_size=40), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 24), min_size=1), min_size=2, max_size=40), st.integers(1, 100)
+)
 def test_a_block_finds_exactly_the_similar_sets(sets, percent):
     block, rows = Block(as_sets(sets), np.ones(len(sets), bool), percent), np.arange(len(sets))
     found = {(i, j): index for i in rows for j, index in zip(*block.partners(i, rows > i))}
@@ -125,9 +131,9 @@ def test_barely_similar_sets_share_enough_signatures_at_some_level(overlap, tilt
     similarity, spare = Similarity(percent=percent), overlap * 100 // percent - overlap
     own = round(spare * tilt)
     sets, levels = as_sets([range(own + overlap), range(own, spare + overlap)]), ({}, {})
-    for owners, columns in similarity.signatures(sets):
-        for owner, groups, signature in zip(owners, columns["groups"], columns["signature"]):
-            levels[owner].setdefault(groups, set()).add(signature)
+    for signed in similarity.signatures(sets):
+        for row, own in zip(signed.rows, np.split(signed.signatures, signed.groups[:-1])):
+            levels[row][len(own)] = set(own)
     groups = min(max(levels[0]), max(levels[1]))
     differing = len(levels[0][groups] - levels[1][groups])
     assert differing <= similarity.tolerance(sets.sizes).min() < groups
