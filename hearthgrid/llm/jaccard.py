@@ -28,7 +28,7 @@ from hearthgrid.llm.shingles import Sets, Similarity
 from hearthgrid.operators.components import connected_components
 from hearthgrid.operators.joins import lookup
 from hearthgrid.session import ship_with_tasks
-from hearthgrid.sources.scratch import materialize
+from hearthgrid.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -156,7 +156,7 @@ def _all_of(blocks: str) -> Column:
 
 
 class JaccardJoin:
-    """The similar rows of a table of documents, as pairs, as components, or without near copies.
+    """The similar rows of a table of documents, as pairs or as connected components.
 
     Every row is a document, and `doc_id` only labels it, so ids may be null or repeat. A text that
     is null or has no words has no shingles and is similar to nothing. A Jaccard index exactly on
@@ -351,21 +351,36 @@ class JaccardJoin:
         ends = F.array_sort(F.array("id_a", "id_b"))
         return pairs.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "jaccard")
 
-    def without_near_duplicates(self) -> DataFrame:
-        """Of each component the one row with the least id, with all its columns."""
+    def duplicates(self) -> DataFrame:
+        """`doc_id` and `text_hash` of the rows that are not the one first row of their component.
+
+        Where the first row has exact repeats it is listed as well, as a row that `stays`.
+        """
         stays = F.struct("doc_id", "text_hash") == F.struct("first.doc_id", "first.text_hash")
-        affected = materialize(
+        return (
             self.rows.join(self._firsts(), "fingerprint")
             .groupBy("doc_id", "text_hash", stays.alias("stays"))
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
+            .drop("count")
         )
 
-        def matching(keys: DataFrame, how: str) -> DataFrame:
-            docs, keys = self.docs.alias("docs"), broadcast_if_small(keys, 24).alias("keys")
-            same_id = F.col("docs.doc_id").eqNullSafe(F.col("keys.doc_id"))
-            same_text = F.xxhash64(text_or_empty("docs.text")) == F.col("keys.text_hash")
-            return docs.join(keys, same_id & same_text, how)
+    def release(self) -> None:
+        """Free the intermediate tables. Results that were not stored cannot be read afterwards."""
+        release(self.roster, self.rows, self.sets, self.members)
+
+
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Of each component of the `JaccardJoin` the one row with the least id, with all columns."""
+    join = JaccardJoin(docs, similarity)
+    duplicates = materialize(join.duplicates())
+    join.release()
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(keys, 24).alias("keys")
+        same_id = F.col("docs.doc_id").eqNullSafe(F.col("keys.doc_id"))
+        same_text = F.xxhash64(text_or_empty("docs.text")) == F.col("keys.text_hash")
+        return docs.alias("docs").join(keys, same_id & same_text, how)
 
-        repeated = matching(affected.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
-        return matching(affected, "left_anti").union(repeated)
+    repeated = matching(duplicates.where("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return matching(duplicates, "left_anti").union(repeated)

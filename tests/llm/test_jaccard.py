@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthgrid.llm.batches import offsets_of, scramble
-from hearthgrid.llm.jaccard import JaccardJoin
+from hearthgrid.llm.jaccard import JaccardJoin, without_near_duplicates
 from hearthgrid.llm.queries import similar_documents
 from hearthgrid.llm.rtree import Block
 from hearthgrid.llm.shingles import Sets, Similarity
@@ -101,7 +101,7 @@ def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     docs = documents(spark, stay + go).withColumns(
         {name: F.lit(0) for name in ("text_hash", "stays")}
     )
-    kept = JaccardJoin(docs).without_near_duplicates()
+    kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), stay)
 
