@@ -6,8 +6,7 @@ All but the last return the columns that they were given, and no documents give
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthgrid.llm import pii, quality
-from hearthgrid.llm.jaccard import JaccardJoin
+from hearthgrid.llm import jaccard, pii, quality
 from hearthgrid.llm.queries import packing_manifest, read_table
 from hearthgrid.llm.shingles import Similarity
 from hearthgrid.sources.scratch import materialize
@@ -22,7 +21,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of copies. Texts without words all stay."""
-    return JaccardJoin(docs, NEAR_DUPLICATES).without_near_duplicates()
+    return jaccard.without_near_duplicates(docs, NEAR_DUPLICATES)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
