@@ -18,13 +18,17 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
-    """The same rows, in batches that hold about `size` bytes of a column. No value is cut."""
+    """The same rows, in batches that hold about `size` bytes of a column. No value is cut.
+
+    Workers outlive their tasks, so Arrow's freed memory is handed back after every input batch.
+    """
     for batch in batches:
         if batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
             cuts = np.flatnonzero(np.diff(ends // size)) + 1
             for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:

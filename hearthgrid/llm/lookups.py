@@ -26,7 +26,7 @@ Tokeniser = Callable[[pa.Array], Words]
 
 HEAD_ROWS = 500_000
 HEAD_TOKEN_BYTES = 40
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 
 class Lookup(NamedTuple):

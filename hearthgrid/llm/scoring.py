@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -52,8 +53,8 @@ def byte_grams(texts: pa.Array) -> Words:
     windows = np.ndarray(len(padded) - 7, ">i8", padded, strides=1)
     coded = np.insert(np.ones(len(data), bool), after_each, np.arange(len(after_each)) % 8 == 0)
     grams = windows[coded].astype(np.int64) & (256 ** (MAX_ORDER + 1) - 1)
-    grams = pa.array(grams).dictionary_encode()
-    return Words(grams.dictionary, grams.indices.to_numpy(), offsets + np.arange(len(offsets)))
+    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 4)
+    return Words(pa.array(distinct), codes, offsets + np.arange(len(offsets)))
 
 
 def _sharded(grams: DataFrame, grams_per_shard: int) -> DataFrame:
