@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding, by splitting words at forced boundaries.
 
-No merge can bridge two bytes that stand side by side in no token of the vocabulary. Words are cut at
-all such places, the fragments are merged independently, and their ids are concatenated. A task
+No merge can bridge two bytes that stand side by side in no token of the vocabulary. Words are cut
+at all such places, the fragments are merged independently, and their ids are concatenated. A task
 merges each distinct fragment of a batch once, and nothing is shuffled.
 
 Ids travel as one binary value per text, of little-endian unsigned 32-bit integers.
@@ -44,6 +44,7 @@ WORD_END = 0xFF
 # Longer fragments are merged one at a time, with a heap.
 MATRIX_WIDTH = 32
 ENCODE_BYTES = 8 << 20
+DECODE_BYTES = 1 << 20
 
 
 def _byte_alphabet() -> list[str]:
@@ -262,6 +263,12 @@ class BytePairCodec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each id sequence. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
+        parts = slices([pa.record_batch({"ids": ids.fill_null(b"")})], "ids", DECODE_BYTES)
+        return pa.chunked_array(
+            [self._decode(p["ids"]) for p in parts], pa.string()
+        ).combine_chunks()
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(ids)
         flat = data.view(ID_TYPE)
         tokens = self.tokens.take(pa.array(flat, mask=flat >= len(self.tokens)))
@@ -271,22 +278,23 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def encode(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` of every row, as the `tokenizers` library would give them.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty
     text has no ids, and no text is truncated or padded. Repeated rows stay, and no rows give none.
+    `round_trip` adds the `text` of `decode`, without the second Python worker that it would need.
     """
 
     def encode_batches(batches: Batches) -> Batches:
         for batch in slices(batches, "text", ENCODE_BYTES):
             ids = codec.encode(batch["text"])
             counts = pc.divide(pc.binary_length(ids), ID_TYPE.itemsize)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": counts, "ids": ids.cast(pa.binary())}
-            )
+            coded = {"doc_id": batch["doc_id"], "n_tokens": counts, "ids": ids.cast(pa.binary())}
+            yield pa.record_batch(coded | ({"text": codec.decode(ids)} if round_trip else {}))
 
-    return texts_of(docs).mapInArrow(encode_batches, "doc_id long, n_tokens long, ids binary")
+    columns = "doc_id long, n_tokens long, ids binary" + (", text string" if round_trip else "")
+    return texts_of(docs).mapInArrow(encode_batches, columns)
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -294,7 +302,6 @@ def decode(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"ids": ids.fill_null(b"")})], "ids", 1 << 20)
-        return pa.concat_arrays([codec.decode(part["ids"]) for part in parts])
+        return codec.decode(ids)
 
     return encoded.withColumn("text", decoded("ids"))

@@ -89,9 +89,8 @@ def licence_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    codec = word_codec()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), codec)
-    return bpe.decode(encoded, codec).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.encode(docs, word_codec(), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
