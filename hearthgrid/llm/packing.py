@@ -17,7 +17,6 @@ from hearthgrid.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 CAPACITY = 2048
-ROWS_PER_SALT = 200_000
 PLACEMENT = ("sequence_id", "offset")
 
 
@@ -28,7 +27,9 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
     document beyond the capacity is cut, into full pieces and a shorter last one.
     """
     width, end = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
-    closed = encoded.select("doc_id", F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end)).alias("ids"))
+    closed = encoded.select(
+        "doc_id", F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end)).alias("ids")
+    )
     starts = F.sequence(F.lit(1), F.length("ids"), F.lit(capacity * width))
     pieces = F.transform(starts, lambda start: F.substring("ids", start, capacity * width))
     return closed.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
@@ -85,8 +86,10 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
     return histogram
 
 
-def _numbered(pieces: DataFrame, histogram: np.ndarray, rows_per_salt: int) -> DataFrame:
-    """Number the pieces from 0 in order of length. A frequent length is spread over many tasks."""
+def _numbered(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Number the pieces from 0 in order of length, salting any length beyond a task's share."""
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = histogram.sum() // n_tasks + 1
 
     def by_length(values: np.ndarray) -> Column:
         return F.get(F.lit(values), F.col("length").cast("int"))
@@ -104,14 +107,12 @@ def _numbered(pieces: DataFrame, histogram: np.ndarray, rows_per_salt: int) -> D
     )
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add or replace `sequence_id` and `offset`, so that pieces fill few sequences without gaps.
 
-    Every `length` must lie between 1 and the capacity, and all other columns are carried along. Only
-    the histogram of lengths leaves the cluster. Pieces of equal length are placed in the order of
-    their hash, and a repeated row gets a place of its own. No pieces give no rows.
+    Every `length` must lie between 1 and the capacity, and all other columns are carried along.
+    Only the histogram of lengths leaves the cluster. Pieces of equal length are placed in the order
+    of their hash, and a repeated row gets a place of its own. No pieces give no rows.
     """
     pieces = pieces.drop(*PLACEMENT).select("length", F.struct("*").alias("piece"))
     pieces = materialize(pieces)
@@ -123,7 +124,7 @@ def pack(
     def place(numbers: pa.Array) -> pa.Array:
         return slots.place(numbers)
 
-    numbered = _numbered(pieces, histogram, rows_per_salt)
+    numbered = _numbered(pieces, histogram)
     return numbered.select("piece", place("number").alias("place")).select("piece.*", "place.*")
 
 
@@ -135,7 +136,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
