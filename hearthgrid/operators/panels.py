@@ -9,8 +9,8 @@ popular cell. The search is exact, and avoids that in four ways:
 * Cells are ordered from rare to popular. Footprints can only be linked if they meet within their
   leading cells (the prefix filter of Xiao, Wang, Lin and Yu, 2008), so popular cells seldom propose
   a pair, and serve only to verify one.
-* In each leading cell, a footprint is first compared with one hub per year. Those that this already
-  connects, such as a crowd of near copies, are never compared with each other.
+* In each leading cell, a footprint is first compared with a few hubs per year. Those that this
+  already connects, such as a crowd of near copies, are never compared with each other.
 * A footprint then meets every other crowd as a whole. It is compared with the members only if a
   bound on its overlap with any of them leaves room for a link.
 """
@@ -29,6 +29,7 @@ GROUND_KEY = ["code", "h3_7"]
 # Equally popular cells are ordered in this many tiers. Footprints are ranked by tier and not by
 # cell, which keeps the window over a footprint short however many cells it has.
 TIERS_PER_POPULARITY = 64
+HUBS_PER_YEAR = 8
 
 
 def _visits(cells: DataFrame) -> DataFrame:
@@ -114,20 +115,35 @@ def _leading(ranked: DataFrame) -> DataFrame:
 
 
 def _hub_candidates(ranked: DataFrame) -> DataFrame:
-    """Each footprint, with the one of each other year that is most typical of a leading cell.
+    """Each footprint, with the hubs of other years in the cells where their link could begin.
 
-    That is the one with the largest share of its cells from this cell on.
+    The hubs of a cell have the largest share of their cells from this one on.
     """
-    typical = F.struct(F.col("remaining") / F.col("size"), "size", "footprint")
-    by_year = _leading(ranked).groupBy(*GROUND_KEY, F.col("year").alias("hub_year"))
-    hubs = by_year.agg(F.max(typical)["footprint"].alias("hub"))
+    typical = (F.col("remaining") / F.col("size")).desc(), F.desc("size"), "footprint"
+    place = F.row_number().over(Window.partitionBy(*GROUND_KEY, "year").orderBy(*typical))
+    hubs = (
+        _leading(ranked)
+        .withColumn("place", place)
+        .where(F.col("place") <= HUBS_PER_YEAR)
+        .select(*GROUND_KEY, F.struct("footprint", "year", "size", "remaining").alias("hub"))
+    )
+    ends = "footprint", "hub.footprint"
     return (
-        lookup(_leading(ranked), hubs, GROUND_KEY, "inner")
-        .where(F.col("year") != F.col("hub_year"))
-        .select(F.least("footprint", "hub").alias("a"), F.greatest("footprint", "hub").alias("b"))
+        _leading(ranked)
+        .join(hubs, GROUND_KEY)
+        .where(F.col("year") != F.col("hub.year"))
+        .where(3 * F.least("remaining", "hub.remaining") >= F.col("size") + F.col("hub.size"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     )
 
 
+def _unsettled_cells(ranked: DataFrame) -> DataFrame:
+    """The cells in which footprints of different years meet without either being a hub."""
+    years = _leading(ranked).groupBy(*GROUND_KEY, "year").count()
+    beyond_hubs = years.where(F.col("count") > HUBS_PER_YEAR).groupBy(GROUND_KEY).count()
+    return beyond_hubs.where(F.col("count") > 1)
+
+
 def _crowd_cells(members: DataFrame) -> DataFrame:
     """Each crowd's cells. `is_core` marks those that more than half of its members have.
 
@@ -199,7 +215,10 @@ def _links(ranked: DataFrame) -> DataFrame:
 
     A *crowd* is the footprints of one year that links to hubs connect, or a footprint on its own.
     """
-    to_hubs = materialize(_verified(_hub_candidates(ranked), ranked))
+    to_hubs = _verified(_hub_candidates(ranked), ranked)
+    if _unsettled_cells(ranked).isEmpty():
+        return to_hubs
+    to_hubs = materialize(to_hubs)
     members = (
         _with_component(ranked, to_hubs)
         .withColumn("component", F.coalesce("component", "footprint"))

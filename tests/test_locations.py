@@ -194,6 +194,12 @@ def test_panels_equal_comparing_all_pairs(spark, places):
     assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
 
 
+def test_panels_are_the_same_if_most_links_are_left_to_the_crowds(spark, monkeypatch):
+    monkeypatch.setattr(panels, "HUBS_PER_YEAR", 1)
+    places = PLACES["overlapping"]
+    assert_rows(panels.panel_ids(cells_of(spark, places)), panels_by_all_pairs(places))
+
+
 def neighbouring_crowds(size: int) -> dict[tuple, set]:
     """Three unlinked crowds of near copies, whose shared cells are rarer than their own ones."""
     chance, places = random.Random(size), {}
@@ -214,12 +220,13 @@ def test_candidates_grow_linearly_among_unlinked_crowds(spark, monkeypatch):
         return verify(candidates, ranked)
 
     monkeypatch.setattr(panels, "_verified", count_and_verify)
-    for size in (30, 90):
+    for size in (30, 150, 450):
         places = neighbouring_crowds(size)
-        expected = panels_by_all_pairs(places)
-        assert len({row[3] for row in expected}) == 3
-        assert_rows(panels.panel_ids(cells_of(spark, places)), expected)
-    assert n_candidates[90] < 3.6 * n_candidates[30]
+        found = panels.panel_ids(cells_of(spark, places))
+        if size == 30:
+            assert_rows(found, panels_by_all_pairs(places))
+        assert_rows(found.groupBy("h3_loc_id").count().select("count"), [(8 * size,)] * 3)
+    assert n_candidates[450] < 3.6 * n_candidates[150]
 
 
 @pytest.mark.parametrize("tile_degrees", [0.25, 90])
