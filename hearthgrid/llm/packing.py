@@ -131,14 +131,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Each sequence's `ids`, with the `doc_ids` and `offsets` of its pieces for attention masks."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate(
-                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

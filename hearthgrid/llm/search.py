@@ -17,7 +17,9 @@ from hearthgrid.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 SHARD_ROWS = 16_384
-QUERY_BLOCK_ROWS = 4_096
+QUERY_BLOCK_ROWS = 32_768
+QUERIES_PER_SEARCH = 4_096
+MAX_TASKS = 100_000
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -35,13 +37,17 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 def _search_tiles(k: int, batches: Batches) -> Batches:
     for tile in runs(batches, ["tile"]):
         asks, ids, vectors = tile["asks"].to_numpy(), tile["id"].to_numpy(), _matrix(tile["vector"])
-        if asks.any() and not asks.all():
-            best = MTree(vectors[~asks]).search(vectors[asks], k, ids[asks], ids[~asks])
+        if asks.all():
+            continue
+        tree, asking, hashes = MTree(vectors[~asks]), np.flatnonzero(asks), tile["hash"].to_numpy()
+        for start in range(0, len(asking), QUERIES_PER_SEARCH):
+            rows = asking[start : start + QUERIES_PER_SEARCH]
+            best = tree.search(vectors[rows], k, ids[rows], ids[~asks])
             query, place = np.nonzero(best.rows != best.no_row)
             yield pa.record_batch(
                 {
-                    "query_id": ids[asks][query],
-                    "query_hash": tile["hash"].to_numpy()[asks][query],
+                    "query_id": ids[rows[query]],
+                    "query_hash": hashes[rows[query]],
                     "vec_id": ids[~asks][best.rows[query, place]],
                     "score": best.scores[query, place],
                 }
@@ -95,7 +101,7 @@ def top_k(
     return (
         queries.withColumn("tile", F.explode(query_tiles))
         .union(sharded.drop("partition"))
-        .repartitionById(n_tiles, F.col("tile").cast("int"))
+        .repartitionById(min(n_tiles, MAX_TASKS), (F.col("tile") % MAX_TASKS).cast("int"))
         .sortWithinPartitions("tile", "id")
         .mapInArrow(partial(_search_tiles, k), columns)
         .withColumn("rank", F.row_number().over(best_first))
