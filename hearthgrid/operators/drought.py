@@ -3,14 +3,12 @@
 All windows are partitioned by cell, so the rolling totals, the fits and the spells share a shuffle.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.dates import month_number
 from hearthgrid.functions.distributions import gamma_cdf, generalized_logistic_cdf, normal_quantile
-from hearthgrid.functions.stats import NOISE
+from hearthgrid.functions.stats import NOISE, denoise
 from hearthgrid.operators.weather import consecutive_runs, distinct_months, trailing_total
 from hearthgrid.variables import CELL_MONTH_KEY
 
@@ -24,17 +22,21 @@ DRY_SCORE = -1
 SEASON_KEY = ["h3_5", "calendar_month"]
 
 
-def _half_years(archive: DataFrame, monthly: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """`total` of a value over each month and the five before it, where all six are known."""
-    months = distinct_months(archive).select(
-        *CELL_MONTH_KEY,
-        *keep,
-        F.month("timestamp").alias("calendar_month"),
-        month_number("timestamp").alias("month"),
-        monthly.alias("value"),
+def _series(archive: DataFrame) -> DataFrame:
+    """The distinct months of the archive, numbered, and partitioned by cell for all that follows."""
+    return distinct_months(archive.repartition("h3_5")).withColumns(
+        {"calendar_month": F.month("timestamp"), "month": month_number("timestamp")}
     )
-    totals = months.withColumn("total", trailing_total("value", "month", MONTHS))
-    return totals.dropna(subset="total")
+
+
+def _half_years(archive: DataFrame) -> DataFrame:
+    """The rain `total6` of each month and the five before it; null unless all six are known."""
+    return _series(archive).withColumn("total6", trailing_total("haz_r", "month", MONTHS))
+
+
+def _with_balance(months: DataFrame) -> DataFrame:
+    balance = trailing_total(F.col("haz_r") - F.col("pet"), "month", MONTHS)
+    return months.withColumn("balance6", F.round(balance, 6))
 
 
 def _with_score(rows: DataFrame, name: str, probability: Column) -> DataFrame:
@@ -44,17 +46,12 @@ def _with_score(rows: DataFrame, name: str, probability: Column) -> DataFrame:
     return scored.withColumn(name, clipped)
 
 
-def spi6(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The standardised precipitation index of McKee, Doesken and Kleist (1993) over six months.
-
-    Positive totals get a gamma distribution with Thom's estimate of its shape, and rainless
-    half-years their observed share. The archive's `keep` columns are carried along.
-    """
-    season = Window.partitionBy(SEASON_KEY)
-    wet = F.when(F.col("total") > 0, F.col("total"))
-    fitted = _half_years(archive, F.col("haz_r"), keep).withColumns(
+def _with_spi(months: DataFrame) -> DataFrame:
+    season, total = Window.partitionBy(SEASON_KEY), F.col("total6")
+    wet = F.when(total > 0, total)
+    fitted = months.withColumns(
         {
-            "n_years": F.count("*").over(season),
+            "n_years": F.count(total).over(season),
             "n_wet": F.count(wet).over(season),
             "mean": F.avg(wet).over(season),
             "mean_log": F.avg(F.log(wet)).over(season),
@@ -63,44 +60,61 @@ def spi6(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     gap = F.log("mean") - F.col("mean_log")
     fits = (F.col("n_wet") >= MIN_YEARS) & (gap >= NOISE)
     shaped = fitted.withColumn("shape", F.when(fits, (1 + F.sqrt(1 + 4 * gap / 3)) / (4 * gap)))
-    dry_share = (F.col("n_years") - F.col("n_wet")) / F.col("n_years")
-    wet_part = gamma_cdf(F.col("total"), F.col("shape"), F.col("mean"))
-    scored = _with_score(shaped, "haz_spi6", dry_share + (1 - dry_share) * wet_part)
-    return scored.select(*CELL_MONTH_KEY, *keep, F.col("total").alias("total6"), "haz_spi6")
+    dry_share = F.try_divide(F.col("n_years") - F.col("n_wet"), "n_years")
+    wet_part = gamma_cdf(total, F.col("shape"), F.col("mean"))
+    return _with_score(shaped, "haz_spi6", dry_share + (1 - dry_share) * wet_part)
 
 
-def spei6(archive: DataFrame) -> DataFrame:
-    """The six-month index of rain minus evapotranspiration (Vicente-Serrano et al., 2010).
-
-    The balances get a generalized logistic distribution, from the unbiased probability-weighted
-    moments `b0`, `b1` and `b2` of their ranked values.
-    """
-    ascending = Window.partitionBy(SEASON_KEY).orderBy("balance6")
+def _with_spei(months: DataFrame) -> DataFrame:
+    balance, below = F.col("balance6"), F.col("below")
+    ascending = Window.partitionBy(SEASON_KEY).orderBy(balance.asc_nulls_last())
     season = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    balance, below, n = F.col("balance6"), F.col("below"), F.count("*").over(season)
-    moments = (
-        _half_years(archive, F.col("haz_r") - F.col("pet"))
-        .withColumn("balance6", F.round("total", 6))
-        .withColumns(
-            {"below": F.row_number().over(ascending) - 1, "level": F.dense_rank().over(ascending)}
-        )
-        .withColumns(
-            {
-                "n_distinct": F.max("level").over(season),
-                "b0": F.avg(balance).over(season),
-                "b1": F.try_divide(F.avg(balance * below).over(season), n - 1),
-                "b2": F.try_divide(
-                    F.avg(balance * below * (below - 1)).over(season), (n - 1) * (n - 2)
-                ),
-            }
-        )
+    n = F.count(balance).over(season)
+    ranked = months.withColumns(
+        {"below": F.row_number().over(ascending) - 1, "level": F.dense_rank().over(ascending)}
+    )
+    moments = ranked.withColumns(
+        {
+            "n_distinct": F.max(F.when(balance.isNotNull(), F.col("level"))).over(season),
+            "b0": F.avg(balance).over(season),
+            "b1": F.try_divide(F.avg(balance * below).over(season), n - 1),
+            "b2": F.try_divide(
+                F.avg(balance * below * (below - 1)).over(season), (n - 1) * (n - 2)
+            ),
+        }
     )
     b0, b1, b2 = F.col("b0"), F.col("b1"), F.col("b2")
     fitted = moments.withColumn("l2", F.when(F.col("n_distinct") >= MIN_YEARS, 2 * b1 - b0))
     fitted = fitted.withColumn("skew", F.try_divide(6 * b2 - 6 * b1 + b0, "l2"))
     probability = generalized_logistic_cdf(balance, b0, F.col("l2"), F.col("skew"))
-    scored = _with_score(fitted, "haz_spei6", probability)
-    return scored.select(*CELL_MONTH_KEY, "balance6", "haz_spei6")
+    return _with_score(fitted, "haz_spei6", probability)
+
+
+def spi6(archive: DataFrame) -> DataFrame:
+    """The standardised precipitation index of McKee, Doesken and Kleist (1993) over six months.
+
+    Positive totals get a gamma distribution with Thom's estimate of its shape, and rainless
+    half-years their observed share.
+    """
+    months = _half_years(archive).dropna(subset="total6")
+    return _with_spi(months).select(*CELL_MONTH_KEY, "total6", "haz_spi6")
+
+
+def spei6(archive: DataFrame) -> DataFrame:
+    """The six-month index of rain minus evapotranspiration (Vicente-Serrano et al., 2010).
+
+    The balances get a generalized logistic distribution, from the unbiased probability-weighted
+    moments `b0`, `b1` and `b2` of their ranked values.
+    """
+    months = _with_balance(_series(archive)).dropna(subset="balance6")
+    return _with_spei(months).select(*CELL_MONTH_KEY, "balance6", "haz_spei6")
+
+
+def both_indices(archive: DataFrame) -> DataFrame:
+    """Every month of every cell with its `code` and both scores, each null where it has none."""
+    scored = _with_spi(_with_spei(_with_balance(_half_years(archive))))
+    scores = (denoise(name).alias(name) for name in ("haz_spi6", "haz_spei6"))
+    return scored.select("h3_5", "code", "timestamp", *scores)
 
 
 def drought_spells(scores: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthgrid.functions.names import (
+    COLLECTION,
     FULL_PERSON_MODULE,
     SPATIAL_MODULE,
     module_file,
@@ -20,6 +22,7 @@ from hearthgrid.operators.schema import conform_to_catalog, filled_counts, overr
 from hearthgrid.plans.screening import ACCEPTED, ERROR_LOG_SCHEMA, screen_surveys
 from hearthgrid.plans.surveys import write_error_log
 from hearthgrid.session import run_together
+from hearthgrid.sources import storage
 from hearthgrid.sources.csv_tables import CsvTable
 from hearthgrid.sources.datasets import DATASET, DatasetFolder, Publication, publish_list, read_list
 from hearthgrid.sources.scratch import temporary_folder
@@ -31,6 +34,10 @@ COUNTRY_NAMES = {"CIV": "Côte d'Ivoire"}
 
 HOUSEHOLDS = "households"
 MANIFEST = "surveys"
+# `run` is stored only once a numbered run has taken part.
+MANIFEST_COLUMNS = """
+    countryname string, code string, year int, hh bigint, n_columns int, dataset string,
+    gmd_all string, gmd_spat string, run int"""
 
 
 def _layouts(households: DataFrame) -> dict[tuple[str, ...], list[str]]:
@@ -65,24 +72,30 @@ def _manifest(surveys: DataFrame, names: list[str], stored: DatasetFolder) -> Da
     )
 
 
+def _stored_manifest(spark: SparkSession, destination: str) -> DataFrame:
+    return read_list(spark, destination, MANIFEST, StructType.fromDDL(MANIFEST_COLUMNS))
+
+
 def _with_earlier_entries(manifest: DataFrame, destinations: Sequence[str]) -> DataFrame:
     """These entries, and those of other surveys from the first destination that lists them."""
     for destination in destinations:
-        stored = read_list(manifest.sparkSession, destination, MANIFEST, manifest.schema)
+        stored = _stored_manifest(manifest.sparkSession, destination)
         manifest = as_local_table(
             manifest.unionByName(stored.join(manifest, SURVEY_KEY, "left_anti"))
         )
     return manifest
 
 
-def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder: str) -> DataFrame:
+def publish_households(
+    inputs: Inputs, destinations: Sequence[str], log_folder: str, run: int | None = None
+) -> DataFrame:
     """Publish CODE_YEAR for every pending survey that passes, and return the stored manifest.
 
     On top of the survey job's gates, all values must fit their catalog types and the poverty rate
     must equal the published one at two decimals. Skipped surveys are logged in
     `<log_folder>/publish_errors`. Datasets differ in their columns, so there is one write for each
     distinct layout, and each reads only its own surveys from a staged copy. The manifest keeps the
-    surveys that earlier runs published.
+    surveys that earlier runs published, and marks the new ones with the number `run`, if given.
     """
     spark = inputs.spark
     publication = Publication(spark, destinations, HOUSEHOLDS)
@@ -119,5 +132,32 @@ def publish_households(inputs: Inputs, destinations: Sequence[str], log_folder:
     run_together(spark, [*writes, partial(write_error_log, log, verdicts)])
 
     published = [name for names in layouts.values() for name in names]
-    manifest = as_local_table(_manifest(surveys, published, publication.first))
-    return publish_list(_with_earlier_entries(manifest, destinations), destinations, MANIFEST)
+    entries = _manifest(surveys, published, publication.first)
+    entries = as_local_table(entries.withColumn("run", F.lit(run).cast("int")))
+    manifest = _with_earlier_entries(entries, destinations)
+    if run is None and manifest.dropna(subset="run").isEmpty():
+        manifest = manifest.drop("run")
+    return publish_list(manifest, destinations, MANIFEST)
+
+
+def publish_new_households(
+    inputs: Inputs, destinations: Sequence[str], log_folder: str
+) -> DataFrame:
+    """`publish_households` for the surveys that are not yet in every destination's manifest.
+
+    A published survey keeps its dataset and its entry, even if a newer version is listed later,
+    while a skipped one is tried again. Runs are numbered from 1, also those that publish nothing.
+    Each logs to `<log_folder>/run_<number>`, and the manifest tells the `run` of every survey.
+    """
+    spark, counter = inputs.spark, f"{log_folder}/last_run"
+    manifests = [_stored_manifest(spark, destination) for destination in destinations]
+    (last_listed,) = reduce(DataFrame.union, manifests).agg(F.max("run")).first()
+    run = max(last_listed or 0, int(storage.read_text(spark, counter) or 0)) + 1
+    storage.write_text(spark, counter, str(run))
+
+    done = reduce(DataFrame.intersect, (manifest.select(SURVEY_KEY) for manifest in manifests))
+    registry = as_local_table(done.withColumn("source", F.lit(COLLECTION)))
+    if inputs.has("survey_registry"):
+        registry = inputs.survey_registry.unionByName(registry, allowMissingColumns=True)
+    pending = inputs.replace(survey_registry=registry)
+    return publish_households(pending, destinations, f"{log_folder}/run_{run}", run)

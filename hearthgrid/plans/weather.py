@@ -13,7 +13,6 @@ from hearthgrid.session import run_together
 from hearthgrid.sources.datasets import DATASET, Publication, by_dataset, publish_list
 from hearthgrid.sources.files import within_size_limit
 from hearthgrid.sources.tables import Inputs
-from hearthgrid.variables import CELL_MONTH_KEY
 
 log = logging.getLogger(__name__)
 
@@ -76,19 +75,23 @@ def prepare_weather(
     return publication.report(written)
 
 
-def publish_drought_indices(inputs: Inputs, destinations: Sequence[str]) -> DataFrame:
+def publish_drought_indices(
+    inputs: Inputs, destinations: Sequence[str], overwrite: bool = True
+) -> DataFrame:
     """Publish SPI-6 and SPEI-6 of the surveyed countries as CODE_drought. Report what is there.
 
-    A new month changes the fits and so all scores, which is why the datasets are always replaced.
+    Every month of the archive has a row, also without a score. A cell is fitted on its whole
+    series, even if some of its months are filed under another country. A new month changes the fits
+    and so all scores. Turn `overwrite` off only to finish a stopped run: it skips a country if
+    every destination holds its dataset.
     """
-    codes = [code for (code,) in surveyed_countries(inputs.survey_registry).dropna().collect()]
-    archive = inputs.weather_monthly.where(F.col("code").isin(codes))
-    rows = (
-        drought.spi6(archive, keep=["code"])
-        .join(drought.spei6(archive), CELL_MONTH_KEY, "left")
-        .withColumn(DATASET, F.concat("code", F.lit(f"_{DROUGHT}")))
-        .drop("total6", "balance6")
-    )
     publication = Publication(inputs.spark, destinations, DROUGHT)
-    names = [f"{code}_{DROUGHT}" for code in codes]
-    return publication.report(publication.replace(by_dataset(rows), names))
+    done = set() if overwrite else publication.published()
+    dataset = F.concat("code", F.lit(f"_{DROUGHT}"))
+    countries = surveyed_countries(inputs.survey_registry).dropna().select(dataset, "code")
+    pending = {name: code for name, code in countries.collect() if name not in done}
+    archive, is_pending = inputs.weather_monthly, F.col("code").isin(list(pending.values()))
+    cells = archive.where(is_pending).select("h3_5").distinct()
+    scores = drought.both_indices(archive.join(cells, "h3_5", "left_semi"))
+    rows = scores.where(is_pending).withColumn(DATASET, dataset)
+    return publication.report(publication.replace(by_dataset(rows), pending))

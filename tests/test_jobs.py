@@ -212,6 +212,19 @@ def test_the_manifest_keeps_earlier_surveys_and_leaves_out_one_with_junk(collect
         assert_rows(stored.select("code"), [("AAA",), ("CIV",)])
 
 
+def test_numbered_runs_add_new_surveys_and_leave_published_ones_alone(collection, tmp_path):
+    destinations, logs = [f"{tmp_path}/one", f"{tmp_path}/two"], tmp_path / "logs"
+    early = collection.replace(file_catalog=collection.file_catalog.where("code <> 'CIV'"))
+    households.publish_new_households(early, destinations, str(logs))
+    published = set(tmp_path.glob("*/households/*=AAA_2020/part-*"))
+    households.publish_new_households(collection, destinations, str(logs))
+    assert len(published) == 2 and set(tmp_path.glob("*/households/*=AAA_2020/part-*")) == published
+    for destination in destinations:
+        stored = collection.spark.read.parquet(f"{destination}/surveys.parquet")
+        assert_rows(stored.select("code", "run"), [("AAA", 1), ("CIV", 2)])
+    assert {log.parent.name for log in logs.glob("*/publish_errors")} == {"run_1", "run_2"}
+
+
 def test_a_further_catalog_variable_on_which_members_differ_changes_no_status(collection):
     age = table(
         collection.spark, "variable_catalog", [{"name": "age", "pos": 99, "type": "numeric"}]
@@ -280,12 +293,35 @@ def test_drought_indices_are_published_for_the_surveyed_countries(spark, folder,
     surveyed = inputs.weather_monthly.join(inputs.survey_registry, "code", "left_semi")
     published = jobs.publish_drought_indices(spark, folder)
     assert published.where("dataset <> code || '_drought'").isEmpty()
+    assert published.count() == surveyed.select("h3_5", "timestamp").distinct().count()
     for index in (drought.spi6, drought.spei6):
         columns = ["h3_5", "timestamp", f"haz_{index.__name__}"]
         expected = index(surveyed).select(columns).dropna().toArrow()
         assert_same_table(published.select(columns).dropna().toArrow(), expected)
 
 
+def test_a_cell_is_fitted_on_its_whole_series_and_finished_countries_are_kept(spark, tmp_path):
+    months = [
+        {
+            "h3_5": weather_id(1),
+            "code": "AAA" if number >= 144 else "ZZZ",
+            "timestamp": date(2000 + number // 12, number % 12 + 1, 1),
+            "haz_r": None if number == 155 else number**2 % 97,
+        }
+        for number in range(156)
+    ]
+    inputs = Inputs(
+        spark,
+        weather_monthly=table(spark, "weather_monthly", months * 2),
+        survey_registry=table(spark, "survey_registry", [{"code": "AAA"}, {"code": "BBB"}]),
+    )
+    for overwrite, action in ((True, "written"), (False, "kept")):
+        stored = weather.publish_drought_indices(inputs, [str(tmp_path)], overwrite)
+        assert_rows(stored, [("AAA_drought", action, 12)])
+    scores = spark.read.parquet(f"{tmp_path}/drought")
+    assert_rows(scores.agg(F.count("haz_spi6"), F.count("haz_spei6")), [(11, 0)])
+
+
 def test_only_a_better_release_replaces_a_survey(spark, tmp_path):
     stored = DatasetFolder(spark, str(tmp_path))
 
