@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthgrid.models import bootstrap, climate, prediction, regression, small_area, wealth
+from hearthgrid.models import (
+    bootstrap,
+    climate,
+    prediction,
+    regression,
+    simulation,
+    small_area,
+    wealth,
+)
 from hearthgrid.operators.households import roll_up
 from hearthgrid.operators.location_weather import weather_weights
 from hearthgrid.operators.persons import harmonize
@@ -20,6 +28,13 @@ def weather_welfare_regression(spark: SparkSession, folder: str) -> DataFrame:
     return regression.shock_regression(exposed_households(Inputs(spark, folder)))
 
 
+def simulate_weather_poverty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each survey's welfare and $3.00 poverty under the weather of every recorded year."""
+    inputs = Inputs(spark, folder)
+    weights = weather_weights(inputs.location_cells, inputs.grid_cells)
+    return simulation.weather_poverty(exposed_households(inputs), weights, inputs.weather_monthly)
+
+
 def weather_index_screen(spark: SparkSession, folder: str) -> DataFrame:
     """One small model per country, weather index and lag, to see which indices track welfare."""
     inputs = Inputs(spark, folder)

@@ -8,7 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hearthgrid.models import bootstrap, climate, prediction, regression, small_area, wealth
+from hearthgrid.models import (
+    bootstrap,
+    climate,
+    prediction,
+    regression,
+    simulation,
+    small_area,
+    wealth,
+)
+from hearthgrid.operators.location_weather import weather_weights
 from hearthgrid.plans.analysis import exposed_households, located_households
 from hearthgrid.queries import models as queries
 from hearthgrid.queries.definitions import definition
@@ -59,6 +68,39 @@ def test_regression_equals_least_squares_with_survey_dummies(spark, folder, samp
     assert_rows(queries.weather_welfare_regression(spark, folder), expected)
 
 
+def test_replayed_weather_equals_moving_every_interview(inputs, database, households, sample):
+    rows = sample.dropna(subset=["t_shock", "r_shock"])
+    terms = [rows.t_shock, rows.r_shock, rows.t_shock * rows.urban, rows.urban]
+    design = np.column_stack([*terms, np.log(rows.members), dummies(rows, SURVEY_KEY)])
+    per_degree, per_rain, per_urban_degree = least_squares(rows, design)[:3]
+    shocks = database.sql(definition("location_monthly_weather")).query(
+        "series",
+        """SELECT code, year, loc_id, timestamp + INTERVAL 1 MONTH AS moved,
+                  avg(haz_t) OVER past - avg(haz_t) OVER whole AS t,
+                  avg(haz_r) OVER past / nullif(avg(haz_r) OVER whole, 0) - 1 AS r
+           FROM series
+           WINDOW whole AS (PARTITION BY code, year, loc_id),
+                  past AS (whole ORDER BY timestamp RANGE INTERVAL 11 MONTHS PRECEDING)
+           QUALIFY count(haz_t + haz_r) OVER past = 12 AND r IS NOT NULL""",
+    )
+    shocks = shocks.select("*, month(moved) AS month, year(moved) AS weather_year").df()
+    moved = rows.assign(month=rows.timestamp.dt.month).merge(shocks, on=[*LOCATION_KEY, "month"])
+    change = (per_degree + per_urban_degree * moved.urban) * (moved.t - moved.t_shock)
+    moved["welfare"] = moved.welf_ppp_2021 * np.exp(change + per_rain * (moved.r - moved.r_shock))
+    expected = []
+    for (code, year, weather_year), group in moved.groupby([*SURVEY_KEY, "weather_year"]):
+        poor, was_poor = group.welfare.round(6) < 3, group.welf_ppp_2021.round(6) < 3
+        values = np.column_stack([group.welfare, poor, was_poor, poor & ~was_poor])
+        means = np.average(values, axis=0, weights=group.weight)
+        expected.append((code, int(year), int(weather_year), len(group), *means))
+    weights = weather_weights(inputs.location_cells, inputs.grid_cells)
+    assert expected
+    assert_rows(simulation.weather_poverty(households, weights, inputs.weather_monthly), expected)
+
+    all_rural = households.withColumn("urban", F.lit(0))
+    assert simulation.weather_poverty(all_rural, weights, inputs.weather_monthly).isEmpty()
+
+
 def test_two_way_effects_equal_least_squares_with_all_dummies(spark, folder, sample):
     rows = sample.dropna(subset=["t_shock", "r_shock", "adm2cd_c"])
     districts, months = dummies(rows, ["code", "adm2cd_c"]), dummies(rows, ["timestamp"])
