@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthgrid.plans import (
     analysis,
+    delivered,
     everything,
     households,
     ingest,
@@ -92,15 +93,30 @@ def _tables(spark, args):
     return input_tables.build_input_tables(files, catalog, args.inputs)
 
 
+@_command("merge-modules", "--inbox", "--inputs", "--catalog")
+def _merge_modules(spark, args):
+    """Like tables, but reject files whose values do not fit, and report on every file."""
+    files, catalog = read_folder(spark, args.inbox, "*.dta"), _inputs(spark, args).variable_catalog
+    return input_tables.merge_delivery(files, catalog, args.inputs).history()
+
+
+@_command("deliver", "--inbox", "--inputs", "--catalog", "--output")
+def _deliver(spark, args):
+    """Take the new Stata files of a folder tree all the way to prepared datasets."""
+    return delivered.prepare_delivered(_inputs(spark, args), args.inbox, args.output)
+
+
 @_command("surveys", "--inputs", "--catalog", "--output")
 def _surveys(spark, args):
     """Write person, household and cell datasets for the pending surveys."""
     return surveys.prepare_surveys(_inputs(spark, args), args.output)
 
 
-@_command("households", "--inputs", "--catalog", "--output", "--to")
+@_command("households", "--inputs", "--catalog", "--output", "--to", "--keep-existing")
 def _households(spark, args):
     """Publish each survey's households without empty columns, and their manifest."""
+    if args.keep_existing:
+        return households.publish_new_households(_inputs(spark, args), args.to, args.output)
     return households.publish_households(_inputs(spark, args), args.to, args.output)
 
 
@@ -119,10 +135,10 @@ def _weather(spark, args):
     return weather.prepare_weather(inputs, args.to, not args.keep_existing, args.max_bytes)
 
 
-@_command("drought", "--inputs", "--prepared", "--to")
+@_command("drought", "--inputs", "--prepared", "--to", "--keep-existing")
 def _drought(spark, args):
     """Publish the six-month drought indices of the surveyed countries."""
-    return weather.publish_drought_indices(_inputs(spark, args), args.to)
+    return weather.publish_drought_indices(_inputs(spark, args), args.to, not args.keep_existing)
 
 
 @_command("all", "--inputs", "--catalog", "--output", "--to", "--keep-existing", "--max-bytes")

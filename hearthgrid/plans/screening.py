@@ -4,6 +4,7 @@ All surveys go through each gate together. A verdict is a row, never an exceptio
 fails has no effect on any other.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.money import HEADLINE_FLAG
-from hearthgrid.functions.names import survey_dataset
+from hearthgrid.functions.names import PERSON_MODULES, module_file, survey_dataset
 from hearthgrid.operators import gates, worklist
 from hearthgrid.operators.catalog import unit_types
 from hearthgrid.operators.households import further_variables, roll_up_strictly
@@ -97,12 +98,19 @@ def _file_verdicts(
     )
 
 
+def _is_untyped(untyped: Collection[str]) -> Column:
+    """Whether the person module that a survey would use is among these rejected files."""
+    full, short = (module_file(F.col("stem"), name).isin(list(untyped)) for name in PERSON_MODULES)
+    return full | (short & F.isnull("person_file"))
+
+
 def _status() -> Column:
     """The first reason to skip a survey."""
     return (
         F.when(F.col("registered"), "registered")
         .when(F.isnull("spatial_file"), "no_spatial")
         .when(~F.col("months_known"), "missing_months")
+        .when(F.col("untyped"), "untyped")
         .when(F.isnull("pid_unique"), "no_persons")
         .when(~F.col("pid_unique") | F.col("doubly_matched"), "repeated_pid")
         .when(~F.col("person_passed"), "person_rate")
@@ -160,10 +168,12 @@ class Screening:
         return by_dataset(_datasets_of(self.inputs.location_cells, surveys, "cell_file", suffix))
 
 
-def screen_surveys(inputs: Inputs) -> Screening:
+def screen_surveys(inputs: Inputs, untyped: Collection[str] = ()) -> Screening:
     """Choose each survey's files and give it a `status`. Nothing but scratch tables is written.
 
     The cheap checks come first, so persons are rolled up only for surveys that can still pass.
+    `untyped` names person files that were kept out of the inputs because their values do not fit.
+    The short module does not stand in for such a file.
     """
     spatial = inputs.household_spatial
     listed = worklist.work_list(inputs.file_catalog, inputs.price_factors, inputs.survey_registry)
@@ -171,9 +181,10 @@ def screen_surveys(inputs: Inputs) -> Screening:
         F.col("filename").alias("spatial_file"), F.col("passed").alias("months_known")
     )
     resolved = worklist.resolve_modules(listed, inputs.persons, spatial, inputs.location_cells)
+    resolved = resolved.withColumn("untyped", _is_untyped(untyped))
     surveys = as_local_table(resolved.join(months, "spatial_file", "left"))
 
-    pending = surveys.where(~F.col("registered") & F.col("months_known"))
+    pending = surveys.where(~F.col("registered") & F.col("months_known") & ~F.col("untyped"))
     persons = _rows_of(harmonize(inputs.persons), pending, "person_file").drop(*DATE_PARTS)
     further = further_variables(persons, unit_types(inputs.variable_catalog, "hh"))
     spatial_keys = _spatial_by_person_file(spatial, pending).groupBy(MATCH_KEY).count()

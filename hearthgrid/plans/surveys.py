@@ -1,6 +1,6 @@
 """The survey job: write person, household and cell datasets for every survey that passes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,15 @@ class SurveyOutput:
         self.variables = CsvTable(spark, f"{folder}/variable_list", SCHEMAS["variable_catalog"])
         self.errors = CsvTable(spark, f"{folder}/survey_prep_errors", ERROR_LOG_SCHEMA)
 
+    def with_counts(self, surveys: DataFrame) -> DataFrame:
+        """Add the number of stored rows of each level, which is null without a dataset."""
+        names = dataset_names(surveys.withColumn(DATASET, survey_dataset()))
+        for level, folder in self.datasets.items():
+            counts = folder.row_counts({f"{name}_{level}" for name in names})
+            named = surveys.withColumn(DATASET, survey_dataset(f"_{level}"))
+            surveys = named.join(counts.withColumnRenamed("n_rows", f"n_{level}"), DATASET, "left")
+        return surveys.drop(DATASET)
+
 
 def write_error_log(log: CsvTable, verdicts: DataFrame) -> None:
     """Log the skipped surveys. Without any, no log is started, and an older one is left empty."""
@@ -67,14 +76,6 @@ def _write_datasets(screening: Screening, surveys: DataFrame, output: SurveyOutp
     )
 
 
-def _with_stored_counts(surveys: DataFrame, names: list[str], output: SurveyOutput) -> DataFrame:
-    for level, folder in output.datasets.items():
-        counts = folder.row_counts({f"{name}_{level}" for name in names})
-        named = surveys.withColumn(DATASET, survey_dataset(f"_{level}"))
-        surveys = named.join(counts.withColumnRenamed("n_rows", f"n_{level}"), DATASET, "left")
-    return surveys.drop(DATASET)
-
-
 def registry_rows(counted: DataFrame) -> DataFrame:
     """A registry row for each survey and level, from its `n_ind` and `n_hh`."""
     counts = [F.col(f"n_{level}").alias(level) for level in REGISTERED_LEVELS]
@@ -87,6 +88,7 @@ def prepare_surveys(
     folder: str,
     surveys_per_commit: int = SURVEYS_PER_COMMIT,
     on_written: Callable[[list[str]], None] | None = None,
+    untyped: Collection[str] = (),
 ) -> DataFrame:
     """Prepare all pending surveys, and return each listed survey's status and stored row counts.
 
@@ -96,12 +98,13 @@ def prepare_surveys(
     is registered and replaces what was written but not registered.
 
     `on_written` is told the CODE_YEAR names of each commit between writing and registering them.
+    `untyped` names person files that were rejected on delivery; their surveys are skipped.
     """
     spark, output = inputs.spark, SurveyOutput(inputs.spark, folder)
     if not output.registry.exists():
         empty = local_table(spark, [], output.registry.schema)
         output.registry.append(inputs.survey_registry if inputs.has("survey_registry") else empty)
-    screening = screen_surveys(inputs.replace(survey_registry=output.registry.read()))
+    screening = screen_surveys(inputs.replace(survey_registry=output.registry.read()), untyped)
     run_together(
         spark,
         [
@@ -118,7 +121,7 @@ def prepare_surveys(
         _write_datasets(screening, surveys, output)
         if on_written:
             on_written(names)
-        counted = as_local_table(_with_stored_counts(surveys, names, output))
+        counted = as_local_table(output.with_counts(surveys))
         output.registry.append(registry_rows(counted))
         counts = counts.union(counted.select(counts.columns))
     statuses = screening.verdicts.select(*SURVEY_KEY, "status")

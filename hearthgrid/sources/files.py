@@ -84,13 +84,17 @@ def file_size(files: DataFrame) -> Column:
     return size.cast("bigint").alias("size_bytes")
 
 
+def named_like_modules(files: DataFrame) -> DataFrame:
+    """The files whose whole name follows the naming scheme of survey modules."""
+    return files.where(names.base_name(F.col("path")).rlike(names.MODULE_NAME))
+
+
 def module_manifest(files: DataFrame) -> DataFrame:
     """One row per file that is named like a survey module, with what its name says and its size."""
     path = F.col("path")
-    name = names.base_name(path)
-    parts = names.module_name_parts(name)
+    parts = names.module_name_parts(names.base_name(path))
     return (
-        files.where(name.rlike(names.MODULE_NAME))
+        named_like_modules(files)
         .withColumns(parts)
         .select(
             "path",

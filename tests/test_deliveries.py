@@ -69,7 +69,8 @@ def test_cell_rows_equal_those_read_one_by_one(spark, folder, database):
 
 def test_input_tables_hold_the_newest_readable_file_of_each_name(spark, folder, database):
     frames, newest = read_one_by_one(database, "_ALL.dta", "_GPWG.dta", "_H3.dta"), {}
-    for (path,) in database.sql("SELECT path FROM module_files ORDER BY modified_at, 1").fetchall():
+    best_last = database.sql("SELECT path FROM module_files ORDER BY modified_at, path DESC")
+    for (path,) in best_last.fetchall():
         if frames.get(path) is not None:
             newest[path.split("/")[-1]] = len(frames[path])
     expected = [

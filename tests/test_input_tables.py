@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 import pytest
 
 from hearthgrid.operators.persons import untyped_files
-from hearthgrid.plans.input_tables import MODULE_TABLES, build_input_tables
+from hearthgrid.plans.delivered import prepare_delivered
+from hearthgrid.plans.input_tables import MODULE_TABLES, build_input_tables, merge_delivery
 from hearthgrid.plans.surveys import prepare_surveys
 from hearthgrid.sources.tables import Inputs
 from tests.builders import cell_id, module_name, stata_file, table
@@ -79,6 +80,86 @@ def test_a_second_delivery_adds_its_survey_and_ends_like_a_single_run(spark, tmp
         )
 
 
+def test_a_resent_file_replaces_its_name_unless_it_is_rejected(spark, tmp_path, catalog):
+    tied = delivered(5, "AAA", "ALL", hhid=["8", "9"])
+    first = [
+        delivered(5, "AAA", "ALL", unlisted=7),
+        tied | {"path": f"resent/{tied['path']}"},
+        tied | {"path": "misnamed_ALL.dta"},
+        delivered(5, "BBB", "H3"),
+        delivered(5, "CCC", "GPWG"),
+    ]
+    second = [
+        delivered(6, "AAA", "ALL", hhid=["1", "2", "3"], boat=["yes", "no", "1"]),
+        delivered(6, "BBB", "H3", hhid=[], code=1, survname=1),
+        # Not a Stata file, on purpose.
+        delivered(6, "CCC", "GPWG") | {"content": b"timed out"},
+        delivered(6, "DDD", "ALL", unlisted="seven", UNLISTED=1, filename="other"),
+    ]
+
+    def merge(rows: list[dict]):
+        return merge_delivery(table(spark, "module_files", rows), catalog, str(tmp_path))
+
+    merge(first)
+    merge(second)
+    stored = set(tmp_path.glob("*/filename=*/part-*"))
+    store = merge(first + second)
+    assert set(tmp_path.glob("*/filename=*/part-*")) == stored
+    assert_rows(
+        store.history().selectExpr("left(path, 9)", "delivery", "state", "n_failed", "n_rows"),
+        [
+            ("day 5/AAA", 1, "stored", 0, 1),
+            ("resent/da", 1, "superseded", 0, 0),
+            ("day 5/BBB", 1, "replaced", 0, 0),
+            ("day 5/CCC", 1, "stored", 0, 1),
+            ("day 6/AAA", 2, "untyped", 2, 0),
+            ("day 6/BBB", 2, "stored", 0, 0),
+            ("day 6/CCC", 2, "unreadable", 0, 0),
+            ("day 6/DDD", 2, "stored", 0, 1),
+        ],
+    )
+    persons = store.table("persons").select("code", "unlisted")
+    assert_rows(persons, [("AAA", "7"), ("CCC", None), ("DDD", "seven")])
+    listed = store.table("file_catalog").select("code", "module")
+    assert_rows(listed, [("AAA", "ALL"), ("BBB", "H3"), ("CCC", "GPWG"), ("DDD", "ALL")])
+    quarantine = spark.read.parquet(f"{tmp_path}/module_quarantine.parquet").dropna(subset="reason")
+    expected = [("untyped", {"boat": 2}), ("unreadable", None)]
+    assert_rows(quarantine.select("rejection", "failures"), expected)
+    assert store.untyped_names() == []
+
+
+def test_a_skipped_survey_is_prepared_once_its_modules_are_whole(spark, tmp_path, catalog):
+    inputs = Inputs(
+        spark,
+        variable_catalog=catalog,
+        price_factors=table(spark, "price_factors", [{}]),
+        published_rates=table(spark, "published_rates", []),
+    )
+
+    def deliver(*files: dict):
+        for file in files:
+            path = tmp_path / "inbox" / file["path"]
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(file["content"])
+        return prepare_delivered(inputs, f"{tmp_path}/inbox", f"{tmp_path}/prepared").drop("year")
+
+    person, skipped = {"welfare": 4380.0, "weight": 1.0, "urban": 1}, (0, 0, 0)
+    statuses = deliver(
+        *survey(5, "AAA")[:2],
+        delivered(5, "AAA", "GPWG", boat="yes", **person),
+        *survey(5, "BBB", boat="yes")[:2],
+        delivered(5, "BBB", "GPWG", **person),
+        delivered(5, "CCC", "SPAT", int_month=5),
+        delivered(5, "CCC", "GPWG", boat="yes", **person),
+    )
+    untyped = [(code, "untyped", *skipped) for code in ("BBB", "CCC")]
+    assert_rows(statuses, [("AAA", "no_cells", *skipped), *untyped])
+    statuses = deliver(survey(6, "AAA")[2], *survey(6, "BBB", boat=1))
+    assert_rows(statuses, [("AAA", "accepted", 1, 1, 1), ("BBB", "accepted", 1, 1, 1), untyped[1]])
+    log = spark.read.csv(f"{tmp_path}/prepared/survey_prep_errors", header=True)
+    assert_rows(log.select("code", "status"), [("CCC", "untyped")])
+
+
 def test_a_table_that_was_made_in_another_way_is_refused(spark, tmp_path, catalog):
     table(spark, "persons", [{}]).write.parquet(f"{tmp_path}/persons.parquet")
     with pytest.raises(FileExistsError):
