@@ -1,4 +1,4 @@
-"""How far weather alone moves poverty: every recorded year, replayed on each survey's households."""
+"""How far weather alone moves poverty: every recorded year, replayed on each survey."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

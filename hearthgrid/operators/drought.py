@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hearthgrid.functions.dates import month_number
 from hearthgrid.functions.distributions import gamma_cdf, generalized_logistic_cdf, normal_quantile
 from hearthgrid.functions.stats import NOISE, denoise
+from hearthgrid.operators.joins import spread
 from hearthgrid.operators.weather import consecutive_runs, distinct_months, trailing_total
 from hearthgrid.variables import CELL_MONTH_KEY
 
@@ -23,8 +24,8 @@ SEASON_KEY = ["h3_5", "calendar_month"]
 
 
 def _series(archive: DataFrame) -> DataFrame:
-    """The distinct months of the archive, numbered, and partitioned by cell for all that follows."""
-    return distinct_months(archive.repartition("h3_5")).withColumns(
+    """The archive's distinct months, numbered, and partitioned by cell for all that follows."""
+    return distinct_months(spread(archive, "h3_5")).withColumns(
         {"calendar_month": F.month("timestamp"), "month": month_number("timestamp")}
     )
 

@@ -53,7 +53,7 @@ def left_join_many(
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle rows that are about to multiply over all shuffle partitions.
+    """Shuffle rows that are about to multiply, or to cost much work, over all shuffle partitions.
 
     Adaptive execution would judge them by their present size and merge them into too few tasks.
     """

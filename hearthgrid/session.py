@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the aggregate after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Survey codes compress so well that a megabyte of them is too much work for the smallest task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job compiles more classes than the default cache holds, and repeats them for each commit.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # No weather report is too late, so streaming state has to be able to outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.operators.exposure import shocks_in_every_year
+from hearthgrid.operators.interviews import household_interviews
 from hearthgrid.operators.joins import left_join_many, lookup
-from hearthgrid.operators.location_weather import full_series
+from hearthgrid.operators.location_weather import full_series, weather_weights
 from hearthgrid.plans.screening import screen_surveys
 from hearthgrid.queries import all_queries
 from tests.compare import assert_same_table
@@ -47,8 +49,8 @@ def configure(spark):
         ("poverty_headcount", 1),
         ("household_outcomes", 1),
         ("monthly_max_5day_rain", 2),
-        ("drought_spells", 2),
-        ("spei6", 2),
+        ("drought_spells", 1),
+        ("spei6", 1),
     ],
 )
 def test_queries_stay_in_the_jvm_with_few_shuffles(spark, folder, name, shuffles):
@@ -134,3 +136,10 @@ def test_a_popular_weather_cell_is_spread_and_its_months_are_never_shuffled(spar
     series = full_series(weights, archive, ["haz_t"], locations_per_tile=20)
     assert series.count() == 1000 * 24 and largest_task_share(series) < 0.3
     assert plan(series).partition("Exchange")[0].count("Generate inline") == 2
+
+
+def test_the_shocks_of_every_year_are_summed_where_the_series_is_made(inputs):
+    weights = weather_weights(inputs.location_cells, inputs.grid_cells)
+    interviews = household_interviews(inputs.household_spatial)
+    shocks = shocks_in_every_year(interviews, weights, inputs.weather_monthly)
+    assert plan(shocks).partition("Exchange")[0].count("Generate inline") == 2
