@@ -7,9 +7,9 @@ content:
 
     log(p(c, t) / (p(c) p(t))) >= -log(p(c)) / strictness
 
-The probabilities are shares of all documents, and `p(c, t)` counts those with `t` near `c`. Such a
-term is generalised to its first letters, or removed if those disclose an entity too. Only documents
-that hold an identifier are ever changed. All of it is built-in Spark functions.
+The probabilities are shares of all documents, and `p(c, t)` counts those that hold both, however
+far apart. Such a term is generalised to its first letters, or removed if those disclose an entity
+too. Only documents that hold an identifier are ever changed. All of it is built-in Spark functions.
 """
 
 from collections.abc import Callable
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from hearthgrid.functions.binding import let
 from hearthgrid.llm.frames import broadcast_if_small, text_or_empty
-from hearthgrid.llm.spans import matches, replace_spans, with_slicer
+from hearthgrid.llm.spans import blank_spans, matches, replace_spans, with_slicer
 from hearthgrid.operators.joins import lookup
 from hearthgrid.sources.scratch import materialize
 
-TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-TERM = f"{TERM_CHARACTER}++"
+TERM = r"[\p{L}\p{M}\p{N}]++"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<start int, rank int, kind string, end int, replacement string>>"
@@ -37,12 +36,11 @@ class Disclosure:
     """When a term counts as disclosing an entity.
 
     At a `strictness` of 1 it must never occur without the entity; higher values catch weaker hints.
-    It must stand within `window` characters of the entity in `min_texts` different texts, since
-    every rare word of a single text would qualify by chance.
+    It must share `min_texts` different texts with the entity, since every rare word of a single
+    text would qualify by chance.
     """
 
     strictness: float = 1.5
-    window: int = 200
     min_texts: int = 2
     stem_length: int = 3
 
@@ -135,56 +133,73 @@ def _clues(text: Column, rule: Disclosure) -> Column:
     return let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)), with_stems)
 
 
-def _mentions(rule: Disclosure) -> Column:
-    """The `entity` of each of the `spans` of a `text`, and the whole words in its `context`."""
-    reach = rule.window + 1
+def _prose(text: Column) -> Column:
+    """A text with spaces in place of its identifiers, whose parts are not terms."""
+    return let(F.sort_array(identifier_spans(text)), lambda spans: blank_spans(text, spans))
+
+
+def _mentions(text: Column) -> Column:
+    """The `entity`, `start` and `end` of each identifier in a text."""
 
     def describe(part: Callable[[Column, Column], Column]) -> Column:
         def mention(span: Column) -> Column:
-            start, end = span["start"] + reach, span["end"] + reach
-            before = F.regexp_replace(part(start - reach, start), f"^{TERM}", "")
-            after = F.regexp_replace(part(end, end + reach), rf"(?<!{TERM_CHARACTER}){TERM}\z", "")
-            value = part(start, end)
+            value = part(span["start"], span["end"])
             value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(value)
             return F.struct(
                 F.xxhash64(span["kind"], F.lower(value)).alias("entity"),
-                F.concat_ws(" ", before, after).alias("context"),
+                span["start"].alias("start"),
+                span["end"].alias("end"),
             )
 
-        return F.transform("spans", mention)
+        return F.transform(identifier_spans(text), mention)
 
-    return with_slicer(F.concat(F.lit(" " * reach), F.col("text"), F.lit(" " * reach)), describe)
+    return with_slicer(text, describe)
 
 
-def _disclosing(texts: DataFrame, carriers: DataFrame, rule: Disclosure) -> DataFrame:
-    """The `clue`s that disclose an entity in the text with each `digest`."""
-    documents, several = F.sum("copies"), F.count("*") >= rule.min_texts
-    mentions = carriers.select("digest", "copies", F.inline(_mentions(rule)))
+def _places(carriers: DataFrame) -> DataFrame:
+    """Each mention, with the number of documents `with_entity` and the entity's `cohort`.
+
+    Entities that stand in exactly the same texts have the same counts. They form one cohort and are
+    scored together, so that a long list of addresses does not pair each with every term.
+    """
+    mentions = carriers.select("digest", "copies", F.inline("mentions"))
     entities = (
         mentions.select("entity", "digest", "copies")
         .distinct()
         .groupBy("entity")
-        .agg(F.when(several, documents).alias("with_entity"))
-        .dropna()
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("digest")).alias("cohort"))
     )
-    near = materialize(
-        lookup(mentions, entities, "entity", "inner")
-        .select("*", F.explode(_clues(F.col("context"), rule)).alias("clue"))
-        .drop("context")
-        .distinct()
+    return lookup(mentions, entities, "entity", "inner").drop("entity")
+
+
+def _disclosing(texts: DataFrame, carriers: DataFrame, rule: Disclosure) -> DataFrame:
+    """The `clue`s that disclose an entity in the text with each `digest`."""
+    information, with_clue = F.log(texts.count() / F.col("with_entity")), F.col("with_clue")
+
+    def discloses(share_with_entity: Column) -> Column:
+        mutual_information = F.log(share_with_entity) + information
+        return (mutual_information >= information / rule.strictness) & (information > 0)
+
+    places = materialize(_places(carriers))
+    frequencies = (
+        texts.select(F.explode(_clues(_prose(F.col("text")), rule)).alias("clue"))
+        .groupBy("clue")
+        .agg(F.count("*").alias("with_clue"))
     )
-    together = (
-        near.groupBy("entity", "with_entity", "clue")
-        .agg(F.when(several, documents).alias("with_both"))
-        .dropna()
+    clues = carriers.select("digest", F.explode(_clues(F.col("prose"), rule)).alias("clue"))
+    # A pair is in no more documents than its entity, so this bound loses none that discloses.
+    pairs = materialize(
+        lookup(clues, frequencies, "clue", "inner")
+        .join(places.drop("start", "end").distinct(), "digest")
+        .where(discloses(F.col("with_entity") / with_clue))
     )
-    clues = texts.select(F.explode(_clues(F.col("text"), rule)).alias("clue"))
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("count")) + information
-    telling = together.join(clues.groupBy("clue").count(), "clue").where(
-        (mutual_information >= information / rule.strictness) & (information > 0)
+    telling = (
+        pairs.groupBy("cohort", "clue", "with_entity", "with_clue")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("shared_texts"))
+        .where(discloses(F.col("with_both") / with_clue))
     )
-    return near.join(telling, ["entity", "clue"], "left_semi").select("digest", "clue").distinct()
+    found = lookup(pairs.select("digest", "cohort", "clue"), telling, ["cohort", "clue"], "inner")
+    return found.where(F.col("shared_texts") >= rule.min_texts).select("digest", "clue").distinct()
 
 
 def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:
@@ -193,7 +208,8 @@ def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:
         texts.where(F.size(identifier_spans(F.col("text"))) > 0)
         .groupBy("digest")
         .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
-        .withColumn("spans", identifier_spans(F.col("text")))
+        .withColumns({"mentions": _mentions(F.col("text")), "prose": _prose(F.col("text"))})
+        .drop("text")
     )
     disclosing = materialize(_disclosing(texts, carriers, rule))
     telling_stems = disclosing.select(
@@ -206,7 +222,7 @@ def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:
     )
     return (
         carriers.join(disclosing.select("digest").distinct(), "digest")
-        .select("digest", F.explode(matches(F.col("text"), TERM)).alias("found"))
+        .select("digest", F.explode(matches(F.col("prose"), TERM)).alias("found"))
         .withColumn("clue", F.lower("found.value"))
         .join(replacements, ["digest", "clue"])
         .groupBy("digest")

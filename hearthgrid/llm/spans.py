@@ -95,3 +95,22 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
     rewritten = let(running(spans["end"], F.greatest), rewrite)
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+
+def blank_spans(text: Column, spans: Column) -> Column:
+    """Overwrite each sorted span with spaces, so that the rest of the text keeps its positions."""
+
+    def rewrite(covered: Column) -> Column:
+        def join(part: Callable[[Column, Column], Column]) -> Column:
+            def up_to(span: Column, i: Column) -> Column:
+                start = F.greatest(span["start"], covered[i])
+                spaces = F.repeat(F.lit(" "), covered[i + 1] - start)
+                return F.concat(part(covered[i], start), spaces)
+
+            rest = part(F.element_at(covered, -1), F.length(text))
+            return F.concat_ws("", F.transform(spans, up_to), rest)
+
+        return with_slicer(text, join)
+
+    rewritten = let(running(spans["end"], F.greatest), rewrite)
+    return F.when(F.size(spans) > 0, rewritten).otherwise(text)

@@ -111,6 +111,24 @@ def test_at_the_lowest_strictness_a_term_must_never_occur_without_its_entity(cor
     assert [span.replacement for span in spans] == ["[EMAIL]", "tow*"]
 
 
+def sanitised_among_others(spark, texts):
+    others = [f"Dear all, {prose(0, 400)} yours {i}" for i in range(300)]
+    rows = by_id(pii.sanitise(numbered(spark, [*texts, *others])))
+    return [rows[i].text for i in range(len(texts))]
+
+
+def test_a_term_is_counted_and_hidden_however_far_it_stands_from_its_entity(spark):
+    body = prose(0, 400)
+    texts = {
+        "zorblat kim@example.org": "[REMOVED] [EMAIL]",
+        "kim@example.org zorblat": "[EMAIL] [REMOVED]",
+        f"Dear zorblat, {body} kim@example.org": f"Dear [REMOVED], {body} [EMAIL]",
+        f"Dear quibbler, {body} 1.2.3.4@example.org": f"Dear [REMOVED], {body} [EMAIL]",
+        f"😀 1.2.3.4@example.org {body} yours quibbler": f"😀 [EMAIL] {body} yours [REMOVED]",
+    }
+    assert sanitised_among_others(spark, texts) == list(texts.values())
+
+
 def test_no_documents_give_no_rows(spark):
     assert pii.sanitise(documents(spark, [])).isEmpty()
 
