@@ -10,13 +10,17 @@ content:
 The probabilities are shares of all documents, and `p(c, t)` counts those that hold both, however
 far apart. Such a term is generalised to its first letters, or removed if those disclose an entity
 too. Only documents that hold an identifier are ever changed. All of it is built-in Spark functions.
+
+Every entity is scored. Where a pair shares just one text, any rare word of that text would qualify
+by chance, so `p(c | t)` is smoothed: the term's count grows by one for each word that could stand
+nearer to the entity. Capitalised terms may be names, and are not smoothed wherever they stand.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthgrid.functions.binding import let
@@ -27,6 +31,9 @@ from hearthgrid.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
 TERM_KIND = "term"
+CAPITALISED = r"^[\p{Lu}\p{Lt}]"
+# The usual length of a word with its space.
+WORD_CHARACTERS = 6
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<start int, rank int, kind string, end int, replacement string>>"
 
@@ -36,12 +43,9 @@ class Disclosure:
     """When a term counts as disclosing an entity.
 
     At a `strictness` of 1 it must never occur without the entity; higher values catch weaker hints.
-    It must share `min_texts` different texts with the entity, since every rare word of a single
-    text would qualify by chance.
     """
 
     strictness: float = 1.5
-    min_texts: int = 2
     stem_length: int = 3
 
 
@@ -172,6 +176,21 @@ def _places(carriers: DataFrame) -> DataFrame:
     return lookup(mentions, entities, "entity", "inner").drop("entity")
 
 
+def _with_gaps(words: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the `gap` in characters between each word and the nearest mention of its cohort."""
+    text, is_mention = Window.partitionBy("digest", "cohort"), F.isnull("clue")
+    before, after = (
+        text.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for order in (F.asc("start"), F.desc("start"))
+    )
+    gap = F.least(
+        F.col("start") - F.max(F.when(is_mention, F.col("end"))).over(before),
+        F.min(F.when(is_mention, F.col("start"))).over(after) - F.col("end"),
+    )
+    both = words.unionByName(places, allowMissingColumns=True)
+    return both.withColumn("gap", gap).where(~is_mention)
+
+
 def _disclosing(texts: DataFrame, carriers: DataFrame, rule: Disclosure) -> DataFrame:
     """The `clue`s that disclose an entity in the text with each `digest`."""
     information, with_clue = F.log(texts.count() / F.col("with_entity")), F.col("with_clue")
@@ -198,8 +217,23 @@ def _disclosing(texts: DataFrame, carriers: DataFrame, rule: Disclosure) -> Data
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("shared_texts"))
         .where(discloses(F.col("with_both") / with_clue))
     )
-    found = lookup(pairs.select("digest", "cohort", "clue"), telling, ["cohort", "clue"], "inner")
-    return found.where(F.col("shared_texts") >= rule.min_texts).select("digest", "clue").distinct()
+    found = materialize(
+        lookup(pairs.select("digest", "cohort", "clue"), telling, ["cohort", "clue"], "inner")
+    )
+    # A generalisation only stands in for a disclosing term, so it is never there by chance.
+    may_be_chance = (F.col("shared_texts") == 1) & ~F.col("clue").endswith("*")
+    words = (
+        carriers.select("digest", F.inline(matches(F.col("prose"), TERM)))
+        .withColumn("clue", F.lower("value"))
+        .join(found.where(may_be_chance), ["digest", "clue"])
+    )
+    nearer_words = 2 * F.floor(F.col("gap") / WORD_CHARACTERS)
+    smoothing = F.when(F.col("value").rlike(CAPITALISED), 0).otherwise(nearer_words)
+    beyond_chance = _with_gaps(words, places).where(
+        discloses(F.col("with_both") / (with_clue + smoothing))
+    )
+    certain = found.where(~may_be_chance)
+    return certain.select("digest", "clue").union(beyond_chance.select("digest", "clue")).distinct()
 
 
 def _term_spans(texts: DataFrame, rule: Disclosure) -> DataFrame:

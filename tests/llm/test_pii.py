@@ -101,7 +101,7 @@ def test_terms_that_give_an_identifier_away_are_generalised_or_removed(corpus):
     assert cleaned.dtypes == docs.dtypes
     assert rows[0].text == "Write to the [REMOVED] baker at [EMAIL], tow*."
     assert rows[1].text == f"The tow* [EMAIL] of [REMOVED]. {prose(0, 200)} [REMOVED]!"
-    assert rows[2].text == rows[3].text == "A quibbler wrote to [EMAIL] once."
+    assert rows[2].text == rows[3].text == "[REMOVED] [REMOVED] [REMOVED] to [EMAIL] once."
     assert rows[0].n_chars == len(rows[0].text)
     assert [rows[i][1:3] for i in range(4, len(texts))] == [(text, -1) for text in texts[4:]]
 
@@ -129,6 +129,17 @@ def test_a_term_is_counted_and_hidden_however_far_it_stands_from_its_entity(spar
     assert sanitised_among_others(spark, texts) == list(texts.values())
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_name_is_hidden_though_its_address_occurs_in_one_text(spark, copies):
+    body, rare = prose(0, 400), " ".join(f"rare{i}" for i in range(50))
+    texts = {
+        "Dear all, lee@example.org quibbler": "Dear all, [EMAIL] [REMOVED]",
+        f"Dear Vexmoor, {rare} {body} 10.0.0.1": f"Dear [REMOVED], {rare} {body} [IP]",
+    }
+    cleaned = sanitised_among_others(spark, [*texts, *["Kim Zorblat, kim@example.org"] * copies])
+    assert cleaned == [*texts.values(), *["[REMOVED] [REMOVED], [EMAIL]"] * copies]
+
+
 def test_no_documents_give_no_rows(spark):
     assert pii.sanitise(documents(spark, [])).isEmpty()
 

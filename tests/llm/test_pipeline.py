@@ -26,7 +26,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         results.append(materialize(stage(spark, results[-1], "")))
     _, good, distinct, sanitised, placed = results
 
-    texts = clean | {70: private.replace("kim@example.org", "[EMAIL]")}
+    # What stands beside the address is rare enough to give it away.
+    hidden = private.replace("maorti ervebe kim@example.org", "mao* ervebe [EMAIL]")
+    texts = clean | {70: hidden}
     assert good.dtypes == distinct.dtypes == sanitised.dtypes == docs.dtypes
     assert (good.count(), distinct.count()) == (44, 41)
     assert {i: row.text for i, row in by_id(sanitised).items()} == texts
