@@ -2,9 +2,9 @@
 
 A multinomial logistic regression on word unigrams and bigrams gives every paragraph a probability
 for each family of licences and for `unknown`. Held-out examples calibrate its temperature and the
-odds of `unknown`. A prediction counts once the paragraph also resembles a template of the predicted
-family. The model is small and fixed, so it becomes part of the plan, and a scan needs no join or
-shuffle.
+odds of `unknown`. A paragraph that is likely a notice is compared with the templates of every
+family. It is a line, or two neighbouring lines if a sentence runs on. The model is small and fixed,
+so it becomes part of the plan, and a scan needs no join or shuffle.
 """
 
 import json
@@ -25,6 +25,8 @@ from hearthgrid.sources.scratch import materialize
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *FAMILIES)
 PARAGRAPH_BREAK = "\n"
+RUNS_ON = r"[^.!?\s]\s*+\z"
+VERDICTS = "array<struct<family string, probability double, similarity double, confirmed boolean>>"
 
 # The classifier is fitted on the notices and on at most this many paragraphs of the corpus.
 SAMPLE_PARAGRAPHS = 1_000
@@ -88,6 +90,14 @@ def _calibrated(
     return _softmax(F.transform(logits, adjust))
 
 
+def _no_verdicts() -> Column:
+    return F.array().cast(VERDICTS)
+
+
+def _families(verdicts: Column) -> Column:
+    return F.filter(verdicts, lambda verdict: verdict["confirmed"])["family"]
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """For each n-gram, most common first, one weight per class; and each family's templates."""
@@ -110,30 +120,55 @@ class LicenceModel:
 
         return F.aggregate(known, _literal(self.intercepts, "array<double>"), add)
 
-    def similarity(self, family: Column, grams: Column) -> Column:
-        """The share of the n-grams of the family's nearest template that a paragraph has."""
+    def verdicts(self, probabilities: Column, grams: Column) -> Column:
+        """The likeliest family of a notice, and each further one that a template confirms.
+
+        The similarity is the share of the n-grams of the nearest template that the notice has. It
+        must also hold without those of likelier confirmed families, or CC BY-SA would be CC BY too.
+        """
+        templates = _literal(self.templates, "map<string, array<array<string>>>")
         enough = F.greatest(F.size(grams), F.lit(FRAGMENT_NGRAMS))
 
         def share(template: Column) -> Column:
-            return F.size(F.array_intersect(grams, template)) / F.least(F.size(template), enough)
+            shared = F.size(F.array_intersect(grams, template))
+            return shared / F.greatest(F.least(F.size(template), enough), F.lit(1))
 
-        templates = _literal(self.templates, "map<string, array<array<string>>>")
-        return F.array_max(F.transform(templates[family], share))
+        def add(found: Column, candidate: Column) -> Column:
+            taken = F.flatten(F.flatten(F.transform(_families(found), lambda f: templates[f])))
+
+            def own_share(template: Column) -> Column:
+                return F.least(share(template), share(F.array_except(template, taken)))
+
+            def extend(similarity: Column) -> Column:
+                confirmed = similarity >= MIN_SIMILARITY
+                verdict = F.struct(
+                    candidate["family"].alias("family"),
+                    candidate["probability"].alias("probability"),
+                    similarity.alias("similarity"),
+                    confirmed.alias("confirmed"),
+                )
+                is_listed = confirmed | (F.size(found) == 0)
+                return F.when(is_listed, F.concat(found, F.array(verdict))).otherwise(found)
+
+            return let(F.array_max(F.transform(templates[candidate["family"]], own_share)), extend)
+
+        candidates = F.transform(
+            F.lit(list(FAMILIES)),
+            lambda f, i: F.struct(f.alias("family"), probabilities[i + 1].alias("probability")),
+        )
+        likeliest_first = F.array_sort(
+            candidates, lambda a, b: F.signum(b["probability"] - a["probability"]).cast("int")
+        )
+        return F.aggregate(likeliest_first, _no_verdicts(), add)
 
     def classify(self, paragraph: Column) -> Column:
-        """The `family`, `probability` and `similarity` of a paragraph, or null if it is unknown."""
+        """The `verdicts` on a paragraph, of which an unknown one has none."""
 
         def judge(grams: Column) -> Column:
             def decide(probabilities: Column) -> Column:
-                of_families = F.slice(probabilities, 2, len(FAMILIES))
-                best = F.array_position(of_families, F.array_max(of_families)).cast("int")
-                family = F.element_at(F.lit(list(FAMILIES)), best)
-                verdict = F.struct(
-                    family.alias("family"),
-                    F.array_max(of_families).alias("probability"),
-                    self.similarity(family, grams).alias("similarity"),
-                )
-                return F.when(1 - probabilities[0] >= MIN_PROBABILITY, verdict)
+                is_notice = 1 - probabilities[0] >= MIN_PROBABILITY
+                verdicts = self.verdicts(probabilities, grams)
+                return F.when(is_notice, verdicts).otherwise(_no_verdicts())
 
             logits = self.logits(_known(grams, self.vocabulary))
             return let(_calibrated(logits, self.temperature, self.unknown_shift), decide)
@@ -247,18 +282,52 @@ def fit_licence_model(docs: DataFrame, sample_size: int = SAMPLE_PARAGRAPHS) ->
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Every row's `doc_id` and its `notices`: the paragraphs that the model takes for one.
 
-    Each has its `paragraph` number from 0, `family`, `probability`, `similarity`, and whether it is
-    `confirmed` by a template. Of equally likely families the first listed wins. Every paragraph of
-    every text is classified. A null or empty text has no notices, and repeated rows stay.
+    Each has its first line as `paragraph`, from 0, its `family`, `probability` and `similarity`,
+    and whether it is `confirmed` by a template. A paragraph has a notice for each family that it
+    cites. Every line is classified, and also with the next if it runs on. A null or empty text has
+    no notices, and repeated rows stay.
     """
 
-    def notice(paragraph: Column, number: Column) -> Column:
-        def describe(verdict: Column) -> Column:
-            confirmed = verdict["similarity"] >= MIN_SIMILARITY
-            return verdict.withField("confirmed", confirmed).withField("paragraph", number)
+    def read(lines: Column) -> Column:
+        def both_ways(line: Column, number: Column) -> Column:
+            following = F.get(lines, number + 1)
+            runs_on = F.isnotnull(following) & line.rlike(RUNS_ON)
+            joined = F.when(runs_on, model.classify(F.concat_ws(" ", line, following)))
+            return F.struct(
+                model.classify(line).alias("alone"),
+                joined.otherwise(_no_verdicts()).alias("joined"),
+            )
 
-        return let(model.classify(paragraph), describe)
+        return F.transform(lines, both_ways)
 
-    return docs.select(
-        "doc_id", F.array_compact(F.transform(_paragraphs(), notice)).alias("notices")
-    )
+    def gather(readings: Column) -> Column:
+        def verdicts(number: Column, way: str) -> Column:
+            return F.coalesce(F.get(readings, number)[way], _no_verdicts())
+
+        def confirms(number: Column, way: str, verdict: Column) -> Column:
+            return F.array_contains(_families(verdicts(number, way)), verdict["family"])
+
+        def wrapped(number: Column) -> Column:
+            """What a line and the next confirm only together."""
+
+            def is_new(verdict: Column) -> Column:
+                alone = confirms(number, "alone", verdict) | confirms(number + 1, "alone", verdict)
+                return verdict["confirmed"] & ~alone
+
+            return F.filter(verdicts(number, "joined"), is_new)
+
+        def overrules(number: Column, verdict: Column) -> Column:
+            """Whether a verdict on one line saw only half of a wrapped notice."""
+            upheld = verdict["confirmed"] & confirms(number, "joined", verdict)
+            return (F.size(wrapped(number)) > 0) & ~upheld
+
+        def notices(reading: Column, number: Column) -> Column:
+            own = F.filter(
+                reading["alone"], lambda v: ~overrules(number - 1, v) & ~overrules(number, v)
+            )
+            found = F.concat(own, wrapped(number))
+            return F.transform(found, lambda verdict: verdict.withField("paragraph", number))
+
+        return F.flatten(F.transform(readings, notices))
+
+    return docs.select("doc_id", let(let(_paragraphs(), read), gather).alias("notices"))

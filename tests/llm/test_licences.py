@@ -70,6 +70,20 @@ def test_every_paragraph_of_every_row_is_scanned_in_one_native_pass(spark, model
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_wrapped_notices_and_every_family_of_a_line_are_found_once(spark, model):
+    texts = {
+        "Released under the MIT\nLicense.": ["MIT"],
+        "Released under the MIT License\nby the authors": ["MIT"],
+        "Licensed under the GNU Lesser\nGeneral Public License.": ["LGPL"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA"],
+        "Licensed under the Apache License.\nMit dem Zug.": ["Apache"],
+    }
+    rows = by_id(scan_licences(numbered(spark, texts), model))
+    for i, families in enumerate(texts.values()):
+        assert sorted(confirmed(rows[i])) == [(0, family) for family in families]
+
+
 def test_an_empty_corpus_still_gives_a_model(spark):
     model = fit_licence_model(documents(spark, []))
     assert scan_licences(documents(spark, []), model).isEmpty()
