@@ -8,6 +8,7 @@ density on the path from there to the body is the threshold that further parts m
 import math
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -168,8 +169,29 @@ class Page:
         is_article = titled not in path and self.chars[titled.index] >= MIN_ARTICLE_CHARS
         return densest[titled.index] if is_article and any(map(self._is_thread, path[:3])) else best
 
-    def content(self) -> list[Node]:
-        """The subtrees that make up the article, in page order."""
+    def _strays(self, best: Node, core: Node, threshold: float) -> set[Node]:
+        """The sparse boxes and the threads that come in when `best` is widened to `core`."""
+
+        def is_stray(part: Node, beside: Node) -> bool:
+            if part.tag not in CONTAINERS or part.tag == "header" or self.titles[part.index]:
+                return False
+            kind = part.attributes().get("class")
+            alike = (part.tag, kind) == (beside.tag, beside.attributes().get("class"))
+            if alike and (part.tag == "section" or kind is not None):
+                return False
+            return self.density[part.index] < threshold or self._is_thread(part)
+
+        if core.tag != "article":
+            return set()
+        return {
+            part
+            for step in takewhile(lambda step: step is not core, self._path_to_body(best))
+            for part in step.parent.children
+            if part is not step and is_stray(part, step)
+        }
+
+    def content(self) -> tuple[list[Node], set[Node]]:
+        """The subtrees that make up the article, in page order, and the stray boxes within them."""
         densest = self._densest()
         best = self._best(densest)
         threshold = min(self.density[step.index] for step in self._path_to_body(best))
@@ -186,27 +208,27 @@ class Page:
             weighty = own_sum >= MIN_PART_SHARE * self.density_sum[best.index]
             is_open = beside.tag not in ("article", "main")
             kind = part.attributes().get("class")
-            if is_open and (part.tag, kind) == (beside.tag, beside.attributes().get("class")):
-                named_alike = part.tag == "section" or kind is not None
+            if (part.tag, kind) == (beside.tag, beside.attributes().get("class")):
+                named_alike = is_open and (part.tag == "section" or kind is not None)
                 if dense + weighty + (named_alike and beside is core) >= 2:
                     return True
             if part.tag in HEADINGS or self.titles[part.index]:
                 return part.index < beside.index and not self.titles[beside.index]
-            is_loose = is_open and beside is core and part.tag in LOOSE_BLOCKS
-            return is_loose and (part.parent.tag != "body" or (dense and weighty))
+            is_loose = beside is core and part.tag in LOOSE_BLOCKS
+            return is_loose and ((is_open and part.parent.tag != "body") or (dense and weighty))
 
         parts = [core]
         for step in self._path_to_body(core):
             siblings = step.parent.children if step.parent else []
             parts += [part for part in siblings if part is not step and continues(part, step)]
-        return sorted(parts, key=lambda part: part.index)
+        return sorted(parts, key=lambda part: part.index), self._strays(best, core, threshold)
 
     def text(self) -> str:
         """The article's blocks, one on each line, without the lists of links inside it."""
-        parts, blocks = self.content(), [[]]
+        (parts, strays), blocks = self.content(), [[]]
         pending = [item for part in reversed(parts) for item in (None, *reversed(part.children))]
         while pending:
-            if (node := pending.pop()) is None:
+            if (node := pending.pop()) is None or node in strays:
                 blocks.append([])
             elif node.tag is None:
                 blocks[-1].append(node.source)

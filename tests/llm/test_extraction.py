@@ -51,6 +51,10 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div>{TITLE}<br>{A}<br><br>{SHORT}<br/>{B}<br>{C}</div>",
     "list": f"""<div>{MENU}</div>
         <div><h1>{TITLE}</h1><ol><li>{A}<li>{SHORT}<li>{B}<li>{C}</ol></div>""",
+    "advert in the article": f"""<article><h1>{TITLE}</h1><div>{BODY}</div>
+        <div><b>Big sale today</b> <a href="/buy">buy</a></div></article>""",
+    "comments in the article": f"""<article><h1>{TITLE}</h1><div>{BODY}</div>
+        <div>{BARE_COMMENTS}</div></article>""",
     "bare": HEADED,
 }
 
@@ -60,6 +64,11 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert Page(LAYOUTS[layout]).text() == ARTICLE
 
 
+def test_the_siblings_of_a_declared_article_are_judged_by_their_density():
+    page = f"{MENU}<article>{HEADED}</article><article><p>{A}<p>{B}</article><article>{SHORT}"
+    assert Page(page).text() == "\n".join([ARTICLE, A, B])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
