@@ -224,3 +224,48 @@ def test_hidden_looking_folders_and_large_files_give_the_same_as_the_table(spark
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
     assert list(map(len, from_tree)) == [4, 2, 2]
     assert from_tree == outcome(inbox(spark, contents), f"{tmp_path}/two")
+
+
+class CountedFile(io.BytesIO):
+    """A file that counts the bytes read from it."""
+
+    n_read = 0
+
+    def read(self, size=-1):
+        content = super().read(size)
+        self.n_read += len(content)
+        return content
+
+
+@pytest.mark.parametrize(("version", "order"), [(117, "<"), (117, ">"), (118, "<"), (119, "<")])
+def test_long_texts_are_not_read_again_for_every_chunk(version, order):
+    notes = [f"é{i % 1900} " * 60 if i % 9 else "" for i in range(2000)]
+    rows = pd.DataFrame({"note": notes, "age": np.arange(2000, dtype="i2"), "region": "north"})
+    written = io.BytesIO()
+    options = {"version": version, "byteorder": order, "convert_strl": ["note", "region"]}
+    rows.assign(pid="p").to_stata(written, write_index=False, **options)
+    content = bytearray(written.getvalue())
+    if order == ">":
+        # Pandas writes long texts and their references as if every file were little-endian.
+        start = content.index(b"<data>") + len("<data>")
+        records = np.frombuffer(content, "(2,)u4, i2, (2,)u4, S1", len(rows), start)
+        for field in ("f0", "f2"):
+            records[field] = records[field][:, ::-1]
+        for entry in re.finditer(b"GSO", bytes(content)):
+            np.frombuffer(content, "u4, u4, u1, u4", 1, entry.end()).byteswap(inplace=True)
+    file = CountedFile(content)
+    frames = list(stata._frames(file, 90))
+    # Texts are read once to find them and once to use them, not once for each of the 23 chunks.
+    assert file.n_read < 2.5 * len(content)
+    assert [len(frame) for frame in frames] == [90] * 22 + [20]
+    assert pd.concat(frames, ignore_index=True).equals(pd.read_stata(io.BytesIO(content)))
+    chunks = stata._unpack(io.BytesIO(content), None, 90)
+    assert [note for chunk in chunks for note in chunk["texts"]["note"]] == notes
+
+
+def test_large_chunks_are_stored_apart_and_small_ones_together(spark):
+    large = stata_file({f"v{i}": np.zeros(45_000) for i in range(20)})
+    chunks = stata.stored_chunks(inbox(spark, {"a_ALL.dta": large}))
+    assert chunks.count() == len(chunks.select("_metadata.file_path").distinct().collect()) == 3
+    small = {f"{i}_ALL.dta": stata_file({"pid": ["p"]}) for i in range(40)}
+    assert len(stata.stored_chunks(inbox(spark, small)).inputFiles()) < 20
