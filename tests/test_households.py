@@ -51,6 +51,24 @@ def test_all_codes_come_from_one_head(spark):
     assert_rows(rolled.select("hhid", "male", "lstatus"), [("1", None, 2), (None, 1, 3)])
 
 
+@pytest.mark.parametrize("roll_up", [households.roll_up, households.roll_up_strictly])
+def test_more_persons_are_sorted_by_more_tasks_and_never_by_the_scan(spark, monkeypatch, roll_up):
+    monkeypatch.setattr(households, "MEMBERS_PER_TASK", 10, raising=False)
+    rolled = roll_up(members(spark, [{"hhid": i // 3} for i in range(300)]), HOUSEHOLD_LEVEL)
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.partition("Exchange")[2]
+    assert rolled.rdd.getNumPartitions() >= 30
+    assert_rows(rolled.select("hhid", "members"), [(str(i), 3) for i in range(100)])
+
+
+def test_a_crowd_without_ids_is_combined_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(households, "MEMBERS_PER_TASK", 10)
+    rolled = households.roll_up(members(spark, [{"hhid": None}] * 40 + [{"hhid": 1}] * 2))
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan.rpartition("Exchange")[2]
+    assert_rows(rolled.select("hhid", "members"), [(None, 40), ("1", 2)])
+
+
 def test_null_counts_as_a_value_in_conflicts(spark):
     rows = [
         *({"hhid": None, "tv": tv} for tv in (1, 1, None)),
