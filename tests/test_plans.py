@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -116,6 +117,21 @@ def test_the_survey_job_pushes_its_files_into_the_scan(inputs, configure):
     assert "In(filename" in scan.partition("PushedFilters")[2]
 
 
+def test_one_shuffle_of_persons_serves_the_spatial_join_and_the_write(
+    inputs, configure, monkeypatch
+):
+    monkeypatch.setattr("hearthgrid.plans.screening.PERSONS_PER_PART", 500, raising=False)
+    screening = screen_surveys(inputs)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    prices = F.broadcast(inputs.price_factors)
+    screening = replace(screening, inputs=inputs.replace(price_factors=prices))
+    rows = screening.persons(screening.accepted(), "")
+    text = inputs.spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*welfare#", text)) == 1
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("dataset"), F.count("*"))
+    assert {(n_datasets, n_rows < 700) for _, n_datasets, n_rows in tasks.collect()} == {(1, True)}
+
+
 def test_no_list_of_gaps_is_shuffled_for_the_weather_before_interviews(spark, folder, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = all_queries()["household_weather_exposure"](spark, folder)
