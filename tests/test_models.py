@@ -319,3 +319,16 @@ def test_poverty_map_beats_the_national_rate_in_locations_it_has_not_seen(inputs
         for rate in ("mapped", "national")
     )
     assert len(unseen) > 1000 and map_error < national_error
+
+
+def test_imputation_sorts_no_persons_before_they_are_dealt_out(inputs, monkeypatch):
+    plans, materialize = [], prediction.materialize
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(prediction, "materialize", recorded)
+    prediction.impute_welfare(inputs.persons)
+    (of_persons,) = [plan for plan in plans if "persons.parquet" in plan]
+    assert "Sort" not in of_persons.rpartition("Exchange")[2]
