@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthgrid.operators import gates, households, poverty, worklist
 from hearthgrid.operators.persons import harmonize, with_outcomes, with_welfare
+from hearthgrid.queries.surveys import household_outcomes
 from hearthgrid.sources.tables import local_table
 from hearthgrid.variables import HOUSEHOLD_LEVEL
 from tests.builders import table
@@ -69,6 +70,12 @@ def test_a_crowd_without_ids_is_combined_before_the_shuffle(spark, monkeypatch):
     assert_rows(rolled.select("hhid", "members"), [(None, 40), ("1", 2)])
 
 
+def test_outcomes_sort_no_persons_before_they_are_dealt_out(spark, folder):
+    plan = household_outcomes(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    to_the_scan = plan.partition("persons.parquet")[0].rpartition("Exchange hashpartitioning")
+    assert to_the_scan[1] and "Sort" not in to_the_scan[2]
+
+
 def test_null_counts_as_a_value_in_conflicts(spark):
     rows = [
         *({"hhid": None, "tv": tv} for tv in (1, 1, None)),
