@@ -169,6 +169,22 @@ def test_thresholds_are_values_near_their_rank(spark, folder, database):
         assert (values <= row.threshold).sum() >= (share - 0.005) * len(values) - 1
 
 
+def test_neighbours_share_a_tile_so_that_their_series_are_sent_once(spark):
+    cells = [f"851a0{number:02x}3fffffff" for number in range(21)]
+    rows = [("AAA", 2020, str(i), cells[i + j], 1.0 + 2 * j) for i in range(20) for j in (0, 1)]
+    columns = "code string, year int, loc_id string, h3_5 string, pop double"
+    months = [(cell, date(2020, 1, 1), float(i)) for i, cell in enumerate(cells)]
+    weights = local_table(spark, rows, columns)
+    archive = local_table(spark, months * 2, "h3_5 string, timestamp date, haz_t double")
+    series = location_weather.tiled_series(weights, archive, ["haz_t"], locations_per_tile=10)
+    plan = spark._jvm.PythonSQLUtils.explainString(series._jdf.queryExecution(), "formatted")
+    shuffled = [step.splitlines()[0] for step in plan.split(") Exchange\n")[1:]]
+    assert sum("haz_t#" in sent or "months#" in sent for sent in shuffled) == 2
+    assert_rows(series.groupBy("tile").count().drop("tile"), [(10,), (10,)])
+    expected = [(str(i), 4.0, i + 0.75) for i in range(20)]
+    assert_rows(series.select("loc_id", "covered_pop", "haz_t"), expected)
+
+
 def test_normals_equal_the_mean_of_the_full_series_however_many_gaps(spark):
     chance = random.Random(3)
     rows = [
