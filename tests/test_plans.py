@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthgrid.models import prediction
 from hearthgrid.operators.exposure import shocks_in_every_year
 from hearthgrid.operators.interviews import household_interviews
 from hearthgrid.operators.joins import left_join_many, lookup
 from hearthgrid.operators.location_weather import full_series, weather_weights
 from hearthgrid.plans.screening import screen_surveys
 from hearthgrid.queries import all_queries
+from hearthgrid.sources.scratch import materialize
+from tests.builders import table
 from tests.compare import assert_same_table
 
 
@@ -25,6 +28,17 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def largest_sort(result: DataFrame) -> int:
+    """The most rows that one task sorts. Adaptive execution must be off."""
+    nodes, sizes = [result._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Sort":
+            sizes += map(len, node.child().execute().toJavaRDD().glom().collect())
+    return max(sizes)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -159,3 +173,36 @@ def test_the_shocks_of_every_year_are_summed_where_the_series_is_made(inputs):
     interviews = household_interviews(inputs.household_spatial)
     shocks = shocks_in_every_year(interviews, weights, inputs.weather_monthly)
     assert plan(shocks).partition("Exchange")[0].count("Generate inline") == 2
+
+
+def crowd_and_couples(spark, crowd_id: int | None) -> DataFrame:
+    """One split of made-up persons: 400 who share a household id, and 20 households of two."""
+    ids = [crowd_id] * 400 + [*range(1, 21)] * 2
+    rows = [
+        {"hhid": hhid, "pid": str(i), "welfare": 900 + i, "relationharm": 1, "lstatus": i % 3 + 1}
+        for i, hhid in enumerate(ids)
+    ]
+    return table(spark, "persons", rows).coalesce(1)
+
+
+def test_imputation_sorts_persons_with_one_placeholder_id_in_parts(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    persons, stored = materialize(crowd_and_couples(spark, 0)), []
+    in_one_piece = prediction.impute_welfare(persons).toArrow()
+
+    def recorded(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(prediction, "materialize", recorded)
+    monkeypatch.setattr("hearthgrid.operators.households.MEMBERS_PER_TASK", 50)
+    assert_same_table(prediction.impute_welfare(persons).toArrow(), in_one_piece)
+    assert largest_sort(stored[0]) < 100
+
+
+def test_imputation_shuffles_no_features_to_meet_the_levels_of_files(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = prediction.impute_welfare(crowd_and_couples(spark, 0))
+    text = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*hhid#.*", text)
+    assert len(shuffled) == 1 and "features#" not in shuffled[0]
