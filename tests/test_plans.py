@@ -206,3 +206,20 @@ def test_imputation_shuffles_no_features_to_meet_the_levels_of_files(spark, conf
     text = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*hhid#.*", text)
     assert len(shuffled) == 1 and "features#" not in shuffled[0]
+
+
+@pytest.mark.parametrize("crowd_id", [None, 0])
+def test_outcomes_sort_a_crowd_in_one_split_in_parts(
+    spark, tmp_path, configure, monkeypatch, crowd_id
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    crowd_and_couples(spark, crowd_id).write.parquet(f"{tmp_path}/persons.parquet")
+    table(spark, "price_factors", [{}]).write.parquet(f"{tmp_path}/price_factors.parquet")
+    outcomes = all_queries()["household_outcomes"]
+    in_one_piece = outcomes(spark, str(tmp_path)).toArrow()
+    assert sorted(in_one_piece["weight"].to_pylist()) == [2] * 20 + [400]
+
+    monkeypatch.setattr("hearthgrid.operators.households.MEMBERS_PER_TASK", 50)
+    in_parts = outcomes(spark, str(tmp_path))
+    assert_same_table(in_parts.toArrow(), in_one_piece)
+    assert largest_sort(in_parts) < 100
